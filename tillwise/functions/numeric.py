@@ -64,7 +64,7 @@ def correlation(left: Column | str, right: Column | str) -> Column:
     """Aggregate: Pearson's r, null rather than an error if either side is constant."""
     both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
     ratio = F.try_divide(F.covar_pop(left, right), F.sqrt(F.var_pop(left) * F.var_pop(right)))
-    return F.when(both_vary, clamp(ratio, -1.0, 1.0))
+    return F.when(both_vary, F.when(F.abs(ratio) > 1 - 10 * _NOISE, F.signum(ratio)).otherwise(ratio))
 
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:

@@ -8,58 +8,30 @@ fits (markets, cutoffs, penalizers) share each pass over the data.
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import nested_literal
+from tillwise.models.newton import Derivatives, Minimum, minimise
 
-Key = TypeVar("Key", bound=Hashable)
+# A parameter this many times above or below its unit is running off: no positive minimiser exists.
+RUNAWAY = 1e6
 
-MAX_PASSES = 100
-
-# A penalised parameter that sinks below this is on its way to zero: no positive minimiser exists.
-VANISHING = 1e-6
+# Fits end once a further step would change no parameter by more than about this share.
+TOLERANCE = 3e-5
 
 
 class FitError(RuntimeError):
     """A model cannot be fitted to the given customers."""
 
 
-class Derivatives(NamedTuple):
-    """A function's value, gradient and Hessian at a point."""
-
-    value: float
-    gradient: np.ndarray
-    hessian: np.ndarray
-
-    def plus(self, other: Derivatives) -> Derivatives:
-        return Derivatives(*(mine + theirs for mine, theirs in zip(self, other, strict=True)))
-
-    def times(self, factor: float) -> Derivatives:
-        return Derivatives(*(factor * part for part in self))
-
-    def in_logs(self, parameters: np.ndarray) -> Derivatives:
-        """The same derivatives with respect to the logarithms of the parameters."""
-        gradient = self.gradient * parameters
-        return Derivatives(self.value, gradient, self.hessian * np.outer(parameters, parameters) + np.diag(gradient))
-
-    def is_finite(self) -> bool:
-        return all(np.isfinite(part).all() for part in self)
-
-
-class Minimum(NamedTuple):
-    """Where a search ended, and the objective there."""
-
-    point: np.ndarray
-    objective: Derivatives
-
-
 @dataclass(frozen=True)
 class RowLikelihood:
     """One row's log-likelihood, as SQL over its columns and the `parameters`.
@@ -73,24 +45,22 @@ class RowLikelihood:
     gradient: Mapping[str, str]
     hessian: Mapping[tuple[str, str], str]
 
-    def sum_over(self, rows: DataFrame, trials: Sequence[tuple[int, np.ndarray]]) -> list[Derivatives]:
-        """For each (sample, parameter values), the sums over that sample's rows, in one Spark job.
-
-        The rows carry a `sample` number from 0 and a `weight`.
-        """
+    def with_terms(self, rows: DataFrame, trials: Sequence[tuple[int, np.ndarray]]) -> DataFrame:
+        """Each row once per `trial` (sample, parameter values) of its `sample`, with parameters and terms."""
         by_sample = [[] for _ in range(max(sample for sample, _ in trials) + 1)]
         for number, (sample, values) in enumerate(trials):
             by_sample[sample].append({"trial": number, **dict(zip(self.parameters, values, strict=True))})
         fields = ", ".join(f"{name}: double" for name in self.parameters)
-        plan = nested_literal(by_sample, f"array<array<struct<trial: int, {fields}>>>")
+        own_trials = F.get(nested_literal(by_sample, f"array<array<struct<trial: int, {fields}>>>"), "sample")
+        terms = (f"{sql} as {name}" for name, sql in self.terms.items())
+        return rows.select("*", F.inline(own_trials)).selectExpr("*", *terms)
+
+    def sum_over(self, rows: DataFrame, trials: Sequence[tuple[int, np.ndarray]], weight: str = "1") -> list[Derivatives]:
+        """Each trial's weighted sums over the rows of its sample, all in one Spark job."""
         summands = [self.value, *(self.gradient[name] for name in self.parameters), *self.hessian.values()]
-        sums = (
-            rows.select("*", F.inline(F.get(plan, "sample")))
-            .selectExpr("*", *(f"{sql} as {name}" for name, sql in self.terms.items()))
-            .groupBy("trial")
-            .agg(F.expr(f"array({', '.join(f'sum(weight * ({sql}))' for sql in summands)})"))
-        )
-        return [self._unpack(np.array(totals, dtype=float)) for _, totals in sorted(sums.collect())]
+        totals = ", ".join(f"sum({weight} * ({sql}))" for sql in summands)
+        sums = self.with_terms(rows, trials).groupBy("trial").agg(F.expr(f"array({totals})"))
+        return [self._unpack(np.array(values, dtype=float)) for _, values in sorted(sums.collect())]
 
     def _unpack(self, sums: np.ndarray) -> Derivatives:
         size = len(self.parameters)
@@ -101,79 +71,30 @@ class RowLikelihood:
         return Derivatives(sums[0], sums[1 : size + 1], hessian)
 
 
-@dataclass
-class _Search:
-    """Newton's method for one objective, with steps held within an adaptive radius."""
-
-    trial: np.ndarray
-    radius: float = 1.0
-    best: Minimum | None = None
-    converged: bool = False
-
-    def advance(self, outcome: Derivatives, tolerance: float) -> None:
-        """Take in the objective at the trial point and choose the next one."""
-        best = self.best
-        if outcome.is_finite() and (best is None or outcome.value <= best.objective.value + 1e-12):
-            self.best = best = Minimum(self.trial, outcome)
-            self.radius = min(2 * self.radius, 3.0)
-        elif best is None:
-            return
-        else:
-            self.radius = np.abs(self.trial - best.point).max() / 3
-        curvatures, axes = np.linalg.eigh(best.objective.hessian)
-        # Absolute curvatures turn the step downhill where the objective is not convex.
-        step = -axes @ (axes.T @ best.objective.gradient / np.maximum(np.abs(curvatures), 1e-14))
-        length = np.abs(step).max()
-        self.converged = length <= tolerance and curvatures.min() > 0
-        self.trial = best.point + step * self.radius / max(length, self.radius)
-
-
-def minimise(
-    evaluate: Callable[[Mapping[Key, np.ndarray]], Sequence[Derivatives]],
-    starts: Mapping[Key, np.ndarray],
-    tolerance: float,
-    floor: float = -math.inf,
-) -> dict[Key, Minimum | None]:
-    """Minimise several objectives in step, calling `evaluate` once per pass for the unfinished ones.
-
-    A search gives None if it does not settle, or if a coordinate sinks below `floor`.
-    """
-    searches = {key: _Search(np.asarray(start, dtype=float), radius=0.5) for key, start in starts.items()}
-    running = dict(searches)
-    for _ in range(MAX_PASSES):
-        if not running:
-            break
-        outcomes = evaluate({key: search.trial for key, search in running.items()})
-        for search, outcome in zip(running.values(), outcomes, strict=True):
-            search.advance(outcome, tolerance)
-        running = {
-            key: search
-            for key, search in running.items()
-            if search.best and not search.converged and search.best.point.min() >= floor
-        }
-    return {key: search.best if search.converged else None for key, search in searches.items()}
-
-
-def minimise_one(
-    evaluate: Callable[[np.ndarray], Derivatives], start: Sequence[float], tolerance: float
-) -> Minimum | None:
-    """`minimise` for a single objective."""
-    return minimise(lambda points: [evaluate(points[0])], {0: np.array(start)}, tolerance)[0]
+class Problem(NamedTuple):
+    """One fit to be made."""
+
+    sample: int
+    penalizer: float
 
 
-@dataclass(frozen=True)
-class PenalisedFit:
-    """Fitted parameters, and the covariance of their logarithms from the curvature at the optimum."""
+class PenalisedFit(NamedTuple):
+    """Fitted parameters and what they were fitted with."""
 
     parameters: tuple[float, ...]
     penalizer: float
     customers: int
     objective: float
+
+
+class Estimate(NamedTuple):
+    """Fitted parameters, and the covariance of their logarithms over other draws of the customers."""
+
+    parameters: tuple[float, ...]
     log_covariance: np.ndarray
 
 
-@dataclass(frozen=True)
-class Sample:
+class Sample(NamedTuple):
     """How many of a sample's customers have each frequency, and their longest tenure.
 
     A frequency counts calendar days, so this tally is short however many customers there are.
@@ -188,7 +109,7 @@ class Sample:
         return int(self.weights.sum())
 
 
-class PenalisedLikelihood:
+class PenalisedLikelihood(ABC):
     """Minimises minus the mean log-likelihood plus penalizer × Σ parameter², per sample.
 
     Spark sums `row_likelihood`. Terms with gamma functions, which Spark lacks, depend on the
@@ -202,36 +123,37 @@ class PenalisedLikelihood:
 
     def __init__(self, customers: DataFrame, sample: Column | None = None) -> None:
         """Prepare customers for fitting; `sample` numbers independent groups of them from 0."""
-        numbered = customers.withColumn("sample", F.lit(0) if sample is None else sample.cast("int"))
-        self.rows = numbered.select("sample", *self.columns, F.lit(1).alias("weight"))
+        numbered = customers.withColumn("sample", F.lit(0) if sample is None else sample)
+        self.rows = numbered.select("sample", *self.columns)
         tallies = defaultdict(list)
         per_frequency = numbered.groupBy("sample", "frequency").agg(F.count("*"), F.max("customer_tenure_days"))
         for number, *tally in sorted(per_frequency.collect()):
             tallies[number].append(tally)
-        columns = {number: np.array(tally, dtype=float).T for number, tally in tallies.items()}
-        self.samples = {number: Sample(x, weights, tenures.max()) for number, (x, weights, tenures) in columns.items()}
+        self.samples = {}
+        for number, tally in tallies.items():
+            frequencies, weights, tenures = np.array(tally, dtype=float).T
+            self.samples[number] = Sample(frequencies, weights, tenures.max())
 
+    @abstractmethod
     def frequency_terms(self, sample: Sample, parameters: np.ndarray) -> Derivatives:
         """The part of the sample's log-likelihood that `row_likelihood` leaves out."""
-        raise NotImplementedError
 
     def units(self, sample: Sample) -> np.ndarray:
         """The unit in which each parameter is penalised."""
         return np.ones(len(self.start))
 
-    def fit_each(self, problems: Sequence[tuple[int, float]]) -> dict[tuple[int, float], PenalisedFit | None]:
-        """Fit every (sample, penalizer) at once; None where no positive minimiser is found."""
-        starts = dict.fromkeys(problems, np.log(self.start))
-        minima = minimise(self._objectives, starts, tolerance=1e-4, floor=math.log(VANISHING))
-        return {problem: minimum and self._as_fit(*problem, minimum) for problem, minimum in minima.items()}
+    def fit_each(self, problems: Sequence[Problem]) -> dict[Problem, PenalisedFit | None]:
+        """Solve all problems at once; None where no positive minimiser is found."""
+        minima = minimise(self._objectives, dict.fromkeys(problems, np.log(self.start)), TOLERANCE, math.log(RUNAWAY))
+        return {problem: minimum and self._as_fit(problem, minimum) for problem, minimum in minima.items()}
 
     def fit_samples(self, penalizers: Sequence[float]) -> dict[int, PenalisedFit]:
         """Fit every sample with the first of the penalizers that converges, or fail."""
         self._require_customers()
         fits = {}
         for penalizer in penalizers:
-            attempts = self.fit_each([(sample, penalizer) for sample in self.samples if sample not in fits])
-            fits |= {sample: fit for (sample, _), fit in attempts.items() if fit}
+            attempts = self.fit_each([Problem(sample, penalizer) for sample in self.samples if sample not in fits])
+            fits |= {problem.sample: fit for problem, fit in attempts.items() if fit}
         if len(fits) < len(self.samples):
             raise FitError(f"the {self.description} does not converge with any penalizer in {list(penalizers)}")
         return fits
@@ -243,35 +165,54 @@ class PenalisedLikelihood:
     def fit_with_each(self, penalizers: Sequence[float]) -> list[PenalisedFit]:
         """Fit a single sample once per penalizer, or fail if any of them does not converge."""
         self._require_customers()
-        fits = self.fit_each([(0, penalizer) for penalizer in penalizers])
-        failed = [penalizer for (_, penalizer), fit in fits.items() if fit is None]
+        problems = [Problem(0, penalizer) for penalizer in penalizers]
+        fits = self.fit_each(problems)
+        failed = [problem.penalizer for problem in problems if fits[problem] is None]
         if failed:
             raise FitError(f"the {self.description} does not converge with penalizers {failed}")
-        return [fits[0, penalizer] for penalizer in penalizers]
+        return [fits[problem] for problem in problems]
+
+    def estimate(self, penalizers: Sequence[float]) -> Estimate:
+        """`fit`, with the sandwich covariance, which holds under a penalty and for an imperfect model."""
+        fit, sample = self.fit(penalizers), self.samples[0]
+        parameters = np.array(fit.parameters)
+        (objective,) = self._objectives({Problem(0, fit.penalizer): np.log(parameters / self.units(sample))})
+        inverse = np.linalg.inv(objective.hessian)
+        spread = self._gradient_covariance(sample, parameters) * np.outer(parameters, parameters)
+        return Estimate(fit.parameters, inverse @ spread @ inverse / sample.customers)
+
+    def _gradient_covariance(self, sample: Sample, parameters: np.ndarray) -> np.ndarray:
+        """How the log-likelihood's gradient varies from customer to customer."""
+        loners = (Sample(np.array([x]), np.ones(1), sample.longest_tenure) for x in sample.frequencies)
+        by_frequency = np.zeros((int(sample.frequencies.max()) + 1, len(parameters)))
+        by_frequency[sample.frequencies.astype(int)] = [self.frequency_terms(one, parameters).gradient for one in loners]
+        tallied = nested_literal(by_frequency.tolist(), "array<array<double>>")[F.col("frequency")]
+        likelihood = self.row_likelihood
+        parts = [F.expr(likelihood.gradient[name]) + tallied[index] for index, name in enumerate(likelihood.parameters)]
+        rows = likelihood.with_terms(self.rows, [(0, parameters)])
+        covariances = rows.agg(*(F.covar_pop(one, other) for one in parts for other in parts)).first()
+        return np.reshape(list(covariances), (len(parts), len(parts)))
 
     def _require_customers(self) -> None:
         if not self.samples:
             raise FitError(f"there are no customers to fit the {self.description} to")
 
-    def _objectives(self, points: Mapping[tuple[int, float], np.ndarray]) -> list[Derivatives]:
-        """The objectives at points that are logarithms of parameters, in penalised units."""
-        trials = [(number, np.exp(point) * self.units(self.samples[number])) for (number, _), point in points.items()]
-        sums = self.row_likelihood.sum_over(self.rows, trials)
+    def _parameters(self, problem: Problem, point: np.ndarray) -> np.ndarray:
+        """Searches run on the logarithms of the parameters in their units, which keeps them positive."""
+        return np.exp(point) * self.units(self.samples[problem.sample])
+
+    def _objectives(self, points: Mapping[Problem, np.ndarray]) -> list[Derivatives]:
+        trials = [(problem.sample, self._parameters(problem, point)) for problem, point in points.items()]
         objectives = []
-        for ((number, penalizer), point), (_, parameters), summed in zip(points.items(), trials, sums, strict=True):
-            sample = self.samples[number]
-            likelihood = summed.plus(self.frequency_terms(sample, parameters)).in_logs(parameters)
-            squares = penalizer * np.exp(2 * point)
+        for (problem, point), sums in zip(points.items(), self.row_likelihood.sum_over(self.rows, trials), strict=True):
+            sample, parameters = self.samples[problem.sample], self._parameters(problem, point)
+            likelihood = sums.plus(self.frequency_terms(sample, parameters)).in_logs(parameters)
+            squares = problem.penalizer * np.exp(2 * point)
             penalty = Derivatives(squares.sum(), 2 * squares, np.diag(4 * squares))
             objectives.append(likelihood.times(-1 / sample.customers).plus(penalty))
         return objectives
 
-    def _as_fit(self, number: int, penalizer: float, minimum: Minimum) -> PenalisedFit:
-        sample = self.samples[number]
-        return PenalisedFit(
-            parameters=tuple((np.exp(minimum.point) * self.units(sample)).tolist()),
-            penalizer=penalizer,
-            customers=sample.customers,
-            objective=float(minimum.objective.value),
-            log_covariance=np.linalg.inv(minimum.objective.hessian) / sample.customers,
-        )
+    def _as_fit(self, problem: Problem, minimum: Minimum) -> PenalisedFit:
+        parameters = tuple(self._parameters(problem, minimum.point).tolist())
+        customers = self.samples[problem.sample].customers
+        return PenalisedFit(parameters, problem.penalizer, customers, float(minimum.objective.value))

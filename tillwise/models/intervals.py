@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.literals import first_match, nested_literal
 from tillwise.functions.numeric import clamp, round_half_even
 from tillwise.functions.special import log_gamma
-from tillwise.models.fitting import PenalisedFit
+from tillwise.models.fitting import Estimate
 from tillwise.models.purchase import PurchaseModel
 from tillwise.models.spend import SpendModel
 from tillwise.models.value import discount_factor
@@ -75,8 +75,8 @@ def with_intervals(scored: DataFrame, settings: ModelSettings = ModelSettings(),
 
 def with_parameter_uncertainty(
     intervals: DataFrame,
-    purchase: PenalisedFit,
-    spend: PenalisedFit,
+    purchase: Estimate,
+    spend: Estimate,
     settings: ModelSettings = ModelSettings(),
     level: float = 0.80,
 ) -> DataFrame:
@@ -112,9 +112,10 @@ def _bound_names(level: float) -> tuple[str, str]:
     return f"clv_lower_{percent}pct", f"clv_upper_{percent}pct"
 
 
-def _relative_error(fit: PenalisedFit, forecast: Callable[[Sequence[Column]], Column]) -> Column:
+def _relative_error(fit: Estimate, forecast: Callable[[Sequence[Column]], Column]) -> Column:
     """The standard deviation of ln(forecast): one deviation either way along each axis of the covariance."""
-    axes = np.linalg.cholesky(fit.log_covariance).T
+    variances, directions = np.linalg.eigh(fit.log_covariance)
+    axes = (directions * np.sqrt(np.maximum(variances, 0))).T
     ends = [[(fit.parameters * np.exp(side * axis)).tolist() for side in (1, -1)] for axis in axes]
 
     def log_forecast(parameters: Column) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwise.functions.special import digamma, log_gamma, trigamma
-from tillwise.models.fitting import Derivatives, PenalisedLikelihood, RowLikelihood, Sample
+from tillwise.models.fitting import PenalisedLikelihood, RowLikelihood, Sample
+from tillwise.models.newton import Derivatives
 
 # Time is rescaled so that the longest tenure has this length before alpha is penalised.
 SCALED_TENURE = 10.0

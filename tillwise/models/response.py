@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import local_table
-from tillwise.models.fitting import Derivatives, FitError, RowLikelihood, minimise_one
+from tillwise.models.fitting import FitError, RowLikelihood
+from tillwise.models.newton import Derivatives, minimise_one
 from tillwise.sources.storage import materialise
 
 _LOGISTIC = RowLikelihood(
@@ -52,7 +53,7 @@ def _maximise(cells: DataFrame, total: int, responders: int, origin: float, widt
     rows = cells.withColumns({"sample": F.lit(0), "x": (F.col("discount") - origin) / width})
 
     def log_loss(point: np.ndarray) -> Derivatives:
-        return _LOGISTIC.sum_over(rows, [(0, point)])[0].times(-1 / total)
+        return _LOGISTIC.sum_over(rows, [(0, point)], weight="weight")[0].times(-1 / total)
 
     minimum = minimise_one(log_loss, [math.log(responders / (total - responders)), 0.0], tolerance=1e-9)
     if minimum is None:

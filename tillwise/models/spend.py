@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.literals import local_table
 from tillwise.functions.numeric import correlation, exact_mean
 from tillwise.functions.special import correlation_p_value, digamma, log_gamma, trigamma
-from tillwise.models.fitting import Derivatives, PenalisedLikelihood, RowLikelihood, Sample
+from tillwise.models.fitting import PenalisedLikelihood, RowLikelihood, Sample
+from tillwise.models.newton import Derivatives
 from tillwise.operators.ordering import average_ranks
 
 # A one-time buyer's expected basket blends their own order with the population's mean.

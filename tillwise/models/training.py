@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import local_table
-from tillwise.models.fitting import PenalisedFit
+from tillwise.models.fitting import PenalisedFit, Problem
 from tillwise.models.inactivity import WeibullFit, fit_weibull
 from tillwise.models.purchase import PurchaseLikelihood, PurchaseModel
 from tillwise.models.spend import SpendLikelihood, SpendModel, mean_repeat_basket
@@ -22,48 +22,30 @@ from tillwise.sources.storage import materialise
 MARKETS_PER_PASS = 500
 
 
-@dataclass(frozen=True)
-class ValueFit:
-    """The fits behind a customer's value: how often they buy and for how much."""
+class Training(NamedTuple):
+    """All fits of one model version."""
 
     purchase: PenalisedFit
     spend: PenalisedFit
     mean_basket: float
-
-    @property
-    def models(self) -> tuple[PurchaseModel, SpendModel]:
-        return PurchaseModel(*self.purchase.parameters), SpendModel(*self.spend.parameters, self.mean_basket)
-
-
-@dataclass(frozen=True)
-class Training:
-    """All fits of one model version."""
-
-    value: ValueFit
     inactivity: WeibullFit
 
     @property
     def model(self) -> ValueModel:
-        return ValueModel(*self.value.models, self.inactivity.model)
-
-
-def fit_value(customers: DataFrame, settings: ModelSettings = ModelSettings()) -> ValueFit:
-    """Fit the purchase and spend models to materialised customers, or raise `FitError`."""
-    return ValueFit(
-        *concurrently(
-            customers.sparkSession,
-            lambda: PurchaseLikelihood(customers).fit(settings.purchase_penalizers),
-            lambda: SpendLikelihood(customers).fit(settings.spend_penalizers),
-            lambda: customers.agg(mean_repeat_basket()).first()[0],
-        )
-    )
+        spend = SpendModel(*self.spend.parameters, self.mean_basket)
+        return ValueModel(PurchaseModel(*self.purchase.parameters), spend, self.inactivity.model)
 
 
 def fit_all(customers: DataFrame, targets: DataFrame, settings: ModelSettings = ModelSettings()) -> Training:
     """Fit all three models to materialised customers and survival targets, or raise `FitError`."""
-    return Training(
-        *concurrently(customers.sparkSession, lambda: fit_value(customers, settings), lambda: fit_weibull(targets))
+    fits = concurrently(
+        customers.sparkSession,
+        lambda: PurchaseLikelihood(customers).fit(settings.purchase_penalizers),
+        lambda: SpendLikelihood(customers).fit(settings.spend_penalizers),
+        lambda: customers.agg(mean_repeat_basket()).first()[0],
+        lambda: fit_weibull(targets),
     )
+    return Training(*fits)
 
 
 def fit_purchase_by_country(
@@ -84,7 +66,7 @@ def fit_purchase_by_country(
         numbers = local_table(spark, enumerate(market.country for market in batch), "market int, country string")
         members = customers.join(F.broadcast(numbers), "country").select("market", *PurchaseLikelihood.columns)
         likelihood = PurchaseLikelihood(materialise(members), sample=F.col("market"))
-        fits = likelihood.fit_each([(number, penalizer) for number in likelihood.samples])
+        fits = likelihood.fit_each([Problem(number, penalizer) for number in likelihood.samples])
         rows = [(batch[number].country, *fit.parameters, fit.objective) for (number, _), fit in fits.items() if fit]
         return local_table(spark, rows, schema)
 

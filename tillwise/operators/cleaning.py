@@ -55,31 +55,39 @@ def standardise_names(raw: DataFrame) -> DataFrame:
     return named
 
 
-def type_lines(raw: DataFrame) -> DataFrame:
-    """Standard names and types, trimmed texts and one spelling per customer id. No row is dropped.
+def read_values(raw: DataFrame) -> DataFrame:
+    """Standard names, with quantity, price and date in their types. Texts are left as they are.
 
-    Numbers and dates may arrive typed or as text; what cannot be read becomes null. Columns
-    other than the required ones pass through.
+    Those three may arrive typed or as text; text that cannot be read becomes null.
     """
     named = standardise_names(raw)
     types = dict(named.dtypes)
 
-    def text(name: str) -> Column:
-        return strip(F.col(name).cast("string"))
+    def read(name: str, castable: Sequence[str], parse: Callable[[Column], Column]) -> Column:
+        return F.col(name).cast(castable[0]) if types[name] in castable else parse(_trimmed(name))
+
+    return named.withColumns(
+        {
+            "quantity": read("quantity", ("bigint", "int"), parse_whole_number),
+            "transaction_date": read("transaction_date", ("timestamp_ntz", "timestamp"), parse_timestamp),
+            "unit_price": read("unit_price", ("double",), parse_number),
+        }
+    )
+
 
-    def typed(name: str, castable: Sequence[str], parse: Callable[[Column], Column]) -> Column:
-        return F.col(name).cast(castable[0]) if types[name] in castable else parse(text(name))
+def type_lines(raw: DataFrame) -> DataFrame:
+    """`read_values` with trimmed texts and one spelling per customer id.
 
-    trimmed = named.withColumns(
+    No row is dropped, and columns other than the required ones pass through.
+    """
+    trimmed = read_values(raw).withColumns(
         {
-            "invoice_id": F.coalesce(text("invoice_id"), F.lit("nan")),
-            "stock_code": F.coalesce(text("stock_code"), F.lit("nan")),
-            "description": F.coalesce(text("description"), F.lit("")),
-            "quantity": typed("quantity", ("bigint", "int"), parse_whole_number),
-            "transaction_date": typed("transaction_date", ("timestamp_ntz", "timestamp"), parse_timestamp),
-            "unit_price": F.nanvl(typed("unit_price", ("double",), parse_number), F.lit(None)),
-            "customer_id": text("customer_id"),
-            "country": F.coalesce(text("country"), F.lit("Unknown")),
+            "invoice_id": F.coalesce(_trimmed("invoice_id"), F.lit("nan")),
+            "stock_code": F.coalesce(_trimmed("stock_code"), F.lit("nan")),
+            "description": F.coalesce(_trimmed("description"), F.lit("")),
+            "unit_price": F.nanvl("unit_price", F.lit(None)),
+            "customer_id": _trimmed("customer_id"),
+            "country": F.coalesce(_trimmed("country"), F.lit("Unknown")),
         }
     )
     customer = F.col("customer_id")
@@ -175,3 +183,7 @@ def pseudonymise(clean: DataFrame) -> DataFrame:
     )
     named = look_up(clean, pseudonyms, ["customer_id"], spread_by="line_id")
     return named.withColumn("customer_id", F.col("pseudonym")).select(*clean.columns)
+
+
+def _trimmed(name: str) -> Column:
+    return strip(F.col(name).cast("string"))

@@ -57,9 +57,11 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 def parse_extracts(lines: DataFrame) -> ParsedExtracts:
     """Split every line by its own file's header. The lines are read more than once."""
-    laid_out = look_up(lines, check_headers(lines), ["file_id"], spread_by="line_no")
-    records = laid_out.where((F.col("line_no") > F.col("header_no")) | ~F.col("accepted")).withColumn(
-        "fields", split_fields(F.col("line_text"))
+    records = (
+        look_up(lines, check_headers(lines), ["file_id"], spread_by="line_no")
+        .where((F.col("line_no") > F.col("header_no")) | ~F.col("accepted"))
+        # As a generator, the split is not copied into each of the filters that follow.
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
     )
     found, width = F.array_size("fields"), F.col("width")
     reason = first_match(
@@ -67,15 +69,14 @@ def parse_extracts(lines: DataFrame) -> ParsedExtracts:
             (~F.col("accepted"), F.concat(F.lit("file lacks columns: "), "missing_columns")),
             (F.coalesce("line_text", F.lit("")) == "", "empty line"),
             (found.isNull(), "bad quoting"),
-            (found != width, F.format_string("%d fields where the header has %d", found, width)),
+            (found < width, "too few fields"),
+            (found > width, "too many fields"),
         ]
     )
-    picked = records.where(F.col("accepted") & (found == width)).select(
-        "file_id",
-        "line_no",
-        *(F.get("fields", F.col("places")[index] - 1).alias(name) for index, name in enumerate(LINE_COLUMNS)),
-    )
-    return ParsedExtracts(
-        typed=type_lines(picked.withColumns({name: field_value(F.col(name)) for name in LINE_COLUMNS})),
-        quarantined=records.select("file_id", "line_no", "line_text", reason.alias("reason")).dropna(subset="reason"),
+    named = (
+        records.where(F.col("accepted") & (found == width))
+        .withColumn("values", F.transform("places", lambda place: field_value(F.element_at("fields", place))))
+        .select("file_id", "line_no", *(F.col("values")[index].alias(name) for index, name in enumerate(LINE_COLUMNS)))
     )
+    quarantined = records.select("file_id", "line_no", "line_text", reason.alias("reason")).dropna(subset="reason")
+    return ParsedExtracts(type_lines(named), quarantined)

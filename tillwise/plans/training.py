@@ -61,7 +61,7 @@ def train(
         lambda: independence_check(behaviour),
         lambda: materialise(kaplan_meier(targets)),
     )
-    purchase, spend = training.value.purchase, training.value.spend
+    purchase, spend = training.purchase, training.spend
     counts = (purchase.customers, spend.customers, training.inactivity.events)
     record = (cutoff, *counts, purchase.penalizer, spend.penalizer, settings.inactivity_days)
     evidence = {

@@ -8,19 +8,26 @@ from tillwise.models.response import fit_response_model
 from tillwise.operators import campaigns
 from tillwise.plans.campaigns import publish_campaign_plan
 from tillwise.queries import inputs
-from tillwise.sources.storage import new_workspace
+from tillwise.sources.storage import materialise, new_workspace
 from tillwise.sources.tables import read_table
 
 
 def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that each scenario would contact."""
-    return campaigns.campaign_audience(inputs.segmented(spark, data_dir), read_table(spark, data_dir, "campaign_scenarios"))
+    scenarios = read_table(spark, data_dir, "campaign_scenarios")
+    return campaigns.campaign_audience(inputs.segmented(spark, data_dir), scenarios)
 
 
 def campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audience, cost, net value and return of every scenario, as published by the campaign job."""
-    scenarios, costs = (read_table(spark, data_dir, name) for name in ("campaign_scenarios", "channel_costs"))
-    return publish_campaign_plan(inputs.segmented(spark, data_dir), scenarios, costs, new_workspace(spark, "campaigns"))
+    segmented, folder = inputs.segmented(spark, data_dir), new_workspace(spark, "campaigns")
+    return publish_campaign_plan(segmented, *_scenarios_and_costs(spark, data_dir), folder)
+
+
+def campaign_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 80% range of every scenario's responders and net value, and its break-even response rate."""
+    sized = campaigns.size_scenarios(inputs.segmented(spark, data_dir), *_scenarios_and_costs(spark, data_dir))
+    return campaigns.campaign_ranges(materialise(sized))
 
 
 def campaign_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +38,7 @@ def campaign_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the chance of a response rises with the discount."""
     return fit_response_model(read_table(spark, data_dir, "campaign_contacts"))
+
+
+def _scenarios_and_costs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "campaign_scenarios"), read_table(spark, data_dir, "channel_costs")

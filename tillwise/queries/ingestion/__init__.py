@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.extracts import check_headers
+from tillwise.operators.extracts import check_headers, parse_extracts
 from tillwise.plans.ingestion import ingest, merge_delivery
 from tillwise.queries import inputs
 from tillwise.sources.deliveries import land_files, read_files, restore_line_numbers
@@ -35,6 +35,11 @@ def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(restore_line_numbers(read_files(spark, f"{folder}/inbox"), renumbered), folder).typed
 
 
+def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that ingestion sets aside, each with the reason to give the sender."""
+    return parse_extracts(read_table(spark, data_dir, "extract_lines")).quarantined
+
+
 def merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the new purchases among the delivered lines have been inserted."""
     folder = new_workspace(spark, "merge")

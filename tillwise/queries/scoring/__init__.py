@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tillwise.models.baselines import RfmBaseline, RunRateBaseline
 from tillwise.models.intervals import with_intervals, with_parameter_uncertainty
-from tillwise.models.spend import is_repeat_buyer
-from tillwise.models.training import fit_value
+from tillwise.models.purchase import PurchaseLikelihood, PurchaseModel
+from tillwise.models.spend import SpendLikelihood, SpendModel, is_repeat_buyer, mean_repeat_basket
 from tillwise.models.value import for_decisions, with_risk, with_value
 from tillwise.operators.rfm import with_rfm_scores
 from tillwise.plans.features import build_features
 from tillwise.plans.scoring import publish_scores, score_for_decisions
 from tillwise.plans.value_run import run_valuation
 from tillwise.queries import inputs
+from tillwise.session import concurrently
 from tillwise.settings import ModelSettings
 from tillwise.sources.storage import materialise, new_workspace
 
@@ -66,9 +67,15 @@ def clv_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def clv_parameter_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's interval under freshly fitted models, plain and widened by the fits' own error."""
     customers = materialise(inputs.behaviour(spark, data_dir))
-    fit = fit_value(customers)
-    intervals = with_intervals(materialise(with_value(customers, *fit.models, for_decisions())))
-    return with_parameter_uncertainty(intervals, fit.purchase, fit.spend).select(
+    purchase, spend, (mean_basket,) = concurrently(
+        spark,
+        lambda: PurchaseLikelihood(customers).estimate(ModelSettings().purchase_penalizers),
+        lambda: SpendLikelihood(customers).estimate(ModelSettings().spend_penalizers),
+        customers.agg(mean_repeat_basket()).first,
+    )
+    models = PurchaseModel(*purchase.parameters), SpendModel(*spend.parameters, mean_basket)
+    intervals = with_intervals(materialise(with_value(customers, *models, for_decisions())))
+    return with_parameter_uncertainty(intervals, purchase, spend).select(
         "customer_id",
         "clv_expected_90d",
         "clv_lower_80pct",

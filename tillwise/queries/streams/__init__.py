@@ -41,14 +41,13 @@ def stream_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table by month, after the delivered files have been merged from a watched folder."""
     folder = new_workspace(spark, "stream")
-    inbox, ledger_dir = f"{folder}/inbox", f"{folder}/ledger"
-    ledger = Ledger(spark, ledger_dir)
+    inbox, ledger = f"{folder}/inbox", Ledger(spark, f"{folder}/ledger")
     concurrently(
         spark,
         lambda: ledger.start_with(inputs.clean(spark, data_dir)),
         lambda: land_files(read_table(spark, data_dir, "extract_lines"), f"{folder}/backlog"),
     )
-    job = partial(purchases.watch_deliveries, spark, inbox, ledger_dir, folder)
+    job = partial(purchases.watch_deliveries, ledger, inbox, folder)
     deliver_in_waves(spark, find(spark, f"{folder}/backlog/*.csv"), inbox, job)
     return purchases.ledger_by_month(ledger)
 

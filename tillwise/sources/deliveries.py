@@ -1,8 +1,8 @@
 """Delivered CSV files as numbered lines of text: `file_id`, `line_no` and `line_text`.
 
 A file's id is the number that its name ends with (`sales-20111201.csv`), or else a hash of the
-name. A very long delivery may come in parts that each repeat the header: `735.from-5000001.csv`
-continues `735.csv` at line 5,000,001.
+name. A very long delivery may come in parts that each repeat the header: `735.from-500001.csv`
+continues `735.csv` at line 500,001.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tillwise.operators.joins import look_up
 from tillwise.sources.outputs import replacing
 from tillwise.sources.storage import find, make_folder, materialise, move, new_workspace
 
-LINES_PER_PART = 5_000_000
+LINES_PER_PART = 500_000
 
 _FILE_NAME = r"((?:^-)?[0-9]+)(?:[.]from-([0-9]+))?[.]csv\z"
 
@@ -66,17 +66,18 @@ def land_files(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_PAR
     spark, text = lines.sparkSession, F.col("line_text")
     single = lines.withColumn("line_text", F.when(~text.contains("\n"), text).otherwise(""))
     offset = F.col("line_no") - F.col("header_no")
-    part_start = offset - offset % lines_per_part
-    suffix = F.when(part_start > 0, F.format_string(".from-%d.csv", part_start + 1)).otherwise(".csv")
+    start = F.col("start")
+    suffix = F.when(start > 0, F.concat(F.lit(".from-"), (start + 1).cast("string"))).otherwise("")
     parts = (
         look_up(single, file_headers(single), ["file_id"], spread_by="line_no")
-        .withColumns({"file_name": F.concat(F.col("file_id").cast("string"), suffix), "start": part_start})
+        .withColumn("start", offset - offset % lines_per_part)
+        .withColumn("file_name", F.concat(F.col("file_id").cast("string"), suffix, F.lit(".csv")))
+        .withColumn("repeated_header", F.when(start > 0, F.col("header")))
         .withColumn("row", F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")))
     )
-    opens_later_part = (F.col("start") > 0) & (F.col("row") == 1)
-    content = F.when(opens_later_part, F.concat_ws("\n", "header", text)).otherwise(text)
+    content = F.concat_ws("\n", F.when(F.col("row") == 1, F.col("repeated_header")), text)
     staging = new_workspace(spark, "landing")
-    files = parts.sortWithinPartitions("file_name", "line_no").select("file_name", content)
+    files = parts.sortWithinPartitions("file_name", "line_no").select("file_name", content.alias("content"))
     replacing(files).option("maxRecordsPerFile", 0).partitionBy("file_name").text(staging, compression="none")
     make_folder(spark, inbox)
     for path in find(spark, f"{staging}/file_name=*/part-*"):
@@ -87,5 +88,8 @@ def land_files(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_PAR
 
 def restore_line_numbers(lines: DataFrame, renumbered: DataFrame) -> DataFrame:
     """Give lines read from landed files the numbers that they had in the archive."""
+    renumbered = materialise(renumbered)
+    if renumbered.isEmpty():
+        return lines
     joined = lines.join(renumbered, ["file_id", "line_no"], "left")
-    return joined.withColumn("line_no", F.coalesce("archived_no", "line_no")).drop("archived_no")
+    return materialise(joined.withColumn("line_no", F.coalesce("archived_no", "line_no")).drop("archived_no"))

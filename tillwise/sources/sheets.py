@@ -1,4 +1,4 @@
-"""The yearly sheets of raw invoice lines, each exported to its own Parquet folder."""
+"""The yearly sheets of raw invoice lines, each exported to a Parquet folder or a CSV file."""
 
 from __future__ import annotations
 
@@ -8,14 +8,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.cleaning import read_values
 from tillwise.operators.joins import stack
-from tillwise.sources.outputs import MissingTableError, is_complete, replacing, write_parquet
+from tillwise.sources.outputs import MissingTableError, is_complete, read_csv, replacing, write_parquet
 from tillwise.sources.storage import exists
 from tillwise.sources.tables import SCHEMAS, conform
 
 EXPECTED_SHEETS = ("Year 2009-2010", "Year 2010-2011")
 RAW_CACHE = "invoice_lines"
 
+# The columns that the raw table names differently from the typed one.
+_RAW_NAMES = {
+    "invoice_id": "invoice",
+    "stock_code": "stockcode",
+    "transaction_date": "invoicedate",
+    "unit_price": "price",
+}
+
 
 def export_sheets(lines: DataFrame, sheets_dir: str) -> None:
     """Lay tagged raw lines out as one folder per sheet, without the tag, in a single pass."""
@@ -23,19 +32,22 @@ def export_sheets(lines: DataFrame, sheets_dir: str) -> None:
 
 
 def read_sheets(spark: SparkSession, sheets_dir: str, expected: Sequence[str] = EXPECTED_SHEETS) -> DataFrame:
-    """The unchanged lines of the expected sheets, tagged with `sheet_source`.
+    """The lines of the expected sheets as the raw table, tagged with `sheet_source` and not cleaned.
 
-    A sheet is the Parquet folder `<name>` or `sheet_source=<name>`. A missing sheet is a warning;
-    a missing column, or finding no sheet at all, is an error.
+    A sheet is the Parquet folder `<name>` or `sheet_source=<name>`, or the file `<name>.csv`, with
+    any of the known column names. Lines without a `line_id` are numbered in load order. A missing
+    sheet is a warning; a missing column, or finding no sheet at all, is an error.
     """
     sheets = []
-    for name in expected:
-        paths = [path for path in (f"{sheets_dir}/{name}", f"{sheets_dir}/sheet_source={name}") if exists(spark, path)]
-        if paths:
-            tagged = spark.read.parquet(paths[0]).withColumn("sheet_source", F.lit(name))
-            sheets.append(conform(tagged, SCHEMAS["invoice_lines"], f"sheet {name!r}"))
-        else:
+    for position, name in enumerate(expected):
+        sheet = _open_sheet(spark, sheets_dir, name)
+        if sheet is None:
             warnings.warn(f"sheet {name!r} is not in {sheets_dir}", stacklevel=2)
+            continue
+        if "line_id" not in sheet.columns:
+            sheet = sheet.withColumn("line_id", F.monotonically_increasing_id() + (position << 56))
+        tagged = read_values(sheet).withColumnsRenamed(_RAW_NAMES).withColumn("sheet_source", F.lit(name))
+        sheets.append(conform(tagged, SCHEMAS[RAW_CACHE], f"sheet {name!r}"))
     if not sheets:
         raise MissingTableError(f"none of the sheets {list(expected)} is in {sheets_dir}")
     return stack(sheets)
@@ -47,5 +59,13 @@ def load_sheets(
     """The raw table from its cache in `folder`, which is built from the sheets if it is not complete."""
     cache = f"{folder}/{RAW_CACHE}.parquet"
     if use_cache and is_complete(spark, cache):
-        return spark.read.schema(SCHEMAS["invoice_lines"]).parquet(cache)
+        return spark.read.schema(SCHEMAS[RAW_CACHE]).parquet(cache)
     return write_parquet(read_sheets(spark, sheets_dir, expected), folder, RAW_CACHE)
+
+
+def _open_sheet(spark: SparkSession, sheets_dir: str, name: str) -> DataFrame | None:
+    for folder in (f"{sheets_dir}/{name}", f"{sheets_dir}/sheet_source={name}"):
+        if exists(spark, folder):
+            return spark.read.parquet(folder)
+    file = f"{sheets_dir}/{name}.csv"
+    return read_csv(spark, file) if exists(spark, file) else None

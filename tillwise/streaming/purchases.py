@@ -45,7 +45,7 @@ def clean_stream(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRul
 
 
 def watch_deliveries(
-    spark: SparkSession, inbox: str, ledger_dir: str, folder: str, files_per_batch: int, rules: CleaningRules = CleaningRules()
+    ledger: Ledger, inbox: str, folder: str, files_per_batch: int, rules: CleaningRules = CleaningRules()
 ) -> DataStreamWriter:
     """Merge every CSV file that appears in `inbox` into the ledger.
 
@@ -53,10 +53,10 @@ def watch_deliveries(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_delivery(number_lines(batch), Ledger(batch.sparkSession, ledger_dir), f"{folder}/batch-{batch_id}", rules)
+        merge_delivery(number_lines(batch), ledger, f"{folder}/batch-{batch_id}", rules)
 
     # By default Spark would pass over a file whose time stamp is a week older than the newest one's.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = ledger.log.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return on_each_batch(scan_files(reader, inbox), folder, merge)
 
 
