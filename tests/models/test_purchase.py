@@ -29,6 +29,9 @@ def simulated_histories(parameters, count, seed=0):
         pytest.param((1.0, 20.0, 1.0, 2.0), id="a is 1"),
         pytest.param((1.9, 140.0, 0.08, 0.7), id="a + b below 1"),
         pytest.param((0.05, 9.0, 0.25, 0.75), id="a + b is 1"),
+        pytest.param((15.0, 1.0, 0.1, 0.2), id="r far above a + b"),
+        pytest.param((0.3, 1.0, 30.0, 0.2), id="a far above b"),
+        pytest.param((0.3, 5.0, 3.0, 1_000.0), id="b far above a"),
         pytest.param((60.0, 900.0, 40.0, 3.0), id="large parameters"),
     ],
 )
@@ -45,7 +48,7 @@ def test_forecasts_equal_the_hypergeometric_formula(spark, parameters):
 
 def test_an_unpenalised_fit_recovers_known_parameters(spark):
     truth = (0.8, 25.0, 0.9, 3.0)
-    fit = PurchaseLikelihood(customers(spark, *simulated_histories(truth, 20_000))).fit([0.0])
+    fit = PurchaseLikelihood(customers(spark, *simulated_histories(truth, 20_000))).estimate([0.0])
     errors = np.log(np.divide(fit.parameters, truth))
     assert np.abs(errors).max() < 0.12
     assert (np.abs(errors) < 4 * np.sqrt(np.diag(fit.log_covariance))).all()

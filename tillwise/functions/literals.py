@@ -29,8 +29,8 @@ def mapped(key: Column, outcomes: Mapping[Any, Any], otherwise: Any = None) -> C
     return first_match(((key == known, outcome) for known, outcome in outcomes.items()), otherwise)
 
 
-def nested_literal(value: Sequence[Any], data_type: str) -> Column:
-    """A nested list as one constant. Generated code refers to it, so a new value compiles nothing."""
+def nested_literal(value: Sequence[Any] | Mapping[str, Any], data_type: str) -> Column:
+    """A list or mapping as one constant. Generated code refers to it, so a new value compiles nothing."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

@@ -112,20 +112,14 @@ def _bound_names(level: float) -> tuple[str, str]:
     return f"clv_lower_{percent}pct", f"clv_upper_{percent}pct"
 
 
-def _relative_error(fit: Estimate, forecast: Callable[[Sequence[Column]], Column]) -> Column:
+def _relative_error(fit: Estimate, forecast: Callable[[Sequence[float]], Column]) -> Column:
     """The standard deviation of ln(forecast): one deviation either way along each axis of the covariance."""
     variances, directions = np.linalg.eigh(fit.log_covariance)
-    axes = (directions * np.sqrt(np.maximum(variances, 0))).T
-    ends = [[(fit.parameters * np.exp(side * axis)).tolist() for side in (1, -1)] for axis in axes]
-
-    def log_forecast(parameters: Column) -> Column:
-        return F.log(forecast([parameters[index] for index in range(len(axes))]))
-
-    def add_variance(variance: Column, logs: Column) -> Column:
-        return variance + F.coalesce(((logs[0] - logs[1]) / 2) ** 2, F.lit(0.0))
-
-    logs = F.transform(nested_literal(ends, "array<array<array<double>>>"), lambda pair: F.transform(pair, log_forecast))
-    return F.sqrt(F.aggregate(logs, F.lit(0.0), add_variance))
+    variance = F.lit(0.0)
+    for axis in (directions * np.sqrt(np.maximum(variances, 0))).T:
+        above, below = (forecast((fit.parameters * np.exp(side * axis)).tolist()) for side in (1, -1))
+        variance += F.coalesce(F.pow(F.log(F.try_divide(above, below)) / 2, 2), F.lit(0.0))
+    return F.sqrt(variance)
 
 
 def _value_quantile(

@@ -9,18 +9,21 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tillwise.functions.special import digamma, log_gamma, trigamma
+from tillwise.models import occasions
 from tillwise.models.fitting import PenalisedLikelihood, RowLikelihood, Sample
 from tillwise.models.newton import Derivatives
 
 # Time is rescaled so that the longest tenure has this length before alpha is penalised.
 SCALED_TENURE = 10.0
 
-# Forecasts ignore purchase counts whose total probability is below e^-28, about 1e-12.
-_TAIL = 28.0
+# The kernel travels with each job, so executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(occasions)
 
 
 class PurchaseModel(NamedTuple):
@@ -39,32 +42,11 @@ class PurchaseModel(NamedTuple):
         return F.when(x == 0, 1.0).otherwise(1 / (1 + a / (b + (x - 1)) * F.pow(silence, r + x)))
 
     def expected_purchases(self, days: float) -> Column:
-        """The expected number of purchases in the next `days`.
-
-        The textbook form, with the hypergeometric function, overflows for heavy buyers and divides
-        by zero at a = 1. This is the same quantity as a sum of positive terms: the number of
-        occasions to buy is negative binomial, and the customer takes each one if they stayed after
-        all earlier ones. Folded from the last occasion backward, it only ever multiplies probabilities.
-        """
+        """The expected number of purchases in the next `days`."""
         r, alpha, a, b = map(F.lit, self)
-        shape, loyalty = r + F.col("frequency"), b + F.col("frequency")
-        odds = days / (alpha + F.col("customer_tenure_days"))
-        z = days / (alpha + days + F.col("customer_tenure_days"))
-        mean = shape * odds
-        last = F.ceil(mean + F.sqrt(2 * _TAIL * mean * (1 + odds)) - _TAIL / F.log(z)).cast("int")
-
-        def one_occasion_earlier(later: Column, k: Column) -> Column:
-            # `stop` is P(exactly k occasions | at least k); `purchases` are those expected after the k-th.
-            ratio = z * (shape + k) / (k + 1)
-            stays = (loyalty + k) / (a + loyalty + k)
-            return F.struct(
-                (later["stop"] / (later["stop"] + ratio)).alias("stop"),
-                ((1 + stays * later["purchases"]) / (1 + later["stop"] / ratio)).alias("purchases"),
-            )
-
-        beyond = F.struct((1 - z).alias("stop"), F.lit(0.0).alias("purchases"))
-        if_alive = F.aggregate(F.sequence(last, F.lit(0), F.lit(-1)), beyond, one_occasion_earlier)
-        return self.alive_probability() * if_alive["purchases"]
+        x, odds = F.col("frequency"), days / (alpha + F.col("customer_tenure_days"))
+        if_active = F.pandas_udf(occasions.occasions_taken, DoubleType())
+        return self.alive_probability() * if_active(r + x, odds, a, b + x)
 
 
 class PurchaseLikelihood(PenalisedLikelihood):

@@ -31,8 +31,9 @@ COLUMN_ALIASES = {
 }
 LINE_COLUMNS = tuple(COLUMN_ALIASES)
 
-# Lines that agree in these columns are copies of one another.
-LINE_KEY = ("invoice_id", "stock_code", "customer_id", "transaction_date", "quantity", "unit_price")
+# Lines that agree in these columns are copies of one another. Removing copies leaves each task's
+# lines in this order, so stored files can be skipped into by date and keep an order's lines together.
+LINE_KEY = ("transaction_date", "customer_id", "invoice_id", "stock_code", "quantity", "unit_price")
 
 LINE_SCHEMA = (
     "invoice_id string, stock_code string, description string, quantity bigint, "
@@ -158,8 +159,10 @@ def clean_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> Dat
 def annotate_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Every typed line with seven quality flags, none of them ever null."""
     # Joining on the unique line id, not on the line key, keeps a huge group of copies spread out.
-    originals = typed.groupBy(*LINE_KEY).agg(F.min("line_id").alias("line_id"))
-    marked = typed.join(originals.select("line_id", F.lit(True).alias("_original")), "line_id", "left")
+    first_ids = typed.groupBy(*LINE_KEY).agg(F.min("line_id").alias("line_id"))
+    originals = first_ids.select("line_id", F.lit(True).alias("_original"))
+    # Spark takes this one narrow column for small enough to broadcast, although it grows with the lines.
+    marked = typed.join(originals.hint("merge"), "line_id", "left")
     flags = {
         "is_cancelled": is_cancelled(),
         "is_return": is_cancelled() | (F.col("quantity") < 0),

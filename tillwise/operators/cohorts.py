@@ -17,31 +17,27 @@ from tillwise.sources.storage import materialise
 # 2^14 sketch registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_CELL = ["cohort_month", "cohort_period"]
+
+
+def cohort_activity(clean: DataFrame) -> DataFrame:
+    """Customers, revenue and retention of each cohort in each period in which it bought.
+
+    A customer is down to one row per month by the time their first month is looked for.
+    """
+    return _activity(_by_month(clean))
+
 
 def cohort_summary(clean: DataFrame) -> DataFrame:
-    """Customers, orders, revenue and retention of each cohort in each period in which it bought."""
+    """`cohort_activity` with `total_orders`, in which an invoice that customers share counts once."""
     orders = materialise(
         _by_month(clean).groupBy("customer_id", "month", "invoice_id").agg(exact_sum("revenue").alias("revenue"))
     )
     cohorts = orders.groupBy("customer_id").agg(F.min("month").alias("cohort"))
-    cells = _cells(
-        look_up(orders, cohorts, ["customer_id"], spread_by="invoice_id"),
-        F.count_distinct("customer_id").alias("active_customers"),
-        F.count_distinct("invoice_id").alias("total_orders"),
-        exact_sum("revenue").alias("total_revenue"),
-    )
-    to_date = Window.partitionBy("cohort_month").orderBy("cohort_period")
-    size = F.first("active_customers").over(to_date)
-    cumulative_revenue = exact_sum("total_revenue", over=to_date)
-    return cells.withColumns(
-        {
-            "cohort_size": size,
-            "retention_rate": round_half_even(F.col("active_customers") / size, 4),
-            "revenue_per_customer": round_half_even(F.col("total_revenue") / size, 2),
-            "cumulative_revenue": cumulative_revenue,
-            "cumulative_clv": round_half_even(cumulative_revenue / size, 2),
-        }
-    )
+    placed = look_up(orders, cohorts, ["customer_id"], spread_by="invoice_id")
+    invoices = _cells(placed, F.count_distinct("invoice_id").alias("total_orders"))
+    activity, leading = _activity(orders), [*_CELL, "active_customers"]
+    return activity.join(invoices, _CELL).select(*leading, "total_orders", *activity.drop(*leading).columns)
 
 
 def approx_cohort_summary(clean: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def approx_cohort_summary(clean: DataFrame) -> DataFrame:
         )
     )
     cells = _cells(
-        months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id"))),
+        _with_cohort(months),
         F.sum("lines").alias("line_count"),
         exact_sum("revenue").alias("total_revenue"),
         F.count("*").alias("active_customers"),
@@ -137,6 +133,29 @@ def _by_month(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("customer_id").isNotNull()).withColumn("month", month_number("transaction_date"))
 
 
+def _with_cohort(customer_months: DataFrame) -> DataFrame:
+    return customer_months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+
+
+def _activity(rows: DataFrame) -> DataFrame:
+    months = rows.groupBy("customer_id", "month").agg(exact_sum("revenue").alias("revenue"))
+    cells = _cells(
+        _with_cohort(months), F.count("*").alias("active_customers"), exact_sum("revenue").alias("total_revenue")
+    )
+    to_date = Window.partitionBy("cohort_month").orderBy("cohort_period")
+    size = F.first("active_customers").over(to_date)
+    cumulative_revenue = exact_sum("total_revenue", over=to_date)
+    return cells.withColumns(
+        {
+            "cohort_size": size,
+            "retention_rate": round_half_even(F.col("active_customers") / size, 4),
+            "revenue_per_customer": round_half_even(F.col("total_revenue") / size, 2),
+            "cumulative_revenue": cumulative_revenue,
+            "cumulative_clv": round_half_even(cumulative_revenue / size, 2),
+        }
+    )
+
+
 def _cells(rows: DataFrame, *measures: Column) -> DataFrame:
     cells = rows.groupBy("cohort", "month").agg(*measures)
     return cells.select(

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import instant
-from tillwise.functions.literals import first_match, local_table
-from tillwise.functions.numeric import round_half_even
+from tillwise.functions.literals import first_match, local_table, nested_literal
+from tillwise.functions.numeric import round_half_even, sum_or_zero
 from tillwise.operators.ordering import number_report, sort_into_slices, with_running_totals
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.operators.segments import SEGMENTS
@@ -32,14 +32,14 @@ SHARE_FLOOR = 1e-4
 WARNING_PSI, ALERT_PSI = 0.10, 0.25
 
 
-def quantile_edges(baseline: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
-    """One row per feature of the materialised baseline: the distinct `edges` of its quantile bins."""
+def quantile_edges(baseline: DataFrame, features: Sequence[str], bins: int = 10) -> dict[str, list[float]]:
+    """The distinct edges of each feature's quantile bins in the materialised baseline; none without values."""
     levels = [Fraction(step, bins) for step in range(bins + 1)]
-    rows = []
+    edges = {}
     for feature, quantiles in exact_quantiles(baseline, dict.fromkeys(features, levels)).items():
         lowest, *inner, highest = quantiles.at.values()
-        rows.append((feature, sorted({lowest - EDGE_MARGIN, *inner, highest + EDGE_MARGIN}) if quantiles.count else []))
-    return local_table(baseline.sparkSession, rows, "feature string, edges array<double>")
+        edges[feature] = sorted({lowest - EDGE_MARGIN, *inner, highest + EDGE_MARGIN}) if quantiles.count else []
+    return edges
 
 
 def drift_histograms(
@@ -51,28 +51,37 @@ def drift_histograms(
     a series of snapshots, `dates` lists their `as_of` values, and each gets its own histograms.
     """
     edges = quantile_edges(baseline, features, bins)
+    own_edges = nested_literal(edges, "map<string, array<double>>")[F.col("feature")]
+    every_bin = [(feature, number) for feature in features for number in range(max(len(edges[feature]), 1))]
+    grid = local_table(baseline.sparkSession, every_bin, "feature string, bin_no int")
     by = ["as_of"] if dates else []
-    edge, value = F.col("edges"), F.col("value")
-    passed = F.size(F.filter(edge, lambda lower: lower <= value))
-    bin_no = F.when(value <= F.array_max(edge), F.least(passed, F.size(edge) - 1)).otherwise(0)
-
-    def counts(population: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-        values = _values(population, features, keys).join(F.broadcast(edges), "feature")
-        return values.groupBy(*keys, "feature", bin_no.alias("bin_no")).agg(F.count("*").alias(name))
-
-    last_bin = F.greatest(F.size(edge) - 1, F.lit(0))
-    grid = edges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), last_bin))).select(
-        "feature",
-        "bin_no",
-        F.get(edge, F.col("bin_no") - 1).alias("lower_edge"),
-        F.when(F.col("bin_no") > 0, F.get(edge, "bin_no")).alias("upper_edge"),
-    )
     if dates:
         grid = grid.withColumn("as_of", F.explode(F.array(*map(instant, dates))))
-    return (
-        grid.join(counts(baseline, "baseline_count", []), ["feature", "bin_no"], "left")
-        .join(counts(target, "target_count", by), [*by, "feature", "bin_no"], "left")
-        .fillna({"baseline_count": 0, "target_count": 0})
+        baseline = baseline.withColumn("as_of", instant(dates[0]))
+        target = target.where(F.col("as_of").isin(*map(instant, dates)))
+
+    passed = " + ".join(f"if(get(edges, {number}) <= value, 1, 0)" for number in range(bins))
+    bin_no = F.expr(f"if(value <= try_element_at(edges, -1), least({passed}, size(edges) - 1), 0)")
+    counts = (
+        _values(_side_by_side(baseline, target, [*by, *features]), features, [*by, "then", "now"])
+        .withColumn("edges", own_edges)
+        .select(*by, "feature", bin_no.alias("bin_no"), "then", "now")
+        .unionByName(grid, allowMissingColumns=True)
+        .groupBy(*by, "feature", "bin_no")
+        .agg(sum_or_zero("then").alias("baseline_count"), sum_or_zero("now").alias("target_count"))
+    )
+    if dates:
+        # The baseline was counted only once, under the first date.
+        same_bin = Window.partitionBy("feature", "bin_no")
+        counts = counts.withColumn("baseline_count", F.sum("baseline_count").over(same_bin))
+    return counts.select(
+        *by,
+        "feature",
+        "bin_no",
+        F.get(own_edges, F.col("bin_no") - 1).alias("lower_edge"),
+        F.when(F.col("bin_no") > 0, F.get(own_edges, "bin_no")).alias("upper_edge"),
+        "baseline_count",
+        "target_count",
     )
 
 

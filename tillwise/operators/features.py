@@ -74,8 +74,9 @@ def customer_features(clean: DataFrame, cutoff: datetime | None = None) -> DataF
         F.count_distinct("stock_code").alias("unique_products"),
         F.count_distinct(month_number("transaction_date")).alias("active_months"),
     )
-    features = summary.join(breadth, "customer_id").withColumn("cohort_month", month_label("first_purchase_date"))
-    return age_features(features, cutoff)
+    # Every customer has both. As an outer join, it is dropped for a reader that needs no breadth.
+    features = summary.join(breadth, "customer_id", "left")
+    return age_features(features.withColumn("cohort_month", month_label("first_purchase_date")), cutoff)
 
 
 def age_features(features: DataFrame, cutoff: datetime) -> DataFrame:

@@ -6,11 +6,12 @@ slices, each slice is scanned on its own, and only one carried total per slice t
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import nested_literal
 from tillwise.operators.joins import look_up
 from tillwise.sources.storage import materialise
 
@@ -29,9 +30,37 @@ def sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     )
 
 
-def with_running_totals(
-    sliced: DataFrame, amounts: Mapping[str, Column], within: Sequence[str] = ()
-) -> DataFrame:
+class Ranking:
+    """Rows in a total order, ranked from 1. Knowing each slice's size, no further shuffle is needed."""
+
+    def __init__(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
+        self._sliced = sort_into_slices(rows, order)
+        self.count = 0
+        # For each slice, the ranks in it and what turns one of its places into a rank.
+        self._ranks: dict[int, range] = {}
+        self._shifts: dict[int, int] = {}
+        extents = self._sliced.groupBy("_slice").agg(F.count("*"), F.max("_place"))
+        for number, size, last_place in sorted(extents.collect()):
+            self._ranks[number] = range(self.count + 1, self.count + size + 1)
+            self.count += size
+            self._shifts[number] = self.count - last_place
+
+    def numbered(self, name: str) -> DataFrame:
+        """Every row with its rank (bigint)."""
+        shifts = [self._shifts.get(number) for number in range(max(self._shifts, default=0) + 1)]
+        rank = F.col("_place") + nested_literal(shifts, "array<bigint>")[F.col("_slice")]
+        return self._sliced.withColumn(name, rank).drop(*SLICE_COLUMNS)
+
+    def rows_at(self, ranks: Iterable[int]) -> dict[int, Row]:
+        """The rows that have a few given ranks."""
+        rank_of = {
+            rank - self._shifts[number]: rank for rank in ranks for number, held in self._ranks.items() if rank in held
+        }
+        picked = self._sliced.where(F.col("_place").isin(list(rank_of)))
+        return {rank_of[row["_place"]]: row for row in picked.collect()}
+
+
+def with_running_totals(sliced: DataFrame, amounts: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:
     """Add the running total of each amount, up to and including the row, to sorted slices.
 
     Totals start anew for each value of `within`: non-null columns that lead the sort order.
@@ -52,10 +81,10 @@ def with_running_totals(
     return sliced.join(F.broadcast(carried), piece, "left").withColumns(running).drop(*carries.values())
 
 
-def with_rank(
-    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
+def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 1 (bigint) in a total order, separately for each value of `within`."""
+    if not within:
+        return Ranking(rows, order).numbered(name)
     sliced = sort_into_slices(rows, [*within, *order])
     return with_running_totals(sliced, {name: F.lit(1)}, within).select(*rows.columns, name)
 

@@ -8,16 +8,16 @@ No row is shuffled, repeated values cost nothing, and money usually needs two sc
 from __future__ import annotations
 
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.literals import local_table
-from tillwise.functions.numeric import finite_or_null
+from tillwise.functions.literals import nested_literal
 
 # These bound the histograms: doubles span about 2,100 doublings, and a wanted rank lies in one cell.
 CELLS_PER_DOUBLING = 16
@@ -25,6 +25,9 @@ SUBDIVISIONS = 2048
 
 Level = float | Fraction
 
+# A histogram bar: its lowest value, its highest value and its number of values.
+_Bar = tuple[float, float, int]
+
 
 @dataclass(frozen=True)
 class Quantiles:
@@ -36,9 +39,9 @@ class Quantiles:
 
 @dataclass(frozen=True)
 class _Cell:
-    """The values of a measure from `low` to `high`, which take the sorted positions in `ranks`."""
+    """The values of a numbered measure from `low` to `high`, which take the sorted positions in `ranks`."""
 
-    measure: str
+    measure: int
     low: float
     high: float
     ranks: range
@@ -56,38 +59,34 @@ def exact_quantiles(rows: DataFrame, levels: Mapping[str, Sequence[Level]]) -> d
     Nulls, NaN and infinities are left out. Levels and values count as the decimals they print
     as. The rows are scanned several times, so materialise them if they are costly.
     """
-    values = (
-        rows.select(*(finite_or_null(F.col(name).cast("double")).alias(name) for name in levels))
-        .unpivot([], list(levels), "measure", "value")
-        .dropna()
-    )
+    doubles = ", ".join(f"double(`{name}`)" for name in levels)
+    values = rows.selectExpr(f"posexplode(array({doubles})) as (measure, value)")
+    values = values.where(f"abs(value) <= {sys.float_info.max}")
     cells = _logarithmic_cells(values)
-    counts = {name: sum(len(cell.ranks) for cell in cells if cell.measure == name) for name in levels}
+    counts = [sum(len(cell.ranks) for cell in cells if cell.measure == measure) for measure in range(len(levels))]
     positions = {
-        (name, level): (counts[name] - 1) * Fraction(str(level))
-        for name in levels
+        (measure, level): (counts[measure] - 1) * Fraction(str(level))
+        for measure, name in enumerate(levels)
         for level in levels[name]
-        if counts[name]
+        if counts[measure]
     }
-    wanted = {(name, end(at)) for (name, _), at in positions.items() for end in (math.floor, math.ceil)}
+    wanted = {(measure, end(at)) for (measure, _), at in positions.items() for end in (math.floor, math.ceil)}
     found = _values_at(values, cells, wanted)
 
-    def interpolate(name: str, level: Level) -> float | None:
-        if not counts[name]:
+    def interpolate(measure: int, level: Level) -> float | None:
+        if not counts[measure]:
             return None
-        at = positions[name, level]
-        below, above = (Fraction(str(found[name, end(at)])) for end in (math.floor, math.ceil))
+        at = positions[measure, level]
+        below, above = (Fraction(str(found[measure, end(at)])) for end in (math.floor, math.ceil))
         return float(below + (above - below) * (at % 1))
 
     return {
-        name: Quantiles(counts[name], {level: interpolate(name, level) for level in levels[name]})
-        for name in levels
+        name: Quantiles(counts[measure], {level: interpolate(measure, level) for level in levels[name]})
+        for measure, name in enumerate(levels)
     }
 
 
-def _values_at(
-    values: DataFrame, cells: list[_Cell], wanted: set[tuple[str, int]]
-) -> dict[tuple[str, int], float]:
+def _values_at(values: DataFrame, cells: list[_Cell], wanted: set[tuple[int, int]]) -> dict[tuple[int, int], float]:
     """Narrow the cells until the value at every wanted (measure, sorted position) is known."""
     found = {}
     while True:
@@ -105,19 +104,17 @@ def _values_at(
 
 
 def _logarithmic_cells(values: DataFrame) -> list[_Cell]:
-    magnitude = F.floor(F.log2(F.abs("value")) * CELLS_PER_DOUBLING)
-    histograms = _histograms(values, "measure", F.signum("value"), magnitude)
+    histograms = _histograms(values, "measure", "signum(value)", f"floor(log2(abs(value)) * {CELLS_PER_DOUBLING})")
     return [cell for measure, bars in histograms.items() for cell in _in_order(measure, 0, bars)]
 
 
 def _subdivide(values: DataFrame, cells: list[_Cell]) -> list[_Cell]:
-    spans = local_table(
-        values.sparkSession,
-        [(number, cell.measure, cell.low, cell.high) for number, cell in enumerate(cells)],
-        "parent int, measure string, low double, high double",
-    )
-    inside = values.join(F.broadcast(spans), "measure").where("value between low and high")
-    histograms = _histograms(inside, "parent", F.expr(f"floor((value - low) / (high - low) * {SUBDIVISIONS})"))
+    spans = [[] for _ in range(max(cell.measure for cell in cells) + 1)]
+    for number, cell in enumerate(cells):
+        spans[cell.measure].append({"parent": number, "low": cell.low, "high": cell.high})
+    own_spans = F.get(nested_literal(spans, "array<array<struct<parent: int, low: double, high: double>>>"), "measure")
+    inside = values.select("value", F.inline(own_spans)).where("value between low and high")
+    histograms = _histograms(inside, "parent", f"floor((value - low) / (high - low) * {SUBDIVISIONS})")
     return [
         cell
         for parent, bars in histograms.items()
@@ -125,16 +122,16 @@ def _subdivide(values: DataFrame, cells: list[_Cell]) -> list[_Cell]:
     ]
 
 
-def _histograms(values: DataFrame, owner: str, *bar: Column) -> dict:
-    """For each value of `owner`, the (lowest value, highest value, count) of its non-empty bars."""
-    tallies = values.groupBy(owner, *bar).agg(F.min("value"), F.max("value"), F.count("*"))
+def _histograms(values: DataFrame, owner: str, *bar_key: str) -> dict[int, list[_Bar]]:
+    """For each value of the column `owner`, its non-empty bars under the given SQL keys."""
+    tallies = values.groupBy(owner, *map(F.expr, bar_key)).agg(F.min("value"), F.max("value"), F.count("*"))
     histograms = defaultdict(list)
     for row in tallies.collect():
         histograms[row[0]].append(row[-3:])
     return histograms
 
 
-def _in_order(measure: str, first_rank: int, bars: list[tuple[float, float, int]]) -> list[_Cell]:
+def _in_order(measure: int, first_rank: int, bars: list[_Bar]) -> list[_Cell]:
     cells = []
     for low, high, count in sorted(bars):
         cells.append(_Cell(measure, low, high, range(first_rank, first_rank + count)))

@@ -67,8 +67,8 @@ def is_accepted() -> Column:
 
 def validate_requests(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """`resolve_requests` for each distinct request, however many of them name one customer."""
-    joined = look_up(requests.distinct(), saved_behaviour(customers), ["customer_id"], spread_by="request_id")
-    return resolve_requests(joined)
+    named = saved_behaviour(customers).join(requests.select("customer_id").distinct(), "customer_id")
+    return resolve_requests(look_up(requests.distinct(), named, ["customer_id"], spread_by="request_id"))
 
 
 def apply_requests(customers: DataFrame, validated: DataFrame) -> DataFrame:

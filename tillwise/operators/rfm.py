@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.literals import first_match
 from tillwise.functions.numeric import count_true
-from tillwise.operators.ordering import with_rank
+from tillwise.operators.ordering import Ranking
 from tillwise.operators.quantiles import exact_quantiles
+from tillwise.session import concurrently
 
 RECENCY, FREQUENCY, MONEY = "days_since_last_purchase", "frequency", "total_revenue"
 RFM_COLUMNS = ("r_score", "f_score", "m_score", "rfm_composite", "rfm_segment")
@@ -19,17 +20,17 @@ RFM_COLUMNS = ("r_score", "f_score", "m_score", "rfm_composite", "rfm_segment")
 # The segment rules speak of scores on this scale.
 STANDARD_BANDS = 5
 
-# The lowest (r, f, m) scores of each segment; the first segment that a customer reaches is theirs.
-SEGMENT_FLOORS = {
-    "Champions": (4, 4, 4),
-    "Loyal Customers": (3, 3, 1),
-    "Recent / New Customers": (4, 1, 1),
-    "Can't Lose Them": (1, 3, 3),
-    "Promising / Potential": (3, 1, 1),
-    "At Risk": (1, 2, 1),
-    "Hibernating": (1, 1, 3),
-    "Lost / Dormant": (1, 1, 1),
+# Each segment's range of r scores, and its least f and m scores. The first that fits is the customer's.
+SEGMENT_SCORES = {
+    "Champions": ((4, 5), 4, 4),
+    "Loyal Customers": ((3, 5), 3, 1),
+    "Recent / New Customers": ((4, 5), 1, 1),
+    "Can't Lose Them": ((1, 5), 3, 3),
+    "At Risk": ((1, 2), 2, 1),
+    "Promising / Potential": ((3, 3), 1, 1),
+    "Hibernating": ((1, 5), 1, 3),
 }
+OTHER_SEGMENT = "Lost / Dormant"
 
 
 def with_rfm_scores(customers: DataFrame, bands: int = STANDARD_BANDS) -> DataFrame:
@@ -38,15 +39,12 @@ def with_rfm_scores(customers: DataFrame, bands: int = STANDARD_BANDS) -> DataFr
     Frequency and money are cut into equally large bands by rank, with ties ordered by customer
     id. Recency is cut at its quantiles, or by rank as well if some of those coincide.
     """
-    levels = [Fraction(step, bands) for step in range(bands + 1)]
-    recency = exact_quantiles(customers, {RECENCY: levels})[RECENCY]
-    edges = list(recency.at.values())
-    if len(set(edges)) == len(edges):
-        band = _rank_bands(customers, [FREQUENCY, MONEY], recency.count, bands)
-        band[RECENCY] = _value_band(RECENCY, edges[1:-1])
-    else:
-        band = _rank_bands(customers, [RECENCY, FREQUENCY, MONEY], recency.count, bands)
-    return _with_scores(customers, band, bands)
+    recency, others = concurrently(
+        customers.sparkSession,
+        lambda: _recency_band(customers, bands),
+        lambda: _rank_bands(customers, [FREQUENCY, MONEY], bands),
+    )
+    return _with_scores(customers, {RECENCY: recency, **others}, bands)
 
 
 def with_approx_rfm_scores(
@@ -63,27 +61,41 @@ def _value_band(measure: str, cut_offs: Sequence[float]) -> Column:
     return 1 + count_true(F.col(measure) > cut_off for cut_off in cut_offs)
 
 
-def _rank_bands(customers: DataFrame, measures: Sequence[str], count: int, bands: int) -> dict[str, Column]:
+def _recency_band(customers: DataFrame, bands: int) -> Column:
+    levels = [Fraction(step, bands) for step in range(bands + 1)]
+    edges = list(exact_quantiles(customers, {RECENCY: levels})[RECENCY].at.values())
+    if len(set(edges)) < len(edges):
+        return _rank_bands(customers, [RECENCY], bands)[RECENCY]
+    return _value_band(RECENCY, edges[1:-1])
+
+
+def _rank_bands(customers: DataFrame, measures: Sequence[str], bands: int) -> dict[str, Column]:
     """Each measure's band by rank. Only the last customer of each band is looked up; no ranks are joined."""
+    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in measures))).alias("measure", "value")
+    # The measures are sorted together, one after the other.
+    ranking = Ranking(customers.select(values, "customer_id"), ["measure", "value", "customer_id"])
+    count = ranking.count // len(measures)
     if count <= 1:
         return dict.fromkeys(measures, F.lit((bands + 1) // 2))
-    last_ranks = [1 + (count - 1) * band // bands for band in range(1, bands)]
-    values = customers.unpivot("customer_id", list(measures), "measure", "value")
-    ranked = with_rank(values, "rank", ["value", "customer_id"], within=["measure"])
-    last = {
-        (row.measure, row.rank): F.struct(F.lit(row.value), F.lit(row.customer_id))
-        for row in ranked.where(F.col("rank").isin(last_ranks)).collect()
+    last_ranks = {
+        name: [number * count + 1 + (count - 1) * band // bands for band in range(1, bands)]
+        for number, name in enumerate(measures)
     }
-    place = {name: F.struct(F.col(name).cast("double"), "customer_id") for name in measures}
-    return {name: 1 + count_true(place[name] > last[name, rank] for rank in last_ranks) for name in measures}
+    last = ranking.rows_at(rank for ranks in last_ranks.values() for rank in ranks)
+
+    def comes_after(name: str, rank: int) -> Column:
+        own = F.struct(F.col(name).cast("double"), "customer_id")
+        return own > F.struct(F.lit(last[rank].value), F.lit(last[rank].customer_id))
+
+    return {name: 1 + count_true(comes_after(name, rank) for rank in ranks) for name, ranks in last_ranks.items()}
 
 
 def _with_scores(customers: DataFrame, band: Mapping[str, Column], bands: int) -> DataFrame:
     scores = {"r_score": bands + 1 - band[RECENCY], "f_score": band[FREQUENCY], "m_score": band[MONEY]}
     r, f, m = (F.ceil(F.col(name) * STANDARD_BANDS / bands) for name in scores)
-    segment = first_match(
-        ((r >= low_r) & (f >= low_f) & (m >= low_m), name) for name, (low_r, low_f, low_m) in SEGMENT_FLOORS.items()
-    )
-    return customers.withColumns(scores).withColumns(
-        {"rfm_composite": F.concat_ws("", *scores), "rfm_segment": segment}
+    reached = (
+        (r.between(*recency) & (f >= least_f) & (m >= least_m), name)
+        for name, (recency, least_f, least_m) in SEGMENT_SCORES.items()
     )
+    labels = {"rfm_composite": F.concat_ws("", *scores), "rfm_segment": first_match(reached, OTHER_SEGMENT)}
+    return customers.withColumns(scores).withColumns(labels)

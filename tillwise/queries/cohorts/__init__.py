@@ -17,22 +17,22 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention with one row per cohort and one column per period."""
-    return cohorts.retention_matrix(_summary(spark, data_dir))
+    return cohorts.retention_matrix(_activity(spark, data_dir))
 
 
 def revenue_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue with one row per cohort and one column per period."""
-    return cohorts.revenue_matrix(_summary(spark, data_dir))
+    return cohorts.revenue_matrix(_activity(spark, data_dir))
 
 
 def cohort_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much cohort sizes and first-month retention vary."""
-    return cohorts.cohort_stability(_summary(spark, data_dir))
+    return cohorts.cohort_stability(_activity(spark, data_dir))
 
 
 def cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the heat table, the retention curves and the revenue curves."""
-    return cohorts.cohort_curves(_summary(spark, data_dir))
+    return cohorts.cohort_curves(_activity(spark, data_dir))
 
 
 def approx_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +40,5 @@ def approx_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.approx_cohort_summary(inputs.clean(spark, data_dir))
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_summary(inputs.clean(spark, data_dir))
+def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_activity(inputs.clean(spark, data_dir))

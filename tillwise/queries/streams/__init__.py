@@ -57,12 +57,12 @@ def stream_what_if_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, model = new_workspace(spark, "stream"), inputs.model(spark, data_dir)
     saved = score_for_decisions(inputs.behaviour(spark, data_dir), model)
     job = partial(requests.answer_requests, customers=saved, model=model, thresholds=segment_thresholds(saved), folder=folder)
-    replay(read_table(spark, data_dir, "score_requests"), "submitted_at", folder, job)
+    replay(read_table(spark, data_dir, "score_requests"), folder, job)
     return requests.stored_answers(spark, folder)
 
 
 def _replay_lines(spark: SparkSession, data_dir: str, job) -> str:
     """Feed all invoice lines to a job, and return the folder that it wrote to."""
     folder = new_workspace(spark, "stream")
-    replay(read_table(spark, data_dir, "invoice_lines"), "line_id", folder, partial(job, folder=folder))
+    replay(read_table(spark, data_dir, "invoice_lines"), folder, partial(job, folder=folder))
     return folder

@@ -12,7 +12,6 @@ from tillwise.operators.requests import is_accepted, validate_requests
 from tillwise.operators.segments import Thresholds, action_segment
 from tillwise.settings import Settings
 from tillwise.sources.batch_log import BatchLog
-from tillwise.sources.storage import materialise
 from tillwise.streaming.running import on_each_batch
 
 _ANSWER_SCHEMA = (
@@ -34,18 +33,17 @@ def answer_requests(
 
     Repeats are recognised in the stored answers, of which only the batch's range of ids is read.
     """
+    segment = action_segment(thresholds, settings.segments)
+    scores = [F.when(is_accepted(), F.col(name)).alias(name) for name in _SCORES]
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         answers = _answers(batch.sparkSession, folder)
         lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
         answered = answers.read().where(F.col("request_id").between(lowest, highest))
         validated = validate_requests(batch.distinct().join(answered, "request_id", "left_anti"), customers)
-        validated = materialise(validated)
-        scored = with_scores(validated.where(is_accepted()), model, for_decisions(settings.models))
-        segmented = scored.withColumn("action_segment", action_segment(thresholds, settings.segments))
-        refused = validated.where(~is_accepted()).select("request_id", "customer_id", "status")
-        accepted = with_actions(segmented, settings.segments).select(*refused.columns, *_SCORES)
-        answers.write(batch_id, accepted.unionByName(refused, allowMissingColumns=True))
+        scored = with_scores(validated, model, for_decisions(settings.models))
+        decided = with_actions(scored.withColumn("action_segment", segment), settings.segments)
+        answers.write(batch_id, decided.select("request_id", "customer_id", "status", *scores))
 
     return on_each_batch(requests, folder, answer)
 

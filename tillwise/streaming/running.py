@@ -15,7 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillwise.sources.outputs import replacing
 from tillwise.sources.storage import find, make_folder, move
 
-ROWS_PER_FILE = 500_000
+MOST_ROWS_PER_FILE = 5_000_000
+LEAST_FILES_PER_BATCH = 8
 
 
 def drain(writer: DataStreamWriter) -> StreamingQuery:
@@ -46,13 +47,11 @@ def deliver_in_waves(
         drain(job(per_batch))
 
 
-def replay(
-    table: DataFrame, arrival: str, folder: str, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3
-) -> None:
-    """Backfill a streaming job with a whole stored table, cut into files by its `arrival` column."""
+def replay(table: DataFrame, folder: str, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
+    """Backfill a streaming job with a whole stored table, which is cut into files as it lies."""
     spark, inbox = table.sparkSession, f"{folder}/inbox"
-    files = batches * max(math.ceil(table.count() / batches / ROWS_PER_FILE), 1)
-    replacing(table.repartitionByRange(files, arrival)).parquet(f"{folder}/backlog")
+    rows_per_file = min(table.count() // (batches * LEAST_FILES_PER_BATCH) + 1, MOST_ROWS_PER_FILE)
+    replacing(table).option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/backlog")
 
     def start(files_per_batch: int) -> DataStreamWriter:
         return job(spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox))
