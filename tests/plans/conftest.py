@@ -1,0 +1,14 @@
+"""One finished run, which the tests of its outputs only read."""
+
+from pathlib import Path
+
+import pytest
+
+from tillwise.plans.value_run import run_valuation
+
+
+@pytest.fixture(scope="session")
+def finished_run(spark, small_dir, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("run")
+    run_valuation(spark, small_dir, str(folder))
+    return folder

@@ -1,8 +1,11 @@
 """Every query that has a SQL definition returns exactly its rows."""
 
+import re
+
 import duckdb
 import pytest
 
+from tests.queries.running import run_selected
 from tests.support import assert_same_rows
 from tillwise.queries.catalogue import all_queries
 from tillwise.queries.definitions import defined_names, sql_for, steps_of
@@ -11,17 +14,38 @@ from tillwise.sources.tables import SCHEMAS
 DEFINED = [name for name in all_queries() if name in defined_names()]
 
 
+@pytest.fixture(scope="module")
+def on_small_tables(request, spark, small_dir):
+    return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    """Run as large tables would be, in several partitions and unbroadcast, and in a zone with summer time."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    return run_selected(request, session, awkward_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(spark, small, name):
-    result = all_queries()[name](spark, small.data_dir)
-    assert result.columns == small.columns(name)
-    assert_same_rows(result.collect(), small.rows(name))
+def test_query_equals_its_definition(on_small_tables, small, name):
+    table, rows = on_small_tables[name].result()
+    assert table.columns == small.columns(name)
+    assert_same_rows(rows, small.rows(name))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition_on_awkward_rows(spark, many_partitions, awkward, name):
+def test_query_equals_its_definition_on_awkward_rows(on_awkward_tables, awkward, name):
     assert awkward.rows(name), "the awkward tables must exercise the query"
-    assert_same_rows(all_queries()[name](spark, awkward.data_dir).collect(), awkward.rows(name))
+    assert_same_rows(on_awkward_tables[name].result().rows, awkward.rows(name))
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_final_plan_has_no_cross_join_and_no_python_per_row(on_small_tables, capsys, name):
+    on_small_tables[name].result().table.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 def test_assembled_statement_stands_alone(small):

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.awkward_tables import awkward_rows, write_tables
+from tests.queries.running import run_selected
 from tillwise.models.fitting import FitError
 from tillwise.queries.catalogue import all_queries
 
@@ -48,17 +49,18 @@ FIXED_LENGTHS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def on_empty_tables(request, spark, tmp_path_factory):
     configuration = ("campaign_scenarios", "channel_costs", "stored_models", "run_settings")
-    return write_tables(tmp_path_factory.mktemp("empty"), **{name: awkward_rows()[name] for name in configuration})
+    folder = write_tables(tmp_path_factory.mktemp("empty"), **{name: awkward_rows()[name] for name in configuration})
+    return run_selected(request, spark, folder)
 
 
 @pytest.mark.parametrize("name", sorted(all_queries().keys() - FITS - {"load_yearly_sheets"}))
-def test_query_copes(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == FIXED_LENGTHS.get(name, 0)
+def test_query_copes(on_empty_tables, name):
+    assert len(on_empty_tables[name].result().rows) == FIXED_LENGTHS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", sorted(FITS))
-def test_fit_says_why_it_cannot(spark, empty_dir, name):
+def test_fit_says_why_it_cannot(on_empty_tables, name):
     with pytest.raises(FitError, match="customer"):
-        all_queries()[name](spark, empty_dir)
+        on_empty_tables[name].result()

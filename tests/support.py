@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -78,7 +80,8 @@ def table(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFram
 
 def customers(spark: SparkSession, *changes: Mapping[str, Any], **shared: Any) -> DataFrame:
     """One customer per argument, with ids `c0000`, `c0001`, ... and the given values changed or added."""
-    return table(spark, (BEHAVIOUR | {"customer_id": f"c{n:04d}"} | shared | change for n, change in enumerate(changes)))
+    named = ({"customer_id": f"c{number:04d}"} | shared | change for number, change in enumerate(changes))
+    return table(spark, (BEHAVIOUR | values for values in named))
 
 
 def column(rows: DataFrame, name: str, order: str | Sequence[str]) -> list[Any]:
@@ -101,6 +104,19 @@ def file_stamps(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def read_csv_file(output: Path) -> list[dict[str, str]]:
+    """The records of an output that must consist of a single CSV file."""
+    (file,) = output.glob("part-*")
+    with file.open(encoding="utf-8", newline="") as lines:
+        return list(csv.DictReader(lines))
+
+
+def read_json_file(output: Path) -> dict[str, list[dict[str, Any]]]:
+    """The sections of a report, which must consist of a single JSON document."""
+    (file,) = output.glob("part-*")
+    return json.loads(file.read_text(encoding="utf-8"))
+
+
 def assert_same_rows(actual: Iterable[Sequence[Any]], expected: Iterable[Sequence[Any]]) -> None:
     """The same rows in any order. Doubles may differ only by floating-point noise."""
 
@@ -122,11 +138,13 @@ def assert_same_rows(actual: Iterable[Sequence[Any]], expected: Iterable[Sequenc
 class Definitions:
     """The results of the SQL definitions over one folder of tables, computed by DuckDB."""
 
-    def __init__(self, data_dir: str) -> None:
+    def __init__(self, data_dir: str, **elsewhere: str) -> None:
+        """`elsewhere` gives the Parquet files of tables that are not to be taken from `data_dir`."""
         self.data_dir = data_dir
         self._database = duckdb.connect()
         for name in SCHEMAS:
-            self._database.execute(f"CREATE TABLE {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+            files = elsewhere.get(name, f"{data_dir}/{name}.parquet")
+            self._database.execute(f"CREATE TABLE {name} AS SELECT * FROM '{files}'")
 
     def rows(self, name: str) -> list[tuple]:
         return self._relation(name).fetchall()

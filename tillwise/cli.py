@@ -13,6 +13,7 @@ from tillwise.functions.literals import local_table
 from tillwise.models.fitting import FitError
 from tillwise.operators.actions import channel_prices
 from tillwise.operators.cleaning import CLEAN_SCHEMA
+from tillwise.plans.dashboard import VIEWS, Dashboard
 from tillwise.plans.features import build_features, feature_store, refresh_feature_store
 from tillwise.plans.scoring import publish_scores, score_requested, what_if
 from tillwise.plans.training import describe_version, retrain_on_alert, train
@@ -25,14 +26,25 @@ from tillwise.sources.ledger import Ledger
 from tillwise.sources.model_store import ModelStore, NoModelError, current_model
 from tillwise.sources.outputs import read_published, read_report, write_parquet
 from tillwise.sources.sheets import load_sheets
-from tillwise.sources.tables import read_table
-from tillwise.streaming.purchases import ledger_by_month, watch_deliveries
-from tillwise.streaming.running import drain
+from tillwise.sources.tables import SCHEMAS, read_table
+from tillwise.streaming.customers import stored_summaries, summarise_customers
+from tillwise.streaming.inactivity import alert_on_inactivity, stored_alerts
+from tillwise.streaming.purchases import clean_stream, ledger_by_month, stored_purchases, watch_deliveries
+from tillwise.streaming.quality import count_daily_quality, stored_daily_quality
+from tillwise.streaming.running import drain, watch_folder
 
 _log = logging.getLogger("tillwise")
 
 SHOWN_ROWS = 30
 
+# The streaming jobs over raw lines, each with the reader of the table that it keeps.
+_STREAMS = {
+    "purchases": (clean_stream, stored_purchases),
+    "quality": (count_daily_quality, stored_daily_quality),
+    "customers": (summarise_customers, stored_summaries),
+    "alerts": (alert_on_inactivity, stored_alerts),
+}
+
 Command = Callable[[SparkSession, argparse.Namespace, Settings], DataFrame]
 
 
@@ -55,7 +67,8 @@ def _validate(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 def _train(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Fit the models to the clean table and save them as a new version."""
     store = _store(spark, args)
-    return describe_version(store, train(_clean(spark, args), store, settings.calendar.training_cutoff, settings.models))
+    model_id = train(_clean(spark, args), store, settings.calendar.training_cutoff, settings.models)
+    return describe_version(store, model_id)
 
 
 def _retrain(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -96,6 +109,20 @@ def _merge(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     return ledger_by_month(ledger).orderBy("invoice_month")
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Bring a streamed table up to date with the Parquet files of raw lines in an inbox."""
+    job, read_stored = _STREAMS[args.table]
+    raw = watch_folder(spark, args.inbox, SCHEMAS["invoice_lines"], args.files_per_batch)
+    folder = f"{args.out}/streams/{args.table}"
+    drain(job(raw, folder, settings.cleaning))
+    return read_stored(spark, folder)
+
+
+def _show(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Show a view of a finished run."""
+    return getattr(Dashboard(spark, args.out, settings), args.view)()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFrame:
     """Write the result of a ready-made query."""
     return write_parquet(all_queries()[args.name](spark, args.data), args.out, args.name)
@@ -119,9 +146,11 @@ _ARGUMENTS = {
     "--settings": {"help": "TOML file that overrides the default settings"},
     "--sheets": {"required": True, "help": "folder of the exported sheets"},
     "--reload": {"action": "store_true", "help": "read the sheets even if the table is already there"},
-    "--inbox": {"required": True, "help": "folder in which CSV files are delivered"},
-    "--files-per-batch": {"type": int, "default": 1_000, "help": "most files to merge at a time"},
+    "--inbox": {"required": True, "help": "folder in which files are delivered"},
+    "--files-per-batch": {"type": int, "default": 1_000, "help": "most files to take at a time"},
     "customer_ids": {"nargs": "+", "metavar": "CUSTOMER_ID"},
+    "table": {"choices": list(_STREAMS), "metavar": "TABLE", "help": "one of: %(choices)s"},
+    "view": {"choices": VIEWS, "metavar": "VIEW", "help": "one of: %(choices)s"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -135,6 +164,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "look-up": (_look_up, ["--data", "--out", "--settings", "customer_ids"]),
     "what-if": (_what_if, ["--data", "--out", "--settings"]),
     "merge": (_merge, ["--inbox", "--out", "--settings", "--files-per-batch"]),
+    "stream": (_stream, ["table", "--inbox", "--out", "--settings", "--files-per-batch"]),
+    "show": (_show, ["view", "--out", "--settings"]),
     "query": (_query, ["name", "--data", "--out"]),
 }
 

@@ -52,7 +52,8 @@ def validate_penalizers(
             F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mae"),
         )
     )
-    return number_report(errors, "place", ["mae", "penalizer"]).select(*errors.columns, (F.col("place") == 1).alias("is_best"))
+    ranked = number_report(errors, "place", ["mae", "penalizer"])
+    return ranked.select(*errors.columns, (F.col("place") == 1).alias("is_best"))
 
 
 def rolling_backtest(

@@ -27,6 +27,9 @@ RUNAWAY = 1e6
 # Fits end once a further step would change no parameter by more than about this share.
 TOLERANCE = 3e-5
 
+# The number of a sample of rows, and parameter values to try on it.
+Trial = tuple[int, np.ndarray]
+
 
 class FitError(RuntimeError):
     """A model cannot be fitted to the given customers."""
@@ -45,8 +48,8 @@ class RowLikelihood:
     gradient: Mapping[str, str]
     hessian: Mapping[tuple[str, str], str]
 
-    def with_terms(self, rows: DataFrame, trials: Sequence[tuple[int, np.ndarray]]) -> DataFrame:
-        """Each row once per `trial` (sample, parameter values) of its `sample`, with parameters and terms."""
+    def with_terms(self, rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+        """Each row once per `trial` of its `sample`, with that trial's parameters and terms."""
         by_sample = [[] for _ in range(max(sample for sample, _ in trials) + 1)]
         for number, (sample, values) in enumerate(trials):
             by_sample[sample].append({"trial": number, **dict(zip(self.parameters, values, strict=True))})
@@ -55,7 +58,7 @@ class RowLikelihood:
         terms = (f"{sql} as {name}" for name, sql in self.terms.items())
         return rows.select("*", F.inline(own_trials)).selectExpr("*", *terms)
 
-    def sum_over(self, rows: DataFrame, trials: Sequence[tuple[int, np.ndarray]], weight: str = "1") -> list[Derivatives]:
+    def sum_over(self, rows: DataFrame, trials: Sequence[Trial], weight: str = "1") -> list[Derivatives]:
         """Each trial's weighted sums over the rows of its sample, all in one Spark job."""
         summands = [self.value, *(self.gradient[name] for name in self.parameters), *self.hessian.values()]
         totals = ", ".join(f"sum({weight} * ({sql}))" for sql in summands)
@@ -183,9 +186,10 @@ class PenalisedLikelihood(ABC):
 
     def _gradient_covariance(self, sample: Sample, parameters: np.ndarray) -> np.ndarray:
         """How the log-likelihood's gradient varies from customer to customer."""
-        loners = (Sample(np.array([x]), np.ones(1), sample.longest_tenure) for x in sample.frequencies)
         by_frequency = np.zeros((int(sample.frequencies.max()) + 1, len(parameters)))
-        by_frequency[sample.frequencies.astype(int)] = [self.frequency_terms(one, parameters).gradient for one in loners]
+        for frequency in sample.frequencies:
+            one_customer = Sample(np.array([frequency]), np.ones(1), sample.longest_tenure)
+            by_frequency[int(frequency)] = self.frequency_terms(one_customer, parameters).gradient
         tallied = nested_literal(by_frequency.tolist(), "array<array<double>>")[F.col("frequency")]
         likelihood = self.row_likelihood
         parts = [F.expr(likelihood.gradient[name]) + tallied[index] for index, name in enumerate(likelihood.parameters)]

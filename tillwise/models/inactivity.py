@@ -10,11 +10,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import days_between, instant, plus_days
+from tillwise.functions.dates import days_between, instant
 from tillwise.functions.numeric import clamp, round_half_even, sum_or_zero
 from tillwise.models.fitting import FitError
 from tillwise.models.newton import Derivatives, minimise_one
-from tillwise.operators.gaps import purchase_spans, with_next_purchase
+from tillwise.operators.gaps import lapse_time, purchase_spans, with_next_purchase
 from tillwise.operators.ordering import sort_into_slices, with_running_totals
 from tillwise.operators.split import up_to
 from tillwise.settings import DECISION_DAYS
@@ -59,9 +59,7 @@ def survival_targets(
     silence since the last purchase counts as such a gap only with `count_open_gap`.
     """
     spans = with_next_purchase(purchase_spans(up_to(clean, cutoff)))
-    gap_end = F.coalesce("next_at", instant(cutoff)) if count_open_gap else F.col("next_at")
-    lapses_at = plus_days("last_at", gap_days)
-    event_at = F.min(F.when(gap_end >= lapses_at, lapses_at))
+    event_at = F.min(lapse_time(gap_days, cutoff if count_open_gap else None))
     duration = days_between(F.min("first_at"), F.coalesce(event_at, instant(cutoff)))
     return spans.groupBy("customer_id").agg(
         F.greatest(duration, F.lit(1.0)).alias("duration_days"), event_at.isNotNull().alias("event_observed")

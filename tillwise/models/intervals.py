@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import first_match, nested_literal
-from tillwise.functions.numeric import clamp, round_half_even
+from tillwise.functions.numeric import clamp, round_half_even, sum_or_zero
 from tillwise.functions.special import log_gamma
 from tillwise.models.fitting import Estimate
 from tillwise.models.purchase import PurchaseModel
@@ -43,7 +43,7 @@ _SMALLEST_EXCESS = 1e-6
 def basket_shape(scored: DataFrame) -> float:
     """The Gamma shape, mean² / variance, of the customers' expected baskets. Sums are in whole pence."""
     pence = F.rint(F.least("exp_avg_monetary", F.lit(LARGEST_BASKET)) * 100).cast("bigint").cast("decimal(10,0)")
-    count, total, squares = (int(sum_ or 0) for sum_ in scored.agg(F.count("*"), F.sum(pence), F.sum(pence * pence)).first())
+    count, total, squares = map(int, scored.agg(F.count("*"), sum_or_zero(pence), sum_or_zero(pence * pence)).first())
     spread = count * squares - total**2
     if count <= FEW_CUSTOMERS or spread == 0:
         return DEFAULT_SHAPE

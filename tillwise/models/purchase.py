@@ -84,7 +84,8 @@ class PurchaseLikelihood(PenalisedLikelihood):
             ("r", "alpha"): "1 / alpha - u + gone * (u - v) + doubt * silence * slope",
             ("r", "a"): "doubt * silence / a",
             ("r", "b"): "-doubt * silence * w",
-            ("alpha", "alpha"): "shape * (u * u - 1 / (alpha * alpha) + gone * (v * v - u * u)) + doubt * slope * slope",
+            ("alpha", "alpha"): "shape * (u * u - 1 / (alpha * alpha) + gone * (v * v - u * u)) "
+            "+ doubt * slope * slope",
             ("alpha", "a"): "doubt * slope / a",
             ("alpha", "b"): "-doubt * slope * w",
             ("a", "a"): "(doubt - gone) / (a * a)",

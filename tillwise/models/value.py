@@ -52,7 +52,8 @@ def discount_factor(days: float, settings: ModelSettings) -> float:
 
 def for_decisions(settings: ModelSettings = ModelSettings()) -> ModelSettings:
     """The same settings with only the horizon that decisions use, which makes scoring cheaper."""
-    return replace(settings, horizon_days=(DECISION_DAYS,), inactivity_days=(DECISION_DAYS, settings.inactive_after_days))
+    spans = (DECISION_DAYS, settings.inactive_after_days)
+    return replace(settings, horizon_days=(DECISION_DAYS,), inactivity_days=spans)
 
 
 def with_value(

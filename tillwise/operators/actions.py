@@ -197,11 +197,9 @@ def segment_playbook(segmented: DataFrame) -> DataFrame:
     )
     sizes = segmented.groupBy("action_segment").agg(F.count("*").alias("customers"))
     everyone = F.greatest(F.sum("customers").over(Window.partitionBy()), F.lit(1))
-    return (
-        plays.join(sizes, "action_segment", "left")
-        .fillna({"customers": 0})
-        .select("action_segment", "customers", (100 * F.col("customers") / everyone).alias("share_pct"), *plays.columns[1:])
-    )
+    share = (100 * F.col("customers") / everyone).alias("share_pct")
+    sized = plays.join(sizes, "action_segment", "left").fillna({"customers": 0})
+    return sized.select("action_segment", "customers", share, *plays.columns[1:])
 
 
 def _by_segment(choose: Callable[[Play], Column | str | float]) -> Column:

@@ -68,7 +68,8 @@ def size_scenarios(segmented: DataFrame, scenarios: DataFrame, channel_costs: Da
         F.col("audience_rank").alias("targeted_customers"),
         round_half_even(F.col("pence_so_far") / (100 * F.col("audience_rank")), 2).alias("avg_target_customer_clv"),
     )
-    return sized.join(prefixes, ["target_segment", "targeted_customers"], "left").fillna({"avg_target_customer_clv": 0.0})
+    valued = sized.join(prefixes, ["target_segment", "targeted_customers"], "left")
+    return valued.fillna({"avg_target_customer_clv": 0.0})
 
 
 def campaign_plan(sized: DataFrame) -> DataFrame:

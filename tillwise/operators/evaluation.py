@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 from itertools import pairwise, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import instant
-from tillwise.functions.literals import first_match
+from tillwise.functions.literals import first_match, local_table
 from tillwise.functions.numeric import correlation, exact_mean, exact_sum, holds, round_half_even
 from tillwise.operators.ordering import average_ranks
 from tillwise.operators.split import after
@@ -23,6 +23,16 @@ ACTUALS = {"holdout": "holdout_revenue", "90d": "revenue_90d"}
 # Coverage is acceptable within this many percentage points of the nominal level.
 COVERAGE_TOLERANCE_PCT = 5
 
+_BENCHMARK_DECIMALS = {
+    "mae": 2,
+    "rmse": 2,
+    "weighted_mae": 2,
+    "spearman": 3,
+    "predicted_total": 2,
+    "actual_total": 2,
+    "bias_pct": 2,
+}
+
 
 def with_outcomes(customers: DataFrame, clean: DataFrame, cutoff: datetime) -> DataFrame:
     """Add `holdout_revenue`, `revenue_90d` and `inactive_90d` from the lines after the cutoff."""
@@ -55,33 +65,31 @@ def benchmark(customers: DataFrame, predictors: Mapping[str, str], actuals: Mapp
 
     `customers` is materialised. Each column is ranked once, however many pairs it is in.
     """
-    pairs = list(product(actuals.items(), predictors.items()))
-
-    def per_pair(rows: DataFrame, measure) -> DataFrame:
-        records = [
-            F.struct(F.lit(target).alias("actuals"), F.lit(model).alias("predictor"), *measure(F.col(y), F.col(f)))
-            for (target, y), (model, f) in pairs
-        ]
-        return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
-
-    def errors(actual: Column, forecast: Column) -> list[Column]:
-        miss = F.abs(forecast - actual)
-        figures = {
-            "mae": exact_mean(miss),
-            "rmse": root_mean_square(miss),
-            "weighted_mae": F.try_divide(exact_sum(miss * (actual + 1), 8), exact_sum(actual) + F.count("*")),
-            "predicted_total": exact_sum(forecast),
-            "actual_total": exact_sum(actual),
-            "bias_pct": 100 * exact_sum(forecast - actual) / F.greatest(exact_sum(actual), F.lit(1.0)),
-        }
-        return [round_half_even(figure, 2).alias(name) for name, figure in figures.items()]
-
+    pairs = list(product(actuals, predictors))
+
+    def by_pair(rows: DataFrame) -> GroupedData:
+        values = (f"{number}, double({actuals[y]}), double({predictors[f]})" for number, (y, f) in enumerate(pairs))
+        return rows.selectExpr(f"stack({len(pairs)}, {', '.join(values)}) as (pair, actual, forecast)").groupBy("pair")
+
+    actual, forecast = F.col("actual"), F.col("forecast")
+    miss = F.abs(forecast - actual)
+    errors = by_pair(customers).agg(
+        exact_mean(miss).alias("mae"),
+        root_mean_square(miss).alias("rmse"),
+        F.try_divide(exact_sum(miss * (actual + 1), 8), exact_sum(actual) + F.count("*")).alias("weighted_mae"),
+        exact_sum(forecast).alias("predicted_total"),
+        exact_sum(actual).alias("actual_total"),
+        (100 * exact_sum(forecast - actual) / F.greatest(exact_sum(actual), F.lit(1.0))).alias("bias_pct"),
+    )
     ranks = average_ranks(customers, "customer_id", [*actuals.values(), *predictors.values()])
-    agreement = per_pair(ranks, lambda y, f: [round_half_even(correlation(y, f), 3).alias("spearman")])
+    agreement = by_pair(ranks).agg(correlation(actual, forecast).alias("spearman"))
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    figures = (round_half_even(name, places).alias(name) for name, places in _BENCHMARK_DECIMALS.items())
     return (
-        per_pair(customers, errors)
-        .join(agreement, ["actuals", "predictor"])
-        .select("actuals", "predictor", "mae", "rmse", "weighted_mae", "spearman", "predicted_total", "actual_total", "bias_pct")
+        local_table(customers.sparkSession, numbered, "pair int, actuals string, predictor string")
+        .join(errors.join(agreement, "pair"), "pair", "left")
+        .fillna(0.0, ["predicted_total", "actual_total", "bias_pct"])
+        .select("actuals", "predictor", *figures)
     )
 
 

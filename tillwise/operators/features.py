@@ -39,27 +39,36 @@ FEATURE_SCHEMA = (
 FEATURE_COLUMNS = tuple(column.split()[0] for column in FEATURE_SCHEMA.split(","))
 
 ORDER_KEY = ("customer_id", "invoice_id")
+RECEIPT_SCHEMA = "customer_id string, invoice_id string, transaction_date timestamp_ntz, revenue double"
 
 
-def roll_up_orders(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per customer and invoice (and value of `by`): its time, revenue, size and country."""
-    return clean.groupBy(*ORDER_KEY, *by).agg(
-        F.min("transaction_date").alias("order_date"),
-        exact_sum("revenue").alias("order_revenue"),
+def roll_up_receipts(clean: DataFrame) -> DataFrame:
+    """The `revenue` of each customer, invoice and `transaction_date`.
+
+    Behaviour, cohorts, survival targets and outcomes come out the same from these few rows as
+    from the lines. A job that needs several of them stores the receipts and shuffles lines once.
+    """
+    return clean.groupBy(*ORDER_KEY, "transaction_date").agg(exact_sum("revenue").alias("revenue"))
+
+
+def roll_up_orders(clean: DataFrame) -> DataFrame:
+    """One row per customer and invoice: its time, revenue, size and country."""
+    return _orders(
+        clean,
         F.sum("quantity").alias("order_items"),
         F.count_distinct("stock_code").alias("order_unique_skus"),
         F.min_by("country", "line_id").alias("country"),
     )
 
 
-def summarise_orders(orders: DataFrame) -> DataFrame:
-    """Each customer's purchase summary: the features that do not depend on a cutoff."""
-    return _summarise_days(_purchase_days(orders))
+def purchase_summary(clean: DataFrame) -> DataFrame:
+    """Each customer's features that do not depend on a cutoff, from clean lines or receipts."""
+    return _summarise_days(_purchase_days(_orders(clean)))
 
 
 def customer_behaviour(clean: DataFrame, cutoff: datetime) -> DataFrame:
-    """`BEHAVIOUR_COLUMNS` of every customer at the cutoff: the cheap part of the features."""
-    summary = summarise_orders(roll_up_orders(_history(clean, cutoff)))
+    """`BEHAVIOUR_COLUMNS` of every customer at the cutoff, from clean lines or receipts."""
+    summary = purchase_summary(_history(clean, cutoff))
     return _with_age(summary, instant(cutoff)).select("customer_id", *BEHAVIOUR_COLUMNS)
 
 
@@ -97,7 +106,7 @@ def behaviour_snapshots(clean: DataFrame, cutoffs: Sequence[datetime]) -> DataFr
     Lines are read and shuffled once, however many cutoffs there are: each is tagged with the
     first cutoff that sees it, and only purchase days are repeated for the later ones.
     """
-    parts = roll_up_orders(_with_first_cutoff(clean, cutoffs), by=["seen_from"])
+    parts = _orders(_with_first_cutoff(clean, cutoffs), by=["seen_from"])
     # An order that straddles a cutoff has a part on each side; it counts once, at its earliest time.
     placed_at = F.min("order_date").over(Window.partitionBy(*ORDER_KEY))
     gains = parts.select(
@@ -155,6 +164,12 @@ def _at_later_cutoffs(rows: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame
     return rows.withColumn("as_of", F.explode(F.slice(every_cutoff, F.col("seen_from") + 1, len(cutoffs))))
 
 
+def _orders(clean: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
+    return clean.groupBy(*ORDER_KEY, *by).agg(
+        F.min("transaction_date").alias("order_date"), exact_sum("revenue").alias("order_revenue"), *extra
+    )
+
+
 def _purchase_days(orders: DataFrame, *extra: Column) -> DataFrame:
     return orders.groupBy("customer_id", F.col("order_date").cast("date").alias("day")).agg(
         F.min("order_date").alias("first_order"),

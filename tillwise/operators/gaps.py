@@ -9,45 +9,49 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import days_between, instant, plus_days
-
-SPAN_SCHEMA = "customer_id string, first_at timestamp_ntz, last_at timestamp_ntz"
+from tillwise.functions.dates import instant, plus_days
 
 
 def purchase_spans(clean: DataFrame) -> DataFrame:
-    """The first and last purchase time of each known customer on each day, as `SPAN_SCHEMA`."""
-    known = clean.where(F.col("customer_id").isNotNull())
-    return merge_spans(known.selectExpr("customer_id", "transaction_date as first_at", "transaction_date as last_at"))
+    """The first and last purchase time (`first_at`, `last_at`) of each known customer on each day."""
+    return (
+        clean.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.col("transaction_date").cast("date").alias("day"))
+        .agg(F.min("transaction_date").alias("first_at"), F.max("transaction_date").alias("last_at"))
+        .drop("day")
+    )
+
 
+def active_spells(spans: DataFrame, gap_days: int) -> DataFrame:
+    """Join each customer's spans, which may overlap, wherever less than `gap_days` lie between them.
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """One span per customer and day, from spans that may repeat or overlap within a day."""
+    Spells are spans themselves, and all that needs to be remembered: a further purchase, however
+    late it is reported, can only lengthen a spell, join two, or start one of its own.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("first_at", "last_at")
+    active_until = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.groupBy("customer_id", F.col("first_at").cast("date").alias("day"))
+        spans.withColumn("after_gap", F.col("first_at") >= plus_days(active_until, gap_days))
+        .withColumn("spell", F.count_if("after_gap").over(in_time))
+        .groupBy("customer_id", "spell")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .drop("day")
+        .drop("spell")
     )
 
 
 def with_next_purchase(spans: DataFrame) -> DataFrame:
-    """Add `next_at`: the customer's first purchase on a later day, null if there is none."""
+    """Add `next_at`: the start of the customer's next span, null if there is none."""
     return spans.withColumn("next_at", F.lead("first_at").over(Window.partitionBy("customer_id").orderBy("first_at")))
 
 
-def inactivity_alerts(spans: DataFrame, now: datetime, gap_days: int) -> DataFrame:
-    """Every silence of at least `gap_days`, whether it has ended or still lasts at `now`."""
+def lapse_time(gap_days: int, now: datetime | None = None) -> Column:
+    """When the silence after a span with `next_at` reached `gap_days`; null if it did not.
+
+    The silence after a customer's last span is measured up to `now`, and without it does not count.
+    """
     lapses_at = plus_days("last_at", gap_days)
-    return (
-        with_next_purchase(spans)
-        .where(F.coalesce("next_at", instant(now)) >= lapses_at)
-        .select(
-            "customer_id",
-            F.col("last_at").alias("last_purchase_at"),
-            lapses_at.alias("inactive_at"),
-            F.col("next_at").alias("returned_at"),
-            days_between("last_at", "next_at").alias("gap_days"),
-        )
-    )
+    silent_until = F.col("next_at") if now is None else F.coalesce("next_at", instant(now))
+    return F.when(silent_until >= lapses_at, lapses_at)

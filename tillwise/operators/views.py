@@ -6,7 +6,7 @@ import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import exact_mean, exact_sum
@@ -60,6 +60,13 @@ def executive_kpis(customers: DataFrame, clean: DataFrame, rules: SegmentRules =
     )
 
 
+def segment_distribution(customers: DataFrame) -> DataFrame:
+    """The size and share of each action segment that has customers, ranked from the largest."""
+    sizes = customers.groupBy("action_segment").agg(F.count("*").alias("customers"))
+    shares = sizes.withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy()))
+    return number_report(shares, "size_rank", [F.desc("customers"), "action_segment"])
+
+
 def segment_profile(customers: DataFrame) -> DataFrame:
     """Size, mean value, mean risk and past revenue of each action segment that has customers."""
     return customers.groupBy("action_segment").agg(

@@ -9,7 +9,9 @@ from tillwise.sources.outputs import export_csv
 from tillwise.sources.storage import materialise
 
 
-def publish_campaign_plan(segmented: DataFrame, scenarios: DataFrame, channel_costs: DataFrame, folder: str) -> DataFrame:
+def publish_campaign_plan(
+    segmented: DataFrame, scenarios: DataFrame, channel_costs: DataFrame, folder: str
+) -> DataFrame:
     """Cost every scenario, export the comparison as `campaign_plan` and return it."""
     plan = materialise(campaign_plan(size_scenarios(segmented, scenarios, channel_costs)))
     export_csv(plan, folder, "campaign_plan", ["scenario_id"])

@@ -36,6 +36,7 @@ def merge_delivery(lines: DataFrame, ledger: Ledger, folder: str, rules: Cleanin
     Every line is counted once: as inserted, as already known, as refused by a cleaning gate, or
     as quarantined. Merging the same lines again inserts nothing.
     """
+    rules.require_mergeable()
     spark = lines.sparkSession
     typed, quarantined = ingest(lines, folder)
     purchases = first_copies(typed.where(passes_gates(rules)), arrival_order())

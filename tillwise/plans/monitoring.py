@@ -5,11 +5,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.functions.literals import local_table
 from tillwise.models.value import ValueModel
-from tillwise.operators.drift import drift_table, overall_health, segment_share_drift, segment_transitions, transition_matrix
+from tillwise.operators import drift
 from tillwise.operators.features import behaviour_snapshots, snapshot_at
 from tillwise.operators.segments import with_action_segments
 from tillwise.plans.scoring import score_for_decisions
@@ -55,31 +54,27 @@ def segmented_populations(clean: DataFrame, model: ValueModel, settings: Setting
 
 def publish_transitions(populations: Populations, folder: str) -> DataFrame:
     """Export the moves between segments as a matrix of counts and one of shares; return them as rows."""
-    transitions = materialise(segment_transitions(*populations))
+    transitions = materialise(drift.segment_transitions(*populations))
     for name, measure in (("transition_counts", "customers"), ("transition_shares", "row_share")):
-        export_csv(transition_matrix(transitions, measure), folder, name, ["baseline_segment"])
+        export_csv(drift.transition_matrix(transitions, measure), folder, name, ["baseline_segment"])
     return transitions
 
 
 def publish_monitoring_report(populations: Populations, folder: str) -> DataFrame:
     """Publish the report on two segmented populations, and return its headline figures as read back."""
     spark = populations.baseline.sparkSession
-    drift, shares, transitions, sizes = concurrently(
-        spark,
-        lambda: materialise(drift_table(*populations)),
-        lambda: materialise(segment_share_drift(*populations)),
-        lambda: materialise(segment_transitions(*populations)),
-        lambda: [population.count() for population in populations],
+    indices, *sizes = concurrently(
+        spark, lambda: materialise(drift.drift_table(*populations)), *(side.count for side in populations)
     )
     sections = {
         "populations": local_table(spark, [sizes], "baseline_customers bigint, target_customers bigint"),
-        "health": overall_health(drift),
-        "drift": drift,
-        "segment_shares": shares,
-        "transitions": transitions,
+        "health": drift.overall_health(indices),
+        "drift": indices,
+        "segment_shares": drift.segment_share_drift(*populations),
+        "transitions": drift.segment_transitions(*populations),
     }
-    return write_report(sections, folder, MONITORING_REPORT).select(
-        *(F.col(name)[0][column].alias(column) for name in ("populations", "health") for column in sections[name].columns),
-        F.get("transitions.agreement_rate", 0).alias("agreement_rate"),
-        F.array_max(F.transform("segment_shares.drift_pct_points", lambda points: F.abs(points))).alias("largest_share_drift"),
+    return write_report(sections, folder, MONITORING_REPORT).selectExpr(
+        *(f"{name}[0].{column} as {column}" for name in ("populations", "health") for column in sections[name].columns),
+        "get(transitions.agreement_rate, 0) as agreement_rate",
+        "array_max(transform(segment_shares.drift_pct_points, points -> abs(points))) as largest_share_drift",
     )

@@ -13,8 +13,8 @@ from tillwise.models.value import ValueModel, for_decisions, with_scores
 from tillwise.operators.actions import with_actions, with_channels, with_reasons
 from tillwise.operators.features import BEHAVIOUR_COLUMNS
 from tillwise.operators.joins import stack
-from tillwise.operators.requests import apply_requests, validate_requests
-from tillwise.operators.segments import action_segment, segment_thresholds, with_action_segments
+from tillwise.operators.requests import apply_requests, is_accepted, validate_requests
+from tillwise.operators.segments import Thresholds, action_segment, segment_thresholds, with_action_segments
 from tillwise.operators.views import Queue, action_queue
 from tillwise.session import concurrently
 from tillwise.settings import Settings
@@ -27,6 +27,12 @@ _SAVED_BEHAVIOUR = ", ".join(
     ["customer_id string", *(f"{name} {'bigint' if name == 'frequency' else 'double'}" for name in BEHAVIOUR_COLUMNS)]
 )
 
+ANSWER_SCHEMA = (
+    "request_id bigint, customer_id string, status string, p_alive double, clv_expected_90d double, "
+    "inactivity_prob_90d double, action_segment string, nba_recommended_action string"
+)
+_ANSWERED_SCORES = ("p_alive", "clv_expected_90d", "inactivity_prob_90d", "action_segment", "nba_recommended_action")
+
 _QUEUE_COLUMNS = (
     "queue_position",
     "customer_id",
@@ -99,6 +105,23 @@ def score_requested(
     return wanted.join(answers.withColumn("found", F.lit(True)), "customer_id", "left").fillna({"found": False})
 
 
+def answer_separately(
+    requests: DataFrame,
+    customers: DataFrame,
+    model: ValueModel,
+    thresholds: Thresholds,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """One answer per distinct what-if request, as `ANSWER_SCHEMA`, against the unchanged population's cut-offs.
+
+    A refused request has a status but no scores.
+    """
+    scored = with_scores(validate_requests(requests, customers), model, for_decisions(settings.models))
+    segmented = scored.withColumn("action_segment", action_segment(thresholds, settings.segments))
+    scores = (F.when(is_accepted(), F.col(name)).alias(name) for name in _ANSWERED_SCORES)
+    return with_actions(segmented, settings.segments).select("request_id", "customer_id", "status", *scores)
+
+
 def what_if(requests: DataFrame, model: ValueModel, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Score and segment a copy of the saved customers with the requests applied; return it as read back.
 
@@ -122,7 +145,8 @@ def export_queues(customers: DataFrame, queues: Mapping[str, Queue], folder: str
     """Export each named queue, with offers and reasons, as `queue_<name>`; return them all, stacked."""
 
     def export(name: str, queue: Queue) -> DataFrame:
-        rows = materialise(with_reasons(action_queue(customers, queue)).select(*_QUEUE_COLUMNS, "nba_offer", "nba_reason"))
+        explained = with_reasons(action_queue(customers, queue))
+        rows = materialise(explained.select(*_QUEUE_COLUMNS, "nba_offer", "nba_reason"))
         export_csv(rows, folder, f"queue_{name}", ["queue_position"])
         return rows.select(F.lit(name).alias("queue_name"), *_QUEUE_COLUMNS)
 

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from tillwise.functions.numeric import exact_sum
 from tillwise.operators.actions import channel_prices
 from tillwise.operators.evaluation import with_outcomes
-from tillwise.operators.features import customer_behaviour
+from tillwise.operators.features import customer_behaviour, roll_up_receipts
 from tillwise.operators.joins import stack
 from tillwise.plans.campaigns import publish_campaign_plan
 from tillwise.plans.cohorts import COHORT_TABLE, publish_cohorts
 from tillwise.plans.evaluation import EVALUATION_REPORT, publish_evaluation_report
 from tillwise.plans.features import FEATURE_TABLE, publish_features, split_checked
-from tillwise.plans.monitoring import MONITORING_REPORT, Populations, publish_monitoring_report, with_monitoring_segments
+from tillwise.plans.monitoring import (
+    MONITORING_REPORT,
+    Populations,
+    publish_monitoring_report,
+    with_monitoring_segments,
+)
 from tillwise.plans.scoring import CUSTOMER_TABLE, publish_scores, score_for_decisions
 from tillwise.plans.training import train
 from tillwise.plans.validation import AUDIT_TRAIL, CLEAN_TABLE, has_finished, reuse_or_validate, run_record
@@ -93,26 +98,30 @@ def run_valuation(spark: SparkSession, data_dir: str, folder: str, settings: Set
     _log.info("clean table %s", "reused" if reused else "written")
 
     cutoff = settings.calendar.training_cutoff
-    training_lines, holdout_lines = split_checked(clean, cutoff)
-    features, later_behaviour, _ = concurrently(
-        spark,
-        lambda: publish_features(training_lines, folder, cutoff),
-        lambda: materialise(customer_behaviour(clean, settings.calendar.monitoring_date)),
-        lambda: publish_cohorts(clean, folder, settings.cleaning),
+    training_lines, _ = split_checked(clean, cutoff)
+    features, receipts = concurrently(
+        spark, lambda: publish_features(training_lines, folder, cutoff), lambda: materialise(roll_up_receipts(clean))
     )
-    _log.info("features and cohorts written")
+    _log.info("features written")
 
     store = ModelStore(spark, f"{folder}/{MODELS_FOLDER}")
-    model_id = train(training_lines, store, cutoff, settings.models, customers=features)
+    model_id, later_behaviour, _ = concurrently(
+        spark,
+        lambda: train(receipts, store, cutoff, settings.models, customers=features),
+        lambda: materialise(customer_behaviour(receipts, settings.calendar.monitoring_date)),
+        lambda: publish_cohorts(receipts, folder, settings.cleaning),
+    )
+    _log.info("model %d saved, cohorts written", model_id)
+
     model = current_model(store.versions())
     customers, later = concurrently(
         spark,
         lambda: publish_scores(features, model, channel_prices(channel_costs), folder, settings),
         lambda: with_monitoring_segments(score_for_decisions(later_behaviour, model, settings), settings),
     )
-    _log.info("customers scored with model %d", model_id)
+    _log.info("customers scored")
 
-    evaluated = with_outcomes(customers.select(*_EVALUATED_COLUMNS), holdout_lines, cutoff)
+    evaluated = with_outcomes(customers.select(*_EVALUATED_COLUMNS), receipts, cutoff)
     concurrently(
         spark,
         lambda: publish_campaign_plan(customers, scenarios, channel_costs, folder),

@@ -51,7 +51,8 @@ def sparse_history_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model version's errors on the 90 days after the cutoff."""
-    return backtests.compare_stored_models(_with_outcomes(spark, data_dir), read_table(spark, data_dir, "stored_models"))
+    versions = read_table(spark, data_dir, "stored_models")
+    return backtests.compare_stored_models(_with_outcomes(spark, data_dir), versions)
 
 
 def penalty_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,15 +63,15 @@ def penalty_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value models refitted every 90 days from the training cutoff on, each tested on the next 90."""
     cutoffs = [inputs.CUTOFF + timedelta(days=DECISION_DAYS * fold) for fold in range(BACKTEST_FOLDS)]
-    return backtests.rolling_backtest(inputs.clean(spark, data_dir), cutoffs)
+    return backtests.rolling_backtest(inputs.receipts(spark, data_dir), cutoffs)
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the report that the evaluation job publishes on the current model."""
     folder = new_workspace(spark, "evaluation")
-    clean = inputs.clean(spark, data_dir)
-    _, holdout = split_checked(clean, inputs.CUTOFF)
-    baseline, later = segmented_populations(clean, inputs.model(spark, data_dir))
+    receipts = inputs.receipts(spark, data_dir)
+    _, holdout = split_checked(receipts, inputs.CUTOFF)
+    baseline, later = segmented_populations(receipts, inputs.model(spark, data_dir))
     customers = materialise(evaluation.with_outcomes(with_intervals(with_rfm_scores(baseline)), holdout, inputs.CUTOFF))
     return publish_evaluation_report(customers, later, folder)
 

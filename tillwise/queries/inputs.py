@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.models.value import ValueModel
 from tillwise.operators.actions import channel_prices, with_actions, with_channels
 from tillwise.operators.cleaning import clean_lines, type_lines
-from tillwise.operators.features import customer_behaviour, customer_features
+from tillwise.operators.features import customer_behaviour, customer_features, roll_up_receipts
 from tillwise.plans.scoring import segment_customers
 from tillwise.settings import Calendar, CleaningRules
 from tillwise.sources.model_store import ModelStore, current_model
-from tillwise.sources.storage import new_workspace
+from tillwise.sources.storage import materialise, new_workspace
 from tillwise.sources.tables import read_table
 
 CALENDAR = Calendar()
@@ -33,6 +33,11 @@ def clean_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(typed(spark, data_dir), CleaningRules(deduplicate=False))
 
 
+def receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines as stored receipts, for queries that would otherwise clean them more than once."""
+    return materialise(roll_up_receipts(clean(spark, data_dir)))
+
+
 def behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's behaviour at the training cutoff."""
     return customer_behaviour(clean(spark, data_dir), CUTOFF)

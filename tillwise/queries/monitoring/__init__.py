@@ -59,15 +59,16 @@ def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     months = month_starts(inputs.CUTOFF, inputs.CALENDAR.monitoring_date)
     history = behaviour_snapshots(inputs.clean(spark, data_dir), [inputs.CUTOFF, *months])
     snapshots = materialise(history.select("as_of", *drift.MONITORED_FEATURES))
-    histograms = drift.drift_histograms(snapshot_at(snapshots, inputs.CUTOFF), snapshots, drift.MONITORED_FEATURES, months)
-    indices = drift.stability_index(histograms)
+    baseline = snapshot_at(snapshots, inputs.CUTOFF)
+    indices = drift.stability_index(drift.drift_histograms(baseline, snapshots, drift.MONITORED_FEATURES, months))
     return indices.select(F.col("as_of").cast("date").alias("snapshot_date"), *indices.columns[1:])
 
 
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's value, risk and segment at the training, validation and monitoring dates."""
     dates = astuple(inputs.CALENDAR)
-    scored = score_for_decisions(behaviour_snapshots(inputs.clean(spark, data_dir), dates), inputs.model(spark, data_dir))
+    snapshots = behaviour_snapshots(inputs.clean(spark, data_dir), dates)
+    scored = score_for_decisions(snapshots, inputs.model(spark, data_dir))
     return segments.segment_history(scored, dates).select(
         F.col("as_of").cast("date").alias("as_of_date"),
         "customer_id",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.operators.segments import segment_thresholds
 from tillwise.plans.scoring import score_for_decisions
@@ -14,13 +16,13 @@ from tillwise.sources.deliveries import land_files
 from tillwise.sources.ledger import Ledger
 from tillwise.sources.storage import find, new_workspace
 from tillwise.sources.tables import read_table
-from tillwise.streaming import customers, purchases, quality, requests
+from tillwise.streaming import customers, inactivity, purchases, quality, requests
 from tillwise.streaming.running import deliver_in_waves, replay
 
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct purchases that the cleaning stream has stored."""
-    return purchases.streamed_ledger(spark, _replay_lines(spark, data_dir, purchases.clean_stream)).lines()
+    return purchases.stored_purchases(spark, _replay_lines(spark, data_dir, purchases.clean_stream))
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def stream_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 90-day silence of a customer, and when they came back."""
-    return customers.stored_alerts(spark, _replay_lines(spark, data_dir, customers.alert_on_inactivity))
+    return inactivity.stored_alerts(spark, _replay_lines(spark, data_dir, inactivity.alert_on_inactivity))
 
 
 def stream_ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +58,13 @@ def stream_what_if_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every what-if request, each scored on its own."""
     folder, model = new_workspace(spark, "stream"), inputs.model(spark, data_dir)
     saved = score_for_decisions(inputs.behaviour(spark, data_dir), model)
-    job = partial(requests.answer_requests, customers=saved, model=model, thresholds=segment_thresholds(saved), folder=folder)
+    thresholds = segment_thresholds(saved)
+    job = partial(requests.answer_requests, customers=saved, model=model, thresholds=thresholds, folder=folder)
     replay(read_table(spark, data_dir, "score_requests"), folder, job)
     return requests.stored_answers(spark, folder)
 
 
-def _replay_lines(spark: SparkSession, data_dir: str, job) -> str:
+def _replay_lines(spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter]) -> str:
     """Feed all invoice lines to a job, and return the folder that it wrote to."""
     folder = new_workspace(spark, "stream")
     replay(read_table(spark, data_dir, "invoice_lines"), folder, partial(job, folder=folder))

@@ -56,7 +56,8 @@ def decision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most valuable customers overall and in each segment."""
     leaders = with_actions(views.top_customers(inputs.segmented(spark, data_dir)))
-    return leaders.select("list_name", "value_rank", "customer_id", "action_segment", *_SCORES, "nba_recommended_action")
+    customer = ("customer_id", "action_segment", *_SCORES, "nba_recommended_action")
+    return leaders.select("list_name", "value_rank", *customer)
 
 
 def action_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +74,17 @@ def customer_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored customer's 30 latest lines beside their profile."""
     profile = ("country", "cohort_month", "frequency", "total_revenue", *_SCORES, "action_segment")
-    line = ("line_id", "invoice_id", "transaction_date", "stock_code", "description", "quantity", "unit_price", "revenue")
-    records = views.recent_lines(inputs.clean(spark, data_dir), _profiles(spark, data_dir).select("customer_id", *profile))
-    return records.select("customer_id", "recency_rank", *line, *profile)
+    line = ("line_id", "invoice_id", "transaction_date", "stock_code", "description", "quantity", "unit_price")
+    profiles = _profiles(spark, data_dir).select("customer_id", *profile)
+    records = views.recent_lines(inputs.clean(spark, data_dir), profiles)
+    return records.select("customer_id", "recency_rank", *line, "revenue", *profile)
 
 
 def value_risk_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 1,800 customers for plotting value against risk."""
     sample = views.sample_customers(inputs.segmented(spark, data_dir))
-    return sample.select("customer_id", "action_segment", "clv_expected_90d", "inactivity_prob_90d", "p_alive", "frequency")
+    plotted = ("clv_expected_90d", "inactivity_prob_90d", "p_alive", "frequency")
+    return sample.select("customer_id", "action_segment", *plotted)
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ class CleaningRules:
     last_valid_date: datetime = datetime(2011, 12, 31)
     pseudonymise_customers: bool = False
 
+    def require_mergeable(self) -> None:
+        """Fail unless lines cleaned by these rules can be merged with those that are already stored."""
+        if self.pseudonymise_customers or not self.deduplicate:
+            raise ValueError("merging and streaming need deduplicate = true and pseudonymise_customers = false")
+
 
 @dataclass(frozen=True)
 class Calendar:

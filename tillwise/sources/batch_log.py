@@ -1,4 +1,4 @@
-"""A Parquet table that grows by numbered batches, for jobs that add to what is already stored."""
+"""Parquet tables that grow by numbered batches, for jobs that add to or change what is already stored."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.functions.literals import local_table
+from tillwise.operators.joins import keep_matching
 from tillwise.sources.outputs import COMPLETE_MARKER, replacing
-from tillwise.sources.storage import find
+from tillwise.sources.storage import find, materialise
 
 
 @dataclass(frozen=True)
@@ -43,17 +45,46 @@ class BatchLog:
         """The rows of the complete batches with a number above `after`, each with its `batch_no`."""
         paths = [f"{self.folder}/batch_no={number}" for number in self.batches() if number > after]
         schema = f"{self.schema}, batch_no bigint"
-        nothing = local_table(self.spark, [], schema)
         if not paths:
-            return nothing
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths).select(*nothing.columns)
+            return local_table(self.spark, [], schema)
+        stored = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        return stored.select(*StructType.fromDDL(schema).names)
 
     def read_last(self) -> DataFrame:
         """The newest batch alone, for a table whose batches are whole snapshots."""
         return self.read(after=self.last_batch() - 1).drop("batch_no")
 
-    def read_upserted(self, key: str) -> DataFrame:
-        """Each key's row from the newest batch that has it, for a table whose batches hold changed rows."""
-        rows = self.read()
-        values = F.struct(*rows.drop(key, "batch_no").columns)
-        return rows.groupBy(key).agg(F.max_by(values, "batch_no").alias("newest")).select(key, "newest.*")
+
+@dataclass(frozen=True)
+class UpsertLog:
+    """A table with one row per `key`, kept as a `BatchLog` of the rows that each batch changed.
+
+    The first batch in each run of `snapshot_every` numbers holds all rows. Readers start there,
+    so a key never has more versions than that, and older folders can be archived.
+    """
+
+    log: BatchLog
+    key: str
+    snapshot_every: int = 20
+
+    def versions(self) -> DataFrame:
+        """The rows since the last snapshot, replaced ones included."""
+        return self.log.read(after=self._run_start(self.log.last_batch()) - 1)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of the keys that occur in `only`."""
+        rows = self.versions()
+        if only is not None:
+            rows = keep_matching(rows, only, self.key, spread_by="batch_no")
+        values = F.struct(*rows.drop(self.key, "batch_no").columns)
+        return rows.groupBy(self.key).agg(F.max_by(values, "batch_no").alias("newest")).select(self.key, "newest.*")
+
+    def upsert(self, batch_no: int, changed: DataFrame) -> None:
+        """Replace or add rows. Repeating a complete batch changes nothing."""
+        if 0 <= self.log.last_batch() < self._run_start(batch_no):
+            changed = materialise(changed)
+            changed = changed.unionByName(self.read().join(changed, self.key, "left_anti"))
+        self.log.write(batch_no, changed)
+
+    def _run_start(self, batch_no: int) -> int:
+        return batch_no - batch_no % self.snapshot_every

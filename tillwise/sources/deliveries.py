@@ -14,10 +14,11 @@ from pyspark.sql.streaming import DataStreamReader
 from tillwise.operators.extracts import file_headers
 from tillwise.operators.joins import look_up
 from tillwise.sources.outputs import replacing
-from tillwise.sources.storage import find, make_folder, materialise, move, new_workspace
+from tillwise.sources.storage import find, materialise, move_into, new_workspace
 
 LINES_PER_PART = 500_000
 
+_LINE_END = "\r\n"
 _FILE_NAME = r"((?:^-)?[0-9]+)(?:[.]from-([0-9]+))?[.]csv\z"
 
 
@@ -75,13 +76,15 @@ def land_files(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_PAR
         .withColumn("repeated_header", F.when(start > 0, F.col("header")))
         .withColumn("row", F.row_number().over(Window.partitionBy("file_name").orderBy("line_no")))
     )
-    content = F.concat_ws("\n", F.when(F.col("row") == 1, F.col("repeated_header")), text)
+    opening = F.concat_ws(_LINE_END, "repeated_header", text)
+    # Readers drop a byte order mark that opens a file, so one that belongs to the text is doubled.
+    content = F.when(F.col("row") == 1, F.regexp_replace(opening, "^\ufeff", "$0$0")).otherwise(text)
     staging = new_workspace(spark, "landing")
     files = parts.sortWithinPartitions("file_name", "line_no").select("file_name", content.alias("content"))
-    replacing(files).option("maxRecordsPerFile", 0).partitionBy("file_name").text(staging, compression="none")
-    make_folder(spark, inbox)
-    for path in find(spark, f"{staging}/file_name=*/part-*"):
-        move(spark, path, f"{inbox}/{path.split('/')[-2].removeprefix('file_name=')}")
+    whole_files = replacing(files).option("maxRecordsPerFile", 0).partitionBy("file_name")
+    whole_files.text(staging, compression="none", lineSep=_LINE_END)
+    written = find(spark, f"{staging}/file_name=*/part-*")
+    move_into(spark, inbox, {path.split("/")[-2].removeprefix("file_name="): path for path in written})
     renumbered = parts.selectExpr("file_id", "start + row as line_no", "line_no as archived_no")
     return renumbered.where("line_no != archived_no")
 

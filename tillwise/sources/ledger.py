@@ -45,14 +45,16 @@ class Ledger:
         Only the key columns of the months that the lines fall in are read. For a delivery of
         ordinary size those are sifted as they are scanned, so history is never shuffled.
         """
-        stored = self.lines()
-        incoming = materialise(distinct_lines.select(*stored.columns))
-        per_month = dict(incoming.groupBy("invoice_month").count().collect())
-        known = stored.where(F.col("invoice_month").isin(list(per_month))).select(*LINE_KEY)
-        if sum(per_month.values()) <= broadcast_lines:
-            hashes = incoming.select(F.xxhash64(*LINE_KEY).alias("key_hash"))
-            known = known.join(F.broadcast(hashes), F.xxhash64(*LINE_KEY) == F.col("key_hash"), "left_semi")
-        same_line = [incoming[name].eqNullSafe(known[name]) for name in LINE_KEY]
-        batch_no = self.log.last_batch() + 1
-        self.log.write(batch_no, incoming.join(known, same_line, "left_anti"))
+        stored, batch_no = self.lines(), self.log.last_batch() + 1
+        incoming = distinct_lines.select(*stored.columns)
+        self.log.write(batch_no, _not_yet_in(stored, materialise(incoming), broadcast_lines) if batch_no else incoming)
         return batch_no
+
+
+def _not_yet_in(stored: DataFrame, incoming: DataFrame, broadcast_lines: int) -> DataFrame:
+    per_month = dict(incoming.groupBy("invoice_month").count().collect())
+    known = stored.where(F.col("invoice_month").isin(list(per_month))).select(*LINE_KEY)
+    if sum(per_month.values()) <= broadcast_lines:
+        hashes = incoming.select(F.xxhash64(*LINE_KEY).alias("key_hash"))
+        known = known.join(F.broadcast(hashes), F.xxhash64(*LINE_KEY) == F.col("key_hash"), "left_semi")
+    return incoming.join(known, [incoming[name].eqNullSafe(known[name]) for name in LINE_KEY], "left_anti")

@@ -58,8 +58,8 @@ class ModelStore:
     def save(self, model: ValueModel, evidence: Mapping[str, DataFrame]) -> int:
         """Add a version and return its id. Its row comes last, so it is current only once it is whole."""
         model_id = (self.versions().agg(F.max("model_id")).first()[0] or 0) + 1
-        writes = [partial(write_parquet, table, f"{self.folder}/model-{model_id}", name) for name, table in evidence.items()]
-        concurrently(self.spark, *writes)
+        own_folder = f"{self.folder}/model-{model_id}"
+        concurrently(self.spark, *(partial(write_parquet, table, own_folder, name) for name, table in evidence.items()))
         row = local_table(self.spark, [(model_id, *model.parameters())], SCHEMAS["stored_models"])
         replacing(row).mode("append").parquet(self._table)
         return model_id

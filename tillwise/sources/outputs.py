@@ -6,11 +6,15 @@ leftovers of a stopped job are never read and a rerun simply writes over them.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+from tillwise.session import concurrently
 from tillwise.sources.storage import exists
 from tillwise.sources.tables import conform
 
@@ -19,6 +23,7 @@ COMPLETE_MARKER = "_SUCCESS"
 # RFC 4180 quoting, with white space and microseconds kept.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_JSON_DIALECT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class MissingTableError(FileNotFoundError):
@@ -75,20 +80,26 @@ def read_published(spark: SparkSession, folder: str, name: str, schema: str) ->
 
 
 def write_report(sections: Mapping[str, DataFrame], folder: str, name: str) -> DataFrame:
-    """Publish short tables as one JSON document with a sorted array per section; return it as read back.
+    """Publish one JSON document with an array of records per section, and return it as read back.
 
-    The sections are branches of one plan, so Spark computes them side by side.
+    The sections are summaries whose length does not grow with the data. They are computed side by side.
     """
-    first, *others = (table.select(F.struct("*").alias(section)) for section, table in sections.items())
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    document = first.agg(*(F.sort_array(F.collect_list(section)).alias(section) for section in sections))
+    spark = next(iter(sections.values())).sparkSession
+    records = concurrently(spark, *(partial(_as_records, table) for table in sections.values()))
+    document = json.dumps(dict(zip(sections, records, strict=True)), ensure_ascii=False)
     path = f"{folder}/{name}.json"
-    replacing(document).json(path, ignoreNullFields=False)
-    return document.sparkSession.read.schema(document.schema).json(path)
+    schema = StructType([StructField(section, ArrayType(table.schema)) for section, table in sections.items()])
+    row = spark.range(1, numPartitions=1).select(F.from_json(F.lit(document), schema).alias("report"))
+    replacing(row.select("report.*")).options(**_JSON_DIALECT).json(path)
+    return spark.read.schema(schema).json(path)
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """A published JSON report as one row, or None if it is not complete."""
     path = f"{folder}/{name}.json"
     return spark.read.json(path) if is_complete(spark, path) else None
+
+
+def _as_records(summary: DataFrame) -> list[dict]:
+    lines = summary.select(F.to_json(F.struct("*"), _JSON_DIALECT)).collect()
+    return [json.loads(line) for (line,) in sorted(lines)]

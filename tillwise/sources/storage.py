@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,21 +53,25 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they are there."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
+def move_into(spark: SparkSession, folder: str, files: Mapping[str, str]) -> None:
+    """Give finished files, listed by their new name, their place in a folder, where each appears whole.
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished file its final path, which must be free, so that it appears whole."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
-    if file_system.exists(destination) or not file_system.rename(origin, destination):
-        raise OSError(f"cannot move {source} to {target}")
+    The folder is created if need be. A name that is taken is an error; nothing is overwritten.
+    """
+    file_system, parent = _locate(spark, folder)
+    file_system.mkdirs(parent)
+    as_path = _path_class(spark)
+    for name, source in files.items():
+        target = as_path(parent, name)
+        if file_system.exists(target) or not file_system.rename(as_path(source), target):
+            raise OSError(f"cannot move {source} to {folder}/{name}")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects, so that HDFS and object stores work alike."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _path_class(spark: SparkSession) -> Any:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

@@ -1,39 +1,26 @@
-"""Per-customer tables that follow the stream of raw lines: purchase summaries and inactivity alerts.
+"""Every customer's purchase summary, kept current from the stream of raw lines.
 
 A late line can rewrite a customer's past, so no fixed-size state per customer would do, and a
-wholesale account's state would not fit a task. Instead each batch is reduced to small facts
-(orders, or purchase spans) in a log, and the customers it touches are computed again from there.
+wholesale account's state would not fit a task. Instead each batch's new lines are reduced to
+receipts in a log, and the customers that it touches are summarised again from there.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwise.functions.dates import instant
-from tillwise.functions.numeric import exact_sum
-from tillwise.operators.cleaning import LINE_KEY, passes_gates, type_lines
-from tillwise.operators.features import ORDER_KEY, summarise_orders
-from tillwise.operators.gaps import SPAN_SCHEMA, inactivity_alerts, merge_spans, purchase_spans
+from tillwise.operators.features import RECEIPT_SCHEMA, purchase_summary, roll_up_receipts
 from tillwise.operators.joins import keep_matching
-from tillwise.settings import DECISION_DAYS, CleaningRules
-from tillwise.sources.batch_log import BatchLog
-from tillwise.streaming.purchases import distinct_purchases, streamed_ledger
+from tillwise.settings import CleaningRules
+from tillwise.sources.batch_log import BatchLog, UpsertLog
+from tillwise.streaming.purchases import arriving_purchases, streamed_ledger
 from tillwise.streaming.running import on_each_batch
 
-_ORDER_PART_SCHEMA = "customer_id string, invoice_id string, order_date timestamp_ntz, order_revenue double"
 _SUMMARY_SCHEMA = (
     "customer_id string, first_purchase_date timestamp_ntz, last_purchase_date timestamp_ntz, recency_days double, "
     "frequency bigint, total_orders bigint, monetary_value double, total_revenue double, average_order_value double"
 )
-# A customer's alerts are one row, so that an upsert can withdraw them. Each takes up months of the calendar.
-_ALERTS_SCHEMA = (
-    "customer_id string, alerts array<struct<last_purchase_at: timestamp_ntz, inactive_at: timestamp_ntz, "
-    "returned_at: timestamp_ntz, gap_days: double>>"
-)
 
 
 def summarise_customers(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> DataStreamWriter:
@@ -45,61 +32,20 @@ def summarise_customers(raw: DataFrame, folder: str, rules: CleaningRules = Clea
     def upsert(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         ledger, summaries = streamed_ledger(spark, folder), _summaries(spark, folder)
-        order_parts = BatchLog(spark, f"{folder}/order_parts", _ORDER_PART_SCHEMA)
-        batch_no = ledger.insert_new(distinct_purchases(batch, rules))
-        new_lines = ledger.lines(after=order_parts.last_batch())
-        order_parts.write(batch_no, _orders(new_lines, "transaction_date", "revenue"))
-        touched = order_parts.read(after=summaries.last_batch())
-        their_parts = keep_matching(order_parts.read(), touched, "customer_id", spread_by="invoice_id")
-        summaries.write(batch_no, summarise_orders(_orders(their_parts, "order_date", "order_revenue")))
+        receipts = BatchLog(spark, f"{folder}/receipts", RECEIPT_SCHEMA)
+        batch_no = ledger.insert_new(batch.distinct())
+        receipts.write(batch_no, roll_up_receipts(ledger.lines(after=receipts.last_batch())))
+        touched = receipts.read(after=summaries.log.last_batch())
+        their_receipts = keep_matching(receipts.read(), touched, "customer_id", spread_by="transaction_date")
+        summaries.upsert(batch_no, purchase_summary(their_receipts))
 
-    return on_each_batch(type_lines(raw).select(*LINE_KEY), folder, upsert)
+    return on_each_batch(arriving_purchases(raw, rules), folder, upsert)
 
 
 def stored_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's current purchase summary."""
-    return _summaries(spark, folder).read_upserted("customer_id")
-
-
-def alert_on_inactivity(
-    raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules(), gap_days: int = DECISION_DAYS
-) -> DataStreamWriter:
-    """Keep an alert for every silence of `gap_days`, with the latest clean purchase of anyone as the clock.
-
-    A batch revisits the customers that it has lines of, and those whose silence its clock makes
-    long enough. Copies cannot move a day's first or last purchase, so lines need no deduplication.
-    """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark, gap = batch.sparkSession, timedelta(days=gap_days)
-        log = BatchLog(spark, f"{folder}/purchase_spans", SPAN_SCHEMA)
-        log.write(batch_id, purchase_spans(batch))
-        spans, is_new = log.read(), F.col("batch_no") == batch_id
-        clocks = spans.agg(F.max(F.when(~is_new, F.col("last_at"))), F.max("last_at")).first()
-        before, now = (clock or datetime.min + gap for clock in clocks)
-        due = spans.where(is_new | F.col("last_at").between(instant(before - gap), instant(now - gap)))
-        their_spans = merge_spans(keep_matching(spans, due, "customer_id", spread_by="first_at"))
-        alerts = inactivity_alerts(their_spans, now, gap_days)
-        entries = alerts.select("customer_id", F.struct(*alerts.columns[1:]).alias("alert"))
-        revisited = entries.unionByName(due.select("customer_id"), allowMissingColumns=True)
-        _alerts(spark, folder).write(batch_id, revisited.groupBy("customer_id").agg(F.collect_list("alert").alias("alerts")))
-
-    purchases = type_lines(raw).where(passes_gates(rules)).select("customer_id", "transaction_date")
-    return on_each_batch(purchases, folder, upsert)
-
-
-def stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The alerts that stand, one row each."""
-    return _alerts(spark, folder).read_upserted("customer_id").select("customer_id", F.inline("alerts"))
-
-
-def _orders(parts: DataFrame, time: str, revenue: str) -> DataFrame:
-    return parts.groupBy(*ORDER_KEY).agg(F.min(time).alias("order_date"), exact_sum(revenue).alias("order_revenue"))
-
-
-def _summaries(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, f"{folder}/customer_summaries", _SUMMARY_SCHEMA)
+    return _summaries(spark, folder).read()
 
 
-def _alerts(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, f"{folder}/inactivity_alerts", _ALERTS_SCHEMA)
+def _summaries(spark: SparkSession, folder: str) -> UpsertLog:
+    return UpsertLog(BatchLog(spark, f"{folder}/customer_summaries", _SUMMARY_SCHEMA), "customer_id")

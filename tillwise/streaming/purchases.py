@@ -16,7 +16,7 @@ from tillwise.plans.ingestion import merge_delivery
 from tillwise.settings import CleaningRules
 from tillwise.sources.deliveries import number_lines, scan_files
 from tillwise.sources.ledger import Ledger
-from tillwise.streaming.running import on_each_batch
+from tillwise.streaming.running import file_stream, on_each_batch
 
 # Description and country are left out: which copy's they were would depend on the order of arrival.
 STREAMED_SCHEMA = (
@@ -30,18 +30,24 @@ def streamed_ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger(spark, f"{folder}/purchases", STREAMED_SCHEMA)
 
 
-def distinct_purchases(typed: DataFrame, rules: CleaningRules) -> DataFrame:
-    """A batch's typed lines that pass the gates, once each, as `STREAMED_SCHEMA`."""
-    return with_revenue(typed.where(passes_gates(rules)).select(*LINE_KEY).distinct())
+def arriving_purchases(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The raw lines that pass the gates, copies included, with the columns of `STREAMED_SCHEMA`."""
+    rules.require_mergeable()
+    return with_revenue(type_lines(raw).where(passes_gates(rules)).select(*LINE_KEY))
 
 
 def clean_stream(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> DataStreamWriter:
     """Append the new purchases among arriving raw lines to `streamed_ledger`."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        streamed_ledger(batch.sparkSession, folder).insert_new(distinct_purchases(batch, rules))
+        streamed_ledger(batch.sparkSession, folder).insert_new(batch.distinct())
 
-    return on_each_batch(type_lines(raw).select(*LINE_KEY), folder, merge)
+    return on_each_batch(arriving_purchases(raw, rules), folder, merge)
+
+
+def stored_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct purchases so far."""
+    return streamed_ledger(spark, folder).lines()
 
 
 def watch_deliveries(
@@ -55,9 +61,7 @@ def watch_deliveries(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_delivery(number_lines(batch), ledger, f"{folder}/batch-{batch_id}", rules)
 
-    # By default Spark would pass over a file whose time stamp is a week older than the newest one's.
-    reader = ledger.log.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return on_each_batch(scan_files(reader, inbox), folder, merge)
+    return on_each_batch(scan_files(file_stream(ledger.log.spark, files_per_batch), inbox), folder, merge)
 
 
 def ledger_by_month(ledger: Ledger) -> DataFrame:

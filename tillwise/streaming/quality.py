@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillwise.operators.cleaning import type_lines
 from tillwise.operators.quality import daily_quality_counts
 from tillwise.settings import CleaningRules
-from tillwise.sources.batch_log import BatchLog
+from tillwise.sources.batch_log import BatchLog, UpsertLog
+from tillwise.sources.storage import materialise
 from tillwise.streaming.running import on_each_batch
 
 _COUNTS_SCHEMA = (
@@ -25,15 +26,16 @@ def count_daily_quality(raw: DataFrame, folder: str, rules: CleaningRules = Clea
     """
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        _counts(changed.sparkSession, folder).write(batch_id, changed)
+        # Computing the batch is what saves Spark's state, so even a repeated one must be computed.
+        _counts(changed.sparkSession, folder).upsert(batch_id, materialise(changed).coalesce(1))
 
     return on_each_batch(daily_quality_counts(type_lines(raw), rules), folder, store).outputMode("update")
 
 
 def stored_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The counts so far."""
-    return _counts(spark, folder).read_upserted("sale_day")
+    return _counts(spark, folder).read()
 
 
-def _counts(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, f"{folder}/daily_quality", _COUNTS_SCHEMA)
+def _counts(spark: SparkSession, folder: str) -> UpsertLog:
+    return UpsertLog(BatchLog(spark, f"{folder}/daily_quality", _COUNTS_SCHEMA), "sale_day")

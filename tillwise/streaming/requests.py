@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwise.models.value import ValueModel, for_decisions, with_scores
-from tillwise.operators.actions import with_actions
-from tillwise.operators.requests import is_accepted, validate_requests
-from tillwise.operators.segments import Thresholds, action_segment
+from tillwise.models.value import ValueModel
+from tillwise.operators.segments import Thresholds
+from tillwise.plans.scoring import ANSWER_SCHEMA, answer_separately
 from tillwise.settings import Settings
 from tillwise.sources.batch_log import BatchLog
+from tillwise.sources.storage import materialise
 from tillwise.streaming.running import on_each_batch
 
-_ANSWER_SCHEMA = (
-    "request_id bigint, customer_id string, status string, p_alive double, clv_expected_90d double, "
-    "inactivity_prob_90d double, action_segment string, nba_recommended_action string"
-)
-_SCORES = ("p_alive", "clv_expected_90d", "inactivity_prob_90d", "action_segment", "nba_recommended_action")
-
 
 def answer_requests(
     requests: DataFrame,
@@ -33,25 +27,21 @@ def answer_requests(
 
     Repeats are recognised in the stored answers, of which only the batch's range of ids is read.
     """
-    segment = action_segment(thresholds, settings.segments)
-    scores = [F.when(is_accepted(), F.col(name)).alias(name) for name in _SCORES]
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         answers = _answers(batch.sparkSession, folder)
         lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
         answered = answers.read().where(F.col("request_id").between(lowest, highest))
-        validated = validate_requests(batch.distinct().join(answered, "request_id", "left_anti"), customers)
-        scored = with_scores(validated, model, for_decisions(settings.models))
-        decided = with_actions(scored.withColumn("action_segment", segment), settings.segments)
-        answers.write(batch_id, decided.select("request_id", "customer_id", "status", *scores))
+        fresh = materialise(batch.distinct().join(answered, "request_id", "left_anti"))
+        answers.write(batch_id, answer_separately(fresh, customers, model, thresholds, settings))
 
     return on_each_batch(requests, folder, answer)
 
 
 def stored_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """All answers so far. A refused request has a status but no scores."""
+    """All answers so far."""
     return _answers(spark, folder).read().drop("batch_no")
 
 
 def _answers(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, f"{folder}/answers", _ANSWER_SCHEMA)
+    return BatchLog(spark, f"{folder}/answers", ANSWER_SCHEMA)

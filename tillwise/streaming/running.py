@@ -10,15 +10,26 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwise.sources.outputs import replacing
-from tillwise.sources.storage import find, make_folder, move
+from tillwise.sources.storage import find, move_into
 
 MOST_ROWS_PER_FILE = 5_000_000
 LEAST_FILES_PER_BATCH = 8
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would pass over one that is a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def watch_folder(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder."""
+    return file_stream(spark, files_per_batch).schema(schema).parquet(inbox)
+
+
 def drain(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything that has arrived since the job's checkpoint, then stop."""
     query = writer.trigger(availableNow=True).start()
@@ -40,10 +51,8 @@ def deliver_in_waves(
     """
     per_batch = max(math.ceil(len(files) / batches), 1)
     first_wave = per_batch * math.ceil(batches / 2)
-    make_folder(spark, inbox)
     for wave in (files[:first_wave], files[first_wave:]):
-        for path in wave:
-            move(spark, path, f"{inbox}/{path.rsplit('/', 1)[-1]}")
+        move_into(spark, inbox, {path.rsplit("/", 1)[-1]: path for path in wave})
         drain(job(per_batch))
 
 
@@ -54,6 +63,6 @@ def replay(table: DataFrame, folder: str, job: Callable[[DataFrame], DataStreamW
     replacing(table).option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/backlog")
 
     def start(files_per_batch: int) -> DataStreamWriter:
-        return job(spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox))
+        return job(watch_folder(spark, inbox, table.schema, files_per_batch))
 
     deliver_in_waves(spark, find(spark, f"{folder}/backlog/*.parquet"), inbox, start, batches)
