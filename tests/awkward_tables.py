@@ -124,9 +124,10 @@ def _extract_lines(chance: random.Random, lines: list[tuple]) -> list[tuple]:
         return '"' + text.replace('"', '""') + '"' if set(text) & set(',"') or chance.random() < 0.1 else text
 
     standard = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
+    shuffled = 'Till,"CustomerID",country,invoice_id,invoicedate,stockcode,description,price,Price,quantity'
     layouts = [
         (standard, [2, 3, 4, 5, 6, 7, 8, 9]),
-        ('Till,"CustomerID",country,invoice_id,invoicedate,stockcode,description,price,Price,quantity', [0, 8, 9, 2, 6, 3, 4, 7, 0, 5]),
+        (shuffled, [0, 8, 9, 2, 6, 3, 4, 7, 0, 5]),
         (standard.replace("Price", "PRICE").replace(",Country", ", Country"), [2, 3, 4, 5, 6, 7, 8, 9]),
         ('Invoice,"StockCode', [2, 3]),
         (None, [2]),

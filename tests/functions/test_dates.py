@@ -1,6 +1,14 @@
 from datetime import datetime
 
-from tillwise.functions.dates import days_between, instant, month_label, month_number, month_start, month_starts, plus_days
+from tillwise.functions.dates import (
+    days_between,
+    instant,
+    month_label,
+    month_number,
+    month_start,
+    month_starts,
+    plus_days,
+)
 
 
 def test_session_time_zone_plays_no_part(spark):

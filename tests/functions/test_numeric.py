@@ -13,10 +13,14 @@ from tillwise.functions.numeric import correlation, exact_mean, exact_sum, finit
 
 def test_products_round_like_decimals(spark):
     chance = random.Random(1)
-    pairs = [(chance.randint(-50_000, 50_000), Decimal(chance.randrange(10 ** chance.randint(2, 9))) / 10**5) for _ in range(20_000)]
+    pairs = [
+        (chance.randint(-50_000, 50_000), Decimal(chance.randrange(10 ** chance.randint(2, 9))) / 10**5)
+        for _ in range(20_000)
+    ]
     rows = table(spark, ({"n": n, "quantity": q, "price": float(p)} for n, (q, p) in enumerate(pairs)))
     rounded = rows.withColumn("rounded", round_half_even(F.col("quantity") * F.col("price"), 4))
-    assert column(rounded, "rounded", "n") == [float((q * p).quantize(Decimal("1e-4"), ROUND_HALF_EVEN)) for q, p in pairs]
+    expected = [float((q * p).quantize(Decimal("1e-4"), ROUND_HALF_EVEN)) for q, p in pairs]
+    assert column(rounded, "rounded", "n") == expected
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.support import table
 from tillwise.functions.csv_fields import field_value, split_fields
-from tillwise.functions.text import WHITE_SPACE, parse_number, parse_timestamp, parse_whole_number, respell_number, strip
+from tillwise.functions.text import (
+    WHITE_SPACE,
+    parse_number,
+    parse_timestamp,
+    parse_whole_number,
+    respell_number,
+    strip,
+)
 
 
 def assert_maps(spark, function, expected):

@@ -9,13 +9,15 @@ from tillwise.models.value import with_risk
 
 
 def targets(spark, *pairs):
-    return table(spark, ({"id": n, "duration_days": float(t), "event_observed": bool(e)} for n, (t, e) in enumerate(pairs)))
+    records = ({"id": n, "duration_days": float(t), "event_observed": bool(e)} for n, (t, e) in enumerate(pairs))
+    return table(spark, records)
 
 
 @pytest.mark.parametrize(("count_open_gap", "silent"), [(False, (200.0, False)), (True, (90.0, True))])
 def test_only_a_closed_gap_is_an_event_unless_asked(spark, count_open_gap, silent):
     visits = {"gap": [300, 290, 200, 10], "regular": [170, 80.001], "silent": [200], "today": [0]}
-    lines = purchases(spark, *({"customer_id": who, "invoicedate": days_before_cutoff(d)} for who in visits for d in visits[who]))
+    sales = ({"customer_id": who, "invoicedate": days_before_cutoff(d)} for who in visits for d in visits[who])
+    lines = purchases(spark, *sales)
     found = sorted(survival_targets(lines, CUTOFF, count_open_gap=count_open_gap).collect())
     assert found == [("gap", 100.0, True), ("regular", 170.0, False), ("silent", *silent), ("today", 1.0, False)]
 

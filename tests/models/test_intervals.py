@@ -15,7 +15,10 @@ BASKETS = {
 
 
 def scored(spark, baskets):
-    rows = ({"exp_purchases_90d": n, "exp_avg_monetary": s, "clv_expected_90d": n * s} for n, s in zip(PURCHASES * 2, baskets))
+    rows = (
+        {"exp_purchases_90d": n, "exp_avg_monetary": s, "clv_expected_90d": n * s}
+        for n, s in zip(PURCHASES * 2, baskets)
+    )
     return customers(spark, *rows)
 
 
@@ -38,4 +41,5 @@ def test_few_customers_get_the_default_shape(spark):
 
 def test_results_do_not_depend_on_how_rows_are_split(spark):
     people = scored(spark, [37.13 * n + 1 for n in range(24)])
-    assert sorted(with_intervals(people.repartition(7)).collect()) == sorted(with_intervals(people.coalesce(1)).collect())
+    scattered, together = with_intervals(people.repartition(7)), with_intervals(people.coalesce(1))
+    assert sorted(scattered.collect()) == sorted(together.collect())

@@ -9,14 +9,23 @@ from tillwise.models.purchase import PurchaseLikelihood, PurchaseModel
 from tillwise.models.training import fit_purchase_by_country
 
 HISTORY = ("frequency", "recency_days", "customer_tenure_days")
-HISTORIES = [(0, 0.0, 1.0), (0, 0.0, 700.0), (1, 0.01, 1.0), (3, 40.0, 300.0), (360, 372.0, 373.0), (500, 1.0, 1.0), (500, 10.0, 5e3)]
+HISTORIES = [
+    (0, 0.0, 1.0),
+    (0, 0.0, 700.0),
+    (1, 0.01, 1.0),
+    (3, 40.0, 300.0),
+    (360, 372.0, 373.0),
+    (500, 1.0, 1.0),
+    (500, 10.0, 5e3),
+]
 
 
 def simulated_histories(parameters, count, seed=0):
     """Customers who behave exactly as the model says."""
     r, alpha, a, b = parameters
     draw = np.random.default_rng(seed)
-    for rate, dropout, tenure in zip(draw.gamma(r, 1 / alpha, count), draw.beta(a, b, count), draw.uniform(30, 700, count)):
+    rates, dropouts = draw.gamma(r, 1 / alpha, count), draw.beta(a, b, count)
+    for rate, dropout, tenure in zip(rates, dropouts, draw.uniform(30, 700, count)):
         times = np.sort(draw.uniform(0, tenure, draw.poisson(rate * tenure)))[: draw.geometric(max(dropout, 1e-9))]
         yield dict(zip(HISTORY, (len(times), float(times.max(initial=0)), float(tenure))))
 

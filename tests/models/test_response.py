@@ -13,7 +13,8 @@ def contacts(spark, *groups):
 
 
 def test_two_discounts_are_fitted_exactly(spark):
-    log = contacts(spark, (0.1, 1, 1), (0.1, 0, 9), (0.2, 1, 5), (0.2, 0, 5), (math.nan, 1, 3), (0.2, None, 3), (1.1, 0, 3))
+    unusable = [(math.nan, 1, 3), (0.2, None, 3), (1.1, 0, 3)]
+    log = contacts(spark, (0.1, 1, 1), (0.1, 0, 9), (0.2, 1, 5), (0.2, 0, 5), *unusable)
     fit = fit_response_model(log.union(log)).first()
     loss = -(math.log(0.1) + 9 * math.log(0.9) + 10 * math.log(0.5)) / 20
     assert tuple(fit) == pytest.approx((20, 6, -2 * math.log(9), 10 * math.log(9), loss))

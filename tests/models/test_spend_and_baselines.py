@@ -18,7 +18,8 @@ def simulated_buyers(spark, parameters, count):
 
 def test_an_unpenalised_fit_recovers_known_parameters(spark):
     truth = (6.0, 4.0, 15.0)
-    assert SpendLikelihood(simulated_buyers(spark, truth, 30_000)).fit([0.0]).parameters == pytest.approx(truth, rel=0.15)
+    fit = SpendLikelihood(simulated_buyers(spark, truth, 30_000)).fit([0.0])
+    assert fit.parameters == pytest.approx(truth, rel=0.15)
 
 
 @pytest.mark.parametrize("truth", [(0.7, 9.0, 90_000.0), (20.0, 0.8, 0.002)])
@@ -56,7 +57,8 @@ def test_independence_check_in_degenerate_cases(spark, pairs, expected):
 
 
 def test_baselines_apply_what_they_learned_to_other_customers(spark):
-    training = customers(spark, {"rfm_segment": "A", "total_revenue": 365.0}, {"rfm_segment": "B", "total_revenue": 115.0})
+    members = [{"rfm_segment": "A", "total_revenue": 365.0}, {"rfm_segment": "B", "total_revenue": 115.0}]
+    training = customers(spark, *members)
     others = customers(spark, {"rfm_segment": "A"}, {"rfm_segment": "never seen"}).withColumns(
         {"rfm": RfmBaseline.fit(training).forecast(), "run_rate": RunRateBaseline.fit(training).forecast(days=30)}
     )

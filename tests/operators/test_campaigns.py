@@ -35,21 +35,24 @@ def test_ranges_agree_with_a_million_draws(spark, size, rate, basket):
     draw = np.random.default_rng(0)
     responders = draw.binomial(size, rate, 1_000_000)
     net = responders * np.maximum(draw.normal(basket, 0.2 * basket, 1_000_000), 5) * 0.85 - 250 - 0.2 * size
-    assert [found.net_value_low, found.net_value_high] == pytest.approx(np.quantile(net, [0.1, 0.9]), abs=0.02 * net.std())
+    drawn = np.quantile(net, [0.1, 0.9])
+    assert [found.net_value_low, found.net_value_high] == pytest.approx(drawn, abs=0.02 * net.std())
     expected = np.quantile(responders, [0.1, 0.9])
     assert [found.responders_low, found.responders_high] == pytest.approx(expected, abs=0.02 * responders.std())
     assert found.break_even_response_rate * size * basket * 0.85 == pytest.approx(250 + 0.2 * size)
 
 
 def test_responder_range_is_the_exact_binomial_one(spark):
-    found = by_key(campaign_ranges(local_table(spark, [(n, n, 0.37, 45.0, 0.1, 0.0, 0.0) for n in range(60)], SIZED)), "scenario_id")
+    sized = local_table(spark, [(n, n, 0.37, 45.0, 0.1, 0.0, 0.0) for n in range(60)], SIZED)
+    found = by_key(campaign_ranges(sized), "scenario_id")
     for n, row in found.items():
         cdf = list(accumulate(math.comb(n, k) * 0.37**k * 0.63 ** (n - k) for k in range(n + 1)))
         assert [row.responders_low, row.responders_high] == np.searchsorted(cdf, [0.1, 0.9]).tolist()
 
 
 def test_ranges_of_certain_and_impossible_scenarios(spark):
-    rows = [(n, size, rate, 45.0, 0.1, 250.0, 1.0) for n, (size, rate) in enumerate([(0, 0.2), (90, 0.0), (90, 1.0), (90, 1.5)])]
+    cases = [(0, 0.2), (90, 0.0), (90, 1.0), (90, 1.5)]
+    rows = [(n, size, rate, 45.0, 0.1, 250.0, 1.0) for n, (size, rate) in enumerate(cases)]
     found = by_key(campaign_ranges(local_table(spark, rows, SIZED)), "scenario_id")
     assert found[0][2:] == (0, 0, -250.0, -250.0, None)
     assert found[1][2:6] == (0, 0, -340.0, -340.0)

@@ -59,7 +59,8 @@ def test_typing_twice_changes_nothing(spark, awkward_dir):
 def test_spreadsheet_headers_and_types_are_understood(spark):
     sheet = {"Invoice": 7, "StockCode": "A", "Description": "B", "Quantity": 2.0, "InvoiceDate": "2010-01-05"}
     sheet |= {"UnitPrice": " 1.5", "price": "9", "Customer ID": 17_850_000.0, "Country": "X", "Till": "T1"}
-    assert type_lines(table(spark, [sheet])).first() == ("7", "A", "B", 2, datetime(2010, 1, 5), 1.5, "17850000", "X", "T1")
+    typed = type_lines(table(spark, [sheet]))
+    assert typed.first() == ("7", "A", "B", 2, datetime(2010, 1, 5), 1.5, "17850000", "X", "T1")
 
 
 def test_missing_columns_are_named(spark):

@@ -35,7 +35,12 @@ def test_segment_rules_at_their_boundaries(spark):
 
 @pytest.mark.parametrize(("prices", "cheap_channel"), [({"push": 0.02, "sms": 0.2}, "push"), ({}, "email")])
 def test_channels_depend_on_value_and_on_the_price_list(spark, prices, cheap_channel):
-    cases = [(segments.CHAMPIONS, 500.0), (segments.CHAMPIONS, 500.01), (segments.AT_RISK, 300.01), (segments.LOW_VALUE, 1.0)]
+    cases = [
+        (segments.CHAMPIONS, 500.0),
+        (segments.CHAMPIONS, 500.01),
+        (segments.AT_RISK, 300.01),
+        (segments.LOW_VALUE, 1.0),
+    ]
     routed = with_channels(customers(spark, *({"action_segment": s, "clv_expected_90d": v} for s, v in cases)), prices)
     channels = ["email", "direct_mail", "sms", cheap_channel]
     assert column(routed, "nba_channel", "customer_id") == channels
@@ -44,7 +49,12 @@ def test_channels_depend_on_value_and_on_the_price_list(spark, prices, cheap_cha
 
 def test_reasons_round_ties_to_even(spark):
     cases = [{"action_segment": name} for name in (segments.CHAMPIONS, segments.AT_RISK, segments.NEW)]
-    scores = {"clv_expected_90d": 12345.5, "inactivity_prob_90d": 0.6125, "p_alive": 0.985, "customer_tenure_days": 12.5}
+    scores = {
+        "clv_expected_90d": 12345.5,
+        "inactivity_prob_90d": 0.6125,
+        "p_alive": 0.985,
+        "customer_tenure_days": 12.5,
+    }
     champion, at_risk, new = column(with_reasons(customers(spark, *cases, **scores)), "nba_reason", "customer_id")
     assert "(£12345.50)" in champion
     assert "P_Alive=0.98)" in champion
@@ -66,7 +76,7 @@ def test_queues_order_priorities_alphabetically_unless_asked(spark):
 
 def test_search_text_is_plain_and_folds_only_ascii(spark):
     people = customers(spark, *({"customer_id": name} for name in ("TR-1.0", "tr-100", "KÜ 7")))
-    searches = {1: views.Search(id_contains=" Tr-1."), 2: views.Search(id_contains="kü"), 3: views.Search(id_contains="kÜ")}
+    searches = {number: views.Search(id_contains=text) for number, text in enumerate([" Tr-1.", "kü", "kÜ"], 1)}
     found = views.search_customers(people, searches).select("search_no", "customer_id")
     assert sorted(found.collect()) == [(1, "TR-1.0"), (3, "KÜ 7")]
 

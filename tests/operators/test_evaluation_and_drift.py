@@ -10,7 +10,8 @@ from tillwise.operators.segments import DORMANT, LOYAL, NEW
 
 def test_calibration_bins_at_their_edges(spark):
     risks = [0.0, 0.2, 0.4, 0.6, 0.6001, 0.8, 1.0]
-    bins = by_key(evaluation.calibration(table(spark, ({"inactivity_prob_90d": p, "inactive_90d": True} for p in risks))), "bin_label")
+    people = table(spark, ({"inactivity_prob_90d": p, "inactive_90d": True} for p in risks))
+    bins = by_key(evaluation.calibration(people), "bin_label")
     assert [bins[label].customers for label in sorted(bins)] == [1, 1, 2, 1, 2]
     assert {row.brier_score for row in bins.values()} == {round(sum((1 - p) ** 2 for p in risks) / 7, 4)}
 

@@ -4,7 +4,13 @@ import pytest
 
 from tests.support import CUTOFF, assert_same_rows, by_key, column, customers, days_before_cutoff, purchases
 from tillwise.operators import cohorts
-from tillwise.operators.features import BEHAVIOUR_COLUMNS, behaviour_snapshots, customer_behaviour, customer_features, snapshot_at
+from tillwise.operators.features import (
+    BEHAVIOUR_COLUMNS,
+    behaviour_snapshots,
+    customer_behaviour,
+    customer_features,
+    snapshot_at,
+)
 from tillwise.operators.rfm import with_rfm_scores
 from tillwise.operators.split import LeakError, check_features_precede, check_no_leak
 
@@ -77,7 +83,8 @@ def test_rfm_bands_by_rank_and_recency_by_quantile(spark):
 def test_rfm_recency_is_ranked_when_its_quantiles_coincide(spark):
     scored = with_rfm_scores(customers(spark, {}, {}, {}))
     assert column(scored, "rfm_composite", "customer_id") == ["511", "333", "155"]
-    assert column(scored, "rfm_segment", "customer_id") == ["Recent / New Customers", "Loyal Customers", "Can't Lose Them"]
+    expected = ["Recent / New Customers", "Loyal Customers", "Can't Lose Them"]
+    assert column(scored, "rfm_segment", "customer_id") == expected
 
 
 def test_rfm_of_a_lone_customer_and_on_another_scale(spark):
@@ -89,7 +96,8 @@ def test_rfm_of_a_lone_customer_and_on_another_scale(spark):
 def test_cohorts_count_calendar_months_and_shared_invoices_once(spark):
     sales = [("1", "A", (2010, 1, 31)), ("2", "A", (2010, 1, 1)), ("3", "B", (2010, 1, 9)), ("1", "D", (2010, 2, 1))]
     sales += [("2", "E", (2010, 4, 30)), ("4", "F", (2010, 4, 2))]
-    lines = purchases(spark, *({"customer_id": who, "invoice": no, "invoicedate": datetime(*day)} for who, no, day in sales))
+    changes = ({"customer_id": who, "invoice": no, "invoicedate": datetime(*day)} for who, no, day in sales)
+    lines = purchases(spark, *changes)
     summary = cohorts.cohort_summary(lines)
     assert column(summary, "total_orders", ["cohort_month", "cohort_period"]) == [2, 1, 1, 1]
     assert sorted(cohorts.retention_matrix(summary, periods=3).collect()) == [

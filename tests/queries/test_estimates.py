@@ -50,7 +50,8 @@ def test_clv_intervals(tables, intervals):
         assert limits[0] <= row.clv_lower_80pct <= limits[1]
         assert limits[2] <= row.clv_upper_80pct <= limits[3]
         spread = row.clv_uncertainty_spread
-        assert spread == pytest.approx((row.clv_upper_80pct - row.clv_lower_80pct) / (row.clv_expected_90d + 1), abs=6e-4)
+        width = row.clv_upper_80pct - row.clv_lower_80pct
+        assert spread == pytest.approx(width / (row.clv_expected_90d + 1), abs=6e-4)
         assert row.nba_confidence == ("HIGH" if spread < 1 else "MEDIUM" if spread < 2.5 else "LOW")
 
 
@@ -65,9 +66,11 @@ def test_interval_coverage(spark, tables, intervals):
     coverage = frame(evaluation.interval_coverage(spark, tables.data_dir), "actuals")
     outcomes = tables.frame("holdout_outcomes", "customer_id")
     for name, actual in (("holdout", outcomes.holdout_revenue), ("90d", outcomes.revenue_90d)):
-        below, above = 100 * (actual < intervals.clv_lower_80pct).mean(), 100 * (actual > intervals.clv_upper_80pct).mean()
+        below = 100 * (actual < intervals.clv_lower_80pct).mean()
+        above = 100 * (actual > intervals.clv_upper_80pct).mean()
         inside = 100 - below - above
-        assert coverage.loc[name].tolist()[:5] == pytest.approx([len(actual), inside, below, above, inside - 80], abs=0.0051)
+        expected = [len(actual), inside, below, above, inside - 80]
+        assert coverage.loc[name].tolist()[:5] == pytest.approx(expected, abs=0.0051)
         assert coverage.within_tolerance[name] == (abs(inside - 80) <= 5)
 
 
@@ -117,10 +120,15 @@ def test_approx_segment_thresholds(spark, medium):
 def test_approx_rfm_scores(spark, medium):
     scored = frame(features.approx_rfm_scores(spark, medium.data_dir), "customer_id")
     assert_shared_columns_equal(scored, medium.frame("customer_features", "customer_id"))
-    passed = {"days_since_last_purchase": 5 - scored.r_score, "frequency": scored.f_score - 1, "total_revenue": scored.m_score - 1}
+    passed = {
+        "days_since_last_purchase": 5 - scored.r_score,
+        "frequency": scored.f_score - 1,
+        "total_revenue": scored.m_score - 1,
+    }
     for measure, cut_offs_below in passed.items():
         least, most = np.transpose([rank_bounds(scored[measure], level, 0.005) for level in (0.2, 0.4, 0.6, 0.8)])
-        assert cut_offs_below.between(np.searchsorted(most, scored[measure]), np.searchsorted(least, scored[measure])).all()
+        allowed = (np.searchsorted(bounds, scored[measure]) for bounds in (most, least))
+        assert cut_offs_below.between(*allowed).all()
         assert (cut_offs_below.groupby(scored[measure]).nunique() == 1).all()
     both = pd.concat([scored, medium.frame("rfm_scores")])
     assert (both.groupby(["r_score", "f_score", "m_score"]).rfm_segment.nunique() == 1).all()

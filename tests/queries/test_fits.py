@@ -102,7 +102,8 @@ def test_penalty_validation(spark, tables, features):
     for trial in trials.itertuples():
         forecast = textbook.purchase_forecasts(textbook.best_purchase_model(features, trial.penalizer), features, 203)
         assert trial.actual_purchases == actual.sum()
-        assert (trial.predicted_purchases, trial.mae) == pytest.approx((forecast.sum(), abs(forecast - actual).mean()), rel=1e-3)
+        expected = forecast.sum(), abs(forecast - actual).mean()
+        assert (trial.predicted_purchases, trial.mae) == pytest.approx(expected, rel=1e-3)
 
 
 def test_rolling_backtest(spark, tables):
@@ -116,12 +117,15 @@ def test_rolling_backtest(spark, tables):
         purchases = textbook.purchase_forecasts(textbook.best_purchase_model(known), known, 90).round(3)
         forecast = purchases * textbook.expected_baskets(textbook.best_spend_model(known), known) * 1.01**-1.5
         assert (fold.customers, fold.actual_total) == pytest.approx((len(known), actual.sum()), rel=1e-12)
-        assert (fold.predicted_total, fold.mae) == pytest.approx((forecast.sum(), abs(forecast - actual).mean()), rel=2e-3)
+        expected = forecast.sum(), abs(forecast - actual).mean()
+        assert (fold.predicted_total, fold.mae) == pytest.approx(expected, rel=2e-3)
 
 
 def test_response_model_fit(spark, tables):
-    log = pd.DataFrame(set(map(lambda row: tuple(map(repr, row)), tables.rows("campaign_contacts"))), columns=tables.columns("campaign_contacts"))
-    log = log[["discount", "responded"]].apply(pd.to_numeric, errors="coerce").query("responded in (0, 1) and 0 <= discount <= 1")
+    distinct = {tuple(map(repr, row)) for row in tables.rows("campaign_contacts")}
+    log = pd.DataFrame(distinct, columns=tables.columns("campaign_contacts"))
+    log = log[["discount", "responded"]].apply(pd.to_numeric, errors="coerce")
+    log = log.query("responded in (0, 1) and 0 <= discount <= 1")
     fit = campaigns.response_model_fit(spark, tables.data_dir).first()
     chance = 1 / (1 + np.exp(-fit.intercept - fit.discount_slope * log.discount))
     residual = log.responded - chance

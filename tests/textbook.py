@@ -58,7 +58,8 @@ def purchase_objective(customers: pd.DataFrame, penalizer: float) -> Callable[[n
 
     def objective(parameters: np.ndarray) -> float:
         r, alpha, a, b = scaled = np.multiply(parameters, [1, scale, 1, 1])
-        gammas = lgamma(r + counts) - lgamma(r) + lgamma(b + counts) - lgamma(b) + lgamma(a + b) - lgamma(a + b + counts)
+        gammas = lgamma(r + counts) - lgamma(r)
+        gammas += lgamma(b + counts) - lgamma(b) + lgamma(a + b) - lgamma(a + b + counts)
         gone = np.log(a / (b + np.maximum(x, 1) - 1)) - (r + x) * np.log(alpha + t)
         mixture = np.logaddexp(-(r + x) * np.log(alpha + tenure), np.where(x > 0, gone, -np.inf))
         return -np.mean(gammas[of_customer] + r * np.log(alpha) + mixture) + penalizer * (scaled**2).sum()
