@@ -15,22 +15,24 @@ def skewed(spark):
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_look_up_is_a_left_join(spark, skewed, broadcast_bytes):
     names = spark.range(400).selectExpr("id as key", "concat('n', id) as name")
-    found = look_up(skewed, names, ["key"], "id", broadcast_bytes)
+    found = look_up(skewed, names, ["key"], ["id"], broadcast_bytes)
     assert_same_rows(found.collect(), skewed.join(names, "key", "left").collect())
 
 
-def test_a_hot_key_is_scattered_when_the_table_is_too_large_to_broadcast(spark):
+@pytest.mark.parametrize("hot_key", ["0", "null"])
+def test_a_hot_key_is_scattered_when_the_table_is_too_large_to_broadcast(spark, hot_key):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    rows, names = session.range(8_000).selectExpr("id", "id % 2 * id as key"), session.range(8_000).toDF("key")
-    tasks = look_up(rows, names, ["key"], "id", broadcast_bytes=0).groupBy(F.spark_partition_id()).count()
+    rows = session.range(8_000).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id) as key")
+    names = session.range(8_000).toDF("key")
+    tasks = look_up(rows, names, ["key"], ["id"], broadcast_bytes=0).groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in tasks.collect()) < 2_000
 
 
 def test_keep_matching_repeats_no_row(spark, skewed):
     wanted = table(spark, [{"key": 0}, {"key": 0}, {"key": None}])
-    assert keep_matching(skewed, wanted, "key", "id").count() == 4_000
+    assert keep_matching(skewed, wanted, "key", ["id"]).count() == 4_000
 
 
 def test_long_texts_count_toward_a_size(spark):

@@ -80,7 +80,7 @@ def _retrain(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 def _score(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Write the customer table with the current model."""
     model = current_model(_store(spark, args).versions())
-    features = build_features(_clean(spark, args), settings.calendar.training_cutoff)
+    features = build_features(_clean(spark, args), settings.calendar.training_cutoff, settings.reports.rfm_bands)
     return publish_scores(features, model, _prices(spark, args), args.out, settings).groupBy("action_segment").count()
 
 

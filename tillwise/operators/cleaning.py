@@ -162,7 +162,7 @@ def annotate_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) ->
     first_ids = typed.groupBy(*LINE_KEY).agg(F.min("line_id").alias("line_id"))
     originals = first_ids.select("line_id", F.lit(True).alias("_original"))
     # Spark takes this one narrow column for small enough to broadcast, although it grows with the lines.
-    marked = typed.join(originals.hint("merge"), "line_id", "left")
+    marked = typed.join(originals.hint("shuffle_hash"), "line_id", "left")
     flags = {
         "is_cancelled": is_cancelled(),
         "is_return": is_cancelled() | (F.col("quantity") < 0),
@@ -184,7 +184,7 @@ def pseudonymise(clean: DataFrame) -> DataFrame:
     pseudonyms = with_rank(first_seen, "number", ["line_id"]).select(
         "customer_id", F.format_string("CUST_%06d", "number").alias("pseudonym")
     )
-    named = look_up(clean, pseudonyms, ["customer_id"], spread_by="line_id")
+    named = look_up(clean, pseudonyms, ["customer_id"], spread_by=["line_id"])
     return named.withColumn("customer_id", F.col("pseudonym")).select(*clean.columns)
 
 

@@ -8,11 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import month_label, month_number, month_start, month_starts
+from tillwise.functions.dates import month_label, month_number, month_start
 from tillwise.functions.numeric import exact_mean, exact_sum, round_half_even
 from tillwise.operators.joins import look_up
-from tillwise.settings import CleaningRules
-from tillwise.sources.storage import materialise
+from tillwise.settings import ReportSettings
 
 # 2^14 sketch registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -25,19 +24,35 @@ def cohort_activity(clean: DataFrame) -> DataFrame:
 
     A customer is down to one row per month by the time their first month is looked for.
     """
-    return _activity(_by_month(clean))
+    months = _by_month(clean).groupBy("customer_id", "month").agg(exact_sum("revenue").alias("revenue"))
+    cells = _cells(
+        _with_cohort(months), F.count("*").alias("active_customers"), exact_sum("revenue").alias("total_revenue")
+    )
+    to_date = Window.partitionBy("cohort_month").orderBy("cohort_period")
+    size = F.first("active_customers").over(to_date)
+    cumulative_revenue = exact_sum("total_revenue", over=to_date)
+    return cells.withColumns(
+        {
+            "cohort_size": size,
+            "retention_rate": round_half_even(F.col("active_customers") / size, 4),
+            "revenue_per_customer": round_half_even(F.col("total_revenue") / size, 2),
+            "cumulative_revenue": cumulative_revenue,
+            "cumulative_clv": round_half_even(cumulative_revenue / size, 2),
+        }
+    )
 
 
 def cohort_summary(clean: DataFrame) -> DataFrame:
-    """`cohort_activity` with `total_orders`, in which an invoice that customers share counts once."""
-    orders = materialise(
-        _by_month(clean).groupBy("customer_id", "month", "invoice_id").agg(exact_sum("revenue").alias("revenue"))
-    )
-    cohorts = orders.groupBy("customer_id").agg(F.min("month").alias("cohort"))
-    placed = look_up(orders, cohorts, ["customer_id"], spread_by="invoice_id")
-    invoices = _cells(placed, F.count_distinct("invoice_id").alias("total_orders"))
-    activity, leading = _activity(orders), [*_CELL, "active_customers"]
-    return activity.join(invoices, _CELL).select(*leading, "total_orders", *activity.drop(*leading).columns)
+    """`cohort_activity` with `total_orders`, in which an invoice that customers share counts once.
+
+    The lines, or better their receipts, are scanned three times and should be materialised.
+    """
+    sales = _by_month(clean)
+    cohorts = sales.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    placed = look_up(sales, cohorts, ["customer_id"], spread_by=["invoice_id", "transaction_date"])
+    orders = _cells(placed, F.count_distinct("invoice_id").alias("total_orders"))
+    activity, leading = cohort_activity(clean), [*_CELL, "active_customers"]
+    return activity.join(orders, _CELL).select(*leading, "total_orders", *activity.drop(*leading).columns)
 
 
 def approx_cohort_summary(clean: DataFrame) -> DataFrame:
@@ -75,17 +90,12 @@ def approx_cohort_summary(clean: DataFrame) -> DataFrame:
     return cells.withColumn("retention_rate", F.col("active_customers") / size)
 
 
-def last_period(rules: CleaningRules = CleaningRules()) -> int:
-    """The highest cohort period that the span of valid dates allows."""
-    return len(month_starts(rules.first_valid_date, rules.last_valid_date))
-
-
-def retention_matrix(summary: DataFrame, periods: int = last_period()) -> DataFrame:
+def retention_matrix(summary: DataFrame, periods: int = ReportSettings.cohort_periods) -> DataFrame:
     """Retention by cohort (rows) and period 0 to `periods` (columns); null where nobody bought."""
     return _matrix(summary, "retention_rate", periods)
 
 
-def revenue_matrix(summary: DataFrame, periods: int = last_period()) -> DataFrame:
+def revenue_matrix(summary: DataFrame, periods: int = ReportSettings.cohort_periods) -> DataFrame:
     """Revenue by cohort (rows) and period 0 to `periods` (columns); 0 where nobody bought."""
     return _matrix(summary, "total_revenue", periods).fillna(0.0)
 
@@ -137,25 +147,6 @@ def _with_cohort(customer_months: DataFrame) -> DataFrame:
     return customer_months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
 
 
-def _activity(rows: DataFrame) -> DataFrame:
-    months = rows.groupBy("customer_id", "month").agg(exact_sum("revenue").alias("revenue"))
-    cells = _cells(
-        _with_cohort(months), F.count("*").alias("active_customers"), exact_sum("revenue").alias("total_revenue")
-    )
-    to_date = Window.partitionBy("cohort_month").orderBy("cohort_period")
-    size = F.first("active_customers").over(to_date)
-    cumulative_revenue = exact_sum("total_revenue", over=to_date)
-    return cells.withColumns(
-        {
-            "cohort_size": size,
-            "retention_rate": round_half_even(F.col("active_customers") / size, 4),
-            "revenue_per_customer": round_half_even(F.col("total_revenue") / size, 2),
-            "cumulative_revenue": cumulative_revenue,
-            "cumulative_clv": round_half_even(cumulative_revenue / size, 2),
-        }
-    )
-
-
 def _cells(rows: DataFrame, *measures: Column) -> DataFrame:
     cells = rows.groupBy("cohort", "month").agg(*measures)
     return cells.select(

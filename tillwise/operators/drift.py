@@ -53,7 +53,7 @@ def drift_histograms(
     edges = quantile_edges(baseline, features, bins)
     own_edges = nested_literal(edges, "map<string, array<double>>")[F.col("feature")]
     every_bin = [(feature, number) for feature in features for number in range(max(len(edges[feature]), 1))]
-    grid = local_table(baseline.sparkSession, every_bin, "feature string, bin_no int")
+    grid = local_table(baseline.sparkSession, every_bin, "feature string, bin_no int").coalesce(1)
     by = ["as_of"] if dates else []
     if dates:
         grid = grid.withColumn("as_of", F.explode(F.array(*map(instant, dates))))

@@ -58,7 +58,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
 def parse_extracts(lines: DataFrame) -> ParsedExtracts:
     """Split every line by its own file's header. The lines are read more than once."""
     records = (
-        look_up(lines, check_headers(lines), ["file_id"], spread_by="line_no")
+        look_up(lines, check_headers(lines), ["file_id"], spread_by=["line_no"])
         .where((F.col("line_no") > F.col("header_no")) | ~F.col("accepted"))
         # As a generator, the split is not copied into each of the filters that follow.
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -16,6 +16,9 @@ from tillwise.sources.storage import materialise
 
 BROADCAST_BYTES = 32 * 2**20
 
+# In a salted join, no key brings a task more than a quarter of its fair load.
+SHARES_PER_PARTITION = 4
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
@@ -23,24 +26,34 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Left-join `table`, which has one row per key, to rows of which a single key may hold most.
 
-    The table is measured, and broadcast if it is small. Otherwise each key's rows are scattered
-    over the shuffle partitions by the hash of `spread_by`, and a table row is repeated only for
-    the salts that its key really has. `rows` is read twice then, so it should be cheap to read.
+    The table is measured, and broadcast if it is small. Otherwise the most frequent keys are salted
+    by the hash of `spread_by`. `rows` is read twice then, so it should be cheap to read.
     """
     table = materialise(table)
     if size_in_bytes(table) <= broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), "left")
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    # Structs are equal also where both have nulls, so the rows without a key are spread as well.
+    key = F.struct(*keys)
+    hot_keys = F.broadcast(materialise(_salts_of_hot_keys(rows, key)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, key == F.col("_key"), "left").select(*side.columns, salt.alias("_salt"))
 
+    salts = F.coalesce("_salts", F.lit(1))
+    scattered = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(repeated.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
-def keep_matching(rows: DataFrame, wanted: DataFrame, key: str, spread_by: str) -> DataFrame:
+
+def keep_matching(rows: DataFrame, wanted: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `wanted`: a semi-join with the safeguards of `look_up`."""
     marks = wanted.select(key, F.lit(True).alias("_wanted")).distinct()
     return look_up(rows, marks, [key], spread_by).where("_wanted").drop("_wanted")
@@ -69,3 +82,14 @@ def for_each_batch(
     rows = head if len(head) <= batch_size else variants.toLocalIterator()
     nothing = local_table(variants.sparkSession, [], schema)
     return stack([nothing, *(compute(batch) for batch in batched(rows, batch_size))])
+
+
+def _salts_of_hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """A fixed number of the most frequent keys, which share as many salts in proportion to their rows.
+
+    Neither a salt of theirs nor any other key can then hold more than one such share of all rows.
+    """
+    shares = SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = rows.groupBy(key.alias("_key")).count().orderBy(F.desc("count")).limit(shares)
+    weight = F.col("count") / F.sum("count").over(Window.partitionBy())
+    return hottest.select("_key", F.ceil(weight * shares).alias("_salts"))

@@ -100,7 +100,7 @@ def average_ranks(rows: DataFrame, key: str, measures: Sequence[str]) -> DataFra
         "measure", "value", (F.col("last_rank") - (F.col("count") - 1) / 2).alias("rank")
     )
     return (
-        look_up(values, ranks, ["measure", "value"], spread_by=key)
+        look_up(values, ranks, ["measure", "value"], spread_by=[key])
         .groupBy(key)
         .agg(*(F.max(F.when(F.col("measure") == name, F.col("rank"))).alias(name) for name in measures))
     )

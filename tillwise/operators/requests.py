@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,17 +29,27 @@ ALLOWED_RANGES = {
 ACCEPTED = ("update", "insert")
 
 
-def saved_behaviour(customers: DataFrame) -> DataFrame:
-    """Each customer's behaviour as the struct `saved`, ready to be joined to requests."""
-    return customers.select("customer_id", F.struct(*BEHAVIOUR_COLUMNS).alias("saved"))
+def completed_behaviour(given: Callable[[str], Column], saved: Callable[[str], Column]) -> dict[str, Column]:
+    """The `BEHAVIOUR_COLUMNS` of an edited customer, from the given and the saved value of each.
 
+    A value that is not given is the customer's own, raised to the lowest allowed. Tenure is then
+    raised until the history fits into it.
+    """
+    values = {
+        name: F.coalesce(given(name), F.greatest(saved(name), F.lit(lowest)))
+        for name, (lowest, _) in ALLOWED_RANGES.items()
+    }
+    tenure = F.greatest(values["customer_tenure_days"], values["recency_days"], values["days_since_last_purchase"] + 1)
+    return values | {"customer_tenure_days": tenure}
 
-def resolve_requests(joined: DataFrame) -> DataFrame:
-    """Give requests that carry `saved` a `status`, and complete the values of the accepted ones.
 
-    A value that is not given is the customer's own, raised to the lowest allowed. Tenure is then
-    raised until the history fits into it. Refused requests have null values. Also works on a stream.
+def validate_requests(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each distinct request with a `status`, however many of them name one customer.
+
+    The values of accepted requests are completed, and those of refused ones are null.
     """
+    saved = customers.select("customer_id", F.struct(*BEHAVIOUR_COLUMNS).alias("saved"))
+    named = saved.join(requests.select("customer_id").distinct(), "customer_id")
     out_of_range = [~F.col(name).between(*bounds) for name, bounds in ALLOWED_RANGES.items()]
     status = first_match(
         [
@@ -49,28 +60,20 @@ def resolve_requests(joined: DataFrame) -> DataFrame:
         ],
         "unknown_customer",
     )
-    values = {
-        name: F.coalesce(name, F.greatest(F.col("saved")[name], F.lit(lowest)))
-        for name, (lowest, _) in ALLOWED_RANGES.items()
-    }
-    values["customer_tenure_days"] = F.greatest(
-        values["customer_tenure_days"], values["recency_days"], values["days_since_last_purchase"] + 1
+    values = completed_behaviour(F.col, F.col("saved").getField)
+    return (
+        look_up(requests.distinct(), named, ["customer_id"], spread_by=["request_id"])
+        .withColumn("status", status)
+        .withColumns({name: F.when(is_accepted(), value) for name, value in values.items()})
+        .drop("saved")
     )
-    completed = {name: F.when(is_accepted(), value) for name, value in values.items()}
-    return joined.withColumn("status", status).withColumns(completed).drop("saved")
 
 
 def is_accepted() -> Column:
-    """Whether a resolved request can be scored."""
+    """Whether a validated request can be scored."""
     return F.col("status").isin(*ACCEPTED)
 
 
-def validate_requests(requests: DataFrame, customers: DataFrame) -> DataFrame:
-    """`resolve_requests` for each distinct request, however many of them name one customer."""
-    named = saved_behaviour(customers).join(requests.select("customer_id").distinct(), "customer_id")
-    return resolve_requests(look_up(requests.distinct(), named, ["customer_id"], spread_by="request_id"))
-
-
 def apply_requests(customers: DataFrame, validated: DataFrame) -> DataFrame:
     """The population with each customer's latest accepted request applied, and a `row_status`.
 

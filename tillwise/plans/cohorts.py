@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillwise.operators.cohorts import cohort_stability, cohort_summary, last_period, retention_matrix, revenue_matrix
+from tillwise.operators.cohorts import cohort_stability, cohort_summary, retention_matrix, revenue_matrix
 from tillwise.session import concurrently
-from tillwise.settings import CleaningRules
+from tillwise.settings import ReportSettings
 from tillwise.sources.outputs import export_csv, write_parquet, write_report
 
 COHORT_TABLE = "cohort_summary"
 
 
-def publish_cohorts(clean: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Publish the summary, both matrices and the stability report; return the summary as read back."""
-    summary, periods = write_parquet(cohort_summary(clean), folder, COHORT_TABLE), last_period(rules)
+def publish_cohorts(clean: DataFrame, folder: str, periods: int = ReportSettings.cohort_periods) -> DataFrame:
+    """Publish the summary, both matrices and the stability report of materialised lines; return the summary."""
+    summary = write_parquet(cohort_summary(clean), folder, COHORT_TABLE)
     concurrently(
         clean.sparkSession,
         lambda: export_csv(summary, folder, COHORT_TABLE, ["cohort_month", "cohort_period"]),

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.models.value import ValueModel, with_scores
-from tillwise.operators import cohorts, views
+from tillwise.models.value import ValueModel, for_decisions, with_scores
+from tillwise.operators import campaigns, cohorts, views
 from tillwise.operators.actions import with_actions, with_reasons
 from tillwise.operators.cleaning import CLEAN_SCHEMA
 from tillwise.operators.features import BEHAVIOUR_COLUMNS, FEATURE_SCHEMA
-from tillwise.operators.requests import ALLOWED_RANGES, resolve_requests, saved_behaviour
-from tillwise.operators.segments import Thresholds, action_segment, segment_thresholds
+from tillwise.operators.requests import ALLOWED_RANGES, completed_behaviour
+from tillwise.operators.segments import action_segment, segment_thresholds
 from tillwise.plans.cohorts import COHORT_TABLE
 from tillwise.plans.evaluation import EVALUATION_REPORT
 from tillwise.plans.monitoring import MONITORING_REPORT
@@ -23,6 +23,7 @@ from tillwise.plans.value_run import MODELS_FOLDER
 from tillwise.settings import Settings
 from tillwise.sources.model_store import ModelStore, current_model
 from tillwise.sources.outputs import MissingTableError, read_published, read_report
+from tillwise.sources.storage import materialise
 
 # The methods of `Dashboard` that need no arguments.
 VIEWS = (
@@ -39,6 +40,8 @@ VIEWS = (
     "benchmark",
     "coverage",
     "calibration",
+    "sparse_history",
+    "transitions",
     "drift",
 )
 
@@ -108,24 +111,28 @@ class Dashboard:
         return views.recent_lines(self.lines.where(own), self.customers.where(own).select(*_LISTED))
 
     def rescore(self, customer_id: str, **edits: float) -> DataFrame:
-        """A customer's scores and action if some of their `BEHAVIOUR_COLUMNS` had other values.
+        """A customer's 90-day scores and action if some of their `BEHAVIOUR_COLUMNS` had other values.
 
         Only their own row is scored, against the saved population's cut-offs. An unknown id gives no row.
         """
         for name, value in edits.items():
             if name not in ALLOWED_RANGES or not ALLOWED_RANGES[name][0] <= value <= ALLOWED_RANGES[name][1]:
                 raise ValueError(f"cannot set {name} to {value}; the allowed ranges are {ALLOWED_RANGES}")
-        saved = saved_behaviour(self.customers.where(F.col("customer_id") == customer_id))
-        edited = resolve_requests(saved.withColumns({name: F.lit(edits.get(name)) for name in BEHAVIOUR_COLUMNS}))
-        behaviour = edited.drop("status") if edits else saved.select("customer_id", "saved.*")
-        scored, rules = with_scores(behaviour, self._model, self._settings.models), self._settings.segments
-        segmented = scored.withColumn("action_segment", action_segment(self._thresholds, rules))
-        return with_reasons(with_actions(segmented, rules))
+        behaviour = self.customers.where(F.col("customer_id") == customer_id).select("customer_id", *BEHAVIOUR_COLUMNS)
+        if edits:
+            behaviour = behaviour.withColumns(completed_behaviour(lambda name: F.lit(edits.get(name)), F.col))
+        scored = with_scores(behaviour, self._model, for_decisions(self._settings.models))
+        return with_reasons(with_actions(scored.withColumn("action_segment", self._segment), self._settings.segments))
+
+    def campaigns(self, scenarios: DataFrame, channel_costs: DataFrame) -> DataFrame:
+        """Cost, return and uncertainty of scenarios, which need not be those of the run."""
+        sized = materialise(campaigns.size_scenarios(self.customers, scenarios, channel_costs))
+        ranges = campaigns.campaign_ranges(sized).drop("targeted_customers")
+        return campaigns.campaign_plan(sized).join(ranges, "scenario_id")
 
     def retention_matrix(self) -> DataFrame:
         """Retention by cohort and period."""
-        periods = cohorts.last_period(self._settings.cleaning)
-        return cohorts.retention_matrix(self._cohorts, periods).orderBy("cohort_month")
+        return cohorts.retention_matrix(self._cohorts, self._settings.reports.cohort_periods).orderBy("cohort_month")
 
     def cohort_curves(self) -> DataFrame:
         """The points of the three cohort charts."""
@@ -147,6 +154,14 @@ class Dashboard:
         """Predicted against observed inactivity."""
         return self._section(EVALUATION_REPORT, "calibration")
 
+    def sparse_history(self) -> DataFrame:
+        """Forecast error by the number of purchases behind the forecast."""
+        return self._section(EVALUATION_REPORT, "sparse_history")
+
+    def transitions(self) -> DataFrame:
+        """How customers moved between segments since training."""
+        return self._section(MONITORING_REPORT, "transitions")
+
     def drift(self) -> DataFrame:
         """The monitored measures, from the one that drifted most."""
         return self._section(MONITORING_REPORT, "drift").orderBy("drift_rank")
@@ -160,8 +175,9 @@ class Dashboard:
         return current_model(ModelStore(self._spark, f"{self._folder}/{MODELS_FOLDER}").versions())
 
     @cached_property
-    def _thresholds(self) -> Thresholds:
-        return segment_thresholds(self.customers, self._settings.segments)
+    def _segment(self) -> Column:
+        rules = self._settings.segments
+        return action_segment(segment_thresholds(self.customers, rules), rules)
 
     def _section(self, report_name: str, section: str) -> DataFrame:
         report = read_report(self._spark, self._folder, report_name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.features import FEATURE_SCHEMA, age_features, customer_features, latest_purchase
 from tillwise.operators.joins import keep_matching
-from tillwise.operators.rfm import with_rfm_scores
+from tillwise.operators.rfm import STANDARD_BANDS, with_rfm_scores
 from tillwise.operators.split import after, check_features_precede, check_no_leak, up_to
 from tillwise.session import concurrently
 from tillwise.sources.batch_log import BatchLog
@@ -38,16 +38,16 @@ def publish_split(clean: DataFrame, folder: str, cutoff: datetime) -> tuple[Data
     return train, holdout
 
 
-def build_features(clean: DataFrame, cutoff: datetime) -> DataFrame:
+def build_features(clean: DataFrame, cutoff: datetime, rfm_bands: int = STANDARD_BANDS) -> DataFrame:
     """Every customer's features and RFM scores at the cutoff, checked for leaks."""
     features = materialise(customer_features(clean, cutoff))
     check_features_precede(features, cutoff)
-    return with_rfm_scores(features)
+    return with_rfm_scores(features, rfm_bands)
 
 
-def publish_features(clean: DataFrame, folder: str, cutoff: datetime) -> DataFrame:
+def publish_features(clean: DataFrame, folder: str, cutoff: datetime, rfm_bands: int = STANDARD_BANDS) -> DataFrame:
     """Publish `build_features` as Parquet and CSV, and return the table as read back."""
-    return publish(build_features(clean, cutoff), folder, FEATURE_TABLE)
+    return publish(build_features(clean, cutoff, rfm_bands), folder, FEATURE_TABLE)
 
 
 def feature_store(spark: SparkSession, folder: str) -> BatchLog:
@@ -75,7 +75,7 @@ def refresh_feature_store(store: BatchLog, ledger: Ledger) -> DataFrame:
 
 def _upserted(stored: DataFrame, lines: DataFrame, new_lines: DataFrame, cutoff: datetime) -> DataFrame:
     touched = new_lines.select("customer_id").distinct()
-    their_history = keep_matching(lines, touched, "customer_id", spread_by="line_no")
+    their_history = keep_matching(lines, touched, "customer_id", spread_by=["line_no"])
     recomputed = (
         customer_features(their_history, cutoff)
         .join(stored.select("customer_id", F.lit("update").alias("row_status")), "customer_id", "left")

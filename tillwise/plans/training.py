@@ -53,7 +53,7 @@ def train(
     behaviour, targets = concurrently(
         spark,
         lambda: materialise(customer_behaviour(clean, cutoff)) if customers is None else customers,
-        lambda: materialise(survival_targets(clean, cutoff, settings.inactive_after_days)),
+        lambda: materialise(survival_targets(clean, cutoff, settings.inactive_after_days, settings.count_open_gap)),
     )
     training, independence, survival = concurrently(
         spark,

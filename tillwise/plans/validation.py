@@ -14,7 +14,7 @@ from tillwise.operators.cleaning import CLEAN_SCHEMA, clean_lines, pseudonymise,
 from tillwise.session import concurrently
 from tillwise.settings import CleaningRules, Settings, as_json
 from tillwise.sources.outputs import is_complete, read_published, read_report, write_csv, write_parquet, write_report
-from tillwise.sources.storage import materialise
+from tillwise.sources.storage import materialise, materialise_as_table
 
 CLEAN_TABLE = "clean_transactions"
 AUDIT_TRAIL = "audit_trail"
@@ -43,7 +43,7 @@ def validate(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()
         write_report({"run": run_record(spark, rules, finished=False)}, folder, AUDIT_TRAIL)
     clean = clean_lines(typed, rules)
     if rules.pseudonymise_customers:
-        clean = pseudonymise(materialise(clean))
+        clean = pseudonymise(materialise_as_table(clean))
     stored, tally = concurrently(
         spark, lambda: write_parquet(clean, folder, CLEAN_TABLE), lambda: materialise(tally_anomalies(typed, rules))
     )

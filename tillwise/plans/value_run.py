@@ -30,7 +30,7 @@ from tillwise.session import concurrently
 from tillwise.settings import Settings
 from tillwise.sources.model_store import ModelStore, current_model
 from tillwise.sources.outputs import is_complete, read_published, write_report
-from tillwise.sources.storage import materialise
+from tillwise.sources.storage import materialise, materialise_as_table
 from tillwise.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
@@ -100,7 +100,9 @@ def run_valuation(spark: SparkSession, data_dir: str, folder: str, settings: Set
     cutoff = settings.calendar.training_cutoff
     training_lines, _ = split_checked(clean, cutoff)
     features, receipts = concurrently(
-        spark, lambda: publish_features(training_lines, folder, cutoff), lambda: materialise(roll_up_receipts(clean))
+        spark,
+        lambda: publish_features(training_lines, folder, cutoff, settings.reports.rfm_bands),
+        lambda: materialise_as_table(roll_up_receipts(clean)),
     )
     _log.info("features written")
 
@@ -109,7 +111,7 @@ def run_valuation(spark: SparkSession, data_dir: str, folder: str, settings: Set
         spark,
         lambda: train(receipts, store, cutoff, settings.models, customers=features),
         lambda: materialise(customer_behaviour(receipts, settings.calendar.monitoring_date)),
-        lambda: publish_cohorts(receipts, folder, settings.cleaning),
+        lambda: publish_cohorts(receipts, folder, settings.reports.cohort_periods),
     )
     _log.info("model %d saved, cohorts written", model_id)
 

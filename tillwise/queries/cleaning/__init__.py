@@ -8,8 +8,7 @@ from tillwise.operators import audit, quality
 from tillwise.operators.cleaning import LINE_COLUMNS, annotate_lines, pseudonymise
 from tillwise.plans.validation import validate
 from tillwise.queries import inputs
-from tillwise.sources.outputs import write_parquet
-from tillwise.sources.storage import new_workspace
+from tillwise.sources.storage import materialise_as_table, new_workspace
 from tillwise.sources.tables import read_table
 
 
@@ -48,7 +47,7 @@ def validation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines with running numbers in place of customer ids."""
     clean = inputs.clean(spark, data_dir).select("line_id", "customer_id", "invoice_id", "transaction_date", "revenue")
-    return pseudonymise(write_parquet(clean, new_workspace(spark, "pseudonyms"), "clean"))
+    return pseudonymise(materialise_as_table(clean))
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:

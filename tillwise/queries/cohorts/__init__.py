@@ -12,7 +12,7 @@ from tillwise.sources.storage import new_workspace
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's activity by months since acquisition, as published by the cohort job."""
-    return publish_cohorts(inputs.clean(spark, data_dir), new_workspace(spark, "cohorts"))
+    return publish_cohorts(inputs.receipts(spark, data_dir), new_workspace(spark, "cohorts"))
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.models.value import for_decisions, with_scores
 from tillwise.operators import actions, segments
+from tillwise.operators.features import customer_behaviour
 from tillwise.operators.requests import validate_requests
 from tillwise.plans.scoring import CUSTOMER_TABLE, score_for_decisions, score_requested, what_if
 from tillwise.queries import inputs
@@ -62,7 +63,9 @@ def segments_by_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each what-if request updates a customer, inserts one, or is refused and why."""
-    validated = validate_requests(read_table(spark, data_dir, "score_requests"), inputs.behaviour(spark, data_dir))
+    # A status depends only on who is known, which copies of lines cannot change.
+    customers = customer_behaviour(inputs.clean_with_copies(spark, data_dir), inputs.CUTOFF)
+    validated = validate_requests(read_table(spark, data_dir, "score_requests"), customers)
     return validated.select("request_id", "customer_id", "status")
 
 

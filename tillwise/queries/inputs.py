@@ -11,7 +11,7 @@ from tillwise.operators.features import customer_behaviour, customer_features, r
 from tillwise.plans.scoring import segment_customers
 from tillwise.settings import Calendar, CleaningRules
 from tillwise.sources.model_store import ModelStore, current_model
-from tillwise.sources.storage import materialise, new_workspace
+from tillwise.sources.storage import materialise_as_table, new_workspace
 from tillwise.sources.tables import read_table
 
 CALENDAR = Calendar()
@@ -35,7 +35,7 @@ def clean_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines as stored receipts, for queries that would otherwise clean them more than once."""
-    return materialise(roll_up_receipts(clean(spark, data_dir)))
+    return materialise_as_table(roll_up_receipts(clean(spark, data_dir)))
 
 
 def behaviour(spark: SparkSession, data_dir: str) -> DataFrame:

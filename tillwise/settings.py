@@ -53,12 +53,14 @@ class ModelSettings:
     """How the models are fitted and applied.
 
     Penalizers are tried in order until a fit converges. The longest of `inactivity_days` is the
-    silence that makes a customer inactive.
+    silence that makes a customer inactive. With `count_open_gap`, the fit also learns from
+    silences that had not ended at the cutoff.
     """
 
     purchase_penalizers: tuple[float, ...] = (0.05, 0.1, 0.2, 0.5)
     spend_penalizers: tuple[float, ...] = (0.01, 0.05, 0.1, 0.2)
     inactivity_days: tuple[int, ...] = (30, 60, 90)
+    count_open_gap: bool = False
     horizon_days: tuple[int, ...] = (30, 90, 180, 365)
     monthly_discount_rate: float = 0.01
 
@@ -93,6 +95,18 @@ class MonitoringRules:
     use_scored_risk: bool = False
 
 
+@dataclass(frozen=True)
+class ReportSettings:
+    """The highest RFM score, and the last period that the cohort matrices have a column for."""
+
+    rfm_bands: int = 5
+    cohort_periods: int = 24
+
+    def __post_init__(self) -> None:
+        if self.rfm_bands < 2 or self.cohort_periods < 0:
+            raise ValueError("rfm_bands must be at least 2, and cohort_periods at least 0")
+
+
 @dataclass(frozen=True)
 class Settings:
     """The settings of a whole run."""
@@ -102,6 +116,7 @@ class Settings:
     models: ModelSettings = ModelSettings()
     segments: SegmentRules = SegmentRules()
     monitoring: MonitoringRules = MonitoringRules()
+    reports: ReportSettings = ReportSettings()
 
 
 def load_settings(path: str) -> Settings:

@@ -75,7 +75,7 @@ class UpsertLog:
         """The current row of every key, or of the keys that occur in `only`."""
         rows = self.versions()
         if only is not None:
-            rows = keep_matching(rows, only, self.key, spread_by="batch_no")
+            rows = keep_matching(rows, only, self.key, spread_by=["batch_no"])
         values = F.struct(*rows.drop(self.key, "batch_no").columns)
         return rows.groupBy(self.key).agg(F.max_by(values, "batch_no").alias("newest")).select(self.key, "newest.*")
 

@@ -46,7 +46,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         F.coalesce(first_line - 2, F.lit(0)).alias("skipped"),
     )
     position, text = F.col("place") + F.col("shift"), F.col("line_text")
-    return look_up(placed, origins, ["file_name", "block"], spread_by="place").select(
+    return look_up(placed, origins, ["file_name", "block"], spread_by=["place"]).select(
         "file_id",
         F.when(position == 1, position).otherwise(position + F.col("skipped")).alias("line_no"),
         F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
@@ -70,7 +70,7 @@ def land_files(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_PAR
     start = F.col("start")
     suffix = F.when(start > 0, F.concat(F.lit(".from-"), (start + 1).cast("string"))).otherwise("")
     parts = (
-        look_up(single, file_headers(single), ["file_id"], spread_by="line_no")
+        look_up(single, file_headers(single), ["file_id"], spread_by=["line_no"])
         .withColumn("start", offset - offset % lines_per_part)
         .withColumn("file_name", F.concat(F.col("file_id").cast("string"), suffix, F.lit(".csv")))
         .withColumn("repeated_header", F.when(start > 0, F.col("header")))

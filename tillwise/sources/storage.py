@@ -41,6 +41,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_as_table(rows: DataFrame) -> DataFrame:
+    """`materialise` for rows as many as the lines: as Parquet, which is compressed and can be read in part."""
+    path = new_workspace(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

@@ -36,8 +36,8 @@ def summarise_customers(raw: DataFrame, folder: str, rules: CleaningRules = Clea
         batch_no = ledger.insert_new(batch.distinct())
         receipts.write(batch_no, roll_up_receipts(ledger.lines(after=receipts.last_batch())))
         touched = receipts.read(after=summaries.log.last_batch())
-        their_receipts = keep_matching(receipts.read(), touched, "customer_id", spread_by="transaction_date")
-        summaries.upsert(batch_no, purchase_summary(their_receipts))
+        history = keep_matching(receipts.read(), touched, "customer_id", spread_by=["invoice_id", "transaction_date"])
+        summaries.upsert(batch_no, purchase_summary(history))
 
     return on_each_batch(arriving_purchases(raw, rules), folder, upsert)
 
