@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from tests.support import Definitions
+from tillwise.plans.value_run import run_valuation
 from tillwise.session import build_session
 
 
@@ -62,3 +64,11 @@ def medium(medium_dir: str) -> Definitions:
 @pytest.fixture(scope="session")
 def awkward(awkward_dir: str) -> Definitions:
     return Definitions(awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def finished_run(spark: SparkSession, small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """The folder of one whole run, which tests only read."""
+    folder = tmp_path_factory.mktemp("run")
+    run_valuation(spark, small_dir, str(folder))
+    return folder

@@ -2,10 +2,11 @@ import shutil
 
 import pytest
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, read_csv_file
 from tillwise.operators.segments import DORMANT
 from tillwise.plans.dashboard import VIEWS, Dashboard
 from tillwise.sources.outputs import MissingTableError
+from tillwise.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +66,14 @@ def test_an_impossible_edit_is_refused(dashboard, edit):
         dashboard.rescore("anybody", **edit)
 
 
+def test_scenarios_are_costed_as_in_the_run_and_get_ranges(spark, dashboard, small_dir, finished_run):
+    tables = (read_table(spark, small_dir, name) for name in ("campaign_scenarios", "channel_costs"))
+    plan = frame(dashboard.campaigns(*tables), "scenario_id")
+    exported = read_csv_file(finished_run / "campaign_plan.csv")
+    assert plan.net_value.tolist() == [float(row["net_value"]) for row in exported]
+    assert (plan.net_value_low <= plan.net_value_high).all()
+
+
 def test_an_unpublished_report_is_named(spark, tmp_path):
     with pytest.raises(MissingTableError, match="monitoring_report"):
         Dashboard(spark, str(tmp_path)).drift()

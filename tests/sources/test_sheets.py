@@ -12,6 +12,7 @@ HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,C
 
 
 def test_csv_sheets_are_tagged_and_numbered_in_load_order(spark, tmp_path):
+    # The unreadable quantity and date are made up for the test.
     (tmp_path / f"{SECOND}.csv").write_text(HEADER + "3,C,,dozen,never,2,,X\n")
     (tmp_path / f"{FIRST}.csv").write_text(HEADER + ' 1,A,"TWO\nLINES",6,2010-01-05 08:00:00,2.5,7.0,X\n2,B,,1,,1,,X\n')
     first, second, third = read_sheets(spark, str(tmp_path)).orderBy("line_id").drop("line_id").collect()
@@ -29,7 +30,13 @@ def test_a_missing_sheet_warns_and_the_cache_spares_the_sheets(spark, tmp_path):
         load_sheets(spark, f"{tmp_path}/nowhere", str(tmp_path), use_cache=False)
 
 
+def test_a_table_from_elsewhere_is_not_taken_for_an_unfinished_cache(spark, tmp_path):
+    (tmp_path / "invoice_lines.parquet").write_text("the user's own file")
+    with pytest.raises(FileExistsError):
+        load_sheets(spark, f"{tmp_path}/sheets", str(tmp_path))
+
+
 def test_a_sheet_without_a_required_column_is_refused(spark, tmp_path):
-    export_sheets(raw_lines(spark, {}).drop("price"), str(tmp_path))
+    export_sheets(raw_lines(spark, {}).drop("price"), f"{tmp_path}/sheets")
     with pytest.raises(MissingColumnsError, match="unit_price"):
-        read_sheets(spark, str(tmp_path))
+        read_sheets(spark, f"{tmp_path}/sheets")

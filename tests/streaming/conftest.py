@@ -9,12 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.sources.batch_log import BatchLog
-from tillwise.streaming.running import drain, watch_folder
+from tillwise.streaming.running import StreamingJob, watch_folder
 
-Job = Callable[..., DataStreamWriter]
+Job = Callable[..., StreamingJob]
 
 
 @dataclass
@@ -46,7 +45,7 @@ class Feed:
         self._run(job, rows)
 
     def _run(self, job: Job, rows: DataFrame) -> None:
-        drain(job(watch_folder(rows.sparkSession, f"{self.root}/inbox", rows.schema, 1), folder=self.folder))
+        job(watch_folder(rows.sparkSession, f"{self.root}/inbox", rows.schema, 1), folder=self.folder).drain()
 
 
 @pytest.fixture

@@ -4,7 +4,6 @@ from datetime import datetime
 from tests.support import column, purchases, raw_lines
 from tillwise.sources.ledger import Ledger
 from tillwise.streaming.purchases import clean_stream, stored_purchases, watch_deliveries
-from tillwise.streaming.running import drain
 
 
 def test_a_copy_is_recognised_years_later_and_across_a_crash(spark, feed):
@@ -20,12 +19,12 @@ def test_delivered_files_are_merged_once_however_old_they_are(spark, tmp_path):
     inbox.mkdir()
     header = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
     (inbox / "5.csv").write_text(header + "7,MUG,,2,2011-12-01,1,1,X\n")
-    drain(watch_deliveries(ledger, str(inbox), str(tmp_path), files_per_batch=9))
+    watch_deliveries(ledger, str(inbox), str(tmp_path), files_per_batch=9).drain()
 
     (inbox / "3.csv").write_text(header + "7,MUG,,2,2011-12-01,1,1,X\n8,MUG,,3,2010-01-01,1,1,X\n")
     os.utime(inbox / "3.csv", (1e9, 1e9))
     (inbox / "4.csv").write_text(header.replace("Price", "Cost") + "9,MUG,,4,2011-12-01,1,1,X\n")
-    drain(watch_deliveries(ledger, str(inbox), str(tmp_path), files_per_batch=9))
+    watch_deliveries(ledger, str(inbox), str(tmp_path), files_per_batch=9).drain()
 
     assert column(ledger.lines(), "file_id", "quantity") == [None, 5, 3]
     quarantine = spark.read.parquet(f"{tmp_path}/batch-1/quarantine.parquet")

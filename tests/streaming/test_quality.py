@@ -1,5 +1,5 @@
 from tests.support import raw_lines
-from tillwise.streaming.quality import count_daily_quality, stored_daily_quality
+from tillwise.streaming.quality import STATE_PARTITIONS, count_daily_quality, stored_daily_quality
 
 
 def test_counts_survive_a_crash_between_the_table_and_the_checkpoint(spark, feed):
@@ -10,3 +10,9 @@ def test_counts_survive_a_crash_between_the_table_and_the_checkpoint(spark, feed
         ("2010-01-05", 3, 1, 1, 1, 0, 1),
         ("invalid", 1, 0, 0, 0, 0, 0),
     ]
+
+
+def test_the_state_has_few_partitions_and_the_session_keeps_its_own(spark, feed):
+    feed.deliver(count_daily_quality, raw_lines(spark, {}))
+    assert len(list(feed.root.glob("job/checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

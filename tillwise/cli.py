@@ -31,7 +31,7 @@ from tillwise.streaming.customers import stored_summaries, summarise_customers
 from tillwise.streaming.inactivity import alert_on_inactivity, stored_alerts
 from tillwise.streaming.purchases import clean_stream, ledger_by_month, stored_purchases, watch_deliveries
 from tillwise.streaming.quality import count_daily_quality, stored_daily_quality
-from tillwise.streaming.running import drain, watch_folder
+from tillwise.streaming.running import watch_folder
 
 _log = logging.getLogger("tillwise")
 
@@ -104,7 +104,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     """Merge the new CSV files of an inbox into the ledger, and refresh the feature store."""
     ledger = Ledger(spark, f"{args.out}/ledger")
     ledger.start_with(_clean(spark, args))
-    drain(watch_deliveries(ledger, args.inbox, f"{args.out}/deliveries", args.files_per_batch, settings.cleaning))
+    watch_deliveries(ledger, args.inbox, f"{args.out}/deliveries", args.files_per_batch, settings.cleaning).drain()
     refresh_feature_store(feature_store(spark, f"{args.out}/feature_store"), ledger)
     return ledger_by_month(ledger).orderBy("invoice_month")
 
@@ -114,7 +114,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     job, read_stored = _STREAMS[args.table]
     raw = watch_folder(spark, args.inbox, SCHEMAS["invoice_lines"], args.files_per_batch)
     folder = f"{args.out}/streams/{args.table}"
-    drain(job(raw, folder, settings.cleaning))
+    job(raw, folder, settings.cleaning).drain()
     return read_stored(spark, folder)
 
 

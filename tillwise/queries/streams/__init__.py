@@ -6,7 +6,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.operators.segments import segment_thresholds
 from tillwise.plans.scoring import score_for_decisions
@@ -17,7 +16,8 @@ from tillwise.sources.ledger import Ledger
 from tillwise.sources.storage import find, new_workspace
 from tillwise.sources.tables import read_table
 from tillwise.streaming import customers, inactivity, purchases, quality, requests
-from tillwise.streaming.running import deliver_in_waves, replay
+from tillwise.streaming.backfill import deliver_in_waves, replay
+from tillwise.streaming.running import StreamingJob
 
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def stream_what_if_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.stored_answers(spark, folder)
 
 
-def _replay_lines(spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter]) -> str:
+def _replay_lines(spark: SparkSession, data_dir: str, job: Callable[..., StreamingJob]) -> str:
     """Feed all invoice lines to a job, and return the folder that it wrote to."""
     folder = new_workspace(spark, "stream")
     replay(read_table(spark, data_dir, "invoice_lines"), folder, partial(job, folder=folder))

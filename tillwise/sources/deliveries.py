@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.operators.extracts import file_headers
 from tillwise.operators.joins import look_up
-from tillwise.sources.outputs import replacing
 from tillwise.sources.storage import find, materialise, move_into, new_workspace
 
 LINES_PER_PART = 500_000
@@ -81,7 +80,7 @@ def land_files(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_PAR
     content = F.when(F.col("row") == 1, F.regexp_replace(opening, "^\ufeff", "$0$0")).otherwise(text)
     staging = new_workspace(spark, "landing")
     files = parts.sortWithinPartitions("file_name", "line_no").select("file_name", content.alias("content"))
-    whole_files = replacing(files).option("maxRecordsPerFile", 0).partitionBy("file_name")
+    whole_files = files.write.option("maxRecordsPerFile", 0).partitionBy("file_name")
     whole_files.text(staging, compression="none", lineSep=_LINE_END)
     written = find(spark, f"{staging}/file_name=*/part-*")
     move_into(spark, inbox, {path.split("/")[-2].removeprefix("file_name="): path for path in written})

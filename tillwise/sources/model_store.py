@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.literals import local_table
 from tillwise.models.value import ValueModel
 from tillwise.session import concurrently
-from tillwise.sources.outputs import is_complete, replacing, write_parquet
+from tillwise.sources.outputs import is_complete, marking_complete, write_parquet
 from tillwise.sources.tables import SCHEMAS
 
 
@@ -47,7 +47,7 @@ class ModelStore:
     def start_with(self, versions: DataFrame) -> None:
         """Take over existing versions, unless the store has been started."""
         if not is_complete(self.spark, self._table):
-            replacing(versions).parquet(self._table)
+            marking_complete(versions).parquet(self._table)
 
     def versions(self) -> DataFrame:
         """Every saved version."""
@@ -61,7 +61,7 @@ class ModelStore:
         own_folder = f"{self.folder}/model-{model_id}"
         concurrently(self.spark, *(partial(write_parquet, table, own_folder, name) for name, table in evidence.items()))
         row = local_table(self.spark, [(model_id, *model.parameters())], SCHEMAS["stored_models"])
-        replacing(row).mode("append").parquet(self._table)
+        marking_complete(row).mode("append").parquet(self._table)
         return model_id
 
     def evidence(self, model_id: int, name: str) -> DataFrame:

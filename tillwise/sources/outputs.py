@@ -30,9 +30,14 @@ class MissingTableError(FileNotFoundError):
     """A table that an earlier job should have published is not there."""
 
 
+def marking_complete(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its output complete, whatever the cluster's default."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces an earlier version of the output and marks the new one complete."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    """`marking_complete` for an output that takes the place of its earlier version."""
+    return marking_complete(rows).mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

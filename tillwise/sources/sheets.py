@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import read_values
 from tillwise.operators.joins import stack
-from tillwise.sources.outputs import MissingTableError, is_complete, read_csv, replacing, write_parquet
-from tillwise.sources.storage import exists
+from tillwise.sources.outputs import MissingTableError, is_complete, read_csv, write_parquet
+from tillwise.sources.storage import exists, is_file
 from tillwise.sources.tables import SCHEMAS, conform
 
 EXPECTED_SHEETS = ("Year 2009-2010", "Year 2010-2011")
@@ -27,8 +27,8 @@ _RAW_NAMES = {
 
 
 def export_sheets(lines: DataFrame, sheets_dir: str) -> None:
-    """Lay tagged raw lines out as one folder per sheet, without the tag, in a single pass."""
-    replacing(lines).partitionBy("sheet_source").parquet(sheets_dir)
+    """Lay tagged raw lines out in the new folder `sheets_dir`: one folder per sheet, without the tag."""
+    lines.write.partitionBy("sheet_source").parquet(sheets_dir)
 
 
 def read_sheets(spark: SparkSession, sheets_dir: str, expected: Sequence[str] = EXPECTED_SHEETS) -> DataFrame:
@@ -60,6 +60,8 @@ def load_sheets(
     cache = f"{folder}/{RAW_CACHE}.parquet"
     if use_cache and is_complete(spark, cache):
         return spark.read.schema(SCHEMAS[RAW_CACHE]).parquet(cache)
+    if is_file(spark, cache):
+        raise FileExistsError(f"{cache} is not a cache that this job wrote, so it is left alone")
     return write_parquet(read_sheets(spark, sheets_dir, expected), folder, RAW_CACHE)
 
 

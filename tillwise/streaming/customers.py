@@ -8,14 +8,13 @@ receipts in a log, and the customers that it touches are summarised again from t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.operators.features import RECEIPT_SCHEMA, purchase_summary, roll_up_receipts
 from tillwise.operators.joins import keep_matching
 from tillwise.settings import CleaningRules
 from tillwise.sources.batch_log import BatchLog, UpsertLog
 from tillwise.streaming.purchases import arriving_purchases, streamed_ledger
-from tillwise.streaming.running import on_each_batch
+from tillwise.streaming.running import StreamingJob
 
 _SUMMARY_SCHEMA = (
     "customer_id string, first_purchase_date timestamp_ntz, last_purchase_date timestamp_ntz, recency_days double, "
@@ -23,7 +22,7 @@ _SUMMARY_SCHEMA = (
 )
 
 
-def summarise_customers(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> DataStreamWriter:
+def summarise_customers(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> StreamingJob:
     """Upsert the purchase summary of every customer who gets a new line.
 
     Each table catches up from the last batch that it holds, so a stop between two writes loses nothing.
@@ -39,7 +38,7 @@ def summarise_customers(raw: DataFrame, folder: str, rules: CleaningRules = Clea
         history = keep_matching(receipts.read(), touched, "customer_id", spread_by=["invoice_id", "transaction_date"])
         summaries.upsert(batch_no, purchase_summary(history))
 
-    return on_each_batch(arriving_purchases(raw, rules), folder, upsert)
+    return StreamingJob(arriving_purchases(raw, rules), folder, upsert)
 
 
 def stored_summaries(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.functions.dates import days_between, instant
 from tillwise.operators.gaps import active_spells, lapse_time, purchase_spans, with_next_purchase
@@ -18,7 +17,7 @@ from tillwise.settings import DECISION_DAYS, CleaningRules
 from tillwise.sources.batch_log import BatchLog, UpsertLog
 from tillwise.sources.storage import materialise
 from tillwise.streaming.purchases import arriving_purchases
-from tillwise.streaming.running import on_each_batch
+from tillwise.streaming.running import StreamingJob
 
 # A spell with an `inactive_at` is an alert; `next_at` is when the customer came back.
 _SPELL_FIELDS = ("first_at", "last_at", "inactive_at", "next_at")
@@ -30,7 +29,7 @@ _ALERTS_SCHEMA = (
 
 def alert_on_inactivity(
     raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules(), gap_days: int = DECISION_DAYS
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Keep an alert for every silence of `gap_days`, with the latest clean purchase of anyone as the clock.
 
     A batch revisits the customers that it has lines of, and those whose silence its clock makes
@@ -50,7 +49,7 @@ def alert_on_inactivity(
             spans = spans.unionByName(_spells(revisited).select(*spans.columns))
         alerts.upsert(batch_id, _customer_rows(spans, newest, gap_days))
 
-    return on_each_batch(arriving_purchases(raw, rules).select("customer_id", "transaction_date"), folder, upsert)
+    return StreamingJob(arriving_purchases(raw, rules).select("customer_id", "transaction_date"), folder, upsert)
 
 
 def stored_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.functions.numeric import exact_sum
 from tillwise.operators.cleaning import LINE_KEY, passes_gates, type_lines, with_revenue
@@ -16,7 +15,7 @@ from tillwise.plans.ingestion import merge_delivery
 from tillwise.settings import CleaningRules
 from tillwise.sources.deliveries import number_lines, scan_files
 from tillwise.sources.ledger import Ledger
-from tillwise.streaming.running import file_stream, on_each_batch
+from tillwise.streaming.running import file_stream, StreamingJob
 
 # Description and country are left out: which copy's they were would depend on the order of arrival.
 STREAMED_SCHEMA = (
@@ -36,13 +35,13 @@ def arriving_purchases(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return with_revenue(type_lines(raw).where(passes_gates(rules)).select(*LINE_KEY))
 
 
-def clean_stream(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> DataStreamWriter:
+def clean_stream(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> StreamingJob:
     """Append the new purchases among arriving raw lines to `streamed_ledger`."""
 
     def merge(batch: DataFrame, _: int) -> None:
         streamed_ledger(batch.sparkSession, folder).insert_new(batch.distinct())
 
-    return on_each_batch(arriving_purchases(raw, rules), folder, merge)
+    return StreamingJob(arriving_purchases(raw, rules), folder, merge)
 
 
 def stored_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +51,7 @@ def stored_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_deliveries(
     ledger: Ledger, inbox: str, folder: str, files_per_batch: int, rules: CleaningRules = CleaningRules()
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Merge every CSV file that appears in `inbox` into the ledger.
 
     Each batch's typed lines, quarantine and counts are kept under `<folder>/batch-<id>`.
@@ -61,7 +60,7 @@ def watch_deliveries(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_delivery(number_lines(batch), ledger, f"{folder}/batch-{batch_id}", rules)
 
-    return on_each_batch(scan_files(file_stream(ledger.log.spark, files_per_batch), inbox), folder, merge)
+    return StreamingJob(scan_files(file_stream(ledger.log.spark, files_per_batch), inbox), folder, merge)
 
 
 def ledger_by_month(ledger: Ledger) -> DataFrame:

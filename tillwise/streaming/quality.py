@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.operators.cleaning import type_lines
 from tillwise.operators.quality import daily_quality_counts
 from tillwise.settings import CleaningRules
 from tillwise.sources.batch_log import BatchLog, UpsertLog
 from tillwise.sources.storage import materialise
-from tillwise.streaming.running import on_each_batch
+from tillwise.streaming.running import StreamingJob
+
+STATE_PARTITIONS = 4
 
 _COUNTS_SCHEMA = (
     "sale_day string, line_count bigint, missing_customer_rows bigint, cancelled_rows bigint, "
@@ -18,7 +19,7 @@ _COUNTS_SCHEMA = (
 )
 
 
-def count_daily_quality(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> DataStreamWriter:
+def count_daily_quality(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> StreamingJob:
     """Store the days whose counts each batch changes.
 
     The state has one row per valid day and one for all invalid dates, so it is bounded without a
@@ -27,9 +28,9 @@ def count_daily_quality(raw: DataFrame, folder: str, rules: CleaningRules = Clea
 
     def store(changed: DataFrame, batch_id: int) -> None:
         # Computing the batch is what saves Spark's state, so even a repeated one must be computed.
-        _counts(changed.sparkSession, folder).upsert(batch_id, materialise(changed).coalesce(1))
+        _counts(changed.sparkSession, folder).upsert(batch_id, materialise(changed))
 
-    return on_each_batch(daily_quality_counts(type_lines(raw), rules), folder, store).outputMode("update")
+    return StreamingJob(daily_quality_counts(type_lines(raw), rules), folder, store, state_partitions=STATE_PARTITIONS)
 
 
 def stored_daily_quality(spark: SparkSession, folder: str) -> DataFrame:

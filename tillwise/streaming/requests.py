@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.models.value import ValueModel
 from tillwise.operators.segments import Thresholds
@@ -12,7 +11,7 @@ from tillwise.plans.scoring import ANSWER_SCHEMA, answer_separately
 from tillwise.settings import Settings
 from tillwise.sources.batch_log import BatchLog
 from tillwise.sources.storage import materialise
-from tillwise.streaming.running import on_each_batch
+from tillwise.streaming.running import StreamingJob
 
 
 def answer_requests(
@@ -22,7 +21,7 @@ def answer_requests(
     thresholds: Thresholds,
     folder: str,
     settings: Settings = Settings(),
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Append one answer per request id, each scored on its own against the saved customers' cut-offs.
 
     Repeats are recognised in the stored answers, of which only the batch's range of ids is read.
@@ -35,7 +34,7 @@ def answer_requests(
         fresh = materialise(batch.distinct().join(answered, "request_id", "left_anti"))
         answers.write(batch_id, answer_separately(fresh, customers, model, thresholds, settings))
 
-    return on_each_batch(requests, folder, answer)
+    return StreamingJob(requests, folder, answer)
 
 
 def stored_answers(spark: SparkSession, folder: str) -> DataFrame:

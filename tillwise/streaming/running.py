@@ -1,23 +1,48 @@
-"""Starting streaming jobs, and feeding them a stored table as if its rows were arriving.
-
-Every job in this package returns a `DataStreamWriter` with its checkpoint set, so the caller
-chooses between `drain` from a scheduler and `start` for a query that keeps running.
-"""
+"""Starting streaming jobs on the files that arrive in a folder."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillwise.sources.outputs import replacing
-from tillwise.sources.storage import find, move_into
+_PARTITIONS_OPTION = "spark.sql.shuffle.partitions"
+
+
+@dataclass(frozen=True)
+class StreamingJob:
+    """Hands each batch's new or changed rows to `apply`, which must be harmless to repeat after a stop.
+
+    Progress is kept under `folder`. A stream with little state should set `state_partitions`:
+    otherwise every batch writes a state file for each of the session's shuffle partitions.
+    """
 
-MOST_ROWS_PER_FILE = 5_000_000
-LEAST_FILES_PER_BATCH = 8
+    stream: DataFrame
+    folder: str
+    apply: Callable[[DataFrame, int], None]
+    state_partitions: int | None = None
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Resume from the checkpoint and keep running, for example with `processingTime="1 hour"`."""
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        if self.state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        conf = self.stream.sparkSession.conf
+        usual = conf.get(_PARTITIONS_OPTION)
+        conf.set(_PARTITIONS_OPTION, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            conf.set(_PARTITIONS_OPTION, usual)
+
+    def drain(self) -> None:
+        """Process everything that has arrived since the checkpoint, then stop."""
+        self.start(availableNow=True).awaitTermination()
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -28,41 +53,3 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def watch_folder(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
     return file_stream(spark, files_per_batch).schema(schema).parquet(inbox)
-
-
-def drain(writer: DataStreamWriter) -> StreamingQuery:
-    """Process everything that has arrived since the job's checkpoint, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
-
-
-def on_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands each batch to `apply`, which must be harmless to repeat after a stop."""
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(apply)
-
-
-def deliver_in_waves(
-    spark: SparkSession, files: Sequence[str], inbox: str, job: Callable[[int], DataStreamWriter], batches: int = 3
-) -> None:
-    """Move files into a watched folder, in two waves with a stop and a restart of the job between them.
-
-    `job` is given the number of files per batch.
-    """
-    per_batch = max(math.ceil(len(files) / batches), 1)
-    first_wave = per_batch * math.ceil(batches / 2)
-    for wave in (files[:first_wave], files[first_wave:]):
-        move_into(spark, inbox, {path.rsplit("/", 1)[-1]: path for path in wave})
-        drain(job(per_batch))
-
-
-def replay(table: DataFrame, folder: str, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
-    """Backfill a streaming job with a whole stored table, which is cut into files as it lies."""
-    spark, inbox = table.sparkSession, f"{folder}/inbox"
-    rows_per_file = min(table.count() // (batches * LEAST_FILES_PER_BATCH) + 1, MOST_ROWS_PER_FILE)
-    replacing(table).option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/backlog")
-
-    def start(files_per_batch: int) -> DataStreamWriter:
-        return job(watch_folder(spark, inbox, table.schema, files_per_batch))
-
-    deliver_in_waves(spark, find(spark, f"{folder}/backlog/*.parquet"), inbox, start, batches)
