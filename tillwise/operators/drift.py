@@ -51,32 +51,30 @@ def drift_histograms(
     a series of snapshots, `dates` lists their `as_of` values, and each gets its own histograms.
     """
     edges = quantile_edges(baseline, features, bins)
-    own_edges = nested_literal(edges, "map<string, array<double>>")[F.col("feature")]
-    every_bin = [(feature, number) for feature in features for number in range(max(len(edges[feature]), 1))]
-    grid = local_table(baseline.sparkSession, every_bin, "feature string, bin_no int").coalesce(1)
+    every_bin = [(place, number) for place, name in enumerate(features) for number in range(max(len(edges[name]), 1))]
+    grid = local_table(baseline.sparkSession, every_bin, "feature_no int, bin_no int").coalesce(1)
     by = ["as_of"] if dates else []
     if dates:
         grid = grid.withColumn("as_of", F.explode(F.array(*map(instant, dates))))
         baseline = baseline.withColumn("as_of", instant(dates[0]))
         target = target.where(F.col("as_of").isin(*map(instant, dates)))
-
-    passed = " + ".join(f"if(get(edges, {number}) <= value, 1, 0)" for number in range(bins))
-    bin_no = F.expr(f"if(value <= try_element_at(edges, -1), least({passed}, size(edges) - 1), 0)")
+    own_bins = F.posexplode(F.array(*(_bin_number(name, edges[name]) for name in features)))
     counts = (
-        _values(_side_by_side(baseline, target, [*by, *features]), features, [*by, "then", "now"])
-        .withColumn("edges", own_edges)
-        .select(*by, "feature", bin_no.alias("bin_no"), "then", "now")
+        _side_by_side(baseline, target, [*by, *features])
+        .select(*by, "then", "now", own_bins.alias("feature_no", "bin_no"))
+        .dropna(subset="bin_no")
         .unionByName(grid, allowMissingColumns=True)
-        .groupBy(*by, "feature", "bin_no")
+        .groupBy(*by, "feature_no", "bin_no")
         .agg(sum_or_zero("then").alias("baseline_count"), sum_or_zero("now").alias("target_count"))
     )
     if dates:
         # The baseline was counted only once, under the first date.
-        same_bin = Window.partitionBy("feature", "bin_no")
+        same_bin = Window.partitionBy("feature_no", "bin_no")
         counts = counts.withColumn("baseline_count", F.sum("baseline_count").over(same_bin))
+    own_edges = F.get(nested_literal(list(edges.values()), "array<array<double>>"), "feature_no")
     return counts.select(
         *by,
-        "feature",
+        F.get(F.lit(list(features)), "feature_no").alias("feature"),
         "bin_no",
         F.get(own_edges, F.col("bin_no") - 1).alias("lower_edge"),
         F.when(F.col("bin_no") > 0, F.get(own_edges, "bin_no")).alias("upper_edge"),
@@ -199,6 +197,14 @@ def transition_matrix(transitions: DataFrame, measure: str) -> DataFrame:
     return transitions.groupBy("baseline_segment").pivot("target_segment", list(SEGMENTS)).max(measure).fillna(0)
 
 
+def _bin_number(feature: str, edges: Sequence[float]) -> Column:
+    """A value's bin from 1, of which only the last includes its upper edge; 0 outside the edges, null for null."""
+    value = f"double(`{feature}`)"
+    above = [f"when {value} > {edge}D then 0" for edge in edges[-1:]]
+    inside = [f"when {value} >= {edge}D then {number}" for number, edge in enumerate(edges[:-1], start=1)]
+    return F.expr(" ".join([f"case when {value} is null then null", *above, *reversed(inside), "else 0 end"]))
+
+
 def _by_level(psi: Column, calm: str, warning: str, alert: str) -> Column:
     return first_match([(psi < WARNING_PSI, calm), (psi < ALERT_PSI, warning)], alert)
 
