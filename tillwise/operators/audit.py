@@ -1,7 +1,7 @@
 """What cleaning removes and keeps, so that no line disappears without a trace.
 
-Every gate looks only at the line key. So the audit counts distinct keys, weighted by their copies,
-and never has to join a duplicate flag back to the lines.
+Every gate looks only at the line key. So the tallies count distinct keys, weighted by their copies,
+and never have to join a duplicate flag back to the lines.
 """
 
 from __future__ import annotations
@@ -14,8 +14,17 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwise.functions.literals import first_match
 from tillwise.functions.numeric import exact_sum, holds, round_half_even, sum_or_zero
-from tillwise.operators.cleaning import LINE_KEY, gates, has_valid_date, is_cancelled, line_revenue, passes_gates
+from tillwise.operators.cleaning import (
+    LINE_KEY,
+    annotate_lines,
+    gates,
+    has_valid_date,
+    is_cancelled,
+    line_revenue,
+    passes_gates,
+)
 from tillwise.operators.joins import for_each_batch
 from tillwise.settings import CleaningRules
 
@@ -87,6 +96,15 @@ def audit_steps(tally: DataFrame, rules: CleaningRules = CleaningRules()) -> Dat
     return tally.select(F.inline(F.array(*rows)))
 
 
+def rejected_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The lines that cleaning drops, each with the `step_name` of the first gate that it fails."""
+    failures = [(~holds(passes), step) for step, passes in gates(rules).items()]
+    if rules.deduplicate:
+        failures.append((F.col("is_duplicate"), "deduplicate_records"))
+    fates = annotate_lines(typed, rules).select(*typed.columns, first_match(failures).alias("step_name"))
+    return fates.dropna(subset="step_name")
+
+
 def audit_metrics(clean: DataFrame, initial_rows: int) -> DataFrame:
     """One row on what cleaning kept: lines, revenue, customers, invoices, products and dates."""
     retained_pct = F.count("*") * 100.0 / max(initial_rows, 1)

@@ -5,12 +5,13 @@ The summary has one row per pair of months, so everything derived from it is sma
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_label, month_number, month_start
 from tillwise.functions.numeric import exact_mean, exact_sum, round_half_even
 from tillwise.operators.joins import look_up
+from tillwise.operators.ordering import top_per_group
 from tillwise.settings import ReportSettings
 
 # 2^14 sketch registers give distinct counts a standard error of 0.8%.
@@ -28,9 +29,8 @@ def cohort_activity(clean: DataFrame) -> DataFrame:
     cells = _cells(
         _with_cohort(months), F.count("*").alias("active_customers"), exact_sum("revenue").alias("total_revenue")
     )
-    to_date = Window.partitionBy("cohort_month").orderBy("cohort_period")
-    size = F.first("active_customers").over(to_date)
-    cumulative_revenue = exact_sum("total_revenue", over=to_date)
+    size = F.first("active_customers").over(_to_date())
+    cumulative_revenue = exact_sum("total_revenue", over=_to_date())
     return cells.withColumns(
         {
             "cohort_size": size,
@@ -86,10 +86,27 @@ def approx_cohort_summary(clean: DataFrame) -> DataFrame:
         estimate("invoices").alias("total_orders"),
         estimate("products").alias("unique_products"),
     )
-    size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("cohort_period"))
+    size = F.first("active_customers").over(_to_date())
     return cells.withColumn("retention_rate", F.col("active_customers") / size)
 
 
+def repeat_progression(clean: DataFrame) -> DataFrame:
+    """The share of each cohort that has come back for a second purchase day by the end of a period.
+
+    There is a row for period 0, and for each later period in which that share grew.
+    """
+    days = _by_month(clean).select("customer_id", "month", F.col("transaction_date").cast("date").alias("day"))
+    visits = top_per_group(days.distinct(), "visit_no", ["day"], ["customer_id"], 2)
+    cells = _cells(
+        _with_cohort(visits),
+        F.count_if(F.col("visit_no") == 1).alias("newcomers"),
+        F.count_if(F.col("visit_no") == 2).alias("new_repeat_customers"),
+    )
+    size, repeaters = (F.sum(count).over(_to_date()) for count in ("newcomers", "new_repeat_customers"))
+    progress = {"cohort_size": size, "repeat_customers": repeaters, "repeat_share": repeaters / size}
+    return cells.withColumns(progress).drop("newcomers")
+
+
 def retention_matrix(summary: DataFrame, periods: int = ReportSettings.cohort_periods) -> DataFrame:
     """Retention by cohort (rows) and period 0 to `periods` (columns); null where nobody bought."""
     return _matrix(summary, "retention_rate", periods)
@@ -147,6 +164,10 @@ def _with_cohort(customer_months: DataFrame) -> DataFrame:
     return customer_months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
 
 
+def _to_date() -> WindowSpec:
+    return Window.partitionBy("cohort_month").orderBy("cohort_period")
+
+
 def _cells(rows: DataFrame, *measures: Column) -> DataFrame:
     cells = rows.groupBy("cohort", "month").agg(*measures)
     return cells.select(

@@ -4,15 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillwise.operators.campaigns import campaign_plan, size_scenarios
+from tillwise.operators.campaigns import DEFAULT_ASSUMPTIONS, campaign_plan, campaign_ranges, size_scenarios
 from tillwise.sources.outputs import export_csv
 from tillwise.sources.storage import materialise
 
+CAMPAIGN_PLAN = "campaign_plan"
+
+# What the comparison repeats of each scenario, so that it can be read on its own.
+SCENARIO_COLUMNS = ("target_segment", "campaign_action", "channel", *DEFAULT_ASSUMPTIONS)
+
+
+def compare_scenarios(
+    segmented: DataFrame, scenarios: DataFrame, channel_costs: DataFrame, with_ranges: bool = True
+) -> DataFrame:
+    """Every scenario with the assumptions in force and its cost and return, for materialised customers."""
+    sized = materialise(size_scenarios(segmented, scenarios, channel_costs))
+    plan = sized.select("scenario_id", *SCENARIO_COLUMNS).join(campaign_plan(sized), "scenario_id")
+    return plan.join(campaign_ranges(sized).drop("targeted_customers"), "scenario_id") if with_ranges else plan
+
 
 def publish_campaign_plan(
-    segmented: DataFrame, scenarios: DataFrame, channel_costs: DataFrame, folder: str
+    segmented: DataFrame, scenarios: DataFrame, channel_costs: DataFrame, folder: str, with_ranges: bool = True
 ) -> DataFrame:
-    """Cost every scenario, export the comparison as `campaign_plan` and return it."""
-    plan = materialise(campaign_plan(size_scenarios(segmented, scenarios, channel_costs)))
-    export_csv(plan, folder, "campaign_plan", ["scenario_id"])
+    """Export `compare_scenarios` as one CSV file, and return it."""
+    plan = compare_scenarios(segmented, scenarios, channel_costs, with_ranges)
+    export_csv(plan, folder, CAMPAIGN_PLAN, ["scenario_id"])
     return plan

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.models.value import ValueModel, for_decisions, with_scores
-from tillwise.operators import campaigns, cohorts, views
+from tillwise.operators import cohorts, views
 from tillwise.operators.actions import with_actions, with_reasons
 from tillwise.operators.cleaning import CLEAN_SCHEMA
 from tillwise.operators.features import BEHAVIOUR_COLUMNS, FEATURE_SCHEMA
 from tillwise.operators.requests import ALLOWED_RANGES, completed_behaviour
 from tillwise.operators.segments import action_segment, segment_thresholds
+from tillwise.plans.campaigns import compare_scenarios
 from tillwise.plans.cohorts import COHORT_TABLE
 from tillwise.plans.evaluation import EVALUATION_REPORT
 from tillwise.plans.monitoring import MONITORING_REPORT
@@ -23,7 +24,6 @@ from tillwise.plans.value_run import MODELS_FOLDER
 from tillwise.settings import Settings
 from tillwise.sources.model_store import ModelStore, current_model
 from tillwise.sources.outputs import MissingTableError, read_published, read_report
-from tillwise.sources.storage import materialise
 
 # The methods of `Dashboard` that need no arguments.
 VIEWS = (
@@ -126,9 +126,7 @@ class Dashboard:
 
     def campaigns(self, scenarios: DataFrame, channel_costs: DataFrame) -> DataFrame:
         """Cost, return and uncertainty of scenarios, which need not be those of the run."""
-        sized = materialise(campaigns.size_scenarios(self.customers, scenarios, channel_costs))
-        ranges = campaigns.campaign_ranges(sized).drop("targeted_customers")
-        return campaigns.campaign_plan(sized).join(ranges, "scenario_id")
+        return compare_scenarios(self.customers, scenarios, channel_costs)
 
     def retention_matrix(self) -> DataFrame:
         """Retention by cohort and period."""

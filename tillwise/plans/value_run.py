@@ -13,7 +13,7 @@ from tillwise.operators.actions import channel_prices
 from tillwise.operators.evaluation import with_outcomes
 from tillwise.operators.features import customer_behaviour, roll_up_receipts
 from tillwise.operators.joins import stack
-from tillwise.plans.campaigns import publish_campaign_plan
+from tillwise.plans.campaigns import CAMPAIGN_PLAN, publish_campaign_plan
 from tillwise.plans.cohorts import COHORT_TABLE, publish_cohorts
 from tillwise.plans.evaluation import EVALUATION_REPORT, publish_evaluation_report
 from tillwise.plans.features import FEATURE_TABLE, publish_features, split_checked
@@ -48,7 +48,7 @@ STAGE_TABLES = {
 
 OUTPUTS = (
     *(f"{table}.{kind}" for table in STAGE_TABLES for kind in ("parquet", "csv")),
-    *(f"{export}.csv" for export in ("retention_matrix", "revenue_matrix", "campaign_plan")),
+    *(f"{export}.csv" for export in ("retention_matrix", "revenue_matrix", CAMPAIGN_PLAN)),
     *(f"{report}.json" for report in (AUDIT_TRAIL, "cohort_stability", EVALUATION_REPORT, MONITORING_REPORT)),
     f"{MODELS_FOLDER}/stored_models.parquet",
 )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.models.response import fit_response_model
 from tillwise.operators import campaigns
-from tillwise.plans.campaigns import publish_campaign_plan
+from tillwise.plans.campaigns import SCENARIO_COLUMNS, publish_campaign_plan
 from tillwise.queries import inputs
 from tillwise.sources.storage import materialise, new_workspace
 from tillwise.sources.tables import read_table
@@ -21,7 +21,8 @@ def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audience, cost, net value and return of every scenario, as published by the campaign job."""
     segmented, folder = inputs.segmented(spark, data_dir), new_workspace(spark, "campaigns")
-    return publish_campaign_plan(segmented, *_scenarios_and_costs(spark, data_dir), folder)
+    plan = publish_campaign_plan(segmented, *_scenarios_and_costs(spark, data_dir), folder, with_ranges=False)
+    return plan.drop(*SCENARIO_COLUMNS)
 
 
 def campaign_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

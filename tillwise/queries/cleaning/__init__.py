@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import audit, quality
-from tillwise.operators.cleaning import LINE_COLUMNS, annotate_lines, pseudonymise
+from tillwise.operators.cleaning import LINE_COLUMNS, LINE_KEY, annotate_lines, pseudonymise
 from tillwise.plans.validation import validate
 from tillwise.queries import inputs
 from tillwise.sources.storage import materialise_as_table, new_workspace
@@ -34,6 +34,11 @@ def audit_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_steps(audit.tally_anomalies(inputs.typed(spark, data_dir)))
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that cleaning drops, with the gate that drops it, so that a count can be traced to its lines."""
+    return audit.rejected_lines(inputs.typed(spark, data_dir)).select("line_id", *LINE_KEY, "step_name")
+
+
 def audit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines, revenue, customers, invoices, products and dates that cleaning keeps."""
     return audit.audit_metrics(inputs.clean(spark, data_dir), read_table(spark, data_dir, "invoice_lines").count())

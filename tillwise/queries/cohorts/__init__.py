@@ -35,6 +35,11 @@ def cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_curves(_activity(spark, data_dir))
 
 
+def repeat_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each cohort's customers come back for a second purchase."""
+    return cohorts.repeat_progression(inputs.clean_with_copies(spark, data_dir))
+
+
 def approx_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort cells with sketched counts of distinct orders and products."""
     return cohorts.approx_cohort_summary(inputs.clean(spark, data_dir))

@@ -43,6 +43,11 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.executive_kpis(customers, read_published(spark, folder, CLEAN_TABLE, CLEAN_SCHEMA))
 
 
+def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and share of each action segment, ranked from the largest."""
+    return views.segment_distribution(inputs.segmented(spark, data_dir))
+
+
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action segments by size, mean value, mean risk and past revenue."""
     return views.segment_profile(inputs.segmented(spark, data_dir))
