@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from tests.support import Definitions
+from tillwise.operators.joins import BROADCAST_OPTION
 from tillwise.plans.value_run import run_valuation
 from tillwise.session import build_session
 
@@ -28,6 +29,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(params=["broadcast", "too large to broadcast"])
+def either_join(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """Run a test once as it is, and once by the joins that large tables get."""
+    if request.param != "broadcast":
+        spark.conf.set(BROADCAST_OPTION, 0)
+    yield
+    spark.conf.unset(BROADCAST_OPTION)
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles in several partitions, as large ones would be."""

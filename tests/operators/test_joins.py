@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, table
 from tillwise.functions.literals import local_table
-from tillwise.operators.joins import for_each_batch, keep_matching, look_up, size_in_bytes
+from tillwise.operators.joins import BROADCAST_OPTION, for_each_batch, keep_matching, look_up, size_in_bytes
 
 
 @pytest.fixture
@@ -12,21 +12,20 @@ def skewed(spark):
     return spark.range(8_000).selectExpr("id", "case when id % 2 = 0 then 0 when id % 7 > 0 then id % 500 end as key")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_look_up_is_a_left_join(spark, skewed, broadcast_bytes):
+def test_look_up_is_a_left_join(spark, skewed, either_join):
     names = spark.range(400).selectExpr("id as key", "concat('n', id) as name")
-    found = look_up(skewed, names, ["key"], ["id"], broadcast_bytes)
+    found = look_up(skewed, names, ["key"], ["id"])
     assert_same_rows(found.collect(), skewed.join(names, "key", "left").collect())
 
 
 @pytest.mark.parametrize("hot_key", ["0", "null"])
 def test_a_hot_key_is_scattered_when_the_table_is_too_large_to_broadcast(spark, hot_key):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_OPTION, 0)
     session.conf.set("spark.sql.adaptive.enabled", False)
     rows = session.range(8_000).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id) as key")
     names = session.range(8_000).toDF("key")
-    tasks = look_up(rows, names, ["key"], ["id"], broadcast_bytes=0).groupBy(F.spark_partition_id()).count()
+    tasks = look_up(rows, names, ["key"], ["id"]).groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in tasks.collect()) < 2_000
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from tests.queries.running import run_selected
 from tests.support import assert_same_rows
+from tillwise.operators.joins import BROADCAST_OPTION
 from tillwise.queries.catalogue import all_queries
 from tillwise.queries.definitions import defined_names, sql_for, steps_of
 from tillwise.sources.tables import SCHEMAS
@@ -25,6 +26,7 @@ def on_awkward_tables(request, spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_OPTION, 0)
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     return run_selected(request, session, awkward_dir)
 

@@ -1,6 +1,5 @@
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import column, purchases
@@ -13,13 +12,12 @@ def delivered(spark, *changes):
     return purchases(spark, *changes).withColumns({"file_id": F.lit(1).cast("bigint"), "line_no": F.col("line_id")})
 
 
-@pytest.mark.parametrize("broadcast_lines", [0, 100])
-def test_only_unknown_lines_are_inserted_and_stored_ones_never_change(spark, tmp_path, broadcast_lines):
+def test_only_unknown_lines_are_inserted_and_stored_ones_never_change(spark, tmp_path, either_join):
     ledger = Ledger(spark, str(tmp_path))
     ledger.start_with(purchases(spark, {}, MARCH))
     lines = delivered(spark, {"description": "A COPY"}, {"stockcode": "mug", "description": "NEW"})
     for _ in range(2):
-        ledger.insert_new(lines, broadcast_lines)
+        ledger.insert_new(lines)
         assert column(ledger.lines(), "description", "description") == ["NEW", "TIN MUG", "TIN MUG"]
 
 

@@ -1,10 +1,9 @@
-import json
 import math
 from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, read_csv_file, table
+from tests.support import assert_same_rows, read_csv_file, read_json_file, table
 from tillwise.sources import outputs
 from tillwise.sources.tables import MissingColumnsError
 
@@ -47,10 +46,10 @@ def test_an_export_is_one_ordered_file(spark, tmp_path):
     assert [row["id"] for row in read_csv_file(tmp_path / "ids.csv")] == [str(n) for n in range(50)]
 
 
-def test_a_report_is_one_document_that_keeps_nulls_and_empty_sections(tmp_path, rows):
+def test_a_report_is_one_document_that_keeps_types_nulls_and_empty_sections(spark, tmp_path, rows):
     report = outputs.write_report({"things": rows, "nothing": rows.limit(0)}, str(tmp_path), "report").first()
     assert_same_rows(report.things, rows.collect())
-    (file,) = (tmp_path / "report.json").glob("part-*")
-    document = json.loads(file.read_text(encoding="utf-8"))
+    assert_same_rows(outputs.read_report(spark, str(tmp_path), "report").first().things, rows.collect())
+    document = read_json_file(tmp_path / "report.json")
     assert document["nothing"] == report.nothing == []
     assert all(list(record) == rows.columns for record in document["things"])

@@ -200,6 +200,8 @@ class PenalisedLikelihood(ABC):
     def _require_customers(self) -> None:
         if not self.samples:
             raise FitError(f"there are no customers to fit the {self.description} to")
+        if not all(sample.frequencies.any() for sample in self.samples.values()):
+            raise FitError(f"the {self.description} does not converge without customers who bought again")
 
     def _parameters(self, problem: Problem, point: np.ndarray) -> np.ndarray:
         """Searches run on the logarithms of the parameters in their units, which keeps them positive."""

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -14,7 +14,9 @@ from tillwise.functions.literals import local_table
 from tillwise.functions.numeric import sum_or_zero
 from tillwise.sources.storage import materialise
 
-BROADCAST_BYTES = 32 * 2**20
+# A table that grows with the data is broadcast only while its measured size is within this limit.
+BROADCAST_OPTION = "spark.tillwise.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 # In a salted join, no key brings a task more than a quarter of its fair load.
 SHARES_PER_PARTITION = 4
@@ -25,20 +27,19 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def look_up(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def may_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether that many bytes are within the session's limit."""
+    return size <= int(spark.conf.get(BROADCAST_OPTION, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join `table`, which has one row per key, to rows of which a single key may hold most.
 
     The table is measured, and broadcast if it is small. Otherwise the most frequent keys are salted
     by the hash of `spread_by`. `rows` is read twice then, so it should be cheap to read.
     """
     table = materialise(table)
-    if size_in_bytes(table) <= broadcast_bytes:
+    if may_broadcast(rows.sparkSession, size_in_bytes(table)):
         return rows.join(F.broadcast(table), list(keys), "left")
     # Structs are equal also where both have nulls, so the rows without a key are spread as well.
     key = F.struct(*keys)

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import LINE_KEY, PURCHASE_SCHEMA
+from tillwise.operators.joins import may_broadcast
 from tillwise.sources.batch_log import BatchLog
 from tillwise.sources.storage import materialise
 
 # A delivered line keeps its file and line number. A line from the sheets has no file, and its line id.
 LEDGER_SCHEMA = f"{PURCHASE_SCHEMA}, file_id bigint, line_no bigint"
 
-# Up to this many incoming lines, their 8-byte key hashes are broadcast.
-BROADCAST_LINES = 2_000_000
+# What one incoming line's key hash takes up in a broadcast.
+_HASH_BYTES = 16
 
 
 def arrival_order() -> Column:
@@ -39,7 +40,7 @@ class Ledger:
         tagged = clean.withColumns({"file_id": F.lit(None).cast("bigint"), "line_no": F.col("line_id")})
         self.log.write(0, tagged.select(*self.lines().columns))
 
-    def insert_new(self, distinct_lines: DataFrame, broadcast_lines: int = BROADCAST_LINES) -> int:
+    def insert_new(self, distinct_lines: DataFrame) -> int:
         """Add the lines that are not stored yet as a new batch, and return its number.
 
         Only the key columns of the months that the lines fall in are read. For a delivery of
@@ -47,14 +48,14 @@ class Ledger:
         """
         stored, batch_no = self.lines(), self.log.last_batch() + 1
         incoming = distinct_lines.select(*stored.columns)
-        self.log.write(batch_no, _not_yet_in(stored, materialise(incoming), broadcast_lines) if batch_no else incoming)
+        self.log.write(batch_no, _not_yet_in(stored, materialise(incoming)) if batch_no else incoming)
         return batch_no
 
 
-def _not_yet_in(stored: DataFrame, incoming: DataFrame, broadcast_lines: int) -> DataFrame:
+def _not_yet_in(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     per_month = dict(incoming.groupBy("invoice_month").count().collect())
     known = stored.where(F.col("invoice_month").isin(list(per_month))).select(*LINE_KEY)
-    if sum(per_month.values()) <= broadcast_lines:
+    if may_broadcast(stored.sparkSession, _HASH_BYTES * sum(per_month.values())):
         hashes = incoming.select(F.xxhash64(*LINE_KEY).alias("key_hash"))
         known = known.join(F.broadcast(hashes), F.xxhash64(*LINE_KEY) == F.col("key_hash"), "left_semi")
     return incoming.join(known, [incoming[name].eqNullSafe(known[name]) for name in LINE_KEY], "left_anti")

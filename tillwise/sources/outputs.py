@@ -85,24 +85,28 @@ def read_published(spark: SparkSession, folder: str, name: str, schema: str) ->
 
 
 def write_report(sections: Mapping[str, DataFrame], folder: str, name: str) -> DataFrame:
-    """Publish one JSON document with an array of records per section, and return it as read back.
+    """Publish one JSON document, with an array of records per section and its own `schema`; return it as read back.
 
     The sections are summaries whose length does not grow with the data. They are computed side by side.
     """
-    spark = next(iter(sections.values())).sparkSession
-    records = concurrently(spark, *(partial(_as_records, table) for table in sections.values()))
-    document = json.dumps(dict(zip(sections, records, strict=True)), ensure_ascii=False)
-    path = f"{folder}/{name}.json"
+    spark, path = next(iter(sections.values())).sparkSession, f"{folder}/{name}.json"
     schema = StructType([StructField(section, ArrayType(table.schema)) for section, table in sections.items()])
-    row = spark.range(1, numPartitions=1).select(F.from_json(F.lit(document), schema).alias("report"))
-    replacing(row.select("report.*")).options(**_JSON_DIALECT).json(path)
+    records = concurrently(spark, *(partial(_as_records, table) for table in sections.values()))
+    content = F.from_json(F.lit(json.dumps(dict(zip(sections, records, strict=True)))), schema)
+    document = spark.range(1, numPartitions=1).select(
+        *(content[section].alias(section) for section in sections), F.lit(schema.toDDL()).alias("schema")
+    )
+    replacing(document).options(**_JSON_DIALECT).json(path)
     return spark.read.schema(schema).json(path)
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """A published JSON report as one row, or None if it is not complete."""
+    """The sections of a published report as one row, or None if it is not complete."""
     path = f"{folder}/{name}.json"
-    return spark.read.json(path) if is_complete(spark, path) else None
+    if not is_complete(spark, path):
+        return None
+    (schema,) = spark.read.schema("schema string").json(path).first()
+    return spark.read.schema(schema).json(path)
 
 
 def _as_records(summary: DataFrame) -> list[dict]:
