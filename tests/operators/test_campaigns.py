@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import by_key, customers
 from tillwise.functions.literals import local_table
-from tillwise.operators.campaigns import campaign_plan, campaign_ranges, size_scenarios
+from tillwise.operators.campaign_ranges import campaign_ranges
+from tillwise.operators.campaigns import campaign_plan, size_scenarios
 from tillwise.sources.tables import SCHEMAS
 
 SIZED = (

@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from tillwise.operators.extracts import parse_extracts
 from tillwise.operators.views import recent_lines
 from tillwise.queries import cleaning, cohorts, inputs, scoring
+from tillwise.sources.tables import read_table
+
+# The JVM interprets any method with more bytecode than this, which slows a scan several times.
+LONGEST_COMPILED_METHOD = 8_000
 
 
 @pytest.fixture
@@ -51,3 +56,12 @@ def test_duplicate_flags_are_neither_windowed_nor_broadcast(spark, small_dir, pl
 def test_recent_lines_are_cut_down_before_they_are_shuffled_by_customer(spark, small_dir, plan_of):
     plan = plan_of(recent_lines(inputs.clean(spark, small_dir), inputs.behaviour(spark, small_dir)))
     assert "row_number(), 30, Partial" in plan
+
+
+def test_the_code_that_types_lines_is_short_enough_to_be_compiled(spark, small_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    inputs.clean(session, small_dir).explain("codegen")
+    parse_extracts(read_table(session, small_dir, "extract_lines")).typed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD

@@ -28,6 +28,16 @@ def test_leftovers_are_replaced_but_a_complete_batch_stays(spark, tmp_path):
     assert column(log.read_last(), "id", "id") == [0, 1]
 
 
+def test_a_compacted_copy_has_the_same_rows_and_last_batch(spark, tmp_path):
+    log = BatchLog(spark, f"{tmp_path}/old", "id bigint")
+    for batch_no in range(3):
+        log.write(batch_no, spark.range(batch_no, batch_no + 1))
+    copy = log.compacted(f"{tmp_path}/new")
+    assert (copy.batches(), column(copy.read(), "id", "id")) == ([2], [0, 1, 2])
+    with pytest.raises(FileExistsError):
+        copy.compacted(log.folder)
+
+
 def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
     rows = UpsertLog(BatchLog(spark, str(tmp_path), "key bigint, value bigint"), "key", snapshot_every=3)
     chance, expected = random.Random(5), {}

@@ -1,6 +1,7 @@
 from tests.support import assert_same_rows
 from tillwise.functions.literals import local_table
-from tillwise.sources.deliveries import land_files, read_files, restore_line_numbers
+from tillwise.sources.archive import land_files, restore_line_numbers
+from tillwise.sources.deliveries import read_files
 from tillwise.sources.tables import SCHEMAS
 
 

@@ -9,7 +9,7 @@ from tillwise.sources.tables import MissingColumnsError
 
 SCHEMA = "id string, text string, amount double, at timestamp_ntz"
 # Values that are hard on CSV, made up for the test.
-TEXTS = [None, "", " padded\t", 'said "hi", twice', "line\nbreak", "back\\slash\\", "KÜ 海", "null", "#1"]
+TEXTS = [None, "", " padded\t", 'said "hi", twice', "line\nbreak", "a\r\nb\r", "back\\slash\\", "KÜ 海", "null", "#1"]
 AMOUNTS = [None, math.nan, math.inf, 0.1 + 0.2, -1e-300]
 
 

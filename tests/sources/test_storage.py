@@ -3,7 +3,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from tillwise.operators.extracts import check_headers
 from tillwise.sources.storage import SHARED_FOLDER_OPTION, materialise, move_into, new_workspace, shared_folder
+from tillwise.sources.tables import read_table
 
 
 def stand_in_session(master):
@@ -22,6 +24,13 @@ def test_workspaces_and_checkpoints_lie_in_the_configured_folder(spark):
     assert rows.count() == 5
 
 
+def test_a_checkpoint_can_be_joined_to_its_source_without_adaptive_execution(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    lines = read_table(session, small_dir, "extract_lines")
+    assert lines.join(materialise(check_headers(lines)), "file_id").count() == lines.count()
+
+
 def test_only_a_single_machine_may_do_without_a_shared_folder():
     assert Path(shared_folder(stand_in_session("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_OPTION):

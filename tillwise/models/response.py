@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +23,14 @@ _LOGISTIC = RowLikelihood(
 )
 
 
+class _Outcome(NamedTuple):
+    """The contacts with one outcome: their number and the span of their discounts."""
+
+    contacts: int = 0
+    lowest: float = math.inf
+    highest: float = -math.inf
+
+
 def fit_response_model(contacts: DataFrame) -> DataFrame:
     """One row: the unpenalised fit over distinct contacts with a known outcome and a valid discount.
 
@@ -30,17 +39,14 @@ def fit_response_model(contacts: DataFrame) -> DataFrame:
     """
     usable = contacts.where(F.col("responded").isin(0, 1) & F.col("discount").between(0, 1)).distinct()
     cells = materialise(usable.groupBy("responded", "discount").agg(F.count("*").alias("weight")))
-    outcomes = (
-        cells.groupBy("responded")
-        .agg(F.sum("weight").alias("contacts"), F.min("discount").alias("low"), F.max("discount").alias("high"))
-        .collect()
-    )
-    total = sum(outcome.contacts for outcome in outcomes)
-    responders = sum(outcome.contacts for outcome in outcomes if outcome.responded)
+    summary = cells.groupBy("responded").agg(F.sum("weight"), F.min("discount"), F.max("discount"))
+    outcomes = {responded: _Outcome(*figures) for responded, *figures in summary.collect()}
+    yes, no = outcomes.get(1, _Outcome()), outcomes.get(0, _Outcome())
+    total, responders = yes.contacts + no.contacts, yes.contacts
     fitted = (None, None, None)
-    if len(outcomes) == 2 and all(one.high > other.low for one, other in (outcomes, outcomes[::-1])):
-        low, high = min(outcome.low for outcome in outcomes), max(outcome.high for outcome in outcomes)
-        fitted = _maximise(cells, total, responders, low, high - low)
+    if yes.highest > no.lowest and no.highest > yes.lowest:
+        lowest, highest = min(yes.lowest, no.lowest), max(yes.highest, no.highest)
+        fitted = _maximise(cells, total, responders, lowest, highest - lowest)
     return local_table(
         contacts.sparkSession,
         [(total, responders, *fitted)],

@@ -1,0 +1,76 @@
+"""How far a campaign's outcome may stray from its plan."""
+
+from __future__ import annotations
+
+from statistics import NormalDist
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillwise.functions.literals import nested_literal
+from tillwise.functions.numeric import round_half_even
+
+# The added basket is uncertain by this share of itself, and is never taken to be below the floor.
+BASKET_SPREAD = 0.20
+SMALLEST_ADDED_BASKET = 5.0
+
+# The sizes of the two grids, and how many standard deviations of responders are covered either way.
+_RESPONDER_STEPS = 2_000
+_BASKET_STEPS = 200
+_DEVIATIONS = 6
+
+
+def campaign_ranges(sized: DataFrame, level: float = 0.80) -> DataFrame:
+    """The central range of responders and of net value, and the break-even response rate, of `size_scenarios`.
+
+    Responders are binomial, and the added basket is normal around its assumption. Both are laid on
+    fixed grids of equal probability, so the ranges need no random draws and a scenario has a
+    bounded number of outcomes. They are null where the response rate is not a probability.
+    """
+    levels = [(1 - level) / 2, (1 + level) / 2]
+    deviations = [NormalDist().inv_cdf((step + 0.5) / _BASKET_STEPS) for step in range(_BASKET_STEPS)]
+    basket = F.col("avg_incremental_aov") * (1 + BASKET_SPREAD * F.col("deviation"))
+    margin = 1 - F.col("discount_pct")
+    outlay = F.col("fixed_creative_cost") + F.col("targeted_customers") * F.col("cost_per_contact")
+    net_value = F.col("responders") * F.greatest(basket, F.lit(SMALLEST_ADDED_BASKET)) * margin - outlay
+    ranges = (
+        _responder_distribution(sized)
+        .withColumn("deviation", F.explode(nested_literal(deviations, "array<double>")))
+        .groupBy("scenario_id")
+        .agg(
+            F.array(*(F.min(F.when(F.col("cdf") >= at, F.col("responders"))) for at in levels)).alias("responders"),
+            F.percentile(net_value, levels, F.col("steps")).alias("net_value"),
+        )
+    )
+    full_response = F.col("targeted_customers") * F.col("avg_incremental_aov") * margin
+    return sized.join(ranges, "scenario_id", "left").select(
+        "scenario_id",
+        "targeted_customers",
+        F.col("responders")[0].alias("responders_low"),
+        F.col("responders")[1].alias("responders_high"),
+        round_half_even(F.col("net_value")[0], 2).alias("net_value_low"),
+        round_half_even(F.col("net_value")[1], 2).alias("net_value_high"),
+        F.when(full_response > 0, outlay / full_response).alias("break_even_response_rate"),
+    )
+
+
+def _responder_distribution(sized: DataFrame) -> DataFrame:
+    """Each likely number of `responders` with its `cdf`, and its probability in whole grid `steps`."""
+    size, rate, count = F.col("targeted_customers"), F.col("base_response_rate"), F.col("responders")
+    mean, deviation = size * rate, F.sqrt(size * rate * (1 - rate))
+    reach = F.when(deviation > 0, _DEVIATIONS * (deviation + 1)).otherwise(0)
+    likely = F.sequence(F.greatest(F.floor(mean - reach), F.lit(0)), F.least(F.ceil(mean + reach), size))
+    scenario = Window.partitionBy("scenario_id")
+    upward = scenario.orderBy("responders")
+    # Each count's probability relative to the one before. Summing the logarithms needs no factorials.
+    log_step = F.log(F.try_divide((size - count + 1) * rate, count * (1 - rate)))
+    position = F.rint(F.col("cdf") * _RESPONDER_STEPS)
+    return (
+        sized.where(rate.between(0, 1))
+        .withColumn("responders", F.explode(likely))
+        .withColumn("log_weight", F.coalesce(F.sum(log_step).over(upward), F.lit(0.0)))
+        .withColumn("weight", F.exp(F.col("log_weight") - F.max("log_weight").over(scenario)))
+        .withColumn("cdf", F.sum("weight").over(upward) / F.sum("weight").over(scenario))
+        .withColumn("steps", (position - F.lag(position, default=0.0).over(upward)).cast("bigint"))
+        .where(F.col("steps") > 0)
+    )

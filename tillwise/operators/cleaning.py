@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.barriers import evaluated_once
 from tillwise.functions.dates import instant, month_label
 from tillwise.functions.numeric import REVENUE_PLACES, holds, round_half_even
 from tillwise.functions.text import parse_number, parse_timestamp, parse_whole_number, respell_number, strip
@@ -130,6 +131,11 @@ def passes_gates(rules: CleaningRules) -> Column:
     return reduce(operator.and_, reversed(gates(rules).values()))
 
 
+def passing_lines(typed: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The typed lines that pass every gate, copies included."""
+    return evaluated_once(typed, "customer_id", "invoice_id").where(passes_gates(rules))
+
+
 def line_revenue() -> Column:
     """Quantity times unit price."""
     return round_half_even(F.col("quantity") * F.col("unit_price"), REVENUE_PLACES)
@@ -152,7 +158,7 @@ def first_copies(lines: DataFrame, arrival: Column) -> DataFrame:
 
 def clean_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The typed lines that pass every gate, once each, as `CLEAN_SCHEMA`."""
-    kept = typed.select("line_id", *LINE_COLUMNS).where(passes_gates(rules))
+    kept = passing_lines(typed.select("line_id", *LINE_COLUMNS), rules)
     return with_revenue(first_copies(kept, F.col("line_id")) if rules.deduplicate else kept)
 
 

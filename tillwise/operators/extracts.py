@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.barriers import evaluated_once
 from tillwise.functions.csv_fields import field_value, split_fields
 from tillwise.functions.literals import first_match
 from tillwise.operators.cleaning import COLUMN_ALIASES, LINE_COLUMNS, type_lines
@@ -57,12 +58,9 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 def parse_extracts(lines: DataFrame) -> ParsedExtracts:
     """Split every line by its own file's header. The lines are read more than once."""
-    records = (
-        look_up(lines, check_headers(lines), ["file_id"], spread_by=["line_no"])
-        .where((F.col("line_no") > F.col("header_no")) | ~F.col("accepted"))
-        # As a generator, the split is not copied into each of the filters that follow.
-        .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-    )
+    described = look_up(lines, check_headers(lines), ["file_id"], spread_by=["line_no"])
+    records = described.where((F.col("line_no") > F.col("header_no")) | ~F.col("accepted"))
+    records = evaluated_once(records.withColumn("fields", split_fields(F.col("line_text"))), "fields")
     found, width = F.array_size("fields"), F.col("width")
     reason = first_match(
         [
@@ -73,10 +71,13 @@ def parse_extracts(lines: DataFrame) -> ParsedExtracts:
             (found > width, "too many fields"),
         ]
     )
-    named = (
-        records.where(F.col("accepted") & (found == width))
-        .withColumn("values", F.transform("places", lambda place: field_value(F.element_at("fields", place))))
-        .select("file_id", "line_no", *(F.col("values")[index].alias(name) for index, name in enumerate(LINE_COLUMNS)))
-    )
+    well_formed = records.where(F.col("accepted") & (found == width))
     quarantined = records.select("file_id", "line_no", "line_text", reason.alias("reason")).dropna(subset="reason")
-    return ParsedExtracts(type_lines(named), quarantined)
+    return ParsedExtracts(type_lines(_named_fields(well_formed)), quarantined)
+
+
+def _named_fields(records: DataFrame) -> DataFrame:
+    """The required columns as text, each taken from its place in the line's own file."""
+    quoted = (F.element_at("fields", F.col("places")[index]).alias(name) for index, name in enumerate(LINE_COLUMNS))
+    values = {name: field_value(F.col(name)) for name in LINE_COLUMNS}
+    return evaluated_once(records.select("file_id", "line_no", *quoted).withColumns(values), *LINE_COLUMNS)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillwise.operators.campaigns import DEFAULT_ASSUMPTIONS, campaign_plan, campaign_ranges, size_scenarios
+from tillwise.operators.campaign_ranges import campaign_ranges
+from tillwise.operators.campaigns import DEFAULT_ASSUMPTIONS, campaign_plan, size_scenarios
 from tillwise.sources.outputs import export_csv
 from tillwise.sources.storage import materialise
 

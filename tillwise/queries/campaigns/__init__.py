@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.models.response import fit_response_model
+from tillwise.operators import campaign_ranges as ranges
 from tillwise.operators import campaigns
 from tillwise.plans.campaigns import SCENARIO_COLUMNS, publish_campaign_plan
 from tillwise.queries import inputs
@@ -28,7 +29,7 @@ def campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 80% range of every scenario's responders and net value, and its break-even response rate."""
     sized = campaigns.size_scenarios(inputs.segmented(spark, data_dir), *_scenarios_and_costs(spark, data_dir))
-    return campaigns.campaign_ranges(materialise(sized))
+    return ranges.campaign_ranges(materialise(sized))
 
 
 def campaign_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:

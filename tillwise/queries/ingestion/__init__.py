@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators.extracts import check_headers, parse_extracts
 from tillwise.plans.ingestion import ingest, merge_delivery
 from tillwise.queries import inputs
-from tillwise.sources.deliveries import land_files, read_files, restore_line_numbers
+from tillwise.sources.archive import land_files, restore_line_numbers
+from tillwise.sources.deliveries import read_files
 from tillwise.sources.ledger import Ledger
 from tillwise.sources.sheets import export_sheets, load_sheets
 from tillwise.sources.storage import new_workspace

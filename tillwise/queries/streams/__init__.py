@@ -11,7 +11,7 @@ from tillwise.operators.segments import segment_thresholds
 from tillwise.plans.scoring import score_for_decisions
 from tillwise.queries import inputs
 from tillwise.session import concurrently
-from tillwise.sources.deliveries import land_files
+from tillwise.sources.archive import land_files
 from tillwise.sources.ledger import Ledger
 from tillwise.sources.storage import find, new_workspace
 from tillwise.sources.tables import read_table

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import views
 from tillwise.operators.actions import with_actions
 from tillwise.operators.cleaning import CLEAN_SCHEMA
-from tillwise.operators.features import BEHAVIOUR_COLUMNS
+from tillwise.operators.features import BEHAVIOUR_COLUMNS, customer_behaviour
 from tillwise.operators.segments import AT_RISK, DORMANT
 from tillwise.plans.scoring import CUSTOMER_TABLE, export_queues, segment_customers
 from tillwise.plans.validation import CLEAN_TABLE
 from tillwise.queries import inputs
-from tillwise.session import concurrently
 from tillwise.sources.outputs import read_published, write_csv, write_parquet
 from tillwise.sources.storage import new_workspace
 
@@ -34,11 +33,9 @@ _SCORES = ("clv_expected_90d", "p_alive", "inactivity_prob_90d")
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview's headline figures, from a clean table in Parquet and a customer table in CSV."""
     folder = new_workspace(spark, "overview")
-    concurrently(
-        spark,
-        lambda: write_parquet(inputs.clean(spark, data_dir), folder, CLEAN_TABLE),
-        lambda: write_csv(inputs.segmented(spark, data_dir), folder, CUSTOMER_TABLE),
-    )
+    clean = write_parquet(inputs.clean(spark, data_dir), folder, CLEAN_TABLE)
+    segmented = segment_customers(customer_behaviour(clean, inputs.CUTOFF), inputs.model(spark, data_dir))
+    write_csv(segmented, folder, CUSTOMER_TABLE)
     customers = read_published(spark, folder, CUSTOMER_TABLE, ", ".join(f"{name} double" for name in _SCORES))
     return views.executive_kpis(customers, read_published(spark, folder, CLEAN_TABLE, CLEAN_SCHEMA))
 

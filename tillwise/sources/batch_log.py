@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillwise.functions.literals import local_table
 from tillwise.operators.joins import keep_matching
 from tillwise.sources.outputs import COMPLETE_MARKER, replacing
-from tillwise.sources.storage import find, materialise
+from tillwise.sources.storage import exists, find, materialise
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,18 @@ class BatchLog:
         """The newest batch alone, for a table whose batches are whole snapshots."""
         return self.read(after=self.last_batch() - 1).drop("batch_no")
 
+    def compacted(self, new_folder: str) -> BatchLog:
+        """A copy of an insert-only table with all rows in one batch, which keeps the last batch's number.
+
+        Make it while the table's jobs are stopped and up to date. They can then carry on with the copy.
+        """
+        copy = replace(self, folder=new_folder)
+        if exists(self.spark, new_folder):
+            raise FileExistsError(f"{new_folder} is taken")
+        if self.batches():
+            copy.write(self.last_batch(), self.read().drop("batch_no"))
+        return copy
+
 
 @dataclass(frozen=True)
 class UpsertLog:

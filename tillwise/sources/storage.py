@@ -38,7 +38,8 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, without which Spark can fail to join them to their source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialise_as_table(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import exact_sum
-from tillwise.operators.cleaning import LINE_KEY, passes_gates, type_lines, with_revenue
+from tillwise.operators.cleaning import LINE_KEY, passing_lines, type_lines, with_revenue
 from tillwise.plans.ingestion import merge_delivery
 from tillwise.settings import CleaningRules
 from tillwise.sources.deliveries import number_lines, scan_files
@@ -32,7 +32,7 @@ def streamed_ledger(spark: SparkSession, folder: str) -> Ledger:
 def arriving_purchases(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """The raw lines that pass the gates, copies included, with the columns of `STREAMED_SCHEMA`."""
     rules.require_mergeable()
-    return with_revenue(type_lines(raw).where(passes_gates(rules)).select(*LINE_KEY))
+    return with_revenue(passing_lines(type_lines(raw).select(*LINE_KEY), rules))
 
 
 def clean_stream(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> StreamingJob:
