@@ -1,12 +1,12 @@
 import shutil
-from dataclasses import replace
 
 import pytest
 
-from tests.support import Definitions, assert_same_rows, file_stamps, read_csv_file, read_json_file
+from tests.support import Definitions, assert_same_rows, file_stamps, frame, read_csv_file, read_json_file
 from tillwise.plans import value_run
 from tillwise.plans.value_run import OUTPUTS, STAGE_TABLES, run_valuation
-from tillwise.settings import SegmentRules, Settings
+from tillwise.settings import CleaningRules, ModelSettings, ReportSettings, SegmentRules, Settings
+from tillwise.sources.model_store import ModelStore
 from tillwise.sources.outputs import COMPLETE_MARKER
 
 
@@ -67,6 +67,24 @@ def test_a_complete_run_is_left_alone(spark, finished_run):
     assert file_stamps(finished_run) == before
 
 
+def test_settings_reach_every_stage(spark, small_dir, finished_run, tmp_path):
+    lenient = CleaningRules(
+        drop_missing_customer_id=False, exclude_cancellations=False, min_quantity=-100, pseudonymise_customers=True
+    )
+    settings = Settings(
+        cleaning=lenient,
+        models=ModelSettings(count_open_gap=True, horizon_days=(90, 730), inactivity_days=(90,)),
+        reports=ReportSettings(rfm_bands=10, cohort_periods=2),
+    )
+    customers = frame(run_valuation(spark, small_dir, str(tmp_path), settings).customers, "customer_id")
+    assert customers.index.str.fullmatch(r"CUST_\d{6}").all() and not customers.isna().any(axis=None)
+    assert (customers.clv_expected_730d >= customers.clv_expected_90d).all()
+    assert customers.f_score.max() == 10
+    assert list(read_csv_file(tmp_path / "retention_matrix.csv")[0])[-1] == "period_2"
+    usual, with_open_gaps = (ModelStore(spark, f"{run}/models").evidence(1, "fit") for run in (finished_run, tmp_path))
+    assert with_open_gaps.first().inactivity_events > usual.first().inactivity_events
+
+
 def test_a_failed_run_resumes_without_the_raw_lines(spark, small_dir, finished_run, tmp_path, monkeypatch):
     folder = shutil.copytree(finished_run, tmp_path / "run")
     for name in ("channel_costs", "campaign_scenarios"):
@@ -78,7 +96,7 @@ def test_a_failed_run_resumes_without_the_raw_lines(spark, small_dir, finished_r
     # Other settings start the run anew. It fails late, and leaves a customer table segmented by them.
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(value_run, "with_outcomes", fail)
-        run_valuation(spark, str(tmp_path), str(folder), replace(Settings(), segments=SegmentRules(0.0, 0.1)))
+        run_valuation(spark, str(tmp_path), str(folder), Settings(segments=SegmentRules(0.0, 0.1)))
 
     resumed = run_valuation(spark, str(tmp_path), str(folder))
     assert resumed.reused == {"clean_transactions"}

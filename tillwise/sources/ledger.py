@@ -13,7 +13,7 @@ from tillwise.sources.storage import materialise
 # A delivered line keeps its file and line number. A line from the sheets has no file, and its line id.
 LEDGER_SCHEMA = f"{PURCHASE_SCHEMA}, file_id bigint, line_no bigint"
 
-# What one incoming line's key hash takes up in a broadcast.
+# The size of a row that holds one key hash.
 _HASH_BYTES = 16
 
 
