@@ -166,7 +166,8 @@ class Dashboard:
 
     @cached_property
     def _cohorts(self) -> DataFrame:
-        return read_published(self._spark, self._folder, COHORT_TABLE, _COHORT_SCHEMA)
+        # It has a row per pair of months at most. In one partition, its views need no shuffle.
+        return read_published(self._spark, self._folder, COHORT_TABLE, _COHORT_SCHEMA).coalesce(1)
 
     @cached_property
     def _model(self) -> ValueModel:
