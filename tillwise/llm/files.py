@@ -6,6 +6,7 @@ import io
 import posixpath
 import uuid
 from collections.abc import Iterable
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,7 +14,7 @@ from pyarrow import fs
 
 def publish(path: str, chunks: Iterable[bytes]) -> None:
     """Write a file under a hidden name and then give it its own, so that a lost task leaves no half file."""
-    file_system, location = fs.FileSystem.from_uri(path)
+    file_system, location = _locate(path)
     folder = posixpath.dirname(location)
     file_system.create_dir(folder)
     unfinished = f"{folder}/.{uuid.uuid4().hex}"
@@ -25,13 +26,18 @@ def publish(path: str, chunks: Iterable[bytes]) -> None:
 
 def open_stream(path: str) -> io.BufferedReader:
     """A file for reading from its start; one whose name ends in `.gz` is decompressed."""
-    file_system, location = fs.FileSystem.from_uri(path)
+    file_system, location = _locate(path)
     return io.BufferedReader(file_system.open_input_stream(location))
 
 
 def map_file(path: str) -> pa.Buffer:
     """A file's bytes. A mounted file is mapped, so only the pages that are used get read."""
-    file_system, location = fs.FileSystem.from_uri(path)
+    file_system, location = _locate(path)
     opened = pa.memory_map if isinstance(file_system, fs.LocalFileSystem) else file_system.open_input_file
     with opened(location) as file:
         return file.read_buffer()
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Spark spells paths out, while Arrow wants those with a scheme percent-encoded."""
+    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path.replace("s3a://", "s3://"), safe="/:@"))
