@@ -32,7 +32,8 @@ def test_embedding_neighbours_have_exact_scores_and_high_recall(spark, small_dir
 
 
 def test_line_dedup(spark, small_dir, sample_texts):
-    assert rows_of(queries.line_dedup(spark, small_dir)) == in_any_order(brute_force.without_similar_lines(sample_texts))
+    expected = brute_force.without_similar_lines(sample_texts)
+    assert rows_of(queries.line_dedup(spark, small_dir)) == in_any_order(expected)
 
 
 def test_benchmark_contamination(spark, small_dir, sample_texts):

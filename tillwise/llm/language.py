@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -67,7 +66,8 @@ def train_language_model(docs: DataFrame, centroids: int = 4, sample_size: int =
     idf = (np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1).astype(np.float32)
     sample = drawn.where(F.col("draw") <= nested_literal(last_draws, "map<string, long>")[F.col("lang")]).distinct()
     schema = "lang string, centroid binary, spread double"
-    clusters = sorted(sample.groupBy("lang").applyInArrow(lambda rows: _cluster(idf, centroids, rows), schema).collect())
+    clustered = sample.groupBy("lang").applyInArrow(lambda rows: _cluster(idf, centroids, rows), schema)
+    clusters = sorted(clustered.collect())
     vectors = np.frombuffer(b"".join(row.centroid for row in clusters), np.float32).reshape(-1, FEATURES)
     spreads = np.array([row.spread for row in clusters])
     return LanguageModel(idf, [row.lang for row in clusters], np.ascontiguousarray(vectors.T), spreads)

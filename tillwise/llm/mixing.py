@@ -127,7 +127,8 @@ def _balance(cells: DataFrame, sources: DataFrame) -> DataFrame:
     curvature = F.when(_rate() < F.col("max_repeats"), expected * _leverage())
     # Stepping on the logarithm of the constraint, which is nearly linear in the tilt, takes fewer steps.
     newton = tilt + F.try_divide(F.log(F.try_divide(target, taken)) * taken, "curvature")
-    low, high = F.when(taken < target, tilt).otherwise(F.col("low")), F.when(taken > target, tilt).otherwise(F.col("high"))
+    low = F.when(taken < target, tilt).otherwise(F.col("low"))
+    high = F.when(taken > target, tilt).otherwise(F.col("high"))
     # Single precision hides the order in which the sums were added, so that reruns agree.
     stepped = F.when((low < newton) & (newton < high), newton).otherwise((low + high) / 2).cast("float")
     balanced = F.abs(taken - target) <= TOLERANCE * target
