@@ -49,3 +49,8 @@ def test_correlation_with_a_constant_is_null(spark):
 def test_only_finite_values_are_kept(spark):
     values = table(spark, ({"n": n, "x": x} for n, x in enumerate([1e308, math.inf, -math.inf, math.nan, None])))
     assert column(values.withColumn("x", finite_or_null("x")), "x", "n") == [1e308, None, None, None, None]
+
+
+def test_a_sum_of_fine_units_stays_exact_beyond_the_range_of_doubles(spark):
+    amount = "case id when 0 then 1e9 when 1001 then -1e9 else 1e-8 end as amount"
+    assert spark.range(1_002, numPartitions=1).selectExpr(amount).agg(exact_sum("amount", 8)).first()[0] == 1e-5

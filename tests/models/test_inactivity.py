@@ -3,8 +3,8 @@ import pytest
 
 from tests import textbook
 from tests.support import CUTOFF, MODEL, column, customers, days_before_cutoff, frame, purchases, table
-from tillwise.models.fitting import FitError
 from tillwise.models.inactivity import InactivityModel, fit_weibull, kaplan_meier, survival_curve, survival_targets
+from tillwise.models.newton import FitError
 from tillwise.models.value import with_risk
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests import textbook
 from tests.support import customers, frame
-from tillwise.models.fitting import FitError
+from tillwise.models.newton import FitError
 from tillwise.models.purchase import PurchaseLikelihood, PurchaseModel
 from tillwise.models.training import fit_purchase_by_country
 

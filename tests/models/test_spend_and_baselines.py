@@ -4,7 +4,7 @@ import pytest
 from tests import textbook
 from tests.support import column, customers, frame
 from tillwise.models.baselines import RfmBaseline, RunRateBaseline
-from tillwise.models.fitting import FitError
+from tillwise.models.newton import FitError
 from tillwise.models.spend import SpendLikelihood, SpendModel, independence_check
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import CUTOFF, MODEL, days_before_cutoff, file_stamps, purchases
-from tillwise.models.fitting import FitError
+from tillwise.models.newton import FitError
 from tillwise.plans.training import retrain_on_alert, train
 from tillwise.sources.model_store import ModelStore, NoModelError, current_model
 

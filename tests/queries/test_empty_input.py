@@ -4,7 +4,7 @@ import pytest
 
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.queries.running import run_selected
-from tillwise.models.fitting import FitError
+from tillwise.models.newton import FitError
 from tillwise.queries.catalogue import all_queries
 
 FITS = {

@@ -42,12 +42,22 @@ def round_half_even(value: Column | str, places: int, has_ties: bool = True) ->
 def exact_sum(value: Column | str, places: int = REVENUE_PLACES, over: WindowSpec | None = None) -> Column:
     """Aggregate: the sum of values that have at most `places` decimals, 0 without any.
 
-    It adds whole units of the last decimal, which doubles do without error up to 2^53 units
-    (900 billion pounds). Larger totals have the usual relative error and cannot overflow.
+    It adds whole units of the last decimal, which doubles do without error up to 2^53 units: 900 billion
+    pounds of revenue. Finer units would get there too soon, so they are added as decimals. Only a total
+    beyond either range has the usual relative error, and none can overflow.
     """
+
+    def whole(aggregate: Column) -> Column:
+        return aggregate if over is None else aggregate.over(over)
+
     scale = 10.0**places
-    units = F.sum(F.rint(as_column(value) * scale))
-    return F.coalesce(units if over is None else units.over(over), F.lit(0.0)) / scale
+    units = F.rint(as_column(value) * scale)
+    total = whole(F.sum(units))
+    if places > REVENUE_PLACES:
+        decimals = units.try_cast("decimal(38,0)")
+        all_fit = whole(F.count(decimals)) == whole(F.count(units))
+        total = F.coalesce(F.when(all_fit, whole(F.try_sum(decimals)).cast("double")), total)
+    return F.coalesce(total, F.lit(0.0)) / scale
 
 
 def exact_mean(value: Column | str, places: int = REVENUE_PLACES) -> Column:

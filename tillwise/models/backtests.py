@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import instant
 from tillwise.functions.literals import first_match, nested_literal
 from tillwise.functions.numeric import exact_mean, exact_sum
-from tillwise.models.fitting import FitError
+from tillwise.models.newton import FitError
 from tillwise.models.purchase import PurchaseLikelihood, PurchaseModel
 from tillwise.models.spend import SpendLikelihood, SpendModel, mean_repeat_basket
 from tillwise.models.value import PARAMETER_COLUMNS, ValueModel, for_decisions, with_scores, with_value

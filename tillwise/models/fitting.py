@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import nested_literal
-from tillwise.models.newton import Derivatives, Minimum, minimise
+from tillwise.models.newton import Derivatives, FitError, Minimum, minimise
 
 # A parameter this many times above or below its unit is running off: no positive minimiser exists.
 RUNAWAY = 1e6
@@ -31,10 +31,6 @@ TOLERANCE = 3e-5
 Trial = tuple[int, np.ndarray]
 
 
-class FitError(RuntimeError):
-    """A model cannot be fitted to the given customers."""
-
-
 @dataclass(frozen=True)
 class RowLikelihood:
     """One row's log-likelihood, as SQL over its columns and the `parameters`.
@@ -145,9 +141,10 @@ class PenalisedLikelihood(ABC):
         """The unit in which each parameter is penalised."""
         return np.ones(len(self.start))
 
-    def fit_each(self, problems: Sequence[Problem]) -> dict[Problem, PenalisedFit | None]:
-        """Solve all problems at once; None where no positive minimiser is found."""
-        minima = minimise(self._objectives, dict.fromkeys(problems, np.log(self.start)), TOLERANCE, math.log(RUNAWAY))
+    def fit_each(self, problems: Sequence[Problem], may_give_up: bool = False) -> dict[Problem, PenalisedFit | None]:
+        """Solve all problems at once; None where no positive minimiser exists. See `minimise`."""
+        starts = dict.fromkeys(problems, np.log(self.start))
+        minima = minimise(self._objectives, starts, TOLERANCE, math.log(RUNAWAY), may_give_up)
         return {problem: minimum and self._as_fit(problem, minimum) for problem, minimum in minima.items()}
 
     def fit_samples(self, penalizers: Sequence[float]) -> dict[int, PenalisedFit]:
@@ -155,7 +152,8 @@ class PenalisedLikelihood(ABC):
         self._require_customers()
         fits = {}
         for penalizer in penalizers:
-            attempts = self.fit_each([Problem(sample, penalizer) for sample in self.samples if sample not in fits])
+            problems = [Problem(sample, penalizer) for sample in self.samples if sample not in fits]
+            attempts = self.fit_each(problems, may_give_up=True)
             fits |= {problem.sample: fit for problem, fit in attempts.items() if fit}
         if len(fits) < len(self.samples):
             raise FitError(f"the {self.description} does not converge with any penalizer in {list(penalizers)}")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days_between, instant
 from tillwise.functions.numeric import clamp, round_half_even, sum_or_zero
-from tillwise.models.fitting import FitError
-from tillwise.models.newton import Derivatives, minimise_one
+from tillwise.models.newton import Derivatives, FitError, minimise_one
 from tillwise.operators.gaps import lapse_time, purchase_spans, with_next_purchase
 from tillwise.operators.ordering import sort_into_slices, with_running_totals
 from tillwise.operators.split import up_to

@@ -12,6 +12,14 @@ import numpy as np
 MAX_PASSES = 100
 
 
+class FitError(RuntimeError):
+    """A model cannot be fitted to the given customers."""
+
+
+class UnsettledError(FitError):
+    """A search ran out of passes. Unlike one that runs off, it may have had a minimum to find."""
+
+
 class Derivatives(NamedTuple):
     """A function's value, gradient and Hessian at a point."""
 
@@ -73,10 +81,13 @@ def minimise[Key: Hashable](
     starts: Mapping[Key, Sequence[float]],
     tolerance: float,
     bound: float = math.inf,
+    may_give_up: bool = False,
 ) -> dict[Key, Minimum | None]:
     """Minimise several objectives in step, calling `evaluate` once per pass for the unfinished ones.
 
-    A search gives None if it does not settle, or if a coordinate runs off beyond ±`bound`.
+    A search gives None if there is no minimum: a coordinate runs off beyond ±`bound`, or the objective
+    is not finite at the start. One that is still under way after `MAX_PASSES` raises `UnsettledError`,
+    unless the caller has something else to try and so `may_give_up`.
     """
     searches = {key: _Search(np.asarray(start, dtype=float)) for key, start in starts.items()}
     running = dict(searches)
@@ -91,6 +102,8 @@ def minimise[Key: Hashable](
             for key, search in running.items()
             if search.best and not search.converged and np.abs(search.best.point).max() <= bound
         }
+    if running and not may_give_up:
+        raise UnsettledError(f"the fit does not converge within {MAX_PASSES} passes: {list(running)}")
     return {key: search.best if search.converged else None for key, search in searches.items()}
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import local_table
-from tillwise.models.fitting import FitError, RowLikelihood
-from tillwise.models.newton import Derivatives, minimise_one
+from tillwise.models.fitting import RowLikelihood
+from tillwise.models.newton import Derivatives, FitError, minimise_one
 from tillwise.sources.storage import materialise
 
 _LOGISTIC = RowLikelihood(
