@@ -120,8 +120,8 @@ def _invoice_lines(chance: random.Random) -> list[tuple]:
 
 def _extract_lines(chance: random.Random, lines: list[tuple]) -> list[tuple]:
     def field(value: object) -> str:
-        text = "" if value is None else str(value).replace("\n", " ")
-        return '"' + text.replace('"', '""') + '"' if set(text) & set(',"') or chance.random() < 0.1 else text
+        text = "" if value is None else str(value)
+        return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\n') or chance.random() < 0.1 else text
 
     standard = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
     shuffled = 'Till,"CustomerID",country,invoice_id,invoicedate,stockcode,description,price,Price,quantity'
@@ -134,6 +134,7 @@ def _extract_lines(chance: random.Random, lines: list[tuple]) -> list[tuple]:
     ]
     damaged = [None, "", " ", ",,,,,,,", '"","","","","","","",""', "1,2,3", '1,P,"OPEN,1,2011-12-01,1,1,X']
     damaged += ['1,P,6" NAIL,1,2011-12-01,1,1,X', '1,P,"A"B,1,2011-12-01,1,1,X', "1,P,D,1,2011-12-01,1,1,X,", standard]
+    damaged += ['8,P,"TWO\nLINES",1,2011-12-01,1,502,X', "\x1e8,P,50%25 OFF,1,2011-12-01,1,503,X"]
     damaged += [f"9,P,D,{n},2011-12-02,1,500,X" for n in ("dozen", "12.0", "1.2e1", '"1,200"', "1.5", " 7 ", "1e15")]
     damaged += [f"9,P,D,1,2011-12-03T08:00:00,{p},501.0,X" for p in ("£2.95", "n/a", "NaN", "1e999", "+3.", ".5", "1d")]
     damaged += [f"9,P,D,1,{t},1,2,X" for t in ("2011-02-30", "2011-12-01 24:00:00", "2011-12-1", "2011-12-01 08:00")]

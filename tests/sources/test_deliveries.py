@@ -1,16 +1,21 @@
-from tests.support import assert_same_rows
+import gzip
+
+from tests.support import assert_same_rows, column
 from tillwise.functions.literals import local_table
+from tillwise.operators.extracts import parse_extracts
 from tillwise.sources.archive import land_files, restore_line_numbers
 from tillwise.sources.deliveries import read_files
 from tillwise.sources.tables import SCHEMAS
 
+HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
+
 
 def test_a_file_that_is_read_in_many_blocks_keeps_its_line_numbers(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
     texts = [f"line {number}" * (number % 3) for number in range(1, 3_001)]
-    (tmp_path / "sales-12.csv").write_bytes("\r\n".join([*texts, ""]).encode())
-    (tmp_path / "notes.txt").write_text("not a delivery")
+    (tmp_path / "12.csv").write_bytes("\r\n".join([*texts, ""]).encode())
+    (tmp_path / "_notes.txt").write_text("not a delivery")
     lines = read_files(session, str(tmp_path))
     assert lines.rdd.getNumPartitions() > 10
     assert sorted(lines.collect()) == [(12, number, text) for number, text in enumerate(texts, 1)]
@@ -36,3 +41,32 @@ def test_landing_keeps_carriage_returns_and_byte_order_marks(spark, tmp_path):
     archived = [(1, 1, "\ufeffheader"), (1, 2, "in\rside"), (1, 3, "at the end\r"), (1, 4, "")]
     land_files(local_table(spark, archived, SCHEMAS["extract_lines"]), str(tmp_path))
     assert sorted(read_files(spark, str(tmp_path)).collect()) == archived
+
+
+def test_files_that_end_in_the_same_number_keep_their_own_headers(spark, tmp_path):
+    swapped = "Invoice,StockCode,Description,Customer ID,InvoiceDate,Price,Quantity,Country"
+    (tmp_path / "north-20111201.csv").write_text(f"{HEADER}\n1,MUG,,3,2011-12-01,1,555,X\n")
+    (tmp_path / "south-20111201.csv").write_text(f"{swapped}\n2,MUG,,777,2011-12-01,1,2,X\n")
+    (tmp_path / "east-20111202.csv").write_text(f"{HEADER}\n3,MUG,,4,2011-12-02,1,999,X\n")
+    typed = parse_extracts(read_files(spark, str(tmp_path))).typed
+    assert sorted(typed.select("customer_id", "quantity").collect()) == [("555", 3), ("777", 2), ("999", 4)]
+    assert column(typed, "customer_id", "file_id")[-1] == "999"
+
+
+def test_no_file_of_an_inbox_is_passed_over(spark, tmp_path):
+    (tmp_path / "1.CSV").write_text(f"{HEADER}\n1,MUG,,1,2011-12-01,1,1,X\n")
+    (tmp_path / "1.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n2,MUG,,2,2011-12-01,1,1,X\n".encode()))
+    (tmp_path / "notes.txt").write_text("not a delivery")
+    typed, quarantined = parse_extracts(read_files(spark, str(tmp_path)))
+    assert column(typed, "quantity", "quantity") == [1, 2]
+    assert column(quarantined, "line_text", "line_no") == ["not a delivery"]
+
+
+def test_a_record_that_spans_lines_is_quarantined_whole_whether_landed_or_not(spark, tmp_path):
+    # A damaged record, made up for the test.
+    broken = '1,MUG,"TWO\nLINES + 5%",1,2011-12-01,1,1,X'
+    archived = local_table(spark, [(1, 1, HEADER), (1, 2, broken)], SCHEMAS["extract_lines"])
+    land_files(archived, str(tmp_path))
+    for lines in (archived, read_files(spark, str(tmp_path))):
+        typed, quarantined = parse_extracts(lines)
+        assert typed.isEmpty() and quarantined.collect() == [(1, 2, broken, "line break in the record")]

@@ -57,15 +57,28 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 
 def parse_extracts(lines: DataFrame) -> ParsedExtracts:
-    """Split every line by its own file's header. The lines are read more than once."""
-    described = look_up(lines, check_headers(lines), ["file_id"], spread_by=["line_no"])
+    """Split every line by its own file's header, and type the well-formed ones."""
+    texts, quarantined = split_records(lines, check_headers(lines))
+    return ParsedExtracts(type_lines(texts), quarantined)
+
+
+def split_records(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The required columns of the well-formed lines as text, and all other lines with a `reason`.
+
+    This is the one rule for every delivery and sheet. `headers` comes from `check_headers`, and the
+    lines are read more than once.
+    """
+    described = look_up(lines, headers, ["file_id"], spread_by=["line_no"])
     records = described.where((F.col("line_no") > F.col("header_no")) | ~F.col("accepted"))
-    records = evaluated_once(records.withColumn("fields", split_fields(F.col("line_text"))), "fields")
+    spans_lines = F.col("line_text").contains("\n")
+    fields = F.when(~spans_lines, split_fields(F.col("line_text")))
+    records = evaluated_once(records.withColumn("fields", fields), "fields")
     found, width = F.array_size("fields"), F.col("width")
     reason = first_match(
         [
             (~F.col("accepted"), F.concat(F.lit("file lacks columns: "), "missing_columns")),
             (F.coalesce("line_text", F.lit("")) == "", "empty line"),
+            (spans_lines, "line break in the record"),
             (found.isNull(), "bad quoting"),
             (found < width, "too few fields"),
             (found > width, "too many fields"),
@@ -73,7 +86,7 @@ def parse_extracts(lines: DataFrame) -> ParsedExtracts:
     )
     well_formed = records.where(F.col("accepted") & (found == width))
     quarantined = records.select("file_id", "line_no", "line_text", reason.alias("reason")).dropna(subset="reason")
-    return ParsedExtracts(type_lines(_named_fields(well_formed)), quarantined)
+    return _named_fields(well_formed), quarantined
 
 
 def _named_fields(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 SELECT file_id, line_no, line_text,
        CASE WHEN NOT accepted THEN 'file lacks columns: ' || missing_columns
             WHEN coalesce(line_text, '') = '' THEN 'empty line'
+            WHEN contains(line_text, chr(10)) THEN 'line break in the record'
             WHEN fields IS NULL THEN 'bad quoting'
             WHEN len(fields) < 8 + extra_columns THEN 'too few fields'
             WHEN len(fields) > 8 + extra_columns THEN 'too many fields' END AS reason

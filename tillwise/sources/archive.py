@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.extracts import file_headers
 from tillwise.operators.joins import look_up
+from tillwise.sources.deliveries import as_one_line
 from tillwise.sources.storage import find, materialise, move_into, new_workspace
 
 LINES_PER_PART = 250_000
@@ -17,7 +18,7 @@ _LINE_END = "\r\n"
 def land_files(lines: DataFrame, inbox: str, lines_per_part: int = LINES_PER_PART) -> DataFrame:
     """Write archived lines out as CSV files, long ones in parts so that no task writes much.
 
-    A null line, or one that spans lines, lands as an empty line. The result maps the number under
+    A null line lands empty, and one that holds a line feed escaped. The result maps the number under
     which a line will be read (`line_no`) to its `archived_no`, for the lines where these differ.
     """
     spark, parts = lines.sparkSession, _in_parts(lines, lines_per_part)
@@ -48,8 +49,8 @@ def restore_line_numbers(lines: DataFrame, renumbered: DataFrame) -> DataFrame:
 
 def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
     """Each line with its part's `file_name`, the line numbers `skipped` before that part, and its `row` in it."""
-    text, skipped = F.col("line_text"), F.col("skipped")
-    single = lines.withColumn("line_text", F.when(~text.contains("\n"), text).otherwise(""))
+    skipped = F.col("skipped")
+    single = lines.withColumn("line_text", as_one_line(F.col("line_text")))
     offset = F.col("line_no") - F.col("header_no")
     suffix = F.when(skipped > 0, F.concat(F.lit(".from-"), (skipped + 1).cast("string"))).otherwise("")
     return (

@@ -1,53 +1,91 @@
 """Delivered CSV files as numbered lines of text: `file_id`, `line_no` and `line_text`.
 
-A file's id is the number that its name ends with (`sales-20111201.csv`), or else a hash of the
-name. A very long delivery may come in parts that each repeat the header: `735.from-500001.csv`
-continues `735.csv` at line 500,001.
+Every file of an inbox is read, compressed ones too, unless its name starts with `.` or `_`. The id of
+`735.csv` is 735. Any other name gets an id of its own, which ascends with the number that the name
+ends with (`north-20111201.csv`). A very long delivery may come in parts that each repeat the header:
+`735.from-500001.csv` continues `735.csv` at line 500,001.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.operators.joins import look_up
-from tillwise.sources.storage import materialise
+from tillwise.sources.storage import materialise_as_table
 
-_FILE_NAME = r"((?:^-)?[0-9]+)(?:[.]from-([0-9]+))?[.]csv\z"
+# A line that opens with this control character is percent-encoded, and so can hold a line feed.
+ESCAPE_MARK = "\x1e"
+
+_PART_SUFFIX = r"(?i)[.]from-([0-9]+)(?=[.]csv)"
+
+
+def as_one_line(text: Column) -> Column:
+    """Any text as a single line, from which `number_lines` restores it. A null becomes an empty line."""
+    needs_escape = text.contains("\n") | text.startswith(ESCAPE_MARK)
+    return F.when(needs_escape, F.concat(F.lit(ESCAPE_MARK), F.url_encode(text))).otherwise(F.coalesce(text, F.lit("")))
+
+
+def with_origin(scan: DataFrame) -> DataFrame:
+    """The rows of a file source with their `file_name`, and the `block` of it that one task reads."""
+    return scan.selectExpr("*", "_metadata.file_name", "_metadata.file_block_start as block")
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:
-    """The text lines of a folder's CSV files, in batch or as a stream. Large files are read in blocks."""
-    lines = reader.text(inbox, lineSep="\n", pathGlobFilter="*.csv")
-    return lines.selectExpr("_metadata.file_name", "_metadata.file_block_start as block", "value as line_text")
+    """The text lines of a folder's files, in batch or as a stream. Large files are read in blocks."""
+    text = F.col("value")
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return with_origin(reader.text(inbox, lineSep="\n")).withColumn("line_text", without_line_end).drop("value")
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the lines from `scan_files` within their files, without sorting or gathering a file.
+def with_positions(scanned: DataFrame) -> DataFrame:
+    """Give rows from `with_origin` their `position` in their file, from 1, in place of their block."""
+    placed, blocks = _place(scanned)
+    located = look_up(placed, blocks, ["file_name", "block"], spread_by=["place"])
+    return located.withColumn("position", F.col("place") + F.col("shift")).drop("block", "place", "shift")
 
-    A block's lines are consecutive in the task that reads them, so only each block's count is
-    needed to know where the next one starts.
-    """
-    placed = materialise(scanned.withColumn("place", F.monotonically_increasing_id()))
-    blocks = placed.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-    last_position = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    file_id, first_line = (F.regexp_extract("file_name", _FILE_NAME, part).try_cast("bigint") for part in (1, 2))
-    origins = blocks.select(
-        "file_name",
-        "block",
-        F.coalesce(file_id, F.xxhash64("file_name")).alias("file_id"),
-        (last_position - F.col("last_place")).alias("shift"),
-        F.coalesce(first_line - 2, F.lit(0)).alias("skipped"),
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Number the lines from `scan_files` within their deliveries."""
+    placed, blocks = _place(scanned)
+    delivery = F.regexp_replace("file_name", _PART_SUFFIX, "")
+    other = F.min(delivery).over(Window.partitionBy(_file_id(delivery)))
+    clash = F.raise_error(F.format_string("%s and %s get the same id; rename one of them", other, delivery))
+    first_line = F.regexp_extract("file_name", _PART_SUFFIX, 1).try_cast("bigint")
+    origins = blocks.withColumns(
+        {
+            "file_id": F.when(other == delivery, _file_id(delivery)).otherwise(clash),
+            "skipped": F.coalesce(first_line - 2, F.lit(0)),
+        }
     )
     position, text = F.col("place") + F.col("shift"), F.col("line_text")
+    unescaped = F.when(text.startswith(ESCAPE_MARK), F.try_url_decode(F.substr(text, F.lit(2))))
     return look_up(placed, origins, ["file_name", "block"], spread_by=["place"]).select(
         "file_id",
         F.when(position == 1, position).otherwise(position + F.col("skipped")).alias("line_no"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
+        F.coalesce(unescaped, text).alias("line_text"),
     )
 
 
 def read_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The numbered lines of every CSV file in a folder."""
+    """The numbered lines of every file in a folder."""
     return number_lines(scan_files(spark.read, inbox))
+
+
+def _place(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a `place`, and for each block the `shift` that turns a place into a position.
+
+    A block's rows are consecutive in the task that reads them, so only each block's count is needed
+    to know where the next one starts. No file is sorted or gathered.
+    """
+    placed = materialise_as_table(scanned.withColumn("place", F.monotonically_increasing_id()))
+    blocks = placed.groupBy("file_name", "block").agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
+    last_position = F.sum("rows").over(Window.partitionBy("file_name").orderBy("block"))
+    return placed, blocks.select("file_name", "block", (last_position - F.col("last_place")).alias("shift"))
+
+
+def _file_id(name: Column) -> Column:
+    whole_name = F.regexp_extract(name, r"^(0|-?[1-9][0-9]*)[.]csv\z", 1).try_cast("bigint")
+    ending = F.regexp_extract(name, r"(?i)([0-9]+)[.]csv", 1).try_cast("int").cast("bigint")
+    return F.coalesce(whole_name, F.shiftleft(ending, 32) + F.crc32(name), F.xxhash64(name))
