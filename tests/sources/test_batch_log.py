@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import column, table
+from tillwise.operators.joins import fetch_matching
 from tillwise.sources.batch_log import BatchLog, UpsertLog
 from tillwise.sources.outputs import COMPLETE_MARKER
 
@@ -28,14 +29,26 @@ def test_leftovers_are_replaced_but_a_complete_batch_stays(spark, tmp_path):
     assert column(log.read_last(), "id", "id") == [0, 1]
 
 
-def test_a_compacted_copy_has_the_same_rows_and_last_batch(spark, tmp_path):
-    log = BatchLog(spark, f"{tmp_path}/old", "id bigint")
-    for batch_no in range(3):
-        log.write(batch_no, spark.range(batch_no, batch_no + 1))
-    copy = log.compacted(f"{tmp_path}/new")
-    assert (copy.batches(), column(copy.read(), "id", "id")) == ([2], [0, 1, 2])
-    with pytest.raises(FileExistsError):
-        copy.compacted(log.folder)
+def test_appending_merges_folders_and_loses_no_row_or_batch_number(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint, odd bigint", partition_by=("odd",), merge_every=2)
+    numbers = [0, 1, 2, 4, 5, 8, 9]
+    for batch_no in numbers:
+        log.append(batch_no, spark.range(batch_no, batch_no + 1).selectExpr("id", "id % 2 as odd"))
+    assert sorted(log.read().collect()) == [(number, number % 2, number) for number in numbers]
+    assert {path.split("/")[-3] for path in log.read().inputFiles()} == {"merged-0-4-2", "merged-5-8-1", "batch_no=9"}
+    assert column(log.read(after=2), "id", "id") == [4, 5, 8, 9]
+    (tmp_path / "merged-0-4-2" / COMPLETE_MARKER).unlink()
+    assert column(log.read(), "id", "id") == numbers
+
+
+def test_one_key_reads_a_small_part_of_a_long_history(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "key string, id bigint", cluster_by="key", merge_every=4)
+    for batch_no in range(4):
+        log.append(batch_no, spark.range(250_000).selectExpr("string(id * 7919 % 50000) as key", "id"))
+    found = fetch_matching(log.read(), table(spark, [{"key": "31337"}]), "key", spread_by=["id"])
+    assert len(found.collect()) == 20
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 0.05 * 1_000_000
 
 
 def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):

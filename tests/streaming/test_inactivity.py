@@ -1,5 +1,7 @@
 from datetime import datetime, timedelta
 
+import pytest
+
 from tests.support import raw_lines
 from tillwise.streaming.inactivity import alert_on_inactivity, stored_alerts
 
@@ -25,10 +27,11 @@ def test_other_peoples_purchases_move_the_clock(spark, feed):
     assert standing(spark, feed) == {("quiet", 0, None)}
 
 
-def test_late_lines_correct_and_withdraw_alerts(spark, feed):
+@pytest.mark.parametrize("after_writes", [1, 2])
+def test_late_lines_correct_and_withdraw_alerts(spark, feed, after_writes):
     feed.deliver(alert_on_inactivity, bought(spark, ("a", 0), ("a", 60), ("a", 300)))
     assert standing(spark, feed) == {("a", 60, 240)}
-    feed.deliver_with_a_crash(alert_on_inactivity, bought(spark, ("a", 10), ("a", 150)), after_writes=1)
+    feed.deliver_with_a_crash(alert_on_inactivity, bought(spark, ("a", 10), ("a", 150)), after_writes)
     assert standing(spark, feed) == {("a", 60, 90), ("a", 150, 150)}
     feed.deliver(alert_on_inactivity, bought(spark, ("a", 5), ("a", 149), ("a", 225)))
     assert standing(spark, feed) == set()

@@ -21,6 +21,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 # In a salted join, no key brings a task more than a quarter of its fair load.
 SHARES_PER_PARTITION = 4
 
+# Up to so many wanted keys become a filter that reaches the scan.
+MOST_LISTED_KEYS = 1_000
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
@@ -60,6 +63,20 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, key: str, spread_by: Seque
     return look_up(rows, marks, [key], spread_by).where("_wanted").drop("_wanted")
 
 
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in order of a key, so that files written from them can be skipped. A hot key spans tasks."""
+    return rows.repartitionByRange(key, F.xxhash64(*rows.columns)).sortWithinPartitions(key)
+
+
+def fetch_matching(stored: DataFrame, wanted: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """`keep_matching` for files that are sorted by the key. For a few keys only their pages are read."""
+    keys = materialise(wanted.select(key).distinct())
+    listed = [row[0] for row in keys.take(MOST_LISTED_KEYS + 1)]
+    if len(listed) <= MOST_LISTED_KEYS:
+        return stored.where(F.col(key).isin(listed))
+    return keep_matching(stored, keys, key, spread_by)
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """The measured size of a table: 8 bytes per value, plus the length of texts and nested values."""
     lengths = [

@@ -57,8 +57,8 @@ def stream_ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_what_if_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every what-if request, each scored on its own."""
     folder, model = new_workspace(spark, "stream"), inputs.model(spark, data_dir)
-    saved = score_for_decisions(inputs.behaviour(spark, data_dir), model)
-    thresholds = segment_thresholds(saved)
+    scored = score_for_decisions(inputs.behaviour(spark, data_dir), model)
+    saved, thresholds = requests.store_for_requests(scored), segment_thresholds(scored)
     job = partial(requests.answer_requests, customers=saved, model=model, thresholds=thresholds, folder=folder)
     replay(read_table(spark, data_dir, "score_requests"), folder, job)
     return requests.stored_answers(spark, folder)

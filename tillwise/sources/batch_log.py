@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillwise.functions.literals import local_table
-from tillwise.operators.joins import keep_matching
-from tillwise.sources.outputs import COMPLETE_MARKER, replacing
-from tillwise.sources.storage import exists, find, materialise
+from tillwise.operators.joins import clustered, fetch_matching, stack
+from tillwise.sources.outputs import is_complete, replacing
+from tillwise.sources.storage import find, materialise
+
+
+class _Part(NamedTuple):
+    """The folder of the batches from `first` to `last`, whose rows have been merged `level` times."""
+
+    first: int
+    last: int
+    level: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"merged-{self.first}-{self.last}-{self.level}" if self.level else f"batch_no={self.first}"
 
 
 @dataclass(frozen=True)
@@ -19,52 +31,80 @@ class BatchLog:
     """One folder per batch. Readers see only complete batches, and a new batch never touches older ones.
 
     A job that stops while writing therefore leaves the table as it was. One job writes at a time.
+    Files are sorted by `cluster_by`, so that a filter on that column reads a small part of them.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     partition_by: tuple[str, ...] = ()
-
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        markers = find(self.spark, f"{self.folder}/batch_no=*/{COMPLETE_MARKER}")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch_no=")) for marker in markers)
+    cluster_by: str | None = None
+    merge_every: int = 16
 
     def last_batch(self) -> int:
         """The highest complete batch number, -1 for an empty table."""
-        return max(self.batches(), default=-1)
+        newest_first = sorted(self._listed(), key=lambda part: -part.last)
+        return next((part.last for part in newest_first if self._is_complete(part)), -1)
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Store a batch, over whatever an interrupted attempt left of it. A complete batch stays as it is."""
-        if batch_no not in self.batches():
-            laid_out = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-            replacing(laid_out).partitionBy(*self.partition_by).parquet(f"{self.folder}/batch_no={batch_no}")
+        if batch_no > self.last_batch():
+            self._store(_Part(batch_no, batch_no), rows)
+
+    def append(self, batch_no: int, rows: DataFrame) -> None:
+        """`write` for a table whose old batches stay in use, which therefore has to be compacted.
+
+        Every `merge_every` folders of one level are copied into one of the next. Readers thus open a
+        number of folders, and each row is copied a number of times, that grows with the logarithm of
+        the batches. Folders that have been merged are never read again, and can be archived.
+        """
+        self.write(batch_no, rows)
+        while True:
+            newest = self._parts()[-self.merge_every :]
+            if len(newest) < self.merge_every or newest[0].level != newest[-1].level:
+                return
+            rows = self.read(after=newest[0].first - 1)
+            merged = _Part(newest[0].first, newest[-1].last, newest[0].level + 1)
+            self._store(merged, clustered(rows, self.cluster_by) if self.cluster_by else rows)
 
     def read(self, after: int = -1) -> DataFrame:
         """The rows of the complete batches with a number above `after`, each with its `batch_no`."""
-        paths = [f"{self.folder}/batch_no={number}" for number in self.batches() if number > after]
-        schema = f"{self.schema}, batch_no bigint"
-        if not paths:
-            return local_table(self.spark, [], schema)
-        stored = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
-        return stored.select(*StructType.fromDDL(schema).names)
+        parts, schema = self._parts(after), f"{self.schema}, batch_no bigint"
+        tables = [self.spark.read.schema(schema).parquet(self._path(part)) for part in parts if part.level]
+        if singles := [self._path(part) for part in parts if not part.level]:
+            tables.append(self.spark.read.schema(schema).option("basePath", self.folder).parquet(*singles))
+        return stack([local_table(self.spark, [], schema), *tables]).where(F.col("batch_no") > after)
 
     def read_last(self) -> DataFrame:
-        """The newest batch alone, for a table whose batches are whole snapshots."""
+        """The newest batch alone."""
         return self.read(after=self.last_batch() - 1).drop("batch_no")
 
-    def compacted(self, new_folder: str) -> BatchLog:
-        """A copy of an insert-only table with all rows in one batch, which keeps the last batch's number.
+    def _listed(self) -> list[_Part]:
+        names = (path.rsplit("/", 1)[-1] for path in find(self.spark, f"{self.folder}/{{batch_no=,merged-}}*"))
+        numbers = ([int(number) for number in name.replace("=", "-").split("-")[1:]] for name in names)
+        return [_Part(*own) if len(own) > 1 else _Part(own[0], own[0]) for own in numbers]
 
-        Make it while the table's jobs are stopped and up to date. They can then carry on with the copy.
-        """
-        copy = replace(self, folder=new_folder)
-        if exists(self.spark, new_folder):
-            raise FileExistsError(f"{new_folder} is taken")
-        if self.batches():
-            copy.write(self.last_batch(), self.read().drop("batch_no"))
-        return copy
+    def _parts(self, after: int = -1) -> list[_Part]:
+        """The fewest complete folders that hold all batches above `after`, oldest first."""
+        parts = []
+        for part in sorted(self._listed(), key=lambda part: (part.first, -part.last)):
+            if part.last > after and self._is_complete(part):
+                parts.append(part)
+                after = part.last
+        return parts
+
+    def _store(self, part: _Part, rows: DataFrame) -> None:
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.cluster_by)
+        replacing(rows).partitionBy(*self.partition_by).parquet(self._path(part))
+
+    def _is_complete(self, part: _Part) -> bool:
+        return is_complete(self.spark, self._path(part))
+
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/{part.name}"
 
 
 @dataclass(frozen=True)
@@ -87,7 +127,7 @@ class UpsertLog:
         """The current row of every key, or of the keys that occur in `only`."""
         rows = self.versions()
         if only is not None:
-            rows = keep_matching(rows, only, self.key, spread_by=["batch_no"])
+            rows = fetch_matching(rows, only, self.key, spread_by=["batch_no"])
         values = F.struct(*rows.drop(self.key, "batch_no").columns)
         return rows.groupBy(self.key).agg(F.max_by(values, "batch_no").alias("newest")).select(self.key, "newest.*")
 
@@ -95,7 +135,7 @@ class UpsertLog:
         """Replace or add rows. Repeating a complete batch changes nothing."""
         if 0 <= self.log.last_batch() < self._run_start(batch_no):
             changed = materialise(changed)
-            changed = changed.unionByName(self.read().join(changed, self.key, "left_anti"))
+            changed = clustered(changed.unionByName(self.read().join(changed, self.key, "left_anti")), self.key)
         self.log.write(batch_no, changed)
 
     def _run_start(self, batch_no: int) -> int:

@@ -48,7 +48,7 @@ class Ledger:
         """
         stored, batch_no = self.lines(), self.log.last_batch() + 1
         incoming = distinct_lines.select(*stored.columns)
-        self.log.write(batch_no, _not_yet_in(stored, materialise(incoming)) if batch_no else incoming)
+        self.log.append(batch_no, _not_yet_in(stored, materialise(incoming)) if batch_no else incoming)
         return batch_no
 
 

@@ -13,15 +13,18 @@ from tillwise.streaming.running import StreamingJob, watch_folder
 MOST_ROWS_PER_FILE = 5_000_000
 FILES_PER_BATCH = 8
 
+# With the rows per file, this bounds a batch: a larger table takes more batches.
+MOST_FILES_PER_BATCH = 1_000
+
 
 def deliver_in_waves(
     spark: SparkSession, files: Sequence[str], inbox: str, job: Callable[[int], StreamingJob], batches: int = 3
 ) -> None:
     """Move files into a watched folder, in two waves with a stop and a restart of the job between them.
 
-    `job` is given the number of files per batch.
+    `job` is given the number of files per batch, which makes `batches` of them or more.
     """
-    per_batch = max(math.ceil(len(files) / batches), 1)
+    per_batch = min(max(math.ceil(len(files) / batches), 1), MOST_FILES_PER_BATCH)
     first_wave = per_batch * math.ceil(batches / 2)
     for wave in (files[:first_wave], files[first_wave:]):
         move_into(spark, inbox, {path.rsplit("/", 1)[-1]: path for path in wave})

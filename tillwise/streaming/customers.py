@@ -2,7 +2,8 @@
 
 A late line can rewrite a customer's past, so no fixed-size state per customer would do, and a
 wholesale account's state would not fit a task. Instead each batch's new lines are reduced to
-receipts in a log, and the customers that it touches are summarised again from there.
+receipts in a log, and the customers that it touches are summarised again from there. The log is
+sorted by customer and compacts itself, so a small batch reads little of it however long it grows.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.features import RECEIPT_SCHEMA, purchase_summary, roll_up_receipts
-from tillwise.operators.joins import keep_matching
+from tillwise.operators.joins import fetch_matching
 from tillwise.settings import CleaningRules
 from tillwise.sources.batch_log import BatchLog, UpsertLog
 from tillwise.streaming.purchases import arriving_purchases, streamed_ledger
@@ -31,20 +32,26 @@ def summarise_customers(raw: DataFrame, folder: str, rules: CleaningRules = Clea
     def upsert(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         ledger, summaries = streamed_ledger(spark, folder), _summaries(spark, folder)
-        receipts = BatchLog(spark, f"{folder}/receipts", RECEIPT_SCHEMA)
+        receipts = receipt_log(spark, folder)
         batch_no = ledger.insert_new(batch.distinct())
-        receipts.write(batch_no, roll_up_receipts(ledger.lines(after=receipts.last_batch())))
+        receipts.append(batch_no, roll_up_receipts(ledger.lines(after=receipts.last_batch())))
         touched = receipts.read(after=summaries.log.last_batch())
-        history = keep_matching(receipts.read(), touched, "customer_id", spread_by=["invoice_id", "transaction_date"])
+        history = fetch_matching(receipts.read(), touched, "customer_id", spread_by=["invoice_id", "transaction_date"])
         summaries.upsert(batch_no, purchase_summary(history))
 
     return StreamingJob(arriving_purchases(raw, rules), folder, upsert)
 
 
+def receipt_log(spark: SparkSession, folder: str) -> BatchLog:
+    """All receipts so far."""
+    return BatchLog(spark, f"{folder}/receipts", RECEIPT_SCHEMA, cluster_by="customer_id")
+
+
 def stored_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's current purchase summary."""
     return _summaries(spark, folder).read()
 
 
 def _summaries(spark: SparkSession, folder: str) -> UpsertLog:
-    return UpsertLog(BatchLog(spark, f"{folder}/customer_summaries", _SUMMARY_SCHEMA), "customer_id")
+    log = BatchLog(spark, f"{folder}/customer_summaries", _SUMMARY_SCHEMA, cluster_by="customer_id")
+    return UpsertLog(log, "customer_id")

@@ -1,7 +1,8 @@
 """Alerts on customers who have gone silent, kept correct under late lines.
 
-The stored table is the job's only state: one row per customer with their active spells. Spells
-are months apart, so that row is small even for an account that buys every minute.
+The job's state is two stored tables. One has a row per customer with their active spells, sorted by
+customer. Spells are months apart, so that row is small even for an account that buys every minute.
+The other is a diary of latest purchases, sorted by time, which tells whose silence falls due next.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ _ALERTS_SCHEMA = (
     "customer_id string, latest_at timestamp_ntz, "
     f"spells array<struct<{', '.join(f'{name}: timestamp_ntz' for name in _SPELL_FIELDS)}>>"
 )
+_DIARY_SCHEMA = "customer_id string, latest_at timestamp_ntz, clock timestamp_ntz"
 
 
 def alert_on_inactivity(
@@ -41,13 +43,17 @@ def alert_on_inactivity(
         (newest,) = spans.agg(F.max("last_at")).first()
         if newest is None:
             return
-        (clock,) = alerts.versions().agg(F.max("latest_at")).first()
-        if clock is not None:
-            newest, gap = max(newest, clock), timedelta(days=gap_days)
-            lapsing = alerts.versions().where(F.col("latest_at").between(instant(clock - gap), instant(newest - gap)))
+        diary = BatchLog(batch.sparkSession, f"{folder}/diary", _DIARY_SCHEMA, cluster_by="latest_at")
+        if last_entry := diary.read_last().first():
+            newest, gap = max(newest, last_entry.clock), timedelta(days=gap_days)
+            falls_due = F.col("latest_at").between(instant(last_entry.clock - gap), instant(newest - gap))
+            lapsing = diary.read().where(falls_due)
             revisited = alerts.read(only=spans.select("customer_id").union(lapsing.select("customer_id")))
             spans = spans.unionByName(_spells(revisited).select(*spans.columns))
-        alerts.upsert(batch_id, _customer_rows(spans, newest, gap_days))
+        changed = materialise(_customer_rows(spans, newest, gap_days))
+        alerts.upsert(batch_id, changed)
+        # The clock moves last, so a batch that is repeated revisits the same customers.
+        diary.append(batch_id, changed.select("customer_id", "latest_at", instant(newest).alias("clock")))
 
     return StreamingJob(arriving_purchases(raw, rules).select("customer_id", "transaction_date"), folder, upsert)
 
@@ -78,4 +84,5 @@ def _spells(customer_rows: DataFrame) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, folder: str) -> UpsertLog:
-    return UpsertLog(BatchLog(spark, f"{folder}/inactivity_alerts", _ALERTS_SCHEMA), "customer_id")
+    log = BatchLog(spark, f"{folder}/inactivity_alerts", _ALERTS_SCHEMA, cluster_by="customer_id")
+    return UpsertLog(log, "customer_id")

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.models.value import ValueModel
+from tillwise.operators.features import BEHAVIOUR_COLUMNS
+from tillwise.operators.joins import clustered, fetch_matching
 from tillwise.operators.segments import Thresholds
 from tillwise.plans.scoring import ANSWER_SCHEMA, answer_separately
 from tillwise.settings import Settings
 from tillwise.sources.batch_log import BatchLog
-from tillwise.sources.storage import materialise
+from tillwise.sources.storage import materialise, materialise_as_table
 from tillwise.streaming.running import StreamingJob
 
 
+def store_for_requests(customers: DataFrame) -> DataFrame:
+    """The customers' behaviour in files sorted by id, of which a batch reads only what it asks about."""
+    return materialise_as_table(clustered(customers.select("customer_id", *BEHAVIOUR_COLUMNS), "customer_id"))
+
+
 def answer_requests(
     requests: DataFrame,
     customers: DataFrame,
@@ -24,7 +31,8 @@ def answer_requests(
 ) -> StreamingJob:
     """Append one answer per request id, each scored on its own against the saved customers' cut-offs.
 
-    Repeats are recognised in the stored answers, of which only the batch's range of ids is read.
+    `customers` should come from `store_for_requests`. Repeats are recognised in the stored answers,
+    of which only the batch's range of ids is read.
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
@@ -32,7 +40,8 @@ def answer_requests(
         lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
         answered = answers.read().where(F.col("request_id").between(lowest, highest))
         fresh = materialise(batch.distinct().join(answered, "request_id", "left_anti"))
-        answers.write(batch_id, answer_separately(fresh, customers, model, thresholds, settings))
+        named = fetch_matching(customers, fresh, "customer_id", spread_by=["customer_id"])
+        answers.append(batch_id, answer_separately(fresh, named, model, thresholds, settings))
 
     return StreamingJob(requests, folder, answer)
 
@@ -43,4 +52,4 @@ def stored_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _answers(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, f"{folder}/answers", ANSWER_SCHEMA)
+    return BatchLog(spark, f"{folder}/answers", ANSWER_SCHEMA, cluster_by="request_id")
