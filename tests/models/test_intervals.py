@@ -3,6 +3,7 @@ import pytest
 
 from tests.support import customers, frame
 from tillwise.models.intervals import basket_shape, with_intervals
+from tillwise.settings import ModelSettings
 
 PURCHASES = [0.0, 0.105, 0.106, 0.3, 1.0, 2.302, 2.303, 2.5, 8.0, 75.0, 300.0, 4_000.0]
 
@@ -24,7 +25,8 @@ def scored(spark, baskets):
 
 @pytest.mark.parametrize(("shape", "level"), [(0.5, 80), (4.0, 80), (9.0, 95), (20.0, 80)])
 def test_bounds_are_the_quantiles_of_many_draws(spark, shape, level):
-    intervals = frame(with_intervals(scored(spark, BASKETS[shape]), level=level / 100), "customer_id")
+    settings = ModelSettings(interval_level=level / 100)
+    intervals = frame(with_intervals(scored(spark, BASKETS[shape]), settings), "customer_id")
     assert set(intervals.gamma_shape) == {shape}
     draw = np.random.default_rng(6)
     for _, row in intervals.iterrows():

@@ -1,13 +1,9 @@
-import math
-from itertools import accumulate
+from datetime import date, datetime, timedelta
 
-import numpy as np
-import pytest
-
-from tests.support import by_key, customers
+from tests.support import customers, purchases
 from tillwise.functions.literals import local_table
-from tillwise.operators.campaign_ranges import campaign_ranges
-from tillwise.operators.campaigns import campaign_plan, size_scenarios
+from tillwise.operators.campaigns import campaign_plan, campaign_ranges, size_scenarios
+from tillwise.operators.followup import campaign_followup
 from tillwise.sources.tables import SCHEMAS
 
 SIZED = (
@@ -30,32 +26,25 @@ def test_plan_by_hand(spark):
     ]
 
 
-@pytest.mark.parametrize(("size", "rate", "basket"), [(7, 0.3, 6.0), (500, 0.16, 65.0), (2_000_000, 0.025, 190.0)])
-def test_ranges_agree_with_a_million_draws(spark, size, rate, basket):
-    (found,) = campaign_ranges(local_table(spark, [(1, size, rate, basket, 0.15, 250.0, 0.2)], SIZED)).collect()
-    draw = np.random.default_rng(0)
-    responders = draw.binomial(size, rate, 1_000_000)
-    net = responders * np.maximum(draw.normal(basket, 0.2 * basket, 1_000_000), 5) * 0.85 - 250 - 0.2 * size
-    drawn = np.quantile(net, [0.1, 0.9])
-    assert [found.net_value_low, found.net_value_high] == pytest.approx(drawn, abs=0.02 * net.std())
-    expected = np.quantile(responders, [0.1, 0.9])
-    assert [found.responders_low, found.responders_high] == pytest.approx(expected, abs=0.02 * responders.std())
-    assert found.break_even_response_rate * size * basket * 0.85 == pytest.approx(250 + 0.2 * size)
-
-
-def test_responder_range_is_the_exact_binomial_one(spark):
-    sized = local_table(spark, [(n, n, 0.37, 45.0, 0.1, 0.0, 0.0) for n in range(60)], SIZED)
-    found = by_key(campaign_ranges(sized), "scenario_id")
-    for n, row in found.items():
-        cdf = list(accumulate(math.comb(n, k) * 0.37**k * 0.63 ** (n - k) for k in range(n + 1)))
-        assert [row.responders_low, row.responders_high] == np.searchsorted(cdf, [0.1, 0.9]).tolist()
-
-
-def test_ranges_of_certain_and_impossible_scenarios(spark):
-    cases = [(0, 0.2), (90, 0.0), (90, 1.0), (90, 1.5)]
-    rows = [(n, size, rate, 45.0, 0.1, 250.0, 1.0) for n, (size, rate) in enumerate(cases)]
-    found = by_key(campaign_ranges(local_table(spark, rows, SIZED)), "scenario_id")
-    assert found[0][2:] == (0, 0, -250.0, -250.0, None)
-    assert found[1][2:6] == (0, 0, -340.0, -340.0)
-    assert found[2][2:4] == (90, 90)
-    assert found[3][2:6] == (None, None, None, None)
+def test_stakes_and_break_even_by_hand(spark):
+    rows = [(1, 100, 0.2, 50.0, 0.1, 250.0, 2.0), (2, 0, 0.2, 50.0, 0.1, 250.0, 2.0), (3, 10, 0.2, 50.0, 1.0, 0.0, 1.0)]
+    assert sorted(campaign_ranges(local_table(spark, rows, SIZED)).collect()) == [
+        (1, 100, -450.0, 4_050.0, 0.1),
+        (2, 0, -250.0, -250.0, None),
+        (3, 10, -10.0, -10.0, None),
+    ]
+
+
+def test_followup_windows_exclude_their_first_instant_and_include_their_last(spark):
+    start = datetime(2010, 6, 1)
+    visits = [("a", -90, 1), ("a", -89.9, 2), ("a", 0, 4), ("a", 0.1, 8), ("a", 90, 16), ("a", 90.1, 32)]
+    visits += [("b", -100, 1), ("c", -1, 5), ("c", 3, 7), ("newcomer", 0.1, 9)]
+    lines = ({"customer_id": who, "invoicedate": start + timedelta(day), "quantity": n} for who, day, n in visits)
+    log = [("X", start.date(), who) for who in ("a", "a", "newcomer", "nobody")] + [("Y", date(2010, 6, 2), "nobody")]
+    contacts = local_table(spark, log, "campaign_id string, campaign_date date, customer_id string")
+    assert [row[2:] for row in sorted(campaign_followup(purchases(spark, *lines), contacts).collect())] == [
+        (False, 2, 1, 50.0, 70.0, 10.0, True),
+        (True, 1, 1, 60.0, 240.0, 180.0, True),
+        (False, 4, 2, 260.0, 550.0, 72.5, False),
+        (True, 0, 0, 0.0, 0.0, None, False),
+    ]

@@ -10,6 +10,7 @@ from tillwise.operators.features import (
     customer_behaviour,
     customer_features,
     snapshot_at,
+    traced_features,
 )
 from tillwise.operators.rfm import with_rfm_scores
 from tillwise.operators.split import LeakError, check_features_precede, check_no_leak
@@ -70,7 +71,14 @@ def test_leaks_are_caught(history):
     with pytest.raises(LeakError, match="holdout lines"):
         check_no_leak(history.limit(0), history, CUTOFF)
     with pytest.raises(LeakError, match="features"):
-        check_features_precede(customer_features(history), CUTOFF)
+        check_features_precede(traced_features(history, CUTOFF + timedelta(days=900)), CUTOFF)
+
+
+def test_an_order_that_straddles_the_cutoff_is_a_leak(spark):
+    order = purchases(spark, {"invoicedate": days_before_cutoff(1)}, {"invoicedate": days_before_cutoff(-1)})
+    check_features_precede(traced_features(order, CUTOFF), CUTOFF)
+    with pytest.raises(LeakError, match="features"):
+        check_features_precede(traced_features(order, days_before_cutoff(-2)), CUTOFF)
 
 
 def test_rfm_bands_by_rank_and_recency_by_quantile(spark):

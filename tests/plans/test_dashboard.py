@@ -3,6 +3,7 @@ import shutil
 import pytest
 
 from tests.support import assert_same_rows, frame, read_csv_file
+from tillwise.operators.actions import CONTACT_COLUMNS
 from tillwise.operators.segments import DORMANT
 from tillwise.plans.dashboard import VIEWS, Dashboard
 from tillwise.sources.outputs import MissingTableError
@@ -53,8 +54,9 @@ def test_a_customer_is_shown_with_their_latest_lines(dashboard, customers, small
 def test_rescoring_repeats_the_saved_scores_until_something_is_edited(dashboard, customers):
     best = customers.clv_expected_90d.idxmax()
     (same,) = dashboard.rescore(best).collect()
-    for name in ("p_alive", "clv_expected_90d", "inactivity_prob_90d", "action_segment", "nba_recommended_action"):
+    for name in ("p_alive", "clv_expected_90d", "inactivity_prob_90d", "action_segment", *CONTACT_COLUMNS):
         assert same[name] == customers.at[best, name]
+    assert same.clv_lower_80pct < same.clv_expected_90d < same.clv_upper_80pct and same.nba_confidence
     (lapsed,) = dashboard.rescore(best, days_since_last_purchase=900).collect()
     assert (lapsed.customer_tenure_days, lapsed.inactivity_prob_90d, lapsed.action_segment) == (901, 1, DORMANT)
     assert dashboard.rescore("nobody").isEmpty()
@@ -66,12 +68,19 @@ def test_an_impossible_edit_is_refused(dashboard, edit):
         dashboard.rescore("anybody", **edit)
 
 
-def test_scenarios_are_costed_as_in_the_run_and_get_ranges(spark, dashboard, small_dir, finished_run):
+def test_scenarios_are_costed_as_in_the_run(spark, dashboard, small_dir, finished_run):
     tables = (read_table(spark, small_dir, name) for name in ("campaign_scenarios", "channel_costs"))
     plan = frame(dashboard.campaigns(*tables), "scenario_id")
     exported = read_csv_file(finished_run / "campaign_plan.csv")
     assert plan.net_value.tolist() == [float(row["net_value"]) for row in exported]
-    assert (plan.net_value_low <= plan.net_value_high).all()
+    assert (plan.break_even_response_rate.dropna() >= 0).all()
+
+
+def test_cohorts_and_periods_can_be_chosen(dashboard):
+    points = dashboard.cohort_curves(heat_periods=2, curve_cohorts=["2010-03"], revenue_periods=0).collect()
+    assert {row.cohort_month for row in points if row.chart == "retention"} == {"2010-03"}
+    others = {(row.chart, row.cohort_period) for row in points if row.chart != "retention"}
+    assert others == {("heat", 0), ("heat", 1), ("revenue", 0)}
 
 
 def test_an_unpublished_report_is_named(spark, tmp_path):

@@ -21,9 +21,9 @@ def test_the_report_counts_customers_per_segment_and_action(finished_run, scored
         assert reported == Counter(row[name] for row in scored.collect())
 
 
-def test_a_look_up_needs_the_saved_table(spark, tmp_path):
+def test_a_look_up_needs_the_saved_table(spark, small_dir, tmp_path):
     with pytest.raises(MissingTableError, match=CUSTOMER_TABLE):
-        score_requested(customers(spark, {}), MODEL, {}, str(tmp_path))
+        score_requested(customers(spark, {}), read_table(spark, small_dir, "stored_models"), {}, str(tmp_path))
 
 
 def test_what_if_leaves_the_saved_table_alone_and_can_be_repeated(spark, small_dir, scored, tmp_path):

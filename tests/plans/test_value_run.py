@@ -1,9 +1,12 @@
 import shutil
+from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
 from tests.support import Definitions, assert_same_rows, file_stamps, frame, read_csv_file, read_json_file
 from tillwise.plans import value_run
+from tillwise.plans.dashboard import Dashboard
 from tillwise.plans.value_run import OUTPUTS, STAGE_TABLES, run_valuation
 from tillwise.settings import CleaningRules, ModelSettings, ReportSettings, SegmentRules, Settings
 from tillwise.sources.model_store import ModelStore
@@ -71,16 +74,28 @@ def test_settings_reach_every_stage(spark, small_dir, finished_run, tmp_path):
     lenient = CleaningRules(
         drop_missing_customer_id=False, exclude_cancellations=False, min_quantity=-100, pseudonymise_customers=True
     )
+    half_yearly = ModelSettings(horizon_days=(90, 180, 730), decision_days=180, interval_level=0.9)
     settings = Settings(
-        cleaning=lenient,
-        models=ModelSettings(count_open_gap=True, horizon_days=(90, 730), inactivity_days=(90,)),
-        reports=ReportSettings(rfm_bands=10, cohort_periods=2),
+        cleaning=replace(lenient, last_valid_date=datetime(2012, 5, 31)),
+        models=replace(half_yearly, count_open_gap=True, inactivity_days=(90,)),
+        reports=ReportSettings(rfm_bands=10),
     )
     customers = frame(run_valuation(spark, small_dir, str(tmp_path), settings).customers, "customer_id")
     assert customers.index.str.fullmatch(r"CUST_\d{6}").all() and not customers.isna().any(axis=None)
     assert (customers.clv_expected_730d >= customers.clv_expected_90d).all()
     assert customers.f_score.max() == 10
-    assert list(read_csv_file(tmp_path / "retention_matrix.csv")[0])[-1] == "period_2"
+    assert list(read_csv_file(tmp_path / "retention_matrix.csv")[0])[-1] == "period_29"
+    assert (customers.horizon_days == 180).all() and (customers.clv_lower_90pct <= customers.clv_upper_90pct).all()
+    assert customers.high_clv.iloc[0] == pytest.approx(customers.clv_expected_180d.quantile(0.75))
+    dashboard = Dashboard(spark, str(tmp_path))
+    assert "clv_expected_180d" in {row.feature for row in dashboard.drift().collect()}
+    assert {row.actuals for row in dashboard.coverage().collect()} == {"holdout", "180d"}
+    best = customers.clv_expected_180d.idxmax()
+    assert dashboard.rescore(best).first().nba_reason == customers.nba_reason[best]
+    whole = next(row for row in read_csv_file(tmp_path / "campaign_plan.csv") if int(row["targeted_customers"]))
+    values = customers[customers.action_segment == whole["target_segment"]].clv_expected_180d
+    expected = values.nlargest(int(whole["targeted_customers"])).mean()
+    assert float(whole["avg_target_customer_clv"]) == pytest.approx(expected, abs=0.006)
     usual, with_open_gaps = (ModelStore(spark, f"{run}/models").evidence(1, "fit") for run in (finished_run, tmp_path))
     assert with_open_gaps.first().inactivity_events > usual.first().inactivity_events
 

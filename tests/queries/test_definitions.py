@@ -1,12 +1,10 @@
 """Every query that has a SQL definition returns exactly its rows."""
 
-import re
-
 import duckdb
 import pytest
 
 from tests.queries.running import run_selected
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, recorded_plans
 from tillwise.operators.joins import BROADCAST_OPTION
 from tillwise.queries.catalogue import all_queries
 from tillwise.queries.definitions import defined_names, sql_for, steps_of
@@ -14,10 +12,18 @@ from tillwise.sources.tables import SCHEMAS
 
 DEFINED = [name for name in all_queries() if name in defined_names()]
 
+UNSCALABLE_NODES = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def executed_plans():
+    return []
+
 
 @pytest.fixture(scope="module")
-def on_small_tables(request, spark, small_dir):
-    return run_selected(request, spark, small_dir)
+def on_small_tables(request, spark, small_dir, executed_plans):
+    with recorded_plans(executed_plans):
+        return run_selected(request, spark, small_dir)
 
 
 @pytest.fixture(scope="module")
@@ -45,9 +51,10 @@ def test_query_equals_its_definition_on_awkward_rows(on_awkward_tables, awkward,
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_final_plan_has_no_cross_join_and_no_python_per_row(on_small_tables, capsys, name):
-    on_small_tables[name].result().table.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+def test_no_stage_has_a_cross_join_or_python_per_row(on_small_tables, executed_plans, name):
+    on_small_tables[name].result()
+    assert len(executed_plans) >= len(on_small_tables)
+    assert not [plan for plan in executed_plans if any(node in plan for node in UNSCALABLE_NODES)]
 
 
 def test_assembled_statement_stands_alone(small):

@@ -9,9 +9,12 @@ import pytest
 from tests import textbook
 from tests.support import frame
 from tillwise.operators.cohorts import approx_cohort_summary
+from tillwise.operators.segments import CUT_OFFS
 from tillwise.operators.views import sample_customers
 from tillwise.queries import campaigns, cohorts, decisions, evaluation, features, scoring, views
 
+DECISION_RULES = ["segments", "actions", "channels"]
+
 
 @pytest.fixture(scope="module", params=["small", "awkward"])
 def tables(request):
@@ -37,6 +40,17 @@ def assert_shared_columns_equal(result, *others):
         pd.testing.assert_frame_equal(result[shared], other[shared], check_exact=True)
 
 
+def assert_quantiles(lowers, uppers, scores, shape, days, tail):
+    draw = np.random.default_rng(9)
+    for lower, upper, purchases, basket in zip(
+        lowers, uppers, scores[f"exp_purchases_{days}d"], scores.exp_avg_monetary, strict=True
+    ):
+        values = draw.poisson(min(purchases, 300), 20_000) * draw.gamma(shape, min(basket, 20_000) / shape, 20_000)
+        levels = np.array([tail, tail, 1 - tail, 1 - tail]) + [-0.015, 0.015] * 2
+        limits = np.quantile(values, levels) * 1.01 ** (-days / 60) + [-0.005, 0.005] * 2
+        assert limits[0] <= lower <= limits[1] and limits[2] <= upper <= limits[3]
+
+
 def test_clv_intervals(tables, intervals):
     scores = tables.frame("discounted_clv", "customer_id")
     baskets = scores.exp_avg_monetary.clip(upper=20_000)
@@ -192,5 +206,32 @@ def test_campaign_ranges_surround_the_plan(spark, tables):
     ranges = frame(campaigns.campaign_ranges(spark, tables.data_dir), "scenario_id")
     plan = tables.frame("campaign_plan", "scenario_id")
     assert_shared_columns_equal(ranges, plan)
-    assert plan.expected_responders.between(ranges.responders_low, ranges.responders_high).all()
-    assert (ranges.net_value_low <= ranges.net_value_high).all()
+    ends = ranges[["net_value_no_response", "net_value_full_response"]]
+    assert plan.net_value.between(ends.min(axis=1), ends.max(axis=1)).all()
+
+
+def test_decisions_by_horizon(spark, tables):
+    found = decisions.decisions_by_horizon(spark, tables.data_dir)
+    for days in (30, 90, 180, 365):
+        own = frame(found.where(f"horizon_days = {days}"), "customer_id")
+        valued = f"SELECT * REPLACE (clv_expected_{days}d AS clv_expected_90d) FROM training_scores"
+        expected = tables.applied(["standard_bounds", *DECISION_RULES], valued, "training_scores", key="customer_id")
+        assert_shared_columns_equal(own, expected.rename(columns={"clv_expected_90d": "clv_expected"}))
+        baskets = expected.exp_avg_monetary.clip(upper=20_000)
+        shape = np.clip(baskets.mean() ** 2 / baskets.var(ddof=0), 0.5, 20)
+        assert_quantiles(own.clv_lower, own.clv_upper, expected, shape, days, tail=0.05)
+
+
+def test_score_cards_have_the_cut_offs_of_their_own_population(spark, tables):
+    cards = frame(decisions.customer_score_cards(spark, tables.data_dir), "request_id")
+    with_cut_offs = """
+        SELECT r.* EXCLUDE (low_clv, high_clv, median_revenue), own.* FROM scored_requests AS r, LATERAL (
+            SELECT round(quantile_cont(clv, 0.25), 8) AS low_clv, round(quantile_cont(clv, 0.75), 8) AS high_clv,
+                   round(quantile_cont(revenue, 0.5), 8) AS median_revenue
+            FROM (SELECT r.clv_expected_90d AS clv, r.total_revenue AS revenue UNION ALL
+                  SELECT clv_expected_90d, total_revenue FROM training_scores WHERE customer_id <> r.customer_id)
+        ) AS own"""
+    expected = tables.applied(DECISION_RULES, with_cut_offs, "scored_requests", key="request_id")
+    assert_shared_columns_equal(cards.round(dict.fromkeys(CUT_OFFS, 8)), expected)
+    assert cards.high_clv.nunique() > 1
+    assert_quantiles(cards.clv_lower_80pct, cards.clv_upper_80pct, expected, shape=4, days=90, tail=0.1)

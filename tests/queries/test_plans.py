@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tests.support import recorded_plans
 from tillwise.operators.extracts import parse_extracts
+from tillwise.operators.features import customer_features
 from tillwise.operators.views import recent_lines
 from tillwise.queries import cleaning, cohorts, inputs, scoring
 from tillwise.sources.tables import read_table
@@ -49,8 +51,22 @@ def test_retention_does_not_pay_for_removing_copies(spark, small_dir, plan_of):
     assert not any("stock_code" in keys for keys in shuffles(plan_of(cohorts.retention_matrix(spark, small_dir))))
 
 
-def test_duplicate_flags_are_neither_windowed_nor_broadcast(spark, small_dir, plan_of):
-    assert not re.search("Window|Broadcast", plan_of(cleaning.annotated_lines(spark, small_dir)))
+def test_duplicate_flags_need_no_window_and_no_forced_hash_join(spark, small_dir, plan_of, either_join):
+    plan = plan_of(cleaning.annotated_lines(spark, small_dir))
+    assert not re.search("Window|ShuffledHashJoin", plan)
+    assert all("_salt" in keys for keys in shuffles(plan))
+
+
+def test_validation_shuffles_the_raw_lines_once(spark, small_dir):
+    with recorded_plans([]) as plans:
+        cleaning.clean_transactions(spark, small_dir)
+    assert sum(plan.count("Exchange hashpartitioning") for plan in plans if "invoice_lines" in plan) == 1
+
+
+def test_the_feature_roll_up_sorts_no_lines(spark, small_dir, capsys):
+    customer_features(inputs.training_lines(spark, small_dir), inputs.CUTOFF).explain()
+    branches = capsys.readouterr().out.split("FileScan")[:-1]
+    assert [re.findall(r"(Sort|Hash)Aggregate", branch)[-2:] for branch in branches] == [["Hash", "Hash"]] * 2
 
 
 def test_recent_lines_are_cut_down_before_they_are_shuffled_by_customer(spark, small_dir, plan_of):

@@ -1,24 +1,63 @@
+import math
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import column, raw_lines
+from tillwise.settings import SheetSettings
+from tillwise.sources.deliveries import scan_files
 from tillwise.sources.outputs import MissingTableError
-from tillwise.sources.sheets import EXPECTED_SHEETS, export_sheets, load_sheets, read_sheets
+from tillwise.sources.sheets import export_sheets, load_sheets, read_sheets
 from tillwise.sources.tables import MissingColumnsError
 
-FIRST, SECOND = EXPECTED_SHEETS
+FIRST, SECOND = SheetSettings().names
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
 
 
-def test_csv_sheets_are_tagged_and_numbered_in_load_order(spark, tmp_path):
+def test_csv_sheets_are_tagged_and_read_with_their_own_dates(spark, tmp_path):
     # The unreadable quantity and date are made up for the test.
-    (tmp_path / f"{SECOND}.csv").write_text(HEADER + "3,C,,dozen,never,2,,X\n")
-    (tmp_path / f"{FIRST}.csv").write_text(HEADER + ' 1,A,"TWO\nLINES",6,2010-01-05 08:00:00,2.5,7.0,X\n2,B,,1,,1,,X\n')
-    first, second, third = read_sheets(spark, str(tmp_path)).orderBy("line_id").drop("line_id").collect()
-    assert first == (FIRST, " 1", "A", "TWO\nLINES", 6, datetime(2010, 1, 5, 8), 2.5, "7.0", "X")
+    (tmp_path / f"{SECOND}.csv").write_text(HEADER + "3,C,,dozen,never,2,,X\n4,D,,1,3/4/2011 7:45,NaN,,X\n")
+    (tmp_path / f"{FIRST}.csv").write_text(HEADER + ' 1,A,"A, B",6,2010-01-05 08:00,2.5,7.0,X\n2,B,,1,,1,,X\n')
+    lines, _ = read_sheets(spark, str(tmp_path), SheetSettings(date_formats={SECOND: "M/d/yyyy H:mm"}))
+    first, second, third, fourth = lines.orderBy("line_id").collect()
+    assert first == (1, FIRST, " 1", "A", "A, B", 6, datetime(2010, 1, 5, 8), 2.5, "7.0", "X")
     assert second.invoice == "2"
-    assert third == (SECOND, "3", "C", None, None, None, 2.0, None, "X")
+    assert third == (3, SECOND, "3", "C", None, None, None, 2.0, None, "X")
+    assert fourth.invoicedate == datetime(2011, 3, 4, 7, 45) and math.isnan(fourth.price)
+
+
+def test_a_large_sheet_is_shared_by_tasks_and_a_stray_quote_costs_one_line(spark, tmp_path):
+    session, sheet = spark.newSession(), tmp_path / f"{FIRST}.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4_000)
+    texts = [f"{number},MUG,,1,2010-01-05,1,1,X\n" for number in range(1, 2_001)]
+    # Damaged on purpose.
+    texts[9] = '10,MUG,"OPEN,1,2010-01-05,1,1,X\n'
+    sheet.mkdir()
+    (sheet / "part-0.csv").write_text(HEADER + "".join(texts[:3]))
+    (sheet / "part-1.csv").write_text(HEADER + "".join(texts[3:]))
+    assert scan_files(session.read, str(sheet)).rdd.getNumPartitions() > 10
+    lines, quarantined = read_sheets(session, str(tmp_path), SheetSettings(names=(FIRST,)))
+    assert sorted(lines.select("line_id", "invoice").collect()) == [(n, str(n)) for n in range(1, 2_001) if n != 10]
+    assert quarantined.collect() == [(10, FIRST, "part-1.csv", 8, texts[9].strip(), "bad quoting")]
+
+
+def test_records_may_span_lines_on_request_and_bad_quoting_then_fails(spark, tmp_path):
+    settings, sheet = SheetSettings(names=(FIRST,), multi_line=True), tmp_path / f"{FIRST}.csv"
+    sheet.write_text(HEADER + '1,A,"TWO\nLINES",6,2010-01-05 08:00:00,2.5,7.0,X\n2,B,,1,,1,,X\n')
+    assert column(read_sheets(spark, str(tmp_path), settings).lines, "description", "line_id") == ["TWO\nLINES", None]
+    sheet.write_text(HEADER + '1,A,"OPEN,6,2010-01-05 08:00:00,2.5,7.0,X\n2,B,,1,,1,,X\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_sheets(spark, str(tmp_path), settings)
+
+
+def test_parquet_sheets_without_ids_are_numbered_by_file_name(spark, tmp_path):
+    (tmp_path / FIRST).mkdir()
+    rows = raw_lines(spark, *({"quantity": n} for n in range(1, 301))).drop("line_id", "sheet_source").toArrow()
+    pq.write_table(rows[:2], tmp_path / FIRST / "a.parquet")
+    pq.write_table(rows[2:], tmp_path / FIRST / "b.parquet")
+    lines, _ = read_sheets(spark, str(tmp_path), SheetSettings(names=(FIRST,)))
+    assert sorted(lines.select("line_id", "quantity").collect()) == [(n, n) for n in range(1, 301)]
 
 
 def test_a_missing_sheet_warns_and_the_cache_spares_the_sheets(spark, tmp_path):

@@ -5,14 +5,17 @@ from __future__ import annotations
 import csv
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tillwise.functions.literals import local_table
 from tillwise.models.inactivity import InactivityModel
@@ -20,7 +23,7 @@ from tillwise.models.purchase import PurchaseModel
 from tillwise.models.spend import SpendModel
 from tillwise.models.value import ValueModel
 from tillwise.operators.cleaning import clean_lines, type_lines
-from tillwise.queries.definitions import steps_of
+from tillwise.queries.definitions import rule_for, steps_of
 from tillwise.settings import Calendar
 from tillwise.sources.tables import SCHEMAS
 
@@ -135,6 +138,24 @@ def assert_same_rows(actual: Iterable[Sequence[Any]], expected: Iterable[Sequenc
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} is not {wanted}"
 
 
+@contextmanager
+def recorded_plans(plans: list[str]) -> Iterator[list[str]]:
+    """Note the physical plan of everything that is checkpointed, written or collected meanwhile."""
+
+    def recording(action: Callable) -> Callable:
+        def record(rows: DataFrame, *arguments: Any) -> Any:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows, *arguments)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect"):
+            patch.setattr(ClassicDataFrame, name, recording(getattr(ClassicDataFrame, name)))
+        patch.setattr(ClassicDataFrame, "write", property(recording(ClassicDataFrame.write.fget)))
+        yield plans
+
+
 class Definitions:
     """The results of the SQL definitions over one folder of tables, computed by DuckDB."""
 
@@ -156,6 +177,14 @@ class Definitions:
         result = pd.DataFrame(self.rows(name), columns=self.columns(name))
         return result.set_index(key).sort_index() if key else result
 
+    def applied(self, rules: Sequence[str], statement: str, used: str, key: str) -> pd.DataFrame:
+        """The result of a statement over the definition `used`, put through rules that read `{input}`."""
+        self._relation(used)
+        for rule in rules:
+            statement = f"WITH given AS ({statement})\nSELECT * FROM (\n{rule_for(rule, 'given')})"
+        result = self._database.sql(statement)
+        return pd.DataFrame(result.fetchall(), columns=result.columns).set_index(key).sort_index()
+
     def _relation(self, name: str) -> Any:
         for step, statement in ({} if name in SCHEMAS else steps_of(name)).items():
             self._database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {statement}")

@@ -5,6 +5,8 @@ import shutil
 import pytest
 
 from tillwise.cli import main
+from tillwise.plans.dashboard import Dashboard
+from tillwise.sources.outputs import read_csv
 from tillwise.sources.sheets import export_sheets
 from tillwise.sources.tables import read_table
 
@@ -31,13 +33,31 @@ def test_step_by_step_from_sheets_to_answers(spark, small, run, tmp_path):
     answers = run("look-up", "--data", small.data_dir, "--out", out, known, "nobody").replace(" ", "")
     assert f"|{known}|true|" in answers and "|nobody|false|" in answers
     assert "update" in run("what-if", "--data", small.data_dir, "--out", out)
-    assert "retrained" in run("retrain", "--out", out)
+    assert "Dormant" in run("cards", "--data", small.data_dir, "--out", out)
+    assert "true" in run("retrain", "--out", out)
+
+    saved = dict(spark.read.parquet(f"{out}/customer_scores.parquet").select("customer_id", "action_segment").collect())
+    run("look-up", "--data", small.data_dir, "--out", out, *saved)
+    assert dict(read_csv(spark, f"{out}/look_up.csv").select("customer_id", "action_segment").collect()) == saved
+    dashboard = Dashboard(spark, str(out))
+    one_of_each = {segment: customer_id for customer_id, segment in saved.items()}
+    assert all(dashboard.rescore(who).first().action_segment == segment for segment, who in one_of_each.items())
 
     inbox.mkdir()
     header = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
-    (inbox / "1.csv").write_text(f"{header}\n7,MUG,,2,2011-12-01,1,newcomer,X\n")
+    (inbox / "1.csv").write_text(f"{header}\n7,MUG,,2,2010-12-01,1,newcomer,X\n")
     run("merge", "--inbox", inbox, "--out", out)
     assert spark.read.parquet(f"{out}/feature_store").where("customer_id = 'newcomer'").count() == 1
+    run("score", "--data", small.data_dir, "--out", out)
+    assert Dashboard(spark, str(out)).customer("newcomer").first().action_segment == "New Customer"
+    assert str(len(small.rows("clean_transactions")) + 1) in run("show", "overview", "--out", out)
+
+    (inbox / "2.csv").write_text(f"{header}\n8,MUG,,2,2011-12-01,1,latecomer,X\n")
+    assert "NULL" in run("refresh", "--inbox", inbox, "--data", small.data_dir, "--out", out)
+    refreshed = sorted(Dashboard(spark, str(out)).customers.collect())
+    assert "latecomer" in {row.customer_id for row in refreshed}
+    assert "NULL" not in run("refresh", "--inbox", inbox, "--data", small.data_dir, "--out", out)
+    assert sorted(Dashboard(spark, str(out)).customers.collect()) == refreshed
 
 
 def test_a_stream_takes_up_new_files(small_dir, run, tmp_path):

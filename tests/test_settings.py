@@ -30,6 +30,7 @@ def test_the_example_file_spells_out_the_defaults():
         ("cleaning.deduplicate = 'no'", "expected a value like True"),
         ("segments.low_value_clv_percentile = nan", "from 0 to 1"),
         ("models.horizon_days = [30]", "must both include 90"),
+        ("models.decision_days = 45", "one of horizon_days"),
         ("calendar.training_cutoff = 2012-01-01", "must be ordered"),
     ],
 )

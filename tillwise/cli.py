@@ -10,22 +10,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.literals import local_table
-from tillwise.models.fitting import FitError
+from tillwise.models.newton import FitError
 from tillwise.operators.actions import channel_prices
-from tillwise.operators.cleaning import CLEAN_SCHEMA
+from tillwise.plans.cards import publish_cards
 from tillwise.plans.dashboard import VIEWS, Dashboard
-from tillwise.plans.features import build_features, feature_store, refresh_feature_store
-from tillwise.plans.scoring import publish_scores, score_requested, what_if
+from tillwise.plans.features import build_features
+from tillwise.plans.refresh import current_lines, open_ledger, refresh_features, refresh_scores
+from tillwise.plans.scoring import publish_scores, score_requested, scoring_basis, what_if
 from tillwise.plans.training import describe_version, retrain_on_alert, train
-from tillwise.plans.validation import AUDIT_TRAIL, CLEAN_TABLE, validate
+from tillwise.plans.validation import AUDIT_TRAIL, validate
 from tillwise.plans.value_run import MODELS_FOLDER, describe_stages, run_valuation
 from tillwise.queries.catalogue import all_queries
 from tillwise.session import build_session
 from tillwise.settings import Settings, load_settings
 from tillwise.sources.ledger import Ledger
-from tillwise.sources.model_store import ModelStore, NoModelError, current_model
-from tillwise.sources.outputs import read_published, read_report, write_parquet
+from tillwise.sources.model_store import ModelStore, NoModelError, current_version, model_version
+from tillwise.sources.outputs import read_report, write_csv, write_parquet
 from tillwise.sources.sheets import load_sheets
+from tillwise.sources.storage import materialise
 from tillwise.sources.tables import SCHEMAS, read_table
 from tillwise.streaming.customers import stored_summaries, summarise_customers
 from tillwise.streaming.inactivity import alert_on_inactivity, stored_alerts
@@ -35,7 +37,8 @@ from tillwise.streaming.running import watch_folder
 
 _log = logging.getLogger("tillwise")
 
-SHOWN_ROWS = 30
+# The terminal gets a preview. Every command writes its whole result.
+SHOWN_ROWS = 100
 
 # The streaming jobs over raw lines, each with the reader of the table that it keeps.
 _STREAMS = {
@@ -48,9 +51,10 @@ _STREAMS = {
 Command = Callable[[SparkSession, argparse.Namespace, Settings], DataFrame]
 
 
-def _load_sheets(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFrame:
-    """Stack the yearly sheets into the table invoice_lines."""
-    return load_sheets(spark, args.sheets, args.data, use_cache=not args.reload).groupBy("sheet_source").count()
+def _load_sheets(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Stack the yearly sheets into the table invoice_lines, and their malformed lines into sheet_quarantine."""
+    lines = load_sheets(spark, args.sheets, args.data, settings.sheets, use_cache=not args.reload)
+    return lines.groupBy("sheet_source").count()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -67,48 +71,63 @@ def _validate(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 def _train(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Fit the models to the clean table and save them as a new version."""
     store = _store(spark, args)
-    model_id = train(_clean(spark, args), store, settings.calendar.training_cutoff, settings.models)
+    model_id = train(current_lines(spark, args.out), store, settings.calendar.training_cutoff, settings.models)
     return describe_version(store, model_id)
 
 
 def _retrain(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Save a new version only if drift raises an alert."""
-    outcome = retrain_on_alert(_clean(spark, args), _store(spark, args), settings)
+    outcome = retrain_on_alert(current_lines(spark, args.out), _store(spark, args), settings)
     return local_table(spark, [outcome], "overall_status string, retrained boolean")
 
 
 def _score(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    """Write the customer table with the current model."""
-    model = current_model(_store(spark, args).versions())
-    features = build_features(_clean(spark, args), settings.calendar.training_cutoff, settings.reports.rfm_bands)
-    return publish_scores(features, model, _prices(spark, args), args.out, settings).groupBy("action_segment").count()
+    """Write the customer table at the training cutoff with the current model."""
+    version, cutoff = current_version(_store(spark, args).versions()), settings.calendar.training_cutoff
+    features = build_features(current_lines(spark, args.out), cutoff, settings.reports.rfm_bands)
+    customers = publish_scores(features, version, cutoff, _prices(spark, args), args.out, settings)
+    return customers.groupBy("action_segment").count()
 
 
 def _look_up(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    """Score the given customers again from the saved table."""
+    """Score the given customers again from the saved table, into look_up.csv."""
     ids = local_table(spark, zip(args.customer_ids), "customer_id string")
-    model = current_model(_store(spark, args).versions())
-    answers = score_requested(ids, model, _prices(spark, args), args.out, settings)
+    answers = score_requested(ids, _store(spark, args).versions(), _prices(spark, args), args.out, settings)
     scores = ("p_alive", "exp_purchases_90d", "clv_expected_90d", "inactivity_prob_90d")
-    return answers.select("customer_id", "found", *scores, "action_segment", "nba_recommended_action", "nba_channel")
+    shown = ("customer_id", "found", *scores, "action_segment", "nba_recommended_action", "nba_channel")
+    return _exported(answers, args.out, "look_up").select(*shown)
 
 
 def _what_if(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Apply the table score_requests to a copy of the saved customers."""
-    model = current_model(_store(spark, args).versions())
+    model_id, _, settings = scoring_basis(spark, args.out, settings)
+    model = model_version(_store(spark, args).versions(), model_id)
     rescored = what_if(read_table(spark, args.data, "score_requests"), model, args.out, settings)
     return rescored.groupBy("row_status").count()
 
 
+def _cards(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Write a score card for each row of score_requests, taken on its own."""
+    requests, versions = read_table(spark, args.data, "score_requests"), _store(spark, args).versions()
+    cards = publish_cards(requests, versions, _prices(spark, args), args.out, settings)
+    return cards.groupBy("action_segment").count()
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    """Merge the new CSV files of an inbox into the ledger, and refresh the feature store."""
-    ledger = Ledger(spark, f"{args.out}/ledger")
-    ledger.start_with(_clean(spark, args))
-    watch_deliveries(ledger, args.inbox, f"{args.out}/deliveries", args.files_per_batch, settings.cleaning).drain()
-    refresh_feature_store(feature_store(spark, f"{args.out}/feature_store"), ledger)
+    """Merge the new files of an inbox into the stored lines, and refresh the feature store."""
+    ledger = _merge_inbox(spark, args, settings)
+    refresh_features(ledger, args.out)
     return ledger_by_month(ledger).orderBy("invoice_month")
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Merge the new files of an inbox, score everyone as of the latest line, and count who changed segment."""
+    version = current_version(_store(spark, args).versions())
+    customers = refresh_scores(_merge_inbox(spark, args, settings), version, _prices(spark, args), args.out, settings)
+    moved = customers.where("previous_segment is distinct from action_segment")
+    return moved.groupBy("previous_segment", "action_segment").count().orderBy("count", ascending=False)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Bring a streamed table up to date with the Parquet files of raw lines in an inbox."""
     job, read_stored = _STREAMS[args.table]
@@ -119,8 +138,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
 
 
 def _show(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    """Show a view of a finished run."""
-    return getattr(Dashboard(spark, args.out, settings), args.view)()
+    """Show a view of a finished run, and write it to views/VIEW.csv."""
+    return _exported(getattr(Dashboard(spark, args.out, settings), args.view)(), f"{args.out}/views", args.view)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFrame:
@@ -128,8 +147,19 @@ def _query(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFr
     return write_parquet(all_queries()[args.name](spark, args.data), args.out, args.name)
 
 
-def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_published(spark, args.out, CLEAN_TABLE, CLEAN_SCHEMA)
+def _merge_inbox(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> Ledger:
+    settings.cleaning.require_mergeable()
+    ledger = open_ledger(spark, args.out)
+    watch_deliveries(ledger, args.inbox, f"{args.out}/deliveries", args.files_per_batch, settings.cleaning).drain()
+    return ledger
+
+
+def _exported(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a whole result as CSV, since the terminal shows only its first rows."""
+    rows = materialise(rows)
+    write_csv(rows, folder, name)
+    _log.info("all %d rows are in %s/%s.csv", rows.count(), folder, name)
+    return rows
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> ModelStore:
@@ -155,7 +185,7 @@ _ARGUMENTS = {
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "load-sheets": (_load_sheets, ["--sheets", "--data", "--reload"]),
+    "load-sheets": (_load_sheets, ["--sheets", "--data", "--reload", "--settings"]),
     "run": (_run, ["--data", "--out", "--settings"]),
     "validate": (_validate, ["--data", "--out", "--settings"]),
     "train": (_train, ["--out", "--settings"]),
@@ -163,6 +193,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "score": (_score, ["--data", "--out", "--settings"]),
     "look-up": (_look_up, ["--data", "--out", "--settings", "customer_ids"]),
     "what-if": (_what_if, ["--data", "--out", "--settings"]),
+    "cards": (_cards, ["--data", "--out", "--settings"]),
+    "refresh": (_refresh, ["--inbox", "--data", "--out", "--settings", "--files-per-batch"]),
     "merge": (_merge, ["--inbox", "--out", "--settings", "--files-per-batch"]),
     "stream": (_stream, ["table", "--inbox", "--out", "--settings", "--files-per-batch"]),
     "show": (_show, ["view", "--out", "--settings"]),

@@ -24,7 +24,7 @@ _NUMBER = r"^[+-]?[0-9]++(?:[.][0-9]*+)?(?:[eE][+-]?[0-9]++)?\z"
 _PLAIN_NUMBER = r"^[1-9][0-9]{0,14}+(?:[.][0-9]*+)?\z"
 _NOT_ZERO = r"^[+-]?[0.]*+[1-9]"
 _OVER_15_DIGITS = _NOT_ZERO + r"(?:[.]?[0-9]){14}[0.]*+[1-9]"
-_TIMESTAMP = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_DATE = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def strip(text: Column) -> Column:
@@ -48,9 +48,17 @@ def parse_whole_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & is_whole, number.try_cast("bigint"))
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: Column, seconds_optional: bool = False) -> Column:
     """A real `yyyy-MM-dd` date, optionally with ` HH:mm:ss` or `THH:mm:ss`, as `timestamp_ntz`."""
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    time = "[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})" + ("?" if seconds_optional else "")
+    return F.when(text.rlike(rf"{_DATE}(?:{time})?\z"), text.try_cast("timestamp_ntz"))
+
+
+def parse_timestamp_as(text: Column, pattern: str) -> Column:
+    """A real date in the form of a Spark datetime pattern, as `timestamp_ntz`."""
+    # Only the parser for zoned times can be lenient. In UTC, no time of day is skipped in spring.
+    moment = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("microsecond", F.unix_micros(moment), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def respell_number(text: Column) -> Column:

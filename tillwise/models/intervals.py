@@ -1,4 +1,4 @@
-"""Predictive intervals for a customer's 90-day value, computed rather than sampled.
+"""Predictive intervals for a customer's value, computed rather than sampled.
 
 Value is a Poisson number of purchases times one Gamma basket. Measured in expected baskets, its
 quantiles depend only on the expected purchases and on a shape that all customers share. So each
@@ -23,7 +23,7 @@ from tillwise.models.fitting import Estimate
 from tillwise.models.purchase import PurchaseModel
 from tillwise.models.spend import SpendModel
 from tillwise.models.value import discount_factor
-from tillwise.settings import DECISION_DAYS, ModelSettings
+from tillwise.settings import ModelSettings
 
 # Limits on what a single customer contributes to the predictive distribution.
 MOST_PURCHASES = 300.0
@@ -50,35 +50,31 @@ def basket_shape(scored: DataFrame) -> float:
     return min(max(total**2 / spread, LOWEST_SHAPE), HIGHEST_SHAPE)
 
 
-def with_intervals(scored: DataFrame, settings: ModelSettings = ModelSettings(), level: float = 0.80) -> DataFrame:
-    """Add the central interval at `level`, its relative spread and a confidence label.
+def with_intervals(scored: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Add the central interval of the decision value, its relative spread and a confidence label.
 
     `scored` is materialised and has the columns of `with_value`.
     """
     shape = basket_shape(scored)
-    lower, upper = _bound_names(level)
-    purchases, basket = F.col("exp_purchases_90d"), F.col("exp_avg_monetary")
+    bounds, spread = interval_columns(shape, settings)
+    return scored.withColumns({"gamma_shape": F.lit(shape), **bounds}).withColumns(spread)
+
+
+def interval_columns(shape: float, settings: ModelSettings) -> tuple[dict[str, Column], dict[str, Column]]:
+    """For a given basket shape, the two bounds; and the spread and confidence that follow from them."""
+    lower, upper = settings.bound_columns
+    purchases, basket = F.col(f"exp_purchases_{settings.decision_days}d"), F.col("exp_avg_monetary")
     bounds = {
-        name: _value_quantile(purchases, basket, shape, 0.5 + side * level / 2, settings)
+        name: _value_quantile(purchases, basket, shape, 0.5 + side * settings.interval_level / 2, settings)
         for name, side in ((lower, -1), (upper, 1))
     }
-    spread = round_half_even((F.col(upper) - F.col(lower)) / (F.col("clv_expected_90d") + 1), 3)
-    confidence = first_match(
-        ((F.col("clv_uncertainty_spread") < limit, label) for label, limit in CONFIDENCE_LEVELS.items()), "LOW"
-    )
-    return (
-        scored.withColumns({"gamma_shape": F.lit(shape), **bounds})
-        .withColumn("clv_uncertainty_spread", spread)
-        .withColumn("nba_confidence", confidence)
-    )
+    spread = round_half_even((F.col(upper) - F.col(lower)) / (F.col(settings.value_column) + 1), 3)
+    confidence = first_match(((spread < limit, label) for label, limit in CONFIDENCE_LEVELS.items()), "LOW")
+    return bounds, {"clv_uncertainty_spread": spread, "nba_confidence": confidence}
 
 
 def with_parameter_uncertainty(
-    intervals: DataFrame,
-    purchase: Estimate,
-    spend: Estimate,
-    settings: ModelSettings = ModelSettings(),
-    level: float = 0.80,
+    intervals: DataFrame, purchase: Estimate, spend: Estimate, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Add `widened_` bounds to the result of `with_intervals` that allow for the fits' own error.
 
@@ -89,7 +85,7 @@ def with_parameter_uncertainty(
     with_errors = intervals.withColumns(
         {
             "purchases_relative_error": _relative_error(
-                purchase, lambda parameters: PurchaseModel(*parameters).expected_purchases(DECISION_DAYS)
+                purchase, lambda parameters: PurchaseModel(*parameters).expected_purchases(settings.decision_days)
             ),
             "basket_relative_error": _relative_error(
                 spend, lambda parameters: SpendModel(*parameters, population_mean=0.0).expected_basket()
@@ -97,21 +93,16 @@ def with_parameter_uncertainty(
         }
     )
     shape = basket_shape(intervals)
-    widened = {}
-    for name, side in zip(_bound_names(level), (-1, 1), strict=True):
-        probability = 0.5 + side * level / 2
+    widened, expected_purchases = {}, F.col(f"exp_purchases_{settings.decision_days}d")
+    for name, side in zip(settings.bound_columns, (-1, 1), strict=True):
+        probability = 0.5 + side * settings.interval_level / 2
         deviations = NormalDist().inv_cdf(probability)
-        purchases = F.col("exp_purchases_90d") * F.exp(F.col("purchases_relative_error") * deviations)
+        purchases = expected_purchases * F.exp(F.col("purchases_relative_error") * deviations)
         basket = F.col("exp_avg_monetary") * F.exp(F.col("basket_relative_error") * deviations)
         widened[f"widened_{name}"] = _value_quantile(purchases, basket, shape, probability, settings)
     return with_errors.withColumns(widened)
 
 
-def _bound_names(level: float) -> tuple[str, str]:
-    percent = round(100 * level)
-    return f"clv_lower_{percent}pct", f"clv_upper_{percent}pct"
-
-
 def _relative_error(fit: Estimate, forecast: Callable[[Sequence[float]], Column]) -> Column:
     """The standard deviation of ln(forecast): one deviation either way along each axis of the covariance."""
     variances, directions = np.linalg.eigh(fit.log_covariance)
@@ -135,7 +126,7 @@ def _value_quantile(
     position = clamp((F.log(purchases - onset) - float(grid[0])) / float(step), 0.0, _KNOTS - 1.0)
     knot = position.cast("int")
     baskets = F.when(purchases > onset, F.exp(levels[knot] + rises[knot] * (position % 1))).otherwise(0.0)
-    value = baskets * F.least(basket, F.lit(LARGEST_BASKET)) * discount_factor(DECISION_DAYS, settings)
+    value = baskets * F.least(basket, F.lit(LARGEST_BASKET)) * discount_factor(settings.decision_days, settings)
     return round_half_even(value, 2, has_ties=False)
 
 

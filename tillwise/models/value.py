@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -51,9 +52,9 @@ def discount_factor(days: float, settings: ModelSettings) -> float:
 
 
 def for_decisions(settings: ModelSettings = ModelSettings()) -> ModelSettings:
-    """The same settings with only the horizon that decisions use, which makes scoring cheaper."""
-    spans = (DECISION_DAYS, settings.inactive_after_days)
-    return replace(settings, horizon_days=(DECISION_DAYS,), inactivity_days=spans)
+    """The same settings with only the horizons that decisions use, which makes scoring cheaper."""
+    horizons = tuple(sorted({DECISION_DAYS, settings.decision_days}))
+    return replace(settings, horizon_days=horizons, inactivity_days=(DECISION_DAYS, settings.inactive_after_days))
 
 
 def with_value(
@@ -63,6 +64,25 @@ def with_value(
 
     Value is computed from the rounded purchases and basket, so a reader can retrace it.
     """
+    return reduce(DataFrame.withColumns, _value_columns(purchase, spend, settings), customers)
+
+
+def with_risk(customers: DataFrame, model: InactivityModel, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """Add `inactivity_prob_<d>d` for each configured span, and `inactivity_risk_tier`."""
+    return reduce(DataFrame.withColumns, _risk_columns(model, settings), customers)
+
+
+def with_scores(customers: DataFrame, model: ValueModel, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """`with_value` and `with_risk`: one projection, without a shuffle. Also works on a stream."""
+    return reduce(DataFrame.withColumns, score_columns(model, settings), customers)
+
+
+def score_columns(model: ValueModel, settings: ModelSettings) -> list[dict[str, Column]]:
+    """The columns of `with_scores`, in steps that each use the ones before."""
+    return [*_value_columns(model.purchase, model.spend, settings), *_risk_columns(model.inactivity, settings)]
+
+
+def _value_columns(purchase: PurchaseModel, spend: SpendModel, settings: ModelSettings) -> list[dict[str, Column]]:
     forecasts = {
         "p_alive": round_half_even(purchase.alive_probability(), 4),
         "exp_avg_monetary": round_half_even(spend.expected_basket(), 2),
@@ -73,19 +93,13 @@ def with_value(
         forecasts[purchases] = round_half_even(purchase.expected_purchases(days), 3, has_ties=False)
         value = F.col(purchases) * F.col("exp_avg_monetary") * discount_factor(days, settings)
         values[f"clv_expected_{days}d"] = round_half_even(value, 2)
-    return customers.withColumns(forecasts).withColumns(values)
+    return [forecasts, values]
 
 
-def with_risk(customers: DataFrame, model: InactivityModel, settings: ModelSettings = ModelSettings()) -> DataFrame:
-    """Add `inactivity_prob_<d>d` for each configured span, and `inactivity_risk_tier`."""
+def _risk_columns(model: InactivityModel, settings: ModelSettings) -> list[dict[str, Column]]:
     risks = {
         f"inactivity_prob_{days}d": round_half_even(model.risk(days, settings.inactive_after_days), 4, has_ties=False)
         for days in sorted(set(settings.inactivity_days))
     }
     tier = first_match(((F.col("inactivity_prob_90d") <= top, name) for name, top in RISK_TIERS.items()), "HIGH")
-    return customers.withColumns(risks).withColumn("inactivity_risk_tier", tier)
-
-
-def with_scores(customers: DataFrame, model: ValueModel, settings: ModelSettings = ModelSettings()) -> DataFrame:
-    """`with_value` and `with_risk`: one projection, without a shuffle. Also works on a stream."""
-    return with_risk(with_value(customers, model.purchase, model.spend, settings), model.inactivity, settings)
+    return [risks, {"inactivity_risk_tier": tier}]

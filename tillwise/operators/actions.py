@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.literals import first_match, local_table, mapped
 from tillwise.functions.numeric import round_half_even
 from tillwise.operators import segments
-from tillwise.settings import SegmentRules
+from tillwise.settings import DECISION_VALUE, SegmentRules
 
 DEFAULT_CHANNEL = "email"
 
@@ -22,10 +23,13 @@ DEFAULT_CONTACT_COST = 0.05
 # Below this probability of being alive, a customer's risk level is HIGH whatever their inactivity risk.
 DOUBTFUL_BELOW = 0.40
 
+# What to do, through which channel, at what cost and for what gain.
+CONTACT_COLUMNS = ("nba_recommended_action", "nba_channel", "nba_estimated_cost", "nba_expected_incremental_value")
+
 
 @dataclass(frozen=True)
 class Play:
-    """A segment's treatment. `uplift` is the share of 90-day value that the action is expected to add.
+    """A segment's treatment. `uplift` is the share of value that the action is expected to add.
 
     The segment's own `channel` is used for customers worth more than `channel_above`, or, without
     such a bound, for everyone provided the price list offers it. Otherwise contact is by email.
@@ -133,41 +137,71 @@ def channel_prices(channel_costs: DataFrame) -> dict[str, float]:
     return dict(channel_costs.where(F.col("channel").isin(used)).select("channel", "cost_per_contact").collect())
 
 
-def with_actions(segmented: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
-    """Add each segmented customer's action, priority, offer, risk level and expected added value."""
+def with_actions(segmented: DataFrame, rules: SegmentRules = SegmentRules(), value: str = DECISION_VALUE) -> DataFrame:
+    """Add each segmented customer's action, priority, offer, risk level and expected added `value`."""
+    return segmented.withColumns(_action_columns(rules, value))
+
+
+def with_channels(segmented: DataFrame, prices: Mapping[str, float], value: str = DECISION_VALUE) -> DataFrame:
+    """Add each segmented customer's contact channel and what a contact through it costs."""
+    return segmented.withColumns(_channel_columns(prices, value))
+
+
+def with_reasons(segmented: DataFrame, value: str = DECISION_VALUE) -> DataFrame:
+    """Add `nba_reason`: the segment's explanation with the customer's own figures."""
+    return segmented.withColumn("nba_reason", _reason(value))
+
+
+def recommendation_columns(prices: Mapping[str, float], rules: SegmentRules, value: str) -> dict[str, Column]:
+    """The columns of `with_actions`, `with_channels` and `with_reasons` together."""
+    return _action_columns(rules, value) | _channel_columns(prices, value) | {"nba_reason": _reason(value)}
+
+
+def segment_playbook(segmented: DataFrame) -> DataFrame:
+    """All eight segments, also the empty ones, with their size, meaning and default treatment."""
+    plays = local_table(
+        segmented.sparkSession,
+        [(name, p.action, p.priority, p.offer, p.description, p.objective) for name, p in PLAYBOOK.items()],
+        "action_segment string, default_action string, priority string, nba_offer string, "
+        "description string, objective string",
+    )
+    sizes = segmented.groupBy("action_segment").agg(F.count("*").alias("customers"))
+    everyone = F.greatest(F.sum("customers").over(Window.partitionBy()), F.lit(1))
+    share = (100 * F.col("customers") / everyone).alias("share_pct")
+    sized = plays.join(sizes, "action_segment", "left").fillna({"customers": 0})
+    return sized.select("action_segment", "customers", share, *plays.columns[1:])
+
+
+def _action_columns(rules: SegmentRules, value: str) -> dict[str, Column]:
     risk = F.col("inactivity_prob_90d")
     risk_levels = [
         ((risk >= rules.high_risk_inactivity_prob) | (F.col("p_alive") < DOUBTFUL_BELOW), "HIGH"),
         (risk >= rules.medium_risk_inactivity_prob, "MEDIUM"),
     ]
-    added_value = F.col("clv_expected_90d") * _by_segment(lambda play: play.uplift)
-    return segmented.withColumns(
-        {
-            "nba_recommended_action": _by_segment(lambda play: play.action),
-            "nba_priority": _by_segment(lambda play: play.priority),
-            "nba_offer": _by_segment(lambda play: play.offer),
-            "nba_risk_level": first_match(risk_levels, "LOW"),
-            "nba_expected_incremental_value": round_half_even(added_value, 2),
-        }
-    )
-
+    return {
+        "nba_recommended_action": _by_segment(lambda play: play.action),
+        "nba_priority": _by_segment(lambda play: play.priority),
+        "nba_offer": _by_segment(lambda play: play.offer),
+        "nba_risk_level": first_match(risk_levels, "LOW"),
+        "nba_expected_incremental_value": round_half_even(F.col(value) * _by_segment(lambda play: play.uplift), 2),
+    }
 
-def with_channels(segmented: DataFrame, prices: Mapping[str, float]) -> DataFrame:
-    """Add each segmented customer's contact channel and what a contact through it costs."""
 
-    def channel(play: Play) -> Column | str:
+def _channel_columns(prices: Mapping[str, float], value: str) -> dict[str, Column]:
+    def of_channel(outcome: Callable[[str], str | float], play: Play) -> Column | str | float:
         if play.channel_above is None:
-            return play.channel if play.channel in prices else DEFAULT_CHANNEL
-        return F.when(F.col("clv_expected_90d") > play.channel_above, play.channel).otherwise(DEFAULT_CHANNEL)
+            return outcome(play.channel if play.channel in prices else DEFAULT_CHANNEL)
+        return F.when(F.col(value) > play.channel_above, outcome(play.channel)).otherwise(outcome(DEFAULT_CHANNEL))
 
-    cost = mapped(F.col("nba_channel"), prices, DEFAULT_CONTACT_COST)
-    return segmented.withColumn("nba_channel", _by_segment(channel)).withColumn("nba_estimated_cost", cost)
+    return {
+        "nba_channel": _by_segment(partial(of_channel, str)),
+        "nba_estimated_cost": _by_segment(partial(of_channel, lambda name: prices.get(name, DEFAULT_CONTACT_COST))),
+    }
 
 
-def with_reasons(segmented: DataFrame) -> DataFrame:
-    """Add `nba_reason`: the segment's explanation with the customer's own figures."""
+def _reason(value: str) -> Column:
     figures = {
-        "value": F.col("clv_expected_90d"),
+        "value": F.col(value),
         "alive": F.col("p_alive"),
         "risk_pct": F.col("inactivity_prob_90d") * 100,
         "frequency": F.col("frequency"),
@@ -184,22 +218,7 @@ def with_reasons(segmented: DataFrame) -> DataFrame:
                 parts.append(F.format_string(f"%{spec}", round_half_even(figures[figure], int(spec.strip(".f")))))
         return F.concat(*parts)
 
-    return segmented.withColumn("nba_reason", _by_segment(sentence))
-
-
-def segment_playbook(segmented: DataFrame) -> DataFrame:
-    """All eight segments, also the empty ones, with their size, meaning and default treatment."""
-    plays = local_table(
-        segmented.sparkSession,
-        [(name, p.action, p.priority, p.offer, p.description, p.objective) for name, p in PLAYBOOK.items()],
-        "action_segment string, default_action string, priority string, nba_offer string, "
-        "description string, objective string",
-    )
-    sizes = segmented.groupBy("action_segment").agg(F.count("*").alias("customers"))
-    everyone = F.greatest(F.sum("customers").over(Window.partitionBy()), F.lit(1))
-    share = (100 * F.col("customers") / everyone).alias("share_pct")
-    sized = plays.join(sizes, "action_segment", "left").fillna({"customers": 0})
-    return sized.select("action_segment", "customers", share, *plays.columns[1:])
+    return _by_segment(sentence)
 
 
 def _by_segment(choose: Callable[[Play], Column | str | float]) -> Column:

@@ -50,6 +50,11 @@ def count_copies(typed: DataFrame) -> DataFrame:
 
 def tally_anomalies(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """One row: `initial_rows`, the lines that offend each check, and the lines left after each step."""
+    return count_copies(typed).agg(*anomaly_tallies(rules))
+
+
+def anomaly_tallies(rules: CleaningRules) -> list[Column]:
+    """The aggregates of `tally_anomalies`, over distinct line keys with their `copies`."""
 
     def lines(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("copies")))
@@ -69,7 +74,7 @@ def tally_anomalies(typed: DataFrame, rules: CleaningRules = CleaningRules()) ->
         **dict(zip(gates(rules), map(lines, passed_so_far), strict=True)),
         "deduplicate_records": F.count_if(passes_gates(rules)),
     }
-    return count_copies(typed).agg(*(tally.alias(name) for name, tally in tallies.items()))
+    return [tally.alias(name) for name, tally in tallies.items()]
 
 
 def validation_checks(tally: DataFrame) -> DataFrame:

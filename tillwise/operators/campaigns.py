@@ -12,6 +12,7 @@ from tillwise.functions.numeric import exact_sum, finite_or_null, round_half_eve
 from tillwise.operators.actions import DEFAULT_CHANNEL, DEFAULT_CONTACT_COST
 from tillwise.operators.joins import for_each_batch
 from tillwise.operators.ordering import sort_into_slices, with_running_totals
+from tillwise.settings import DECISION_VALUE
 
 # The planning assumptions that apply where a scenario gives none.
 DEFAULT_SIZE = 1_000
@@ -25,26 +26,28 @@ DEFAULT_ASSUMPTIONS = {
 SCENARIOS_PER_PASS = 10_000
 
 
-def campaign_audience(segmented: DataFrame, scenarios: DataFrame) -> DataFrame:
+def campaign_audience(segmented: DataFrame, scenarios: DataFrame, value: str = DECISION_VALUE) -> DataFrame:
     """For each scenario, the most valuable customers of its target segment, up to its size."""
-    ranked = _ranked_by_value(segmented)
+    ranked = _ranked_by_value(segmented, value)
 
     def pick(batch: Sequence[Row]) -> DataFrame:
         targets = local_table(ranked.sparkSession, batch, "scenario_id bigint, action_segment string, reach bigint")
         audiences = ranked.join(F.broadcast(targets), "action_segment").where("audience_rank <= reach")
-        return audiences.select("scenario_id", "customer_id", "audience_rank", "clv_expected_90d")
+        return audiences.select("scenario_id", "customer_id", "audience_rank", value)
 
-    schema = "scenario_id bigint, customer_id string, audience_rank bigint, clv_expected_90d double"
+    schema = f"scenario_id bigint, customer_id string, audience_rank bigint, {value} double"
     return for_each_batch(scenarios.select("scenario_id", "target_segment", _reach()), SCENARIOS_PER_PASS, pick, schema)
 
 
-def size_scenarios(segmented: DataFrame, scenarios: DataFrame, channel_costs: DataFrame) -> DataFrame:
+def size_scenarios(
+    segmented: DataFrame, scenarios: DataFrame, channel_costs: DataFrame, value: str = DECISION_VALUE
+) -> DataFrame:
     """Scenarios with their defaults filled in, their contact price, and the size and value of their audience.
 
     An audience is a prefix of its ranked segment, so its value is the running total at its last
     member. No audience is ever listed.
     """
-    assumptions = {name: F.coalesce(finite_or_null(name), F.lit(value)) for name, value in DEFAULT_ASSUMPTIONS.items()}
+    assumptions = {name: F.coalesce(finite_or_null(name), F.lit(usual)) for name, usual in DEFAULT_ASSUMPTIONS.items()}
     sizes = segmented.groupBy(F.col("action_segment").alias("target_segment")).agg(
         F.count("*").alias("available_customers")
     )
@@ -55,7 +58,7 @@ def size_scenarios(segmented: DataFrame, scenarios: DataFrame, channel_costs: Da
         .fillna({"available_customers": 0, "cost_per_contact": DEFAULT_CONTACT_COST})
         .withColumn("targeted_customers", F.least(_reach(), "available_customers"))
     )
-    prefixes = _ranked_by_value(segmented).select(
+    prefixes = _ranked_by_value(segmented, value).select(
         F.col("action_segment").alias("target_segment"),
         F.col("audience_rank").alias("targeted_customers"),
         round_half_even(F.col("pence_so_far") / (100 * F.col("audience_rank")), 2).alias("avg_target_customer_clv"),
@@ -93,6 +96,26 @@ def campaign_plan(sized: DataFrame) -> DataFrame:
     )
 
 
+def campaign_ranges(sized: DataFrame) -> DataFrame:
+    """What is at stake in each scenario of `size_scenarios`, whatever its response rate turns out to be.
+
+    Net value runs from no response to a full one, and crosses zero at the break-even rate. That is
+    null where a response earns nothing.
+    """
+    outlay = F.col("fixed_creative_cost") + F.col("targeted_customers") * F.col("cost_per_contact")
+    full_response = F.col("targeted_customers") * F.col("avg_incremental_aov") * (1 - F.col("discount_pct"))
+    net_values = {"net_value_no_response": F.lit(0.0), "net_value_full_response": full_response}
+    return sized.select(
+        "scenario_id",
+        "targeted_customers",
+        *(
+            round_half_even((_as_money(earned) - _as_money(outlay)).cast("double"), 2).alias(name)
+            for name, earned in net_values.items()
+        ),
+        F.when(full_response > 0, outlay / full_response).alias("break_even_response_rate"),
+    )
+
+
 def response_rates(contacts: DataFrame, segmented: DataFrame) -> DataFrame:
     """Contacts, responses and cost in the campaign log, by the customer's segment and the channel."""
     per_customer = (
@@ -119,11 +142,11 @@ def response_rates(contacts: DataFrame, segmented: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_by_value(segmented: DataFrame) -> DataFrame:
+def _ranked_by_value(segmented: DataFrame, value: str) -> DataFrame:
     """Each customer's `audience_rank` in their segment, and the segment's value down to them."""
-    customers = segmented.select("action_segment", "clv_expected_90d", "customer_id")
-    sliced = sort_into_slices(customers, ["action_segment", F.desc("clv_expected_90d"), "customer_id"])
-    amounts = {"audience_rank": F.lit(1), "pence_so_far": F.rint(F.col("clv_expected_90d") * 100)}
+    customers = segmented.select("action_segment", value, "customer_id")
+    sliced = sort_into_slices(customers, ["action_segment", F.desc(value), "customer_id"])
+    amounts = {"audience_rank": F.lit(1), "pence_so_far": F.rint(F.col(value) * 100)}
     return with_running_totals(sliced, amounts, within=["action_segment"])
 
 

@@ -147,13 +147,18 @@ def with_revenue(lines: DataFrame) -> DataFrame:
 
 
 def first_copies(lines: DataFrame, arrival: Column) -> DataFrame:
-    """Of each group of copies, the line that arrived first.
+    """Of each group of copies, the line that arrived first."""
+    return counted_first_copies(lines, arrival).drop("copies")
+
+
+def counted_first_copies(lines: DataFrame, arrival: Column) -> DataFrame:
+    """`first_copies`, each with the number of `copies` in its group.
 
     As an aggregation rather than a window, it collapses copies before the shuffle, and Spark
     never reads the columns that a later step does not use.
     """
     carried = [F.min_by(name, arrival).alias(name) for name in lines.columns if name not in LINE_KEY]
-    return lines.groupBy(*LINE_KEY).agg(*carried).select(*lines.columns)
+    return lines.groupBy(*LINE_KEY).agg(*carried, F.count("*").alias("copies")).select(*lines.columns, "copies")
 
 
 def clean_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -164,11 +169,11 @@ def clean_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> Dat
 
 def annotate_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Every typed line with seven quality flags, none of them ever null."""
-    # Joining on the unique line id, not on the line key, keeps a huge group of copies spread out.
-    first_ids = typed.groupBy(*LINE_KEY).agg(F.min("line_id").alias("line_id"))
-    originals = first_ids.select("line_id", F.lit(True).alias("_original"))
-    # Spark takes this one narrow column for small enough to broadcast, although it grows with the lines.
-    marked = typed.join(originals.hint("shuffle_hash"), "line_id", "left")
+    groups = typed.groupBy(*LINE_KEY).agg(F.min("line_id").alias("_first_id"), F.count("*").alias("copies"))
+    # Only the few keys that have copies are joined back. As structs they are equal where both have nulls.
+    key = F.struct(*LINE_KEY).alias("_line_key")
+    repeated = groups.where("copies > 1").select(key, "_first_id")
+    marked = look_up(typed.select("*", key), repeated, ["_line_key"], spread_by=["line_id"])
     flags = {
         "is_cancelled": is_cancelled(),
         "is_return": is_cancelled() | (F.col("quantity") < 0),
@@ -176,7 +181,7 @@ def annotate_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) ->
         "has_positive_price": F.col("unit_price") > 0,
         "has_positive_quantity": F.col("quantity") > 0,
         "is_valid_date": has_valid_date(rules),
-        "is_duplicate": F.col("_original").isNull(),
+        "is_duplicate": F.col("line_id") > F.col("_first_id"),
     }
     return marked.select(*typed.columns, *(holds(flag).alias(name) for name, flag in flags.items()))
 

@@ -5,6 +5,8 @@ The summary has one row per pair of months, so everything derived from it is sma
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tillwise.functions.dates import month_label, month_number, month_start
 from tillwise.functions.numeric import exact_mean, exact_sum, round_half_even
 from tillwise.operators.joins import look_up
 from tillwise.operators.ordering import top_per_group
-from tillwise.settings import ReportSettings
+from tillwise.settings import CleaningRules
 
 # 2^14 sketch registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -47,47 +49,33 @@ def cohort_summary(clean: DataFrame) -> DataFrame:
 
     The lines, or better their receipts, are scanned three times and should be materialised.
     """
-    sales = _by_month(clean)
-    cohorts = sales.groupBy("customer_id").agg(F.min("month").alias("cohort"))
-    placed = look_up(sales, cohorts, ["customer_id"], spread_by=["invoice_id", "transaction_date"])
-    orders = _cells(placed, F.count_distinct("invoice_id").alias("total_orders"))
+    orders = _cells(_placed_lines(clean), F.count_distinct("invoice_id").alias("total_orders"))
     activity, leading = cohort_activity(clean), [*_CELL, "active_customers"]
     return activity.join(orders, _CELL).select(*leading, "total_orders", *activity.drop(*leading).columns)
 
 
 def approx_cohort_summary(clean: DataFrame) -> DataFrame:
-    """Cohort cells with sketched counts of orders and products, in one pass and without a join.
+    """Cohort cells with sketched counts of customers, orders and products. Lines and revenue stay exact.
 
-    Each customer-month is folded into sketches first, so a customer has a few dozen rows at most
-    when their cohort is determined. Lines, revenue and customers stay exact.
+    Lines get their cohort first, so a task sends one set of sketches per cell, however many customers it saw.
     """
 
-    def estimate(sketches: str) -> Column:
-        merged = F.hll_union_agg(sketches)
+    def estimate(name: str) -> Column:
+        # Hashed first, because a sketch would skip the empty string.
+        sketch = F.hll_sketch_agg(F.xxhash64(name), SKETCH_BITS)
         # A sketch united with itself is estimated from its registers alone, not from insertion order.
-        return F.hll_sketch_estimate(F.hll_union(merged, merged))
-
-    months = (
-        _by_month(clean)
-        .groupBy("customer_id", "month")
-        .agg(
-            F.count("*").alias("lines"),
-            exact_sum("revenue").alias("revenue"),
-            # Hashed first, because a sketch would skip the empty string.
-            F.hll_sketch_agg(F.xxhash64("invoice_id"), SKETCH_BITS).alias("invoices"),
-            F.hll_sketch_agg(F.xxhash64("stock_code"), SKETCH_BITS).alias("products"),
-        )
-    )
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
     cells = _cells(
-        _with_cohort(months),
-        F.sum("lines").alias("line_count"),
+        _placed_lines(clean),
+        F.count("*").alias("line_count"),
         exact_sum("revenue").alias("total_revenue"),
-        F.count("*").alias("active_customers"),
-        estimate("invoices").alias("total_orders"),
-        estimate("products").alias("unique_products"),
+        estimate("customer_id").alias("active_customers"),
+        estimate("invoice_id").alias("total_orders"),
+        estimate("stock_code").alias("unique_products"),
     )
     size = F.first("active_customers").over(_to_date())
-    return cells.withColumn("retention_rate", F.col("active_customers") / size)
+    return cells.withColumn("retention_rate", F.least(F.col("active_customers") / size, F.lit(1.0)))
 
 
 def repeat_progression(clean: DataFrame) -> DataFrame:
@@ -107,12 +95,12 @@ def repeat_progression(clean: DataFrame) -> DataFrame:
     return cells.withColumns(progress).drop("newcomers")
 
 
-def retention_matrix(summary: DataFrame, periods: int = ReportSettings.cohort_periods) -> DataFrame:
+def retention_matrix(summary: DataFrame, periods: int = CleaningRules().last_period) -> DataFrame:
     """Retention by cohort (rows) and period 0 to `periods` (columns); null where nobody bought."""
     return _matrix(summary, "retention_rate", periods)
 
 
-def revenue_matrix(summary: DataFrame, periods: int = ReportSettings.cohort_periods) -> DataFrame:
+def revenue_matrix(summary: DataFrame, periods: int = CleaningRules().last_period) -> DataFrame:
     """Revenue by cohort (rows) and period 0 to `periods` (columns); 0 where nobody bought."""
     return _matrix(summary, "total_revenue", periods).fillna(0.0)
 
@@ -137,9 +125,14 @@ def cohort_stability(summary: DataFrame) -> DataFrame:
 
 
 def cohort_curves(
-    summary: DataFrame, heat_periods: int = 12, curve_cohorts: int = 6, revenue_periods: int = 12
+    summary: DataFrame, heat_periods: int = 12, curve_cohorts: int | Sequence[str] = 6, revenue_periods: int = 12
 ) -> DataFrame:
-    """The points of three charts: `heat` and `retention` in percent, `revenue` per customer to date."""
+    """The points of three charts: `heat` and `retention` in percent, `revenue` per customer to date.
+
+    `curve_cohorts` names the months that get a retention curve, or says how many of the earliest do.
+    """
+    by_count = isinstance(curve_cohorts, int)
+    has_curve = F.col("cohort_no") <= curve_cohorts if by_count else F.col("cohort_month").isin(list(curve_cohorts))
     placed = summary.withColumns(
         {
             "period_no": F.dense_rank().over(Window.orderBy("cohort_period")),
@@ -149,7 +142,7 @@ def cohort_curves(
     percent = F.col("retention_rate") * 100
     charts = {
         "heat": F.when(F.col("period_no") <= heat_periods, round_half_even(percent, 1)),
-        "retention": F.when(F.col("cohort_no") <= curve_cohorts, round_half_even(percent, 2)),
+        "retention": F.when(has_curve, round_half_even(percent, 2)),
         "revenue": F.when(F.col("cohort_period") <= revenue_periods, F.col("cumulative_clv")),
     }
     points = placed.withColumns(charts).unpivot(["cohort_month", "cohort_period"], list(charts), "chart", "chart_value")
@@ -160,6 +153,12 @@ def _by_month(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("customer_id").isNotNull()).withColumn("month", month_number("transaction_date"))
 
 
+def _placed_lines(clean: DataFrame) -> DataFrame:
+    sales = _by_month(clean)
+    cohorts = sales.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    return look_up(sales, cohorts, ["customer_id"], spread_by=["invoice_id", "transaction_date"])
+
+
 def _with_cohort(customer_months: DataFrame) -> DataFrame:
     return customer_months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
 
@@ -178,6 +177,9 @@ def _cells(rows: DataFrame, *measures: Column) -> DataFrame:
 
 
 def _matrix(summary: DataFrame, measure: str, periods: int) -> DataFrame:
-    labelled = summary.withColumn("period", F.format_string("period_%d", "cohort_period"))
+    """A cell beyond the last column is an error. `CleaningRules.last_period` leaves room for every valid line."""
+    label = F.format_string("period_%d", "cohort_period")
+    hidden = F.raise_error(F.concat(F.lit("the matrix has no column for "), label))
+    labelled = summary.withColumn("period", F.when(F.col("cohort_period") <= periods, label).otherwise(hidden))
     columns = [f"period_{period}" for period in range(periods + 1)]
     return labelled.groupBy("cohort_month").pivot("period", columns).max(measure)

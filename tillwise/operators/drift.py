@@ -19,10 +19,11 @@ from tillwise.functions.numeric import round_half_even, sum_or_zero
 from tillwise.operators.ordering import number_report, sort_into_slices, with_running_totals
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.operators.segments import SEGMENTS
+from tillwise.settings import DECISION_VALUE
 
 MONITORED_FEATURES = ("frequency", "customer_tenure_days", "total_revenue", "average_order_value")
-HEALTH_MEASURES = (*MONITORED_FEATURES, "clv_expected_90d")
-MONITORED_MEASURES = (*HEALTH_MEASURES, "inactivity_prob_90d")
+MONITORED_RISK = "inactivity_prob_90d"
+MONITORED_MEASURES = (*MONITORED_FEATURES, DECISION_VALUE, MONITORED_RISK)
 
 # The outer edges are moved out by this margin, and every bin's share is raised by the floor.
 EDGE_MARGIN = 1e-5
@@ -113,7 +114,7 @@ def drift_table(baseline: DataFrame, target: DataFrame, features: Sequence[str]
 
 def overall_health(drift: DataFrame) -> DataFrame:
     """One row that judges a `drift_table` by its worst feature or value forecast."""
-    return drift.where(F.col("feature").isin(*HEALTH_MEASURES)).agg(
+    return drift.where(F.col("feature") != MONITORED_RISK).agg(
         F.max("psi").alias("max_psi"),
         F.min_by("feature", "drift_rank").alias("worst_feature"),
         F.count_if(F.col("status") != "STABLE").cast("int").alias("drifting_features"),

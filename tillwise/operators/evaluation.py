@@ -34,20 +34,18 @@ _BENCHMARK_DECIMALS = {
 }
 
 
-def with_outcomes(customers: DataFrame, clean: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add `holdout_revenue`, `revenue_90d` and `inactive_90d` from the lines after the cutoff."""
-    soon = F.col("transaction_date") <= instant(cutoff + timedelta(days=DECISION_DAYS))
-    outcomes = (
-        after(clean, cutoff)
-        .groupBy("customer_id")
-        .agg(
-            exact_sum("revenue").alias("holdout_revenue"),
-            exact_sum(F.when(soon, F.col("revenue"))).alias("revenue_90d"),
-            (F.count_if(soon) == 0).alias("inactive_90d"),
-        )
-    )
-    silent = {"holdout_revenue": 0.0, "revenue_90d": 0.0, "inactive_90d": True}
-    return customers.join(outcomes, "customer_id", "left").fillna(silent)
+def with_outcomes(customers: DataFrame, clean: DataFrame, cutoff: datetime, days: int = DECISION_DAYS) -> DataFrame:
+    """Add `holdout_revenue`, `revenue_90d`, `revenue_<days>d` and `inactive_90d` from the lines after the cutoff."""
+
+    def within(span: int) -> Column:
+        return F.col("transaction_date") <= instant(cutoff + timedelta(days=span))
+
+    revenues = {"holdout_revenue": F.col("revenue")}
+    revenues |= {f"revenue_{span}d": F.when(within(span), F.col("revenue")) for span in (DECISION_DAYS, days)}
+    inactive = (F.count_if(within(DECISION_DAYS)) == 0).alias("inactive_90d")
+    totals = (exact_sum(revenue).alias(name) for name, revenue in revenues.items())
+    outcomes = after(clean, cutoff).groupBy("customer_id").agg(*totals, inactive)
+    return customers.join(outcomes, "customer_id", "left").fillna(dict.fromkeys(revenues, 0.0) | {"inactive_90d": True})
 
 
 def root_mean_square(error: Column) -> Column:

@@ -74,25 +74,40 @@ def customer_behaviour(clean: DataFrame, cutoff: datetime) -> DataFrame:
 
 def customer_features(clean: DataFrame, cutoff: datetime | None = None) -> DataFrame:
     """`FEATURE_SCHEMA` from the lines up to the cutoff, which defaults to the latest line."""
-    cutoff = cutoff or latest_purchase(clean) or datetime.min
-    lines = _history(clean, cutoff)
+    return traced_features(clean, cutoff or latest_purchase(clean) or datetime.min).select(*FEATURE_COLUMNS)
+
+
+def traced_features(clean: DataFrame, cutoff: datetime) -> DataFrame:
+    """`customer_features` with `latest_line_at`: the time of the latest line that went into them.
+
+    The lines are read twice, so pass a stored table.
+    """
+    lines, latest_line = _history(clean, cutoff), F.max("latest_line_at").alias("latest_line_at")
+    # As a key rather than a value, the country leaves this a hash aggregate. Only orders are ever sorted.
+    parts = lines.groupBy(*ORDER_KEY, "country").agg(
+        F.min("transaction_date").alias("transaction_date"),
+        F.max("transaction_date").alias("latest_line_at"),
+        F.min("line_id").alias("line_id"),
+        exact_sum("revenue").alias("revenue"),
+    )
+    orders = _orders(parts, F.min_by("country", "line_id").alias("country"), latest_line)
     latest_order = F.max(F.struct("order_date", "invoice_id", "country")).alias("latest_order")
-    days = _purchase_days(roll_up_orders(lines), latest_order)
-    summary = _summarise_days(days, F.max("latest_order")["country"].alias("country"))
+    days = _purchase_days(orders, latest_order, latest_line)
+    summary = _summarise_days(days, F.max("latest_order")["country"].alias("country"), latest_line)
     breadth = lines.groupBy("customer_id").agg(
         F.count_distinct("stock_code").alias("unique_products"),
         F.count_distinct(month_number("transaction_date")).alias("active_months"),
     )
+    features = summary.withColumn("cohort_month", month_label("first_purchase_date"))
     # Every customer has both. As an outer join, it is dropped for a reader that needs no breadth.
-    features = summary.join(breadth, "customer_id", "left")
-    return age_features(features.withColumn("cohort_month", month_label("first_purchase_date")), cutoff)
+    return age_features(features.join(breadth, "customer_id", "left"), cutoff, "latest_line_at")
 
 
-def age_features(features: DataFrame, cutoff: datetime) -> DataFrame:
-    """Move the features of customers who have bought nothing new to a later cutoff."""
+def age_features(features: DataFrame, cutoff: datetime, *extra: str) -> DataFrame:
+    """Move the features of customers who have bought nothing new to a later cutoff, keeping `extra` columns."""
     orders_per_month = 30 * F.col("total_orders") / F.col("customer_tenure_days")
     aged = _with_age(features, instant(cutoff))
-    return aged.withColumn("purchase_frequency", round_half_even(orders_per_month, 3)).select(*FEATURE_COLUMNS)
+    return aged.withColumn("purchase_frequency", round_half_even(orders_per_month, 3)).select(*FEATURE_COLUMNS, *extra)
 
 
 def latest_purchase(clean: DataFrame) -> datetime | None:

@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import nested_literal
@@ -37,6 +37,15 @@ class Quantiles:
     at: Mapping[Level, float | None]
 
 
+@dataclass(frozen=True)
+class Neighbourhood:
+    """The `values` at the sorted positions around a quantile of `count` values."""
+
+    count: int
+    level: Fraction
+    values: Mapping[int, float]
+
+
 @dataclass(frozen=True)
 class _Cell:
     """The values of a numbered measure from `low` to `high`, which take the sorted positions in `ranks`."""
@@ -86,6 +95,38 @@ def exact_quantiles(rows: DataFrame, levels: Mapping[str, Sequence[Level]]) -> d
     }
 
 
+def neighbourhoods(rows: DataFrame, quantiles: Sequence[tuple[str, Level]]) -> list[Neighbourhood]:
+    """What `quantile_after_edit` needs for each (column, level). All values must be finite."""
+    count, levels, spans = rows.count(), defaultdict(list), []
+    for name, level in quantiles:
+        at = math.floor((count - 1) * Fraction(str(level)))
+        spans.append({rank: Fraction(rank, max(count - 1, 1)) for rank in range(max(at - 1, 0), min(at + 3, count))})
+        levels[name] += spans[-1].values()
+    found = exact_quantiles(rows, levels)
+    return [
+        Neighbourhood(count, Fraction(str(level)), {rank: found[name].at[own] for rank, own in span.items()})
+        for (name, level), span in zip(quantiles, spans, strict=True)
+    ]
+
+
+def quantile_after_edit(near: Neighbourhood, old: Column, new: Column) -> Column:
+    """The exact quantile once `new` has replaced `old` among the values, or joined them if `old` is null."""
+
+    def unchanged(rank: int) -> Column:
+        return F.lit(near.values.get(rank)).cast("double")
+
+    def without_old(rank: int) -> Column:
+        return F.when(unchanged(rank) >= old, unchanged(rank + 1)).otherwise(unchanged(rank))
+
+    def with_new(others: Callable[[int], Column], count: int) -> Column:
+        at = count * near.level
+        # The new value takes a position if it lies between its neighbours there. Nulls are no neighbours.
+        below, above = (F.greatest(others(i - 1), F.least(new, others(i))) for i in (math.floor(at), math.ceil(at)))
+        return below + (above - below) * float(at % 1)
+
+    return F.when(old.isNull(), with_new(unchanged, near.count)).otherwise(with_new(without_old, near.count - 1))
+
+
 def _values_at(values: DataFrame, cells: list[_Cell], wanted: set[tuple[int, int]]) -> dict[tuple[int, int], float]:
     """Narrow the cells until the value at every wanted (measure, sorted position) is known."""
     found = {}

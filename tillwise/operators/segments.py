@@ -15,7 +15,7 @@ from tillwise.functions.literals import first_match, local_table
 from tillwise.functions.numeric import exact_sum
 from tillwise.operators.joins import for_each_batch
 from tillwise.operators.quantiles import Quantiles, exact_quantiles
-from tillwise.settings import SegmentRules
+from tillwise.settings import DECISION_VALUE, SegmentRules
 
 CHAMPIONS = "Champions / High Value Active"
 AT_RISK = "High Value At Risk"
@@ -49,10 +49,15 @@ class Thresholds(NamedTuple):
         return local_table(spark, [self], "customers bigint, low_clv double, high_clv double, median_revenue double")
 
 
-def segment_thresholds(scored: DataFrame, rules: SegmentRules = SegmentRules()) -> Thresholds:
-    """The exact cut-offs of materialised, scored customers."""
-    quantiles = exact_quantiles(scored, {"clv_expected_90d": _value_levels(rules), "total_revenue": [0.5]})
-    return _thresholds(quantiles["clv_expected_90d"], quantiles["total_revenue"], rules)
+CUT_OFFS = Thresholds._fields[1:]
+
+
+def segment_thresholds(
+    scored: DataFrame, rules: SegmentRules = SegmentRules(), value: str = DECISION_VALUE
+) -> Thresholds:
+    """The exact cut-offs of materialised, scored customers, by the column `value`."""
+    quantiles = exact_quantiles(scored, {value: _value_levels(rules), "total_revenue": [0.5]})
+    return _thresholds(quantiles[value], quantiles["total_revenue"], rules)
 
 
 def approx_segment_thresholds(
@@ -69,12 +74,15 @@ def approx_segment_thresholds(
 
 
 def action_segment(
-    thresholds: Thresholds, rules: SegmentRules = SegmentRules(), assumed_risk: float | None = None
+    thresholds: Thresholds,
+    rules: SegmentRules = SegmentRules(),
+    assumed_risk: float | None = None,
+    value: str = DECISION_VALUE,
 ) -> Column:
     """A scored customer's segment. `assumed_risk` stands in for everyone's scored inactivity risk."""
-    value, alive, frequency = F.col("clv_expected_90d"), F.col("p_alive"), F.col("frequency")
+    alive, frequency = F.col("p_alive"), F.col("frequency")
     risk = F.col("inactivity_prob_90d") if assumed_risk is None else F.lit(assumed_risk)
-    high, low = value >= thresholds.high_clv, value < thresholds.low_clv
+    high, low = F.col(value) >= thresholds.high_clv, F.col(value) < thresholds.low_clv
     steady, active = risk < rules.medium_risk_inactivity_prob, risk < rules.high_risk_inactivity_prob
     was_valuable = F.col("total_revenue") >= thresholds.median_revenue
     reachable = F.col("days_since_last_purchase") <= REACHABLE_FOR_DAYS
@@ -90,10 +98,14 @@ def action_segment(
 
 
 def with_action_segments(
-    scored: DataFrame, rules: SegmentRules = SegmentRules(), assumed_risk: float | None = None
+    scored: DataFrame,
+    rules: SegmentRules = SegmentRules(),
+    assumed_risk: float | None = None,
+    value: str = DECISION_VALUE,
 ) -> DataFrame:
     """Add `action_segment` to materialised, scored customers, by their own population's cut-offs."""
-    return scored.withColumn("action_segment", action_segment(segment_thresholds(scored, rules), rules, assumed_risk))
+    thresholds = segment_thresholds(scored, rules, value)
+    return scored.withColumn("action_segment", action_segment(thresholds, rules, assumed_risk, value))
 
 
 def segment_history(

@@ -38,8 +38,8 @@ def check_no_leak(train: DataFrame, holdout: DataFrame, cutoff: datetime) -> Non
 
 
 def check_features_precede(features: DataFrame, cutoff: datetime) -> None:
-    """Fail if customer features have seen a purchase after the cutoff."""
-    if not features.where(F.col("last_purchase_date") > instant(cutoff)).isEmpty():
+    """Fail if `traced_features` have seen a line after the cutoff, even of an order that began before it."""
+    if not features.where(F.col("latest_line_at") > instant(cutoff)).isEmpty():
         raise LeakError(f"customer features use purchases after the cutoff {cutoff}")
 
 

@@ -1,33 +1,44 @@
-"""The campaign job."""
+"""The campaign jobs: planning scenarios, and following up the campaigns that were run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwise.operators.campaign_ranges import campaign_ranges
-from tillwise.operators.campaigns import DEFAULT_ASSUMPTIONS, campaign_plan, size_scenarios
-from tillwise.sources.outputs import export_csv
+from tillwise.operators.campaigns import DEFAULT_ASSUMPTIONS, campaign_plan, campaign_ranges, size_scenarios
+from tillwise.operators.followup import campaign_followup
+from tillwise.settings import DECISION_VALUE
+from tillwise.sources.outputs import export_csv, publish
 from tillwise.sources.storage import materialise
 
 CAMPAIGN_PLAN = "campaign_plan"
+CAMPAIGN_FOLLOWUP = "campaign_followup"
 
 # What the comparison repeats of each scenario, so that it can be read on its own.
 SCENARIO_COLUMNS = ("target_segment", "campaign_action", "channel", *DEFAULT_ASSUMPTIONS)
 
+FOLLOWUP_CAVEAT = "Descriptive only: contacts were not chosen at random, so this is no evidence of real uplift."
+
 
 def compare_scenarios(
-    segmented: DataFrame, scenarios: DataFrame, channel_costs: DataFrame, with_ranges: bool = True
+    segmented: DataFrame, scenarios: DataFrame, channel_costs: DataFrame, value: str = DECISION_VALUE
 ) -> DataFrame:
-    """Every scenario with the assumptions in force and its cost and return, for materialised customers."""
-    sized = materialise(size_scenarios(segmented, scenarios, channel_costs))
+    """Every scenario with its assumptions, cost, return and break-even rate, for materialised customers."""
+    sized = materialise(size_scenarios(segmented, scenarios, channel_costs, value))
     plan = sized.select("scenario_id", *SCENARIO_COLUMNS).join(campaign_plan(sized), "scenario_id")
-    return plan.join(campaign_ranges(sized).drop("targeted_customers"), "scenario_id") if with_ranges else plan
+    return plan.join(campaign_ranges(sized).select("scenario_id", "break_even_response_rate"), "scenario_id")
 
 
 def publish_campaign_plan(
-    segmented: DataFrame, scenarios: DataFrame, channel_costs: DataFrame, folder: str, with_ranges: bool = True
+    segmented: DataFrame, scenarios: DataFrame, channel_costs: DataFrame, folder: str, value: str = DECISION_VALUE
 ) -> DataFrame:
     """Export `compare_scenarios` as one CSV file, and return it."""
-    plan = compare_scenarios(segmented, scenarios, channel_costs, with_ranges)
+    plan = compare_scenarios(segmented, scenarios, channel_costs, value)
     export_csv(plan, folder, CAMPAIGN_PLAN, ["scenario_id"])
     return plan
+
+
+def publish_followup(clean: DataFrame, contacts: DataFrame, folder: str) -> DataFrame:
+    """Publish `campaign_followup` with a `caveat` in every row, and return it as read back."""
+    comparison = campaign_followup(clean, contacts).withColumn("caveat", F.lit(FOLLOWUP_CAVEAT))
+    return publish(comparison, folder, CAMPAIGN_FOLLOWUP)

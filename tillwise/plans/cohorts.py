@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from tillwise.operators.cohorts import cohort_stability, cohort_summary, retention_matrix, revenue_matrix
 from tillwise.session import concurrently
-from tillwise.settings import ReportSettings
+from tillwise.settings import CleaningRules
 from tillwise.sources.outputs import export_csv, write_parquet, write_report
 
 COHORT_TABLE = "cohort_summary"
 
 
-def publish_cohorts(clean: DataFrame, folder: str, periods: int = ReportSettings.cohort_periods) -> DataFrame:
+def publish_cohorts(clean: DataFrame, folder: str, periods: int = CleaningRules().last_period) -> DataFrame:
     """Publish the summary, both matrices and the stability report of materialised lines; return the summary."""
     summary = write_parquet(cohort_summary(clean), folder, COHORT_TABLE)
     concurrently(

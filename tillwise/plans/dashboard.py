@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.models.value import ValueModel, for_decisions, with_scores
 from tillwise.operators import cohorts, views
-from tillwise.operators.actions import with_actions, with_reasons
-from tillwise.operators.cleaning import CLEAN_SCHEMA
 from tillwise.operators.features import BEHAVIOUR_COLUMNS, FEATURE_SCHEMA
 from tillwise.operators.requests import ALLOWED_RANGES, completed_behaviour
-from tillwise.operators.segments import action_segment, segment_thresholds
 from tillwise.plans.campaigns import compare_scenarios
+from tillwise.plans.cards import CardWriter
 from tillwise.plans.cohorts import COHORT_TABLE
 from tillwise.plans.evaluation import EVALUATION_REPORT
 from tillwise.plans.monitoring import MONITORING_REPORT
-from tillwise.plans.scoring import CUSTOMER_TABLE
-from tillwise.plans.validation import AUDIT_TRAIL, CLEAN_TABLE
+from tillwise.plans.refresh import current_lines
+from tillwise.plans.scoring import CUSTOMER_TABLE, SCORING_REPORT, ScoringBasis, scoring_basis
+from tillwise.plans.validation import AUDIT_TRAIL
 from tillwise.plans.value_run import MODELS_FOLDER
 from tillwise.settings import Settings
-from tillwise.sources.model_store import ModelStore, current_model
+from tillwise.sources.model_store import ModelStore, model_version
 from tillwise.sources.outputs import MissingTableError, read_published, read_report
 
 # The methods of `Dashboard` that need no arguments.
@@ -46,9 +45,9 @@ VIEWS = (
 )
 
 _CUSTOMER_SCHEMA = (
-    f"{FEATURE_SCHEMA}, rfm_segment string, p_alive double, clv_expected_90d double, clv_lower_80pct double, "
-    "clv_upper_80pct double, inactivity_prob_90d double, action_segment string, nba_recommended_action string, "
-    "nba_priority string, nba_channel string, nba_estimated_cost double, nba_expected_incremental_value double"
+    f"{FEATURE_SCHEMA}, rfm_segment string, p_alive double, clv_expected_90d double, inactivity_prob_90d double, "
+    "action_segment string, nba_recommended_action string, nba_priority string, nba_channel string, "
+    "nba_estimated_cost double, nba_expected_incremental_value double"
 )
 _COHORT_SCHEMA = "cohort_month string, cohort_period int, retention_rate double, cumulative_clv double"
 
@@ -61,16 +60,19 @@ class Dashboard:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()) -> None:
         self._spark, self._folder, self._settings = spark, folder, settings
+        self._reports: dict[str, DataFrame | None] = {}
 
     @cached_property
     def customers(self) -> DataFrame:
-        """The scored customers."""
-        return read_published(self._spark, self._folder, CUSTOMER_TABLE, _CUSTOMER_SCHEMA)
+        """The scored customers, with the value and the interval that their decisions went by."""
+        models = self._basis.settings.models
+        decisive = "".join(f", {name} double" for name in (models.value_column, *models.bound_columns))
+        return read_published(self._spark, self._folder, CUSTOMER_TABLE, _CUSTOMER_SCHEMA + decisive)
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The clean lines."""
-        return read_published(self._spark, self._folder, CLEAN_TABLE, CLEAN_SCHEMA)
+        """The clean lines, merged deliveries included."""
+        return current_lines(self._spark, self._folder)
 
     def overview(self) -> DataFrame:
         """The headline figures."""
@@ -111,30 +113,33 @@ class Dashboard:
         return views.recent_lines(self.lines.where(own), self.customers.where(own).select(*_LISTED))
 
     def rescore(self, customer_id: str, **edits: float) -> DataFrame:
-        """A customer's 90-day scores and action if some of their `BEHAVIOUR_COLUMNS` had other values.
+        """A customer's score card if some of their `BEHAVIOUR_COLUMNS` had other values.
 
-        Only their own row is scored, against the saved population's cut-offs. An unknown id gives no row.
+        Only their own row is scored, by the model version that scored the table. An unknown id gives no row.
         """
         for name, value in edits.items():
             if name not in ALLOWED_RANGES or not ALLOWED_RANGES[name][0] <= value <= ALLOWED_RANGES[name][1]:
                 raise ValueError(f"cannot set {name} to {value}; the allowed ranges are {ALLOWED_RANGES}")
-        behaviour = self.customers.where(F.col("customer_id") == customer_id).select("customer_id", *BEHAVIOUR_COLUMNS)
+        saved = F.struct(*self._card_writer.ranked_columns).alias("saved")
+        own = self.customers.where(F.col("customer_id") == customer_id)
+        behaviour = own.select("customer_id", *BEHAVIOUR_COLUMNS, saved)
         if edits:
             behaviour = behaviour.withColumns(completed_behaviour(lambda name: F.lit(edits.get(name)), F.col))
-        scored = with_scores(behaviour, self._model, for_decisions(self._settings.models))
-        return with_reasons(with_actions(scored.withColumn("action_segment", self._segment), self._settings.segments))
+        return self._card_writer.cards(behaviour)
 
     def campaigns(self, scenarios: DataFrame, channel_costs: DataFrame) -> DataFrame:
-        """Cost, return and uncertainty of scenarios, which need not be those of the run."""
-        return compare_scenarios(self.customers, scenarios, channel_costs)
+        """Cost, return and break-even rate of scenarios, which need not be those of the run."""
+        return compare_scenarios(self.customers, scenarios, channel_costs, self._basis.settings.models.value_column)
 
     def retention_matrix(self) -> DataFrame:
         """Retention by cohort and period."""
-        return cohorts.retention_matrix(self._cohorts, self._settings.reports.cohort_periods).orderBy("cohort_month")
+        return cohorts.retention_matrix(self._cohorts, self._last_period).orderBy("cohort_month")
 
-    def cohort_curves(self) -> DataFrame:
-        """The points of the three cohort charts."""
-        return cohorts.cohort_curves(self._cohorts)
+    def cohort_curves(
+        self, heat_periods: int = 12, curve_cohorts: int | Sequence[str] = 6, revenue_periods: int = 12
+    ) -> DataFrame:
+        """The points of the three cohort charts, for the chosen periods and the named or earliest cohorts."""
+        return cohorts.cohort_curves(self._cohorts, heat_periods, curve_cohorts, revenue_periods)
 
     def validation_checks(self) -> DataFrame:
         """How many raw lines showed each anomaly."""
@@ -170,16 +175,23 @@ class Dashboard:
         return read_published(self._spark, self._folder, COHORT_TABLE, _COHORT_SCHEMA).coalesce(1)
 
     @cached_property
-    def _model(self) -> ValueModel:
-        return current_model(ModelStore(self._spark, f"{self._folder}/{MODELS_FOLDER}").versions())
+    def _last_period(self) -> int:
+        return max(self._cohorts.agg(F.max("cohort_period")).first()[0] or 0, self._settings.cleaning.last_period)
 
     @cached_property
-    def _segment(self) -> Column:
-        rules = self._settings.segments
-        return action_segment(segment_thresholds(self.customers, rules), rules)
+    def _basis(self) -> ScoringBasis:
+        return scoring_basis(self._spark, self._folder, self._settings)
+
+    @cached_property
+    def _card_writer(self) -> CardWriter:
+        versions = ModelStore(self._spark, f"{self._folder}/{MODELS_FOLDER}").versions()
+        prices = dict(self._section(SCORING_REPORT, "prices").collect())
+        return CardWriter(self.customers, model_version(versions, self._basis.model_id), prices, self._basis.settings)
 
     def _section(self, report_name: str, section: str) -> DataFrame:
-        report = read_report(self._spark, self._folder, report_name)
+        if self._reports.get(report_name) is None:
+            self._reports[report_name] = read_report(self._spark, self._folder, report_name)
+        report = self._reports[report_name]
         if report is None or section not in report.columns:
             raise MissingTableError(f"report {report_name} is not published in {self._folder}")
         return report.select(F.inline(section))

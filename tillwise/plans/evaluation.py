@@ -9,6 +9,7 @@ from tillwise.models.baselines import RfmBaseline, RunRateBaseline
 from tillwise.operators.drift import segment_transitions
 from tillwise.operators.evaluation import benchmark, calibration, interval_coverage, sparse_history_errors
 from tillwise.session import concurrently
+from tillwise.settings import ModelSettings
 from tillwise.sources.outputs import write_report
 
 EVALUATION_REPORT = "evaluation_report"
@@ -26,15 +27,20 @@ def benchmark_against_baselines(customers: DataFrame) -> DataFrame:
     return benchmark(forecasts, {"clv": "clv_expected_90d", "run_rate": "run_rate_forecast", "rfm": "rfm_forecast"})
 
 
-def publish_evaluation_report(customers: DataFrame, later_segments: DataFrame, folder: str) -> DataFrame:
+def publish_evaluation_report(
+    customers: DataFrame, later_segments: DataFrame, folder: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """Publish the report, and return its headline figures as read back.
 
     `customers` is as for `benchmark_against_baselines`, with intervals and action segments too.
-    `later_segments` has the action segments at the monitoring date.
+    `later_segments` has the action segments at the monitoring date. Intervals are held against the
+    revenue of their own horizon.
     """
+    horizon = f"{settings.decision_days}d"
+    actuals = {"holdout": "holdout_revenue", horizon: f"revenue_{horizon}"}
     sections = {
         "benchmark": benchmark_against_baselines(customers),
-        "coverage": interval_coverage(customers),
+        "coverage": interval_coverage(customers, actuals, settings.interval_pct),
         "calibration": calibration(customers),
         "sparse_history": sparse_history_errors(customers),
         "stability": segment_transitions(customers, later_segments),

@@ -7,7 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.features import FEATURE_SCHEMA, age_features, customer_features, latest_purchase
+from tillwise.operators.features import (
+    FEATURE_SCHEMA,
+    age_features,
+    customer_features,
+    latest_purchase,
+    traced_features,
+)
 from tillwise.operators.joins import keep_matching
 from tillwise.operators.rfm import STANDARD_BANDS, with_rfm_scores
 from tillwise.operators.split import after, check_features_precede, check_no_leak, up_to
@@ -20,13 +26,6 @@ from tillwise.sources.storage import materialise
 FEATURE_TABLE = "customer_features"
 
 
-def split_checked(clean: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The training and holdout lines, checked for leaks."""
-    train, holdout = up_to(clean, cutoff), after(clean, cutoff)
-    check_no_leak(train, holdout, cutoff)
-    return train, holdout
-
-
 def publish_split(clean: DataFrame, folder: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """Publish the tables `train` and `holdout`, check what was written, and return both as read back."""
     train, holdout = concurrently(
@@ -39,10 +38,10 @@ def publish_split(clean: DataFrame, folder: str, cutoff: datetime) -> tuple[Data
 
 
 def build_features(clean: DataFrame, cutoff: datetime, rfm_bands: int = STANDARD_BANDS) -> DataFrame:
-    """Every customer's features and RFM scores at the cutoff, checked for leaks."""
-    features = materialise(customer_features(clean, cutoff))
+    """Every customer's features and RFM scores at the cutoff, from stored lines and checked for leaks."""
+    features = materialise(traced_features(clean, cutoff))
     check_features_precede(features, cutoff)
-    return with_rfm_scores(features, rfm_bands)
+    return with_rfm_scores(features.drop("latest_line_at"), rfm_bands)
 
 
 def publish_features(clean: DataFrame, folder: str, cutoff: datetime, rfm_bands: int = STANDARD_BANDS) -> DataFrame:

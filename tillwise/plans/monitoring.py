@@ -13,7 +13,7 @@ from tillwise.operators.features import behaviour_snapshots, snapshot_at
 from tillwise.operators.segments import with_action_segments
 from tillwise.plans.scoring import score_for_decisions
 from tillwise.session import concurrently
-from tillwise.settings import Settings
+from tillwise.settings import DECISION_VALUE, Settings
 from tillwise.sources.outputs import export_csv, write_report
 from tillwise.sources.storage import materialise
 
@@ -37,7 +37,7 @@ def scored_populations(clean: DataFrame, model: ValueModel, settings: Settings =
 def with_monitoring_segments(target: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Segment scored customers of the monitoring date by their own cut-offs, at the monitoring risk."""
     assumed_risk = None if settings.monitoring.use_scored_risk else settings.monitoring.assumed_risk
-    return with_action_segments(target, settings.segments, assumed_risk)
+    return with_action_segments(target, settings.segments, assumed_risk, settings.models.value_column)
 
 
 def segmented_populations(clean: DataFrame, model: ValueModel, settings: Settings = Settings()) -> Populations:
@@ -46,7 +46,7 @@ def segmented_populations(clean: DataFrame, model: ValueModel, settings: Setting
     return Populations(
         *concurrently(
             clean.sparkSession,
-            lambda: with_action_segments(baseline, settings.segments),
+            lambda: with_action_segments(baseline, settings.segments, value=settings.models.value_column),
             lambda: with_monitoring_segments(target, settings),
         )
     )
@@ -60,11 +60,11 @@ def publish_transitions(populations: Populations, folder: str) -> DataFrame:
     return transitions
 
 
-def publish_monitoring_report(populations: Populations, folder: str) -> DataFrame:
+def publish_monitoring_report(populations: Populations, folder: str, value: str = DECISION_VALUE) -> DataFrame:
     """Publish the report on two segmented populations, and return its headline figures as read back."""
-    spark = populations.baseline.sparkSession
+    spark, measures = populations.baseline.sparkSession, (*drift.MONITORED_FEATURES, value, drift.MONITORED_RISK)
     indices, *sizes = concurrently(
-        spark, lambda: materialise(drift.drift_table(*populations)), *(side.count for side in populations)
+        spark, lambda: materialise(drift.drift_table(*populations, measures)), *(side.count for side in populations)
     )
     sections = {
         "populations": local_table(spark, [sizes], "baseline_customers bigint, target_customers bigint"),

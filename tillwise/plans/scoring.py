@@ -3,26 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import instant
+from tillwise.functions.literals import local_table
 from tillwise.models.intervals import with_intervals
 from tillwise.models.value import ValueModel, for_decisions, with_scores
-from tillwise.operators.actions import with_actions, with_channels, with_reasons
+from tillwise.operators.actions import recommendation_columns, with_actions, with_reasons
 from tillwise.operators.features import BEHAVIOUR_COLUMNS
 from tillwise.operators.joins import stack
 from tillwise.operators.requests import apply_requests, is_accepted, validate_requests
-from tillwise.operators.segments import Thresholds, action_segment, segment_thresholds, with_action_segments
+from tillwise.operators.segments import CUT_OFFS, Thresholds, action_segment, segment_thresholds, with_action_segments
 from tillwise.operators.views import Queue, action_queue
 from tillwise.session import concurrently
-from tillwise.settings import Settings
+from tillwise.settings import DECISION_VALUE, Settings
+from tillwise.sources.model_store import model_version
 from tillwise.sources.outputs import export_csv, read_published, write_csv, write_parquet, write_report
 from tillwise.sources.storage import materialise
+from tillwise.sources.tables import SCHEMAS
 
 CUSTOMER_TABLE = "customer_scores"
+SCORING_REPORT = "scoring_report"
 
+_BASIS_SCHEMA = (
+    "model_id bigint, horizon_days int, interval_level double, low_clv double, high_clv double, median_revenue double"
+)
 _SAVED_BEHAVIOUR = ", ".join(
     ["customer_id string", *(f"{name} {'bigint' if name == 'frequency' else 'double'}" for name in BEHAVIOUR_COLUMNS)]
 )
@@ -46,63 +57,122 @@ _QUEUE_COLUMNS = (
 )
 
 
+class ScoringBasis(NamedTuple):
+    """What a customer table was scored with. `model_id` is None if the table is empty."""
+
+    model_id: int | None
+    thresholds: Thresholds
+    settings: Settings
+
+
 def score_for_decisions(customers: DataFrame, model: ValueModel, settings: Settings = Settings()) -> DataFrame:
-    """Customers with their 90-day scores, materialised for the population-wide steps that follow."""
+    """Customers with the scores that decisions use, materialised for the population-wide steps that follow."""
     return materialise(with_scores(customers, model, for_decisions(settings.models)))
 
 
 def segment_customers(customers: DataFrame, model: ValueModel, settings: Settings = Settings()) -> DataFrame:
-    """Customers with their 90-day scores and `action_segment`."""
-    return with_action_segments(score_for_decisions(customers, model, settings), settings.segments)
+    """`score_for_decisions` with each customer's `action_segment`."""
+    scored = score_for_decisions(customers, model, settings)
+    return with_action_segments(scored, settings.segments, value=settings.models.value_column)
 
 
-def customer_table(
-    features: DataFrame, model: ValueModel, prices: Mapping[str, float], settings: Settings = Settings()
-) -> DataFrame:
-    """Features with every horizon's scores, the interval, the segment and the whole recommendation."""
-    scored = materialise(with_scores(features, model, settings.models))
+def decide(scored: DataFrame, prices: Mapping[str, float], settings: Settings = Settings()) -> DataFrame:
+    """Add the interval, the segment and the whole recommendation to materialised, scored customers.
+
+    Every row also records the cut-offs, the `horizon_days` and the `interval_level` behind them.
+    """
+    models, rules = settings.models, settings.segments
     with_bounds, thresholds = concurrently(
-        features.sparkSession,
-        lambda: with_intervals(scored, settings.models),
-        lambda: segment_thresholds(scored, settings.segments),
+        scored.sparkSession,
+        lambda: with_intervals(scored, models),
+        lambda: segment_thresholds(scored, rules, models.value_column),
     )
-    segmented = with_bounds.withColumn("action_segment", action_segment(thresholds, settings.segments))
-    return with_reasons(with_channels(with_actions(segmented, settings.segments), prices))
+    basis = {name: F.lit(getattr(thresholds, name)).cast("double") for name in CUT_OFFS}
+    basis |= {"horizon_days": F.lit(models.decision_days), "interval_level": F.lit(models.interval_level)}
+    segmented = with_bounds.withColumn("action_segment", action_segment(thresholds, rules, value=models.value_column))
+    return segmented.withColumns(recommendation_columns(prices, rules, models.value_column) | basis)
+
+
+def customer_table(
+    features: DataFrame, version: Row, cutoff: datetime, prices: Mapping[str, float], settings: Settings = Settings()
+) -> DataFrame:
+    """Features at a cutoff (`as_of`) with every horizon's scores under a model version, and the decisions."""
+    scored = materialise(with_scores(features, ValueModel.from_record(version), settings.models))
+    origin = {"model_id": F.lit(version.model_id).cast("bigint"), "as_of": instant(cutoff)}
+    return decide(scored, prices, settings).withColumns(origin)
 
 
 def publish_scores(
-    features: DataFrame, model: ValueModel, prices: Mapping[str, float], folder: str, settings: Settings = Settings()
+    features: DataFrame,
+    version: Row,
+    cutoff: datetime,
+    prices: Mapping[str, float],
+    folder: str,
+    settings: Settings = Settings(),
 ) -> DataFrame:
-    """Publish `customer_table` in both formats with a report of its head counts; return it as read back."""
-    stored = write_parquet(customer_table(features, model, prices, settings), folder, CUSTOMER_TABLE)
-    head_counts = {
+    """Publish `customer_table` in both formats, with its head counts and prices; return it as read back."""
+    spark = features.sparkSession
+    stored = write_parquet(customer_table(features, version, cutoff, prices, settings), folder, CUSTOMER_TABLE)
+    sections = {
         section: stored.groupBy(column).agg(F.count("*").alias("customers"))
         for section, column in (("segments", "action_segment"), ("actions", "nba_recommended_action"))
     }
+    sections["prices"] = local_table(spark, prices.items(), SCHEMAS["channel_costs"])
     concurrently(
-        features.sparkSession,
-        lambda: write_csv(stored, folder, CUSTOMER_TABLE),
-        lambda: write_report(head_counts, folder, "scoring_report"),
+        spark, lambda: write_csv(stored, folder, CUSTOMER_TABLE), lambda: write_report(sections, folder, SCORING_REPORT)
     )
     return stored
 
 
-def saved_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The behaviour columns of the published customer table, from either format."""
-    return read_published(spark, folder, CUSTOMER_TABLE, _SAVED_BEHAVIOUR)
+def publish_decisions_by_horizon(
+    customers: DataFrame, model: ValueModel, prices: Mapping[str, float], folder: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Publish what `decide` gives at each of the `horizon_days`, by that horizon's own cut-offs; read it back."""
+    scored = materialise(with_scores(customers, model, settings.models))
+
+    def at_horizon(days: int) -> DataFrame:
+        models = replace(settings.models, decision_days=days)
+        figures = zip((models.value_column, *models.bound_columns), ("clv_expected", "clv_lower", "clv_upper"))
+        decided = decide(scored, prices, replace(settings, models=models))
+        decisions = decided.drop(*scored.columns, *models.bound_columns).columns
+        return decided.select("customer_id", *(F.col(own).alias(name) for own, name in figures), *decisions)
+
+    horizons = (partial(at_horizon, days) for days in sorted(set(settings.models.horizon_days)))
+    return write_parquet(stack(concurrently(customers.sparkSession, *horizons)), folder, "decisions_by_horizon")
+
+
+def scoring_basis(spark: SparkSession, folder: str, settings: Settings = Settings()) -> ScoringBasis:
+    """The basis of the published customer table. Its horizon and level replace those of `settings`."""
+    first = read_published(spark, folder, CUSTOMER_TABLE, _BASIS_SCHEMA).first()
+    if first is None:
+        return ScoringBasis(None, Thresholds(0, None, None, None), settings)
+    horizons = tuple(sorted({*settings.models.horizon_days, first.horizon_days}))
+    own = {"horizon_days": horizons, "decision_days": first.horizon_days, "interval_level": first.interval_level}
+    thresholds = Thresholds(saved_customers(spark, folder).count(), *(first[name] for name in CUT_OFFS))
+    return ScoringBasis(first.model_id, thresholds, replace(settings, models=replace(settings.models, **own)))
+
+
+def saved_customers(spark: SparkSession, folder: str, *scores: str) -> DataFrame:
+    """The behaviour columns, and any named `scores`, of the published customer table, from either format."""
+    schema = ", ".join([_SAVED_BEHAVIOUR, *(f"{name} double" for name in scores)])
+    return read_published(spark, folder, CUSTOMER_TABLE, schema)
 
 
 def score_requested(
-    ids: DataFrame, model: ValueModel, prices: Mapping[str, float], folder: str, settings: Settings = Settings()
+    ids: DataFrame, versions: DataFrame, prices: Mapping[str, float], folder: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Score again, from the saved table, each distinct `customer_id` of `ids`.
+    """Score again, from the saved table, each distinct `customer_id` of `ids`. One that is not `found` gets nulls.
 
-    Segments are relative to all customers. An id that is not `found` gets nulls.
+    Only they are scored: with the one of `versions` that scored the table, and against its cut-offs.
     """
-    everyone = segment_customers(saved_customers(ids.sparkSession, folder), model, settings)
-    answers = with_reasons(with_channels(with_actions(everyone, settings.segments), prices))
+    model_id, thresholds, settings = scoring_basis(ids.sparkSession, folder, settings)
+    rules, value = settings.segments, settings.models.value_column
     wanted = ids.select("customer_id").dropna().distinct()
-    return wanted.join(answers.withColumn("found", F.lit(True)), "customer_id", "left").fillna({"found": False})
+    known = saved_customers(ids.sparkSession, folder).join(wanted, "customer_id", "left_semi")
+    scored = with_scores(known, model_version(versions, model_id), for_decisions(settings.models))
+    segmented = scored.withColumn("action_segment", action_segment(thresholds, rules, value=value))
+    answers = segmented.withColumns(recommendation_columns(prices, rules, value) | {"found": F.lit(True)})
+    return wanted.join(answers, "customer_id", "left").fillna({"found": False})
 
 
 def answer_separately(
@@ -117,7 +187,8 @@ def answer_separately(
     A refused request has a status but no scores.
     """
     scored = with_scores(validate_requests(requests, customers), model, for_decisions(settings.models))
-    segmented = scored.withColumn("action_segment", action_segment(thresholds, settings.segments))
+    segment = action_segment(thresholds, settings.segments, value=settings.models.value_column)
+    segmented = scored.withColumn("action_segment", segment)
     scores = (F.when(is_accepted(), F.col(name)).alias(name) for name in _ANSWERED_SCORES)
     return with_actions(segmented, settings.segments).select("request_id", "customer_id", "status", *scores)
 
@@ -136,16 +207,19 @@ def what_if(requests: DataFrame, model: ValueModel, folder: str, settings: Setti
     )
     population = before.select(*saved.columns, F.col("action_segment").alias("previous_segment"))
     rescored = segment_customers(apply_requests(population, validated), model, settings)
-    stored = write_parquet(with_actions(rescored, settings.segments), folder, "what_if_customers")
+    recommended = with_actions(rescored, settings.segments, settings.models.value_column)
+    stored = write_parquet(recommended, folder, "what_if_customers")
     write_csv(stored.where(F.col("row_status") != "none"), folder, "what_if_rescored")
     return stored
 
 
-def export_queues(customers: DataFrame, queues: Mapping[str, Queue], folder: str) -> DataFrame:
+def export_queues(
+    customers: DataFrame, queues: Mapping[str, Queue], folder: str, value: str = DECISION_VALUE
+) -> DataFrame:
     """Export each named queue, with offers and reasons, as `queue_<name>`; return them all, stacked."""
 
     def export(name: str, queue: Queue) -> DataFrame:
-        explained = with_reasons(action_queue(customers, queue))
+        explained = with_reasons(action_queue(customers, queue), value)
         rows = materialise(explained.select(*_QUEUE_COLUMNS, "nba_offer", "nba_reason"))
         export_csv(rows, folder, f"queue_{name}", ["queue_position"])
         return rows.select(F.lit(name).alias("queue_name"), *_QUEUE_COLUMNS)

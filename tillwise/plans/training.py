@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import local_table
-from tillwise.models.fitting import FitError
 from tillwise.models.inactivity import kaplan_meier, survival_targets
+from tillwise.models.newton import FitError
 from tillwise.models.spend import independence_check
 from tillwise.models.training import fit_all
-from tillwise.operators.drift import HEALTH_MEASURES, drift_table, overall_health
+from tillwise.operators.drift import MONITORED_FEATURES, drift_table, overall_health
 from tillwise.operators.features import customer_behaviour
 from tillwise.plans.monitoring import scored_populations
 from tillwise.session import concurrently
@@ -85,7 +85,8 @@ def retrain_on_alert(clean: DataFrame, store: ModelStore, settings: Settings = S
     A fit that fails is logged and leaves the current version in place.
     """
     baseline, target = scored_populations(clean, current_model(store.versions()), settings)
-    status = overall_health(drift_table(baseline, target, HEALTH_MEASURES)).first().overall_status
+    measures = (*MONITORED_FEATURES, settings.models.value_column)
+    status = overall_health(drift_table(baseline, target, measures)).first().overall_status
     if status != "ALERT":
         return RetrainOutcome(status, retrained=False)
     try:

@@ -5,19 +5,30 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise import __version__
 from tillwise.functions.literals import local_table
-from tillwise.operators.audit import audit_metrics, audit_steps, tally_anomalies, validation_checks
-from tillwise.operators.cleaning import CLEAN_SCHEMA, clean_lines, pseudonymise, type_lines
+from tillwise.operators.audit import anomaly_tallies, audit_metrics, audit_steps, tally_anomalies, validation_checks
+from tillwise.operators.cleaning import (
+    CLEAN_SCHEMA,
+    LINE_COLUMNS,
+    clean_lines,
+    counted_first_copies,
+    passes_gates,
+    pseudonymise,
+    type_lines,
+    with_revenue,
+)
 from tillwise.session import concurrently
 from tillwise.settings import CleaningRules, Settings, as_json
 from tillwise.sources.outputs import is_complete, read_published, read_report, write_csv, write_parquet, write_report
-from tillwise.sources.storage import materialise, materialise_as_table
+from tillwise.sources.storage import exists, materialise, materialise_as_table
 
 CLEAN_TABLE = "clean_transactions"
 AUDIT_TRAIL = "audit_trail"
+LEDGER_FOLDER = "ledger"
 
 
 def run_record(spark: SparkSession, settings: Settings | CleaningRules, finished: bool = True) -> DataFrame:
@@ -38,15 +49,18 @@ def has_finished(spark: SparkSession, folder: str, report_name: str, settings: S
 def validate(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Publish the clean table as Parquet and CSV, then the audit trail; return the table as read back."""
     spark, typed = raw.sparkSession, type_lines(raw)
+    if exists(spark, f"{folder}/{LEDGER_FOLDER}"):
+        raise FileExistsError(f"deliveries have been merged into the clean table of {folder}; use a new folder")
     if is_complete(spark, f"{folder}/{AUDIT_TRAIL}.json"):
         # An earlier trail must not vouch for a table that is about to be replaced.
         write_report({"run": run_record(spark, rules, finished=False)}, folder, AUDIT_TRAIL)
-    clean = clean_lines(typed, rules)
-    if rules.pseudonymise_customers:
-        clean = pseudonymise(materialise_as_table(clean))
-    stored, tally = concurrently(
-        spark, lambda: write_parquet(clean, folder, CLEAN_TABLE), lambda: materialise(tally_anomalies(typed, rules))
-    )
+
+    def store(clean: DataFrame) -> DataFrame:
+        if rules.pseudonymise_customers:
+            clean = pseudonymise(materialise_as_table(clean))
+        return write_parquet(clean, folder, CLEAN_TABLE)
+
+    stored, tally = _clean_and_tally(typed, rules, store)
     metrics, _ = concurrently(
         spark,
         lambda: materialise(audit_metrics(stored, tally.first().initial_rows)),
@@ -69,3 +83,19 @@ def reuse_or_validate(
     if has_finished(spark, folder, AUDIT_TRAIL, rules) and is_complete(spark, f"{folder}/{CLEAN_TABLE}.parquet"):
         return read_published(spark, folder, CLEAN_TABLE, CLEAN_SCHEMA), True
     return validate(read_raw(), folder, rules), False
+
+
+def _clean_and_tally(
+    typed: DataFrame, rules: CleaningRules, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored clean lines and `tally_anomalies`, for one shuffle of the raw lines."""
+    # Spark plans an empty input away, and with it whatever was to be observed.
+    if not rules.deduplicate or typed.isEmpty():
+        return store(clean_lines(typed, rules)), materialise(tally_anomalies(typed, rules))
+    # The tallies are taken by the tasks that write, each of which counts once even if it is repeated.
+    tallies = Observation()
+    distinct = counted_first_copies(typed.select("line_id", *LINE_COLUMNS), F.col("line_id"))
+    observed = distinct.observe(tallies, *anomaly_tallies(rules))
+    stored = store(with_revenue(observed.where(passes_gates(rules)).drop("copies")))
+    counts = tallies.get
+    return stored, local_table(typed.sparkSession, [counts.values()], ", ".join(f"`{name}` bigint" for name in counts))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import exact_sum
+from tillwise.models.value import ValueModel
 from tillwise.operators.actions import channel_prices
 from tillwise.operators.evaluation import with_outcomes
 from tillwise.operators.features import customer_behaviour, roll_up_receipts
@@ -16,7 +17,7 @@ from tillwise.operators.joins import stack
 from tillwise.plans.campaigns import CAMPAIGN_PLAN, publish_campaign_plan
 from tillwise.plans.cohorts import COHORT_TABLE, publish_cohorts
 from tillwise.plans.evaluation import EVALUATION_REPORT, publish_evaluation_report
-from tillwise.plans.features import FEATURE_TABLE, publish_features, split_checked
+from tillwise.plans.features import FEATURE_TABLE, publish_features
 from tillwise.plans.monitoring import (
     MONITORING_REPORT,
     Populations,
@@ -28,7 +29,7 @@ from tillwise.plans.training import train
 from tillwise.plans.validation import AUDIT_TRAIL, CLEAN_TABLE, has_finished, reuse_or_validate, run_record
 from tillwise.session import concurrently
 from tillwise.settings import Settings
-from tillwise.sources.model_store import ModelStore, current_model
+from tillwise.sources.model_store import ModelStore, current_version
 from tillwise.sources.outputs import is_complete, read_published, write_report
 from tillwise.sources.storage import materialise, materialise_as_table
 from tillwise.sources.tables import read_table
@@ -60,8 +61,6 @@ _EVALUATED_COLUMNS = (
     "total_revenue",
     "rfm_segment",
     "clv_expected_90d",
-    "clv_lower_80pct",
-    "clv_upper_80pct",
     "inactivity_prob_90d",
     "action_segment",
 )
@@ -97,11 +96,10 @@ def run_valuation(spark: SparkSession, data_dir: str, folder: str, settings: Set
     clean, reused = start_run(spark, data_dir, folder, settings)
     _log.info("clean table %s", "reused" if reused else "written")
 
-    cutoff = settings.calendar.training_cutoff
-    training_lines, _ = split_checked(clean, cutoff)
+    cutoff, value = settings.calendar.training_cutoff, settings.models.value_column
     features, receipts = concurrently(
         spark,
-        lambda: publish_features(training_lines, folder, cutoff, settings.reports.rfm_bands),
+        lambda: publish_features(clean, folder, cutoff, settings.reports.rfm_bands),
         lambda: materialise_as_table(roll_up_receipts(clean)),
     )
     _log.info("features written")
@@ -111,24 +109,26 @@ def run_valuation(spark: SparkSession, data_dir: str, folder: str, settings: Set
         spark,
         lambda: train(receipts, store, cutoff, settings.models, customers=features),
         lambda: materialise(customer_behaviour(receipts, settings.calendar.monitoring_date)),
-        lambda: publish_cohorts(receipts, folder, settings.reports.cohort_periods),
+        lambda: publish_cohorts(receipts, folder, settings.cleaning.last_period),
     )
     _log.info("model %d saved, cohorts written", model_id)
 
-    model = current_model(store.versions())
+    version = current_version(store.versions())
+    model = ValueModel.from_record(version)
     customers, later = concurrently(
         spark,
-        lambda: publish_scores(features, model, channel_prices(channel_costs), folder, settings),
+        lambda: publish_scores(features, version, cutoff, channel_prices(channel_costs), folder, settings),
         lambda: with_monitoring_segments(score_for_decisions(later_behaviour, model, settings), settings),
     )
     _log.info("customers scored")
 
-    evaluated = with_outcomes(customers.select(*_EVALUATED_COLUMNS), receipts, cutoff)
+    forecasts = customers.select(*_EVALUATED_COLUMNS, *settings.models.bound_columns)
+    evaluated = with_outcomes(forecasts, receipts, cutoff, settings.models.decision_days)
     concurrently(
         spark,
-        lambda: publish_campaign_plan(customers, scenarios, channel_costs, folder),
-        lambda: publish_evaluation_report(materialise(evaluated), later, folder),
-        lambda: publish_monitoring_report(Populations(customers, later), folder),
+        lambda: publish_campaign_plan(customers, scenarios, channel_costs, folder, value),
+        lambda: publish_evaluation_report(materialise(evaluated), later, folder, settings.models),
+        lambda: publish_monitoring_report(Populations(customers, later), folder, value),
     )
     write_report({"run": run_record(spark, settings)}, folder, RUN_REPORT)
     _log.info("campaign plan and reports written")

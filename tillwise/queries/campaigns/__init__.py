@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.models.response import fit_response_model
-from tillwise.operators import campaign_ranges as ranges
 from tillwise.operators import campaigns
-from tillwise.plans.campaigns import SCENARIO_COLUMNS, publish_campaign_plan
+from tillwise.plans.campaigns import SCENARIO_COLUMNS, publish_campaign_plan, publish_followup
 from tillwise.queries import inputs
-from tillwise.sources.storage import materialise, new_workspace
+from tillwise.sources.storage import new_workspace
 from tillwise.sources.tables import read_table
 
 
@@ -22,14 +21,20 @@ def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audience, cost, net value and return of every scenario, as published by the campaign job."""
     segmented, folder = inputs.segmented(spark, data_dir), new_workspace(spark, "campaigns")
-    plan = publish_campaign_plan(segmented, *_scenarios_and_costs(spark, data_dir), folder, with_ranges=False)
-    return plan.drop(*SCENARIO_COLUMNS)
+    plan = publish_campaign_plan(segmented, *_scenarios_and_costs(spark, data_dir), folder)
+    return plan.drop(*SCENARIO_COLUMNS, "break_even_response_rate")
 
 
 def campaign_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 80% range of every scenario's responders and net value, and its break-even response rate."""
+    """Every scenario's net value if nobody responds and if everyone does, and its break-even response rate."""
     sized = campaigns.size_scenarios(inputs.segmented(spark, data_dir), *_scenarios_and_costs(spark, data_dir))
-    return ranges.campaign_ranges(materialise(sized))
+    return campaigns.campaign_ranges(sized)
+
+
+def campaign_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What contacted and other customers spent in the 90 days before and after each logged campaign."""
+    contacts = read_table(spark, data_dir, "campaign_contacts")
+    return publish_followup(inputs.clean(spark, data_dir), contacts, new_workspace(spark, "campaigns")).drop("caveat")
 
 
 def campaign_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:

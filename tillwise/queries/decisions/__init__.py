@@ -8,8 +8,17 @@ from tillwise.models.value import for_decisions, with_scores
 from tillwise.operators import actions, segments
 from tillwise.operators.features import customer_behaviour
 from tillwise.operators.requests import validate_requests
-from tillwise.plans.scoring import CUSTOMER_TABLE, score_for_decisions, score_requested, what_if
+from tillwise.plans.cards import publish_cards
+from tillwise.plans.scoring import (
+    CUSTOMER_TABLE,
+    customer_table,
+    publish_decisions_by_horizon,
+    score_for_decisions,
+    score_requested,
+    what_if,
+)
 from tillwise.queries import inputs
+from tillwise.settings import ModelSettings, Settings
 from tillwise.sources.outputs import write_csv, write_parquet
 from tillwise.sources.storage import new_workspace
 from tillwise.sources.tables import read_table
@@ -46,6 +55,23 @@ def next_best_action(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decisions_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's value, 90% interval, segment, action and channel at each of the four horizons."""
+    model, prices = inputs.model(spark, data_dir), inputs.prices(spark, data_dir)
+    folder, settings = new_workspace(spark, "horizons"), Settings(models=ModelSettings(interval_level=0.90))
+    return publish_decisions_by_horizon(inputs.behaviour(spark, data_dir), model, prices, folder, settings).select(
+        "customer_id",
+        "horizon_days",
+        "clv_expected",
+        "clv_lower",
+        "clv_upper",
+        "clv_uncertainty_spread",
+        "nba_confidence",
+        "action_segment",
+        *actions.CONTACT_COLUMNS,
+    )
+
+
 def action_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recommendation, explained in a sentence."""
     return actions.with_reasons(inputs.segmented(spark, data_dir)).select("customer_id", "action_segment", "nba_reason")
@@ -71,10 +97,9 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requested_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh scores for every requested id, from a customer table that was saved as CSV."""
-    folder = new_workspace(spark, "look-up")
-    write_csv(inputs.behaviour(spark, data_dir), folder, CUSTOMER_TABLE)
-    ids = read_table(spark, data_dir, "score_requests")
-    return score_requested(ids, inputs.model(spark, data_dir), inputs.prices(spark, data_dir), folder).select(
+    folder, prices = new_workspace(spark, "look-up"), inputs.prices(spark, data_dir)
+    write_csv(_customer_table(spark, data_dir, prices), folder, CUSTOMER_TABLE)
+    return score_requested(*_requests_and_versions(spark, data_dir), prices, folder).select(
         "customer_id",
         "found",
         "p_alive",
@@ -105,5 +130,36 @@ def what_if_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_score_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole answer to each accepted what-if request, against the cut-offs that it alone would give."""
+    folder, prices = new_workspace(spark, "cards"), inputs.prices(spark, data_dir)
+    write_parquet(_customer_table(spark, data_dir, prices), folder, CUSTOMER_TABLE)
+    return publish_cards(*_requests_and_versions(spark, data_dir), prices, folder).select(
+        "request_id",
+        "customer_id",
+        "p_alive",
+        "exp_purchases_90d",
+        "exp_avg_monetary",
+        "clv_expected_90d",
+        *ModelSettings().bound_columns,
+        "clv_uncertainty_spread",
+        "nba_confidence",
+        "inactivity_prob_90d",
+        "inactivity_risk_tier",
+        *segments.CUT_OFFS,
+        "action_segment",
+        *actions.CONTACT_COLUMNS,
+    )
+
+
+def _customer_table(spark: SparkSession, data_dir: str, prices: dict[str, float]) -> DataFrame:
+    version, settings = inputs.version(spark, data_dir), Settings(models=for_decisions())
+    return customer_table(inputs.behaviour(spark, data_dir), version, inputs.CUTOFF, prices, settings)
+
+
+def _requests_and_versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "score_requests"), read_table(spark, data_dir, "stored_models")
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_for_decisions(inputs.behaviour(spark, data_dir), inputs.model(spark, data_dir))

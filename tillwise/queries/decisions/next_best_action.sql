@@ -1,13 +1,5 @@
--- uses: actions_of_training_segments
-WITH routed AS (
-    SELECT *,
-           CASE WHEN nba_recommended_action = 'LOYALTY_REWARD' AND clv_expected_90d > 500 THEN 'direct_mail'
-                WHEN nba_recommended_action = 'RETENTION' AND clv_expected_90d > 300 THEN 'sms'
-                WHEN action_segment = 'Low Value Active' AND 'push' IN (SELECT channel FROM channel_costs) THEN 'push'
-                ELSE 'email' END AS nba_channel
-    FROM actions_of_training_segments
-)
+-- uses: channels_of_actions_of_training_segments
 SELECT customer_id, action_segment, nba_recommended_action, nba_priority, nba_channel,
-       coalesce(cost_per_contact, 0.05) AS nba_estimated_cost, nba_expected_incremental_value,
+       nba_estimated_cost, nba_expected_incremental_value,
        CASE WHEN risk >= 0.60 OR p_alive < 0.40 THEN 'HIGH' WHEN risk >= 0.35 THEN 'MEDIUM' ELSE 'LOW' END AS nba_risk_level
-FROM routed LEFT JOIN channel_costs ON channel = nba_channel
+FROM channels_of_actions_of_training_segments

@@ -24,10 +24,15 @@ def sql_for(name: str) -> str:
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
+def rule_for(file: str, source: str) -> str:
+    """One file's statement, reading `source` wherever it reads `{input}`."""
+    return _files()[file].replace("{input}", source)
+
+
 def steps_of(name: str) -> dict[str, str]:
     """The statements that lead to a result, by name, each after those that it uses."""
     file, _, source = name.partition("_of_")
-    statement = _files()[file].replace("{input}", source)
+    statement = rule_for(file, source)
     listed = re.search(r"^-- uses: (.+)$", statement, re.MULTILINE)
     steps = {}
     for used in listed[1].split(", ") if listed else []:

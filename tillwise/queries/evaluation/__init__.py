@@ -13,7 +13,6 @@ from tillwise.operators import evaluation
 from tillwise.operators.rfm import with_rfm_scores
 from tillwise.operators.split import up_to
 from tillwise.plans.evaluation import benchmark_against_baselines, publish_evaluation_report
-from tillwise.plans.features import split_checked
 from tillwise.plans.monitoring import segmented_populations
 from tillwise.queries import inputs
 from tillwise.settings import DECISION_DAYS
@@ -70,9 +69,9 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the report that the evaluation job publishes on the current model."""
     folder = new_workspace(spark, "evaluation")
     receipts = inputs.receipts(spark, data_dir)
-    _, holdout = split_checked(receipts, inputs.CUTOFF)
     baseline, later = segmented_populations(receipts, inputs.model(spark, data_dir))
-    customers = materialise(evaluation.with_outcomes(with_intervals(with_rfm_scores(baseline)), holdout, inputs.CUTOFF))
+    forecasts = with_intervals(with_rfm_scores(baseline))
+    customers = materialise(evaluation.with_outcomes(forecasts, receipts, inputs.CUTOFF))
     return publish_evaluation_report(customers, later, folder)
 
 

@@ -29,7 +29,7 @@ def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchase behaviour at the training cutoff, as published by the feature job."""
-    table = publish_features(inputs.clean(spark, data_dir), new_workspace(spark, "features"), inputs.CUTOFF)
+    table = publish_features(inputs.training_lines(spark, data_dir), new_workspace(spark, "features"), inputs.CUTOFF)
     return table.select(*features.FEATURE_COLUMNS)
 
 

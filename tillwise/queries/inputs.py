@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwise.models.value import ValueModel
 from tillwise.operators.actions import channel_prices, with_actions, with_channels
 from tillwise.operators.cleaning import clean_lines, type_lines
 from tillwise.operators.features import customer_behaviour, customer_features, roll_up_receipts
+from tillwise.operators.split import up_to
 from tillwise.plans.scoring import segment_customers
 from tillwise.settings import Calendar, CleaningRules
-from tillwise.sources.model_store import ModelStore, current_model
+from tillwise.sources.model_store import ModelStore, current_model, current_version
 from tillwise.sources.storage import materialise_as_table, new_workspace
 from tillwise.sources.tables import read_table
 
@@ -38,6 +39,12 @@ def receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise_as_table(roll_up_receipts(clean(spark, data_dir)))
 
 
+def training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feature job reads of the clean lines up to the training cutoff, typed and cleaned once."""
+    read = ("line_id", "customer_id", "invoice_id", "stock_code", "transaction_date", "country", "revenue")
+    return materialise_as_table(up_to(clean(spark, data_dir), CUTOFF).select(*read))
+
+
 def behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's behaviour at the training cutoff."""
     return customer_behaviour(clean(spark, data_dir), CUTOFF)
@@ -53,6 +60,11 @@ def model(spark: SparkSession, data_dir: str) -> ValueModel:
     return current_model(read_table(spark, data_dir, "stored_models"))
 
 
+def version(spark: SparkSession, data_dir: str) -> Row:
+    """The current stored model's row, with its `model_id`."""
+    return current_version(read_table(spark, data_dir, "stored_models"))
+
+
 def model_store(spark: SparkSession, data_dir: str) -> ModelStore:
     """A fresh store with a copy of the stored models, which a job may add to."""
     store = ModelStore(spark, new_workspace(spark, "models"))

@@ -10,14 +10,21 @@ from tillwise.models.intervals import with_intervals, with_parameter_uncertainty
 from tillwise.models.purchase import PurchaseLikelihood, PurchaseModel
 from tillwise.models.spend import SpendLikelihood, SpendModel, is_repeat_buyer, mean_repeat_basket
 from tillwise.models.value import for_decisions, with_risk, with_value
+from tillwise.operators.actions import CONTACT_COLUMNS
 from tillwise.operators.rfm import with_rfm_scores
+from tillwise.operators.segments import CUT_OFFS
+from tillwise.plans import refresh
 from tillwise.plans.features import build_features
+from tillwise.plans.ingestion import merge_delivery
 from tillwise.plans.scoring import publish_scores, score_for_decisions
+from tillwise.plans.validation import CLEAN_TABLE
 from tillwise.plans.value_run import run_valuation
 from tillwise.queries import inputs
 from tillwise.session import concurrently
 from tillwise.settings import ModelSettings
+from tillwise.sources.outputs import write_parquet
 from tillwise.sources.storage import materialise, new_workspace
+from tillwise.sources.tables import read_table
 
 _HORIZONS = ModelSettings().horizon_days
 
@@ -112,9 +119,9 @@ def rfm_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value, interval, risk, segment and action of every customer, as published by the scoring job."""
-    model, prices = inputs.model(spark, data_dir), inputs.prices(spark, data_dir)
-    features = build_features(inputs.clean(spark, data_dir), inputs.CUTOFF)
-    return publish_scores(features, model, prices, new_workspace(spark, "scoring")).select(
+    version, prices = inputs.version(spark, data_dir), inputs.prices(spark, data_dir)
+    features = build_features(inputs.training_lines(spark, data_dir), inputs.CUTOFF)
+    return publish_scores(features, version, inputs.CUTOFF, prices, new_workspace(spark, "scoring")).select(
         "customer_id",
         "rfm_segment",
         "p_alive",
@@ -136,6 +143,31 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table after the deliveries have been merged and everyone has been scored again."""
+    folder = new_workspace(spark, "refresh")
+    version, prices = inputs.version(spark, data_dir), inputs.prices(spark, data_dir)
+    write_parquet(inputs.clean(spark, data_dir), folder, CLEAN_TABLE)
+    ledger = refresh.open_ledger(spark, folder)
+    refresh.refresh_scores(ledger, version, prices, folder)
+    merge_delivery(read_table(spark, data_dir, "extract_lines"), ledger, folder)
+    return refresh.refresh_scores(ledger, version, prices, folder).select(
+        "customer_id",
+        "row_status",
+        "frequency",
+        "total_revenue",
+        "p_alive",
+        "clv_expected_90d",
+        "inactivity_prob_90d",
+        "previous_segment",
+        "action_segment",
+        *CONTACT_COLUMNS,
+        "model_id",
+        "as_of",
+        *CUT_OFFS,
+    )
+
+
 def customer_value_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final customer table of the whole run, scored with the models that the run fits."""
     return run_valuation(spark, data_dir, new_workspace(spark, "run")).customers.select(

@@ -5,13 +5,27 @@ from __future__ import annotations
 import json
 import tomllib
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, fields, is_dataclass, replace
+from dataclasses import asdict, dataclass, field, fields, is_dataclass, replace
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 
-# Segments, actions and the evaluation all look this many days ahead.
+# Risk and the forecast benchmark look this many days ahead, and so do decisions unless set otherwise.
 DECISION_DAYS = 90
+DECISION_VALUE = f"clv_expected_{DECISION_DAYS}d"
+
+
+@dataclass(frozen=True)
+class SheetSettings:
+    """The sheets in load order, and how those that come as CSV are read.
+
+    `date_formats` gives a sheet's own form of dates as a Spark pattern; ISO dates are always read.
+    With `multi_line` a quoted field may span lines. A file then takes one task, and bad quoting is an error.
+    """
+
+    names: tuple[str, ...] = ("Year 2009-2010", "Year 2010-2011")
+    date_formats: Mapping[str, str] = field(default_factory=dict, hash=False)
+    multi_line: bool = False
 
 
 @dataclass(frozen=True)
@@ -29,6 +43,12 @@ class CleaningRules:
     last_valid_date: datetime = datetime(2011, 12, 31)
     pseudonymise_customers: bool = False
 
+    @property
+    def last_period(self) -> int:
+        """The most calendar months that can lie between two valid lines."""
+        first, last = self.first_valid_date, self.last_valid_date
+        return 12 * (last.year - first.year) + last.month - first.month
+
     def require_mergeable(self) -> None:
         """Fail unless lines cleaned by these rules can be merged with those that are already stored."""
         if self.pseudonymise_customers or not self.deduplicate:
@@ -54,7 +74,8 @@ class ModelSettings:
 
     Penalizers are tried in order until a fit converges. The longest of `inactivity_days` is the
     silence that makes a customer inactive. With `count_open_gap`, the fit also learns from
-    silences that had not ended at the cutoff.
+    silences that had not ended at the cutoff. Intervals, segments, actions, campaign audiences and
+    value drift go by the value of `decision_days`.
     """
 
     purchase_penalizers: tuple[float, ...] = (0.05, 0.1, 0.2, 0.5)
@@ -63,10 +84,28 @@ class ModelSettings:
     count_open_gap: bool = False
     horizon_days: tuple[int, ...] = (30, 90, 180, 365)
     monthly_discount_rate: float = 0.01
+    decision_days: int = DECISION_DAYS
+    interval_level: float = 0.80
 
     def __post_init__(self) -> None:
         if DECISION_DAYS not in self.inactivity_days or DECISION_DAYS not in self.horizon_days:
             raise ValueError(f"inactivity_days and horizon_days must both include {DECISION_DAYS}")
+        if self.decision_days not in self.horizon_days or not 0 < self.interval_level < 1:
+            raise ValueError("decision_days must be one of horizon_days, and interval_level lie between 0 and 1")
+
+    @property
+    def value_column(self) -> str:
+        """The column of the value that decisions go by."""
+        return f"clv_expected_{self.decision_days}d"
+
+    @property
+    def interval_pct(self) -> int:
+        return round(100 * self.interval_level)
+
+    @property
+    def bound_columns(self) -> tuple[str, str]:
+        """The columns of the interval's lower and upper bound."""
+        return f"clv_lower_{self.interval_pct}pct", f"clv_upper_{self.interval_pct}pct"
 
     @property
     def inactive_after_days(self) -> int:
@@ -97,14 +136,13 @@ class MonitoringRules:
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """The highest RFM score, and the last period that the cohort matrices have a column for."""
+    """The highest RFM score."""
 
     rfm_bands: int = 5
-    cohort_periods: int = 24
 
     def __post_init__(self) -> None:
-        if self.rfm_bands < 2 or self.cohort_periods < 0:
-            raise ValueError("rfm_bands must be at least 2, and cohort_periods at least 0")
+        if self.rfm_bands < 2:
+            raise ValueError("rfm_bands must be at least 2")
 
 
 @dataclass(frozen=True)
@@ -117,6 +155,7 @@ class Settings:
     segments: SegmentRules = SegmentRules()
     monitoring: MonitoringRules = MonitoringRules()
     reports: ReportSettings = ReportSettings()
+    sheets: SheetSettings = SheetSettings()
 
 
 def load_settings(path: str) -> Settings:
@@ -132,7 +171,7 @@ def as_json(settings: Any) -> str:
 def _overridden(default: Any, given: Any) -> Any:
     """`given`, converted to the type of `default` and completed from it."""
     if is_dataclass(default) and isinstance(given, Mapping):
-        unknown = sorted(set(given) - {field.name for field in fields(default)})
+        unknown = sorted(set(given) - {known.name for known in fields(default)})
         if unknown:
             raise ValueError(f"unknown settings: {', '.join(unknown)}")
         return replace(default, **{key: _overridden(getattr(default, key), given[key]) for key in given})

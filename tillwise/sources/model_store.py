@@ -33,6 +33,11 @@ def current_model(versions: DataFrame) -> ValueModel:
     return ValueModel.from_record(current_version(versions))
 
 
+def model_version(versions: DataFrame, model_id: int | None) -> ValueModel:
+    """The model with the given id, or without one the current model."""
+    return current_model(versions if model_id is None else versions.where(F.col("model_id") == model_id))
+
+
 @dataclass(frozen=True)
 class ModelStore:
     """A folder with the table `stored_models` and, under `model-<id>`, each version's evidence."""

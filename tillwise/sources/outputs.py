@@ -70,8 +70,12 @@ def export_csv(report: DataFrame, folder: str, name: str, order: Sequence[str])
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """RFC 4180 files with a common header, as text. An empty field is null unless it is quoted."""
-    return spark.read.csv(path, multiLine=True, nullValue="\0", enforceSchema=False, **_CSV_DIALECT)
+    """RFC 4180 files with a common header, as text. An empty field is null unless it is quoted.
+
+    Records may span lines, so each file takes one task, and bad quoting is an error.
+    """
+    strictly = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "enforceSchema": False}
+    return spark.read.csv(path, multiLine=True, nullValue="\0", **strictly, **_CSV_DIALECT)
 
 
 def read_published(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:

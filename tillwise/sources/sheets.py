@@ -1,21 +1,35 @@
-"""The yearly sheets of raw invoice lines, each exported to a Parquet folder or a CSV file."""
+"""The yearly sheets of raw invoice lines, each exported as Parquet or as CSV."""
 
 from __future__ import annotations
 
+import logging
 import warnings
-from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.cleaning import read_values
-from tillwise.operators.joins import stack
+from tillwise.functions.literals import local_table
+from tillwise.functions.text import parse_number, parse_timestamp, parse_timestamp_as, parse_whole_number, strip
+from tillwise.operators.cleaning import read_values, standardise_names
+from tillwise.operators.extracts import check_headers, split_records
+from tillwise.operators.joins import look_up, stack
+from tillwise.session import concurrently
+from tillwise.settings import SheetSettings
+from tillwise.sources.deliveries import scan_files, with_origin, with_positions
 from tillwise.sources.outputs import MissingTableError, is_complete, read_csv, write_parquet
-from tillwise.sources.storage import exists, is_file
-from tillwise.sources.tables import SCHEMAS, conform
+from tillwise.sources.storage import exists, is_file, materialise
+from tillwise.sources.tables import SCHEMAS, MissingColumnsError, conform
+
+_log = logging.getLogger(__name__)
 
-EXPECTED_SHEETS = ("Year 2009-2010", "Year 2010-2011")
 RAW_CACHE = "invoice_lines"
+SHEET_QUARANTINE = "sheet_quarantine"
+
+QUARANTINE_SCHEMA = (
+    "line_id bigint, sheet_source string, file_name string, position bigint, line_text string, reason string"
+)
 
 # The columns that the raw table names differently from the typed one.
 _RAW_NAMES = {
@@ -26,48 +40,117 @@ _RAW_NAMES = {
 }
 
 
+class Sheets(NamedTuple):
+    """The raw table, and the malformed lines as `QUARANTINE_SCHEMA`."""
+
+    lines: DataFrame
+    quarantined: DataFrame
+
+
+class _Sheet(NamedTuple):
+    """A sheet's rows. If they came without ids, `line_id` runs from 1 to `numbered`."""
+
+    lines: DataFrame
+    quarantined: DataFrame | None = None
+    numbered: int = 0
+
+
 def export_sheets(lines: DataFrame, sheets_dir: str) -> None:
     """Lay tagged raw lines out in the new folder `sheets_dir`: one folder per sheet, without the tag."""
     lines.write.partitionBy("sheet_source").parquet(sheets_dir)
 
 
-def read_sheets(spark: SparkSession, sheets_dir: str, expected: Sequence[str] = EXPECTED_SHEETS) -> DataFrame:
-    """The lines of the expected sheets as the raw table, tagged with `sheet_source` and not cleaned.
+def read_sheets(spark: SparkSession, sheets_dir: str, settings: SheetSettings = SheetSettings()) -> Sheets:
+    """The lines of the expected sheets, tagged with `sheet_source` and not cleaned.
 
-    A sheet is the Parquet folder `<name>` or `sheet_source=<name>`, or the file `<name>.csv`, with
-    any of the known column names. Lines without a `line_id` are numbered in load order. A missing
-    sheet is a warning; a missing column, or finding no sheet at all, is an error.
+    A sheet is the Parquet folder `<name>` or `sheet_source=<name>`, or `<name>.csv`, which is a file or
+    a folder of files with a header each. Any of the known column names will do. Unless Parquet brings
+    a `line_id`, lines are numbered from 1 without gaps: by sheet, file name and position. A malformed
+    CSV line keeps its number and harms no other. A missing sheet is a warning; a missing column, or
+    finding no sheet at all, is an error.
     """
-    sheets = []
-    for position, name in enumerate(expected):
-        sheet = _open_sheet(spark, sheets_dir, name)
+    opened = concurrently(spark, *(partial(_open_sheet, spark, sheets_dir, name, settings) for name in settings.names))
+    lines, quarantined, numbered = [], [local_table(spark, [], QUARANTINE_SCHEMA)], 0
+    for name, sheet in zip(settings.names, opened, strict=True):
         if sheet is None:
             warnings.warn(f"sheet {name!r} is not in {sheets_dir}", stacklevel=2)
             continue
-        if "line_id" not in sheet.columns:
-            sheet = sheet.withColumn("line_id", F.monotonically_increasing_id() + (position << 56))
-        tagged = read_values(sheet).withColumnsRenamed(_RAW_NAMES).withColumn("sheet_source", F.lit(name))
-        sheets.append(conform(tagged, SCHEMAS[RAW_CACHE], f"sheet {name!r}"))
-    if not sheets:
-        raise MissingTableError(f"none of the sheets {list(expected)} is in {sheets_dir}")
-    return stack(sheets)
+        tags = {"sheet_source": F.lit(name), "line_id": F.col("line_id") + (numbered if sheet.numbered else 0)}
+        lines.append(conform(sheet.lines.withColumnsRenamed(_RAW_NAMES).withColumns(tags), SCHEMAS[RAW_CACHE], name))
+        if sheet.quarantined is not None:
+            quarantined.append(conform(sheet.quarantined.withColumns(tags), QUARANTINE_SCHEMA, name))
+        numbered += sheet.numbered
+    if not lines:
+        raise MissingTableError(f"none of the sheets {list(settings.names)} is in {sheets_dir}")
+    return Sheets(stack(lines), stack(quarantined))
 
 
 def load_sheets(
-    spark: SparkSession, sheets_dir: str, folder: str, expected: Sequence[str] = EXPECTED_SHEETS, use_cache: bool = True
+    spark: SparkSession, sheets_dir: str, folder: str, settings: SheetSettings = SheetSettings(), use_cache: bool = True
 ) -> DataFrame:
-    """The raw table from its cache in `folder`, which is built from the sheets if it is not complete."""
+    """The raw table from its cache in `folder`. If that is not complete, it and `SHEET_QUARANTINE` are built."""
     cache = f"{folder}/{RAW_CACHE}.parquet"
     if use_cache and is_complete(spark, cache):
         return spark.read.schema(SCHEMAS[RAW_CACHE]).parquet(cache)
     if is_file(spark, cache):
         raise FileExistsError(f"{cache} is not a cache that this job wrote, so it is left alone")
-    return write_parquet(read_sheets(spark, sheets_dir, expected), folder, RAW_CACHE)
+    sheets = read_sheets(spark, sheets_dir, settings)
+    if malformed := write_parquet(sheets.quarantined, folder, SHEET_QUARANTINE).count():
+        _log.warning("%d malformed lines are set aside in %s/%s.parquet", malformed, folder, SHEET_QUARANTINE)
+    return write_parquet(sheets.lines, folder, RAW_CACHE)
 
 
-def _open_sheet(spark: SparkSession, sheets_dir: str, name: str) -> DataFrame | None:
+def _open_sheet(spark: SparkSession, sheets_dir: str, name: str, settings: SheetSettings) -> _Sheet | None:
     for folder in (f"{sheets_dir}/{name}", f"{sheets_dir}/sheet_source={name}"):
         if exists(spark, folder):
-            return spark.read.parquet(folder)
-    file = f"{sheets_dir}/{name}.csv"
-    return read_csv(spark, file) if exists(spark, file) else None
+            stored = spark.read.parquet(folder)
+            sheet = _Sheet(stored) if "line_id" in stored.columns else _number_records(stored)
+            return sheet._replace(lines=read_values(sheet.lines))
+    path = f"{sheets_dir}/{name}.csv"
+    if not exists(spark, path):
+        return None
+    sheet = _number_records(read_csv(spark, path)) if settings.multi_line else _read_by_line(spark, path)
+    return sheet._replace(lines=_read_texts(sheet.lines, settings.date_formats.get(name)))
+
+
+def _number_records(scan: DataFrame) -> _Sheet:
+    records = with_positions(with_origin(scan))
+    return _in_load_order(_Sheet(records), materialise(records.groupBy("file_name").count()), header_lines=0)
+
+
+def _read_by_line(spark: SparkSession, path: str) -> _Sheet:
+    """Any number of tasks share a file, because every line feed ends a record."""
+    names = {"file_id": "file_name", "line_no": "position"}
+    lines = with_positions(scan_files(spark.read, path)).withColumnsRenamed({new: old for old, new in names.items()})
+    headers = materialise(check_headers(lines))
+    if refused := headers.where(~F.col("accepted")).first():
+        raise MissingColumnsError(f"{refused.file_id} of {path} lacks required columns: {refused.missing_columns}")
+    sheet = _Sheet(*(part.withColumnsRenamed(names) for part in split_records(lines, headers)))
+    return _in_load_order(sheet, headers.selectExpr("file_id as file_name", "data_lines as count"), header_lines=1)
+
+
+def _in_load_order(sheet: _Sheet, files: DataFrame, header_lines: int) -> _Sheet:
+    """Number rows by `file_name` and `position`, given each file's `count` of records."""
+    before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
+    shifts = files.select("file_name", (before - header_lines).alias("shift"))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        located = look_up(rows, shifts, ["file_name"], spread_by=["position"])
+        return located.withColumn("line_id", F.col("position") + F.col("shift"))
+
+    quarantined = None if sheet.quarantined is None else numbered(sheet.quarantined)
+    return _Sheet(numbered(sheet.lines), quarantined, files.agg(F.sum("count")).first()[0] or 0)
+
+
+def _read_texts(records: DataFrame, date_format: str | None) -> DataFrame:
+    """Type quantity, date and price. This is the raw table, so a price that is not finite stays."""
+    quantity, date, price = (strip(F.col(name)) for name in ("quantity", "transaction_date", "unit_price"))
+    in_own_form = parse_timestamp_as(date, date_format) if date_format else F.lit(None)
+    not_finite = F.when(price.isin("NaN", "Infinity", "-Infinity"), price.try_cast("double"))
+    return standardise_names(records).withColumns(
+        {
+            "quantity": F.coalesce(quantity.try_cast("bigint"), parse_whole_number(quantity)),
+            "transaction_date": F.coalesce(in_own_form, parse_timestamp(date, seconds_optional=True)),
+            "unit_price": F.coalesce(parse_number(price), not_finite),
+        }
+    )
