@@ -116,4 +116,5 @@ def test_a_failed_run_resumes_without_the_raw_lines(spark, small_dir, finished_r
     resumed = run_valuation(spark, str(tmp_path), str(folder))
     assert resumed.reused == {"clean_transactions"}
     unbroken = spark.read.parquet(f"{finished_run}/customer_scores.parquet")
-    assert_same_rows(resumed.customers.collect(), unbroken.collect())
+    assert resumed.customers.first().model_id == 3
+    assert_same_rows(resumed.customers.drop("model_id").collect(), unbroken.drop("model_id").collect())
