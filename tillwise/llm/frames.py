@@ -35,6 +35,15 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, in a way that lets Spark spread a hot key over tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from their shuffles,
+    which an aggregate does not unless it is dealt out again.
+    """
+    return rows.join(summary.hint("rebalance"), key, how)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a Spark schema. Parsing needs the session, so tasks are handed the result."""
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -6,6 +6,7 @@ compare two runs without storing the corpus twice.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from tillwise.llm.similar_lines import remove_similar_lines
 from tillwise.llm.tokens import read_tokens, write_tokens
 from tillwise.sources.storage import new_workspace
 
+_log = logging.getLogger(__name__)
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
@@ -59,16 +62,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back where each one lies in them."""
-    return tokenise_and_index(read_corpus_table(spark, data_dir)).drop("folder")
+    return tokenise_and_index(read_corpus_table(spark, data_dir))
 
 
 def tokenise_and_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`token_index` for any documents. The files go to a new `folder` under the shared one."""
+    """`token_index` for any documents. The files go to a new folder under the shared one, which is logged."""
     folder = new_workspace(docs.sparkSession, "tokens")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_tokens(docs, folder, tokenizer, END_OF_DOCUMENT_ID)
-    summary = [F.crc32("ids").alias("ids_crc32"), F.lit(folder).alias("folder")]
-    return read_tokens(docs.sparkSession, folder).select("doc_id", "start", "n_tokens", *summary)
+    _log.info("the token files are in %s", folder)
+    read_back = read_tokens(docs.sparkSession, folder)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

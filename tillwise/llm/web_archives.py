@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.archive_formats import ArcRecord, read_arc, read_warc, sha1_base32, split_http, warc_record
 from tillwise.llm.files import open_stream, publish
-from tillwise.llm.frames import arrow_schema, stored, table_of
+from tillwise.llm.frames import arrow_schema, join_summary, stored, table_of
 from tillwise.sources.storage import exists
 
 LISTING = (
@@ -70,7 +70,8 @@ def convert_archives(
     responses = listing.where((F.col("http_head") != "") & (F.col("payload_bytes") >= min_revisit_bytes))
     capture = F.struct("precedence", "path", "record_no", "record_id", "url", "date")
     payloads = responses.groupBy("payload_digest").agg(F.min(capture).alias("original"), F.count("*").alias("captures"))
-    repeats = responses.join(payloads.where("captures > 1"), "payload_digest").where("record_id != original.record_id")
+    shared = join_summary(responses, payloads.where("captures > 1"), "payload_digest")
+    repeats = shared.where("record_id != original.record_id")
     revisit = F.struct("record_no", "original.record_id", "original.url", "original.date")
     revisits = repeats.groupBy("path").agg(F.collect_list(revisit).alias("revisits"))
     written = _per_file(paths.join(revisits, "path", "left"), partial(_convert, folder), "path string, source string")
