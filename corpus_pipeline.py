@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return their folder and each document's place as read back from them."""
+    """Write the token files, and return each document's place and checksum as read back from them."""
     return tokenise_and_index(docs)
 
 
