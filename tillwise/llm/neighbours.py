@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import local_table
-from tillwise.llm.texts import offsets_of, ranges
+from tillwise.llm.frames import stored
+from tillwise.llm.texts import offsets_of
 from tillwise.operators.ordering import top_per_group
 
 RESULT = "query_id long, rank int, vec_id long, score double"
@@ -45,9 +46,11 @@ class MultiIndex:
         self._tables = bits.shape[1] // self._width
         self._codes = _pack(bits)
         keys = self._keys(bits).ravel()
-        self._members = np.argsort(keys, kind="stable") // self._tables
-        self._sizes = np.bincount(keys, minlength=self._tables << self._width)
-        self._starts = offsets_of(self._sizes)
+        members = (np.argsort(keys) // self._tables).astype(np.int32)
+        offsets = offsets_of(np.bincount(keys, minlength=self._tables << self._width)) * members.itemsize
+        # Each bucket's rows are one binary value, because Arrow gathers many short runs faster than NumPy.
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(members)]
+        self._buckets = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
         masks = np.arange(2**self._width)
         self._masks = [masks[np.bitwise_count(masks) == flips] for flips in range(self._width + 1)]
 
@@ -58,13 +61,13 @@ class MultiIndex:
         """
         keys, code = self._keys(bits[None])[0], _pack(bits[None])
         unseen = len(bits) + 1
-        distances = np.full(self._codes.shape[1], unseen)
+        distances = np.full(self._codes.shape[1], unseen, np.int32)
         for flips, masks in enumerate(self._masks):
-            buckets = (keys[:, None] ^ masks).ravel()
+            probed = self._buckets.take((keys[:, None] ^ masks).ravel())
             found = np.zeros(len(distances), bool)
-            found[self._members.take(ranges(self._starts.take(buckets), self._sizes.take(buckets)))] = True
+            found[np.frombuffer(probed.buffers()[2], np.int32).astype(np.intp)] = True
             new = np.flatnonzero(found & (distances == unseen))
-            distances[new] = np.bitwise_count(self._codes.take(new, axis=1) ^ code).sum(axis=0)
+            distances[new] = np.bitwise_count(self._codes.take(new, axis=1) ^ code).sum(axis=0, dtype=np.int32)
             certain = np.count_nonzero(distances < min(self._tables * (flips + 1), unseen))
             if flips and certain >= count or distances.max() < unseen:
                 break
@@ -97,7 +100,8 @@ def nearest_neighbours(
     or is not of the most common length. Rows that share an id count as one, with their best score.
     """
     spark = vectors.sparkSession
-    vectors, queries = _usable(vectors), _usable(queries)
+    band = F.rint(F.log2(_norm()) * BANDS_PER_DOUBLING)
+    vectors, queries = stored(_usable(vectors).withColumn("band", band)), _usable(queries)
     common = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if common is None:
         return local_table(spark, [], RESULT)
@@ -151,14 +155,13 @@ def _each_below(count: int) -> Column:
 
 def _with_shards(vectors: DataFrame, shard_rows: int) -> tuple[DataFrame, int]:
     """The vectors with their `shard`, and the number of shards. Doubles allow fewer than 17,000 bands."""
-    banded = vectors.withColumn("band", F.rint(F.log2(_norm()) * BANDS_PER_DOUBLING))
     layout, shards = [], 0
-    for band, count in sorted(banded.groupBy("band").count().collect()):
+    for band, count in sorted(vectors.groupBy("band").count().collect()):
         layout.append((band, shards, math.ceil(count / shard_rows)))
         shards += layout[-1][-1]
     bands = F.broadcast(local_table(vectors.sparkSession, layout, "band double, first_shard long, shards long"))
     shard = F.col("first_shard") + F.pmod(F.xxhash64("vec_id"), "shards")
-    return banded.join(bands, "band").select("vec_id", "embedding", shard.alias("shard")), shards
+    return vectors.join(bands, "band").select("vec_id", "embedding", shard.alias("shard")), shards
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
