@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import threading
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
-_choosing_folder = threading.Lock()
+_choosing_folder = threading.RLock()
+
+# For each shared folder, the one under it that this process has made for its intermediate tables.
+_scratch_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,10 +48,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def materialise_as_table(rows: DataFrame) -> DataFrame:
-    """`materialise` for rows as many as the lines: as Parquet, which is compressed and can be read in part."""
-    path = new_workspace(rows.sparkSession, "table")
-    rows.write.parquet(path)
+def materialise_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """`materialise` for rows as many as the lines: as Parquet, which is compressed and can be read in part.
+
+    The table lasts as long as this process.
+    """
+    path = f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -81,6 +90,21 @@ def move_into(spark: SparkSession, folder: str, files: Mapping[str, str]) -> Non
             raise OSError(f"cannot move {source} to {folder}/{name}")
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    with _choosing_folder:
+        if shared not in _scratch_folders:
+            _scratch_folders[shared] = new_workspace(spark, "scratch")
+            atexit.register(_remove_scratch, *_locate(spark, _scratch_folders[shared]))
+        return _scratch_folders[shared]
+
+
+def _remove_scratch(file_system: Any, location: Any) -> None:
+    # The JVM may have ended first. The folder is then left to the shared folder's expiry rule.
+    with suppress(Py4JError, OSError):
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects, so that HDFS and object stores work alike."""
     location = _path_class(spark)(path)
