@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwise.sources.storage import new_workspace
+from tillwise.sources.storage import materialise_as_table
 
 # Half-open spans of UTF-8 bytes, counted from 0.
 SPANS = "array<struct<start: long, end: long>>"
@@ -22,17 +22,16 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a compressed table in the shared folder, where they outlive any executor.
 
     Spark is told to release the shuffles behind the table as soon as it is written. A job of several
-    steps then needs the disk of its largest step, not that of all steps together.
+    steps then needs the disk of its largest step, not that of all steps together. Another thread's
+    query that meets the option meanwhile gives the same result.
     """
-    spark = rows.sparkSession
-    path = new_workspace(spark, "table")
-    before = spark.conf.get(RELEASE_SHUFFLES_OPTION)
-    spark.conf.set(RELEASE_SHUFFLES_OPTION, True)
+    conf = rows.sparkSession.conf
+    before = conf.get(RELEASE_SHUFFLES_OPTION)
+    conf.set(RELEASE_SHUFFLES_OPTION, True)
     try:
-        rows.write.parquet(path, compression="zstd")
+        return materialise_as_table(rows, compression="zstd")
     finally:
-        spark.conf.set(RELEASE_SHUFFLES_OPTION, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        conf.set(RELEASE_SHUFFLES_OPTION, before)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
