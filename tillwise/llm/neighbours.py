@@ -27,7 +27,9 @@ from tillwise.operators.ordering import top_per_group
 RESULT = "query_id long, rank int, vec_id long, score double"
 
 SHARD_ROWS = 2**14
-QUERIES_PER_BLOCK = 2**10
+
+# Every block of queries gets a copy of every shard, so blocks are small only to give idle cores work.
+LEAST_QUERIES, MOST_QUERIES = 2**10, 2**14
 
 BITS_PER_DIMENSION = 4
 LEAST_BITS = 256
@@ -109,7 +111,8 @@ def nearest_neighbours(
     sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "embedding").limit(sample_size).toArrow()
     centre, rotations = learn_rotations(_directions(_matrix(sample)), seed)
     sharded, shards = _with_shards(vectors, shard_rows)
-    blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), 1)
+    n_queries, to_fill_cores = queries.count(), 2 * spark.sparkContext.defaultParallelism / shards
+    blocks = math.ceil(max(n_queries / MOST_QUERIES, min(n_queries / LEAST_QUERIES, to_fill_cores), 1))
     indexed = sharded.withColumn("block", _each_below(blocks))
     asking = queries.withColumns({"shard": _each_below(shards), "block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks))})
     # Vectors are small for the work that they cause, so the tasks are not left to be merged by size.
