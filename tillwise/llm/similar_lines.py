@@ -11,21 +11,32 @@ and those that match look no further. So a large group of near copies is not pai
 
 from __future__ import annotations
 
+import operator
+import zlib
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.barriers import evaluated_once
 from tillwise.llm.frames import stored
 from tillwise.operators.joins import keep_matching, look_up
 
+OTHER_SPACES = "\t\v\f\r"
+
 # Words are counted by hash bucket, which makes the table of their rarities a constant of one byte each.
 # Any common order gives the exact result; rarity only keeps the lists short.
-RARITY_BUCKETS = 2**20
+RARITY_BITS = 20
 BUCKETS_PER_PAGE = 2**12
 RARITY_STEPS_PER_DOUBLING = 2
 
-BITMAPS = ("bits_0", "bits_1")
+# Prefixes are joined on so many bits of a word's hash. Words that collide only add candidates.
+WORD_BITS = 31
+
+# A line has a bitmap of all its words. A longer one would fill that, and has another of half of them.
+BITMAPS = ("bits", "half_bits")
+ONE_BITMAP_WORDS = 48
 
 LONG_LIST = 128
 
@@ -47,17 +58,20 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, long_list: int
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").where("doc_id is not null")
     numbered = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = F.struct("doc_id", "version", "line_no")
-    distinct = numbered.where(_has_words(F.col("line"))).groupBy("line").agg(F.min(place).alias("place"))
-    lines = stored(_with_prefixes(distinct, _rarities(numbered), share))
+    # Sorting by a hash first spares most comparisons of text.
+    copies = numbered.where(_has_words(F.col("line"))).groupBy(F.xxhash64("line"), "line")
+    distinct = copies.agg(F.min(place).alias("place")).select("line", "place")
+    lines = stored(_with_prefixes(distinct, _rarities(texts), share))
 
-    settled = _later_matches(lines, _pairs_with_earliest(lines, share, long_list), share)
+    settled = _later_matches(texts, lines, _pairs_with_earliest(lines, share, long_list), share)
     marked = look_up(lines, settled.withColumn("settled", F.lit(True)), ["line_id"], ["line_id"]).fillna(False)
     unsettled = marked.where(~F.col("settled"))
     # Of two unsettled lines the smaller is the one that is looked up, for which a shorter prefix is enough.
     indexed = F.when(F.col("settled"), F.size("prefix")).otherwise(_prefix_length(2 * share / (1 + share)))
     index = _postings(marked.withColumn("prefix", F.slice("prefix", 1, indexed)), "settled")
     smaller = F.expr("b.size < a.size or b.size = a.size and b.line_id < a.line_id")
-    matched = _later_matches(lines, _candidates(_postings(unsettled), index, F.col("b.settled") | smaller, share), share)
+    candidates = _candidates(_postings(unsettled), index, F.col("b.settled") | smaller, share)
+    matched = _later_matches(texts, lines, candidates, share)
 
     survivors = lines.join(settled.union(matched), "line_id", "left_anti").select("place.*")
     kept = survivors.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("kept"))
@@ -65,23 +79,30 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, long_list: int
 
 
 def _has_words(line: Column) -> Column:
-    return line.rlike(r"\S")
+    return F.btrim(line, F.lit(f" {OTHER_SPACES}")) != ""
 
 
-def _words(line: Column | str) -> Column:
-    # Splitting at one plain character takes no regular expression, and the rare others are cheap to find.
-    return F.array_remove(F.split(F.regexp_replace(line, r"[\x09-\x0D]", " "), " "), "")
+def _fields(line: Column) -> Column:
+    """The words of a line, and empty strings where spaces meet. Few lines need a regular expression."""
+    has_other_spaces = reduce(operator.or_, map(line.contains, OTHER_SPACES))
+    return F.split(F.when(has_other_spaces, F.regexp_replace(line, f"[{OTHER_SPACES}]", " ")).otherwise(line), " ")
 
 
-def _rarities(lines: DataFrame) -> bytes:
-    """For each hash bucket, the logarithm of the number of words in it."""
-    words = lines.select(F.explode(_words("line")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(RARITY_BUCKETS)).alias("id")).count()
+def _rarities(texts: DataFrame) -> bytes:
+    """A byte for each hash bucket, whose CRC-32 ascends with the number of words in the bucket.
+
+    The checksum is Spark's cheapest way from a byte of a constant to a number.
+    """
+    flowing = texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("text"))
+    words = flowing.select(F.explode(_fields(F.col("text"))).alias("word"))
+    counts = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - RARITY_BITS).alias("id")).count()
     level = F.char(F.least(F.ceil(F.log2(F.coalesce("count", F.lit(1))) * RARITY_STEPS_PER_DOUBLING), F.lit(127)))
-    buckets = lines.sparkSession.range(RARITY_BUCKETS).join(counts, "id", "left")
+    # Positions in a binary value count from 1, and 0 means the same.
+    buckets = texts.sparkSession.range(1, 2**RARITY_BITS).join(counts, "id", "left")
     page = F.array_join(F.sort_array(F.collect_list(F.struct("id", level.alias("level"))))["level"], "")
     pages = buckets.groupBy(F.floor(F.col("id") / BUCKETS_PER_PAGE)).agg(page).collect()
-    return "".join(levels for _, levels in sorted(pages)).encode("ascii")
+    by_checksum = bytes(sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte]))))
+    return "".join(levels for _, levels in sorted(pages)).encode("ascii").translate(by_checksum)
 
 
 def _prefix_length(overlap_share: Fraction) -> Column:
@@ -91,69 +112,93 @@ def _prefix_length(overlap_share: Fraction) -> Column:
 
 
 def _with_prefixes(lines: DataFrame, rarities: bytes, share: Fraction) -> DataFrame:
-    """Add a `line_id`, the `size` of the line's set, the hashes of its `prefix`, and its `BITMAPS`."""
+    """In place of the text: a `line_id`, the `size` of its set, the hashes of its `prefix`, and `BITMAPS`."""
 
     def by_rarity(hashed: Column) -> Column:
-        bucket = hashed.bitwiseAND(RARITY_BUCKETS - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(rarities), bucket + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        bucket = F.shiftrightunsigned(hashed, 64 - RARITY_BITS).cast("int")
+        rarity = F.crc32(F.substring(F.lit(rarities), bucket, 1))
+        return F.shiftleft(rarity, WORD_BITS).bitwiseOR(hashed.bitwiseAND(2**WORD_BITS - 1))
 
-    def bitmap(half: int) -> Column:
+    def bitmap(hashes: Column) -> Column:
         """Each word flips one bit, so two bitmaps differ in no more bits than their sets do in words."""
 
         def flip(bits: Column, hashed: Column) -> Column:
-            in_half = F.shiftrightunsigned(F.bitwise_not(hashed) if half else hashed, 63)
-            return bits.bitwiseXOR(F.call_function("shiftleft", in_half, hashed.bitwiseAND(63).cast("int")))
+            return bits.bitwiseXOR(F.call_function("shiftleft", one, hashed.bitwiseAND(63).cast("int")))
 
-        return F.aggregate("hashes", F.lit(0).cast("long"), flip)
+        zero, one = (F.lit(number).cast("long") for number in (0, 1))
+        return F.aggregate(hashes, zero, flip)
 
-    hashed = lines.withColumn("hashes", F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word))))
-    prefix = F.slice(F.sort_array(F.transform("hashes", by_rarity)), 1, _prefix_length(share))
-    added = {"line_id": F.monotonically_increasing_id(), "prefix": prefix}
-    bitmaps = {name: bitmap(half) for half, name in enumerate(BITMAPS)}
-    return hashed.withColumn("size", F.size("hashes")).withColumns(added | bitmaps).drop("hashes")
+    hashes = F.col("hashes")
+    distinct = F.array_distinct(F.transform(_fields(F.col("line")), lambda word: F.xxhash64(word)))
+    hashed_lines = lines.withColumn("hashes", F.array_remove(distinct, F.xxhash64(F.lit(""))))
+    added = {
+        "line_id": F.monotonically_increasing_id(),
+        "prefix": F.slice(F.sort_array(F.transform(hashes, by_rarity)), 1, _prefix_length(share)),
+        "bits": bitmap(hashes),
+        "half_bits": F.when(F.col("size") > ONE_BITMAP_WORDS, bitmap(F.filter(hashes, lambda hashed: hashed < 0))),
+    }
+    return hashed_lines.withColumn("size", F.size(hashes)).withColumns(added).drop("line", "hashes")
 
 
 def _postings(lines: DataFrame, *carried: str) -> DataFrame:
-    return lines.select("line_id", "size", *BITMAPS, *carried, F.posexplode("prefix").alias("position", "word"))
+    entries = lines.select("line_id", "size", *BITMAPS, *carried, F.posexplode("prefix").alias("position", "word"))
+    return entries.withColumn("word", _word(F.col("word")))
+
+
+def _word(prefix_entry: Column) -> Column:
+    return prefix_entry.bitwiseAND(2**WORD_BITS - 1).cast("int")
+
+
+def _is_enough(overlap: Column, share: Fraction) -> Column:
+    """Whether lines `a` and `b` with so many common words are similar."""
+    above, below = (F.lit(number).cast("long") for number in share.as_integer_ratio())
+    return overlap * (above + below) >= (F.col("a.size") + F.col("b.size")) * above
 
 
 def _pairs_with_earliest(lines: DataFrame, share: Fraction, long_list: int) -> DataFrame:
-    postings = _postings(lines, "place")
-    crowded = postings.groupBy("word").count().where(F.col("count") > long_list)
-    members = stored(keep_matching(postings, stored(crowded), "word", ["line_id"]))
+    """A group of near copies shows as a word that is the rarest of very many lines."""
+    crowded = lines.groupBy(_word(F.col("prefix")[0]).alias("word")).count().where(F.col("count") > long_list)
+    members = stored(keep_matching(_postings(lines, "place"), crowded, "word", ["line_id"]))
     entry = F.struct("place", "line_id", "size", *BITMAPS, "position")
     earliest = members.groupBy("word").agg(F.min(entry).alias("entry")).select("word", "entry.*")
-    return _candidates(members, earliest, F.col("a.line_id") != F.col("b.line_id"), share)
+    return _candidates(members, earliest.hint("rebalance"), F.col("a.line_id") != F.col("b.line_id"), share)
 
 
 def _candidates(probes: DataFrame, index: DataFrame, wanted: Column, share: Fraction) -> DataFrame:
     """The pairs of lines `a` and `b` that share a word and pass the length, positional and bitmap filters."""
-    above, below = (F.lit(number).cast("long") for number in share.as_integer_ratio())
     a, b = F.col("a.size"), F.col("b.size")
-    lengths_fit = F.least(a, b) * below >= F.greatest(a, b) * above
-    room = F.least(a - F.col("a.position"), b - F.col("b.position"))
-    positions_fit = room * (above + below) >= (a + b) * above
-    differing = sum(F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in BITMAPS)
-    bitmaps_fit = differing * (above + below) <= (a + b) * (below - above)
-    met = probes.alias("a").join(index.alias("b"), "word").where(bitmaps_fit & lengths_fit & positions_fit & wanted)
+    whole, half = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in BITMAPS)
+    differing = F.coalesce(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)), F.bit_count(whole))
+    lengths_fit = _is_enough(F.least(a, b), share)
+    positions_fit = _is_enough(F.least(a - F.col("a.position"), b - F.col("b.position")), share)
+    bitmaps_fit = _is_enough(F.shiftright(a + b - differing, 1), share)
+    met = probes.alias("a").join(index.alias("b"), "word").where(lengths_fit & positions_fit & bitmaps_fit & wanted)
     return met.select(F.col("a.line_id").alias("a_id"), F.col("b.line_id").alias("b_id")).distinct()
 
 
-def _later_matches(lines: DataFrame, candidates: DataFrame, share: Fraction) -> DataFrame:
+def _later_matches(texts: DataFrame, lines: DataFrame, candidates: DataFrame, share: Fraction) -> DataFrame:
     """The `line_id` of the later line of each candidate pair that is truly similar."""
     pairs = stored(candidates)
     involved = pairs.select(F.explode(F.array("a_id", "b_id")).alias("line_id"))
-    details = stored(keep_matching(lines.select("line_id", "place", "line"), involved, "line_id", ["line_id"]))
+    details = stored(_fetch_lines(texts, lines.join(involved, "line_id", "left_semi")))
     for side in "ab":
-        pairs = pairs.join(details.alias(side), F.col(f"{side}_id") == F.col(f"{side}.line_id"))
+        with_words = details.withColumn("words", F.array_remove(_fields(F.col("line")), "")).alias(side)
+        pairs = pairs.join(with_words, F.col(f"{side}_id") == F.col(f"{side}.line_id"))
     later = F.when(F.col("a.place") > F.col("b.place"), F.col("a_id")).otherwise(F.col("b_id"))
-    a, b = _words("a.line"), _words("b.line")
-    above, below = (F.lit(number).cast("long") for number in share.as_integer_ratio())
-    similar = F.size(F.array_intersect(a, b)) * below >= F.size(F.array_union(a, b)) * above
+    similar = _is_enough(F.size(F.array_intersect("a.words", "b.words")), share)
     return stored(pairs.where(similar).select(later.alias("line_id")).distinct())
 
 
+def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Some lines with their text. Reading it again for these few is cheaper than storing it for all."""
+    entries = F.collect_list(F.struct("line_id", "place", "size")).alias("entries")
+    by_doc = wanted.groupBy("place.doc_id", "place.version").agg(entries)
+    docs = look_up(texts, by_doc, ["doc_id", "version"], ["version"]).where("entries is not null")
+    split = docs.select("entries", F.split("text", "\n").alias("lines"))
+    filled = F.transform("entries", lambda entry: entry.withField("line", F.col("lines")[entry["place"]["line_no"]]))
+    return evaluated_once(split, "lines").select(F.inline(filled))
+
+
 def _rebuild(docs: DataFrame) -> DataFrame:
     """The result for documents that come with the numbers of their `kept` lines."""
     lines = F.col("lines")
@@ -163,4 +208,5 @@ def _rebuild(docs: DataFrame) -> DataFrame:
     judged = split.withColumn("removed_lines", F.filter(missing, lambda number: _has_words(lines[number])))
     left = F.array_join(F.transform(F.array_except(numbers, "removed_lines"), lambda number: lines[number]), "\n")
     counts = [F.size(lines).cast("long").alias("n_lines"), F.size("removed_lines").cast("long").alias("n_removed")]
-    return judged.select("doc_id", *counts, "removed_lines", F.when(F.col("text").isNotNull(), left).alias("text"))
+    text = F.when(F.size("removed_lines") > 0, left).otherwise(F.col("text"))
+    return judged.select("doc_id", *counts, "removed_lines", text.alias("text"))
