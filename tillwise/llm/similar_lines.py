@@ -156,9 +156,9 @@ def _is_enough(overlap: Column, share: Fraction) -> Column:
 
 
 def _pairs_with_earliest(lines: DataFrame, share: Fraction, long_list: int) -> DataFrame:
-    """A group of near copies shows as a word that is the rarest of very many lines."""
-    crowded = lines.groupBy(_word(F.col("prefix")[0]).alias("word")).count().where(F.col("count") > long_list)
-    members = stored(keep_matching(_postings(lines, "place"), crowded, "word", ["line_id"]))
+    postings = _postings(lines, "place")
+    crowded = stored(postings.groupBy("word").count().where(F.col("count") > long_list))
+    members = stored(keep_matching(postings, crowded, "word", ["line_id"]))
     entry = F.struct("place", "line_id", "size", *BITMAPS, "position")
     earliest = members.groupBy("word").agg(F.min(entry).alias("entry")).select("word", "entry.*")
     return _candidates(members, earliest.hint("rebalance"), F.col("a.line_id") != F.col("b.line_id"), share)
@@ -180,7 +180,7 @@ def _later_matches(texts: DataFrame, lines: DataFrame, candidates: DataFrame, sh
     """The `line_id` of the later line of each candidate pair that is truly similar."""
     pairs = stored(candidates)
     involved = pairs.select(F.explode(F.array("a_id", "b_id")).alias("line_id"))
-    details = stored(_fetch_lines(texts, lines.join(involved, "line_id", "left_semi")))
+    details = stored(_fetch_lines(texts, keep_matching(lines, involved, "line_id", ["line_id"])))
     for side in "ab":
         with_words = details.withColumn("words", F.array_remove(_fields(F.col("line")), "")).alias(side)
         pairs = pairs.join(with_words, F.col(f"{side}_id") == F.col(f"{side}.line_id"))
@@ -192,7 +192,7 @@ def _later_matches(texts: DataFrame, lines: DataFrame, candidates: DataFrame, sh
 def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Some lines with their text. Reading it again for these few is cheaper than storing it for all."""
     entries = F.collect_list(F.struct("line_id", "place", "size")).alias("entries")
-    by_doc = wanted.groupBy("place.doc_id", "place.version").agg(entries)
+    by_doc = stored(wanted.groupBy("place.doc_id", "place.version").agg(entries))
     docs = look_up(texts, by_doc, ["doc_id", "version"], ["version"]).where("entries is not null")
     split = docs.select("entries", F.split("text", "\n").alias("lines"))
     filled = F.transform("entries", lambda entry: entry.withField("line", F.col("lines")[entry["place"]["line_no"]]))
