@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.frames import stored
+from tillwise.llm.frames import join_summary, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,14 +25,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of its neighbourhood."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    moved = F.coalesce("least", "root").alias("root")
+    return join_summary(edges, least, "root", "left").select("node", moved).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return join_summary(edges, least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -15,7 +15,7 @@ connects a group of copies in linear work. Then only pairs that would join two c
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.components import connected_components
-from tillwise.llm.frames import stored
+from tillwise.llm.frames import join_summary, stored
 from tillwise.llm.texts import (
     as_bytes,
     concatenate,
@@ -37,13 +37,19 @@ from tillwise.llm.texts import (
     window_hashes,
     word_hashes,
 )
-from tillwise.operators.joins import keep_matching
+from tillwise.operators.joins import look_up
 
 SKETCHES = "doc_id long, text_hash long, n_shingles long, digest binary, sketch array<long>"
 
 # A sketch rules a pair out only by this many standard errors: for fewer than one true pair in a million.
 STANDARD_ERRORS = 6
 
+_EVERY_VALUE = 2**31 - 1
+_VERSION = ["doc_id", "text_hash"]
+
+# Keeps a bound that is met exactly from failing by rounding.
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -57,6 +63,10 @@ class Resemblance:
         if self.width < 1 or self.sketch_size < 1 or not 0 < self.threshold <= 1:
             raise ValueError("width and sketch_size must be positive, and threshold a share above 0")
 
+    def least_overlap(self, size: Column, other_size: Column) -> Column:
+        """The shingles that linked sets of these sizes have in common."""
+        return (size + other_size) * self.threshold / (1 + self.threshold) - _ROUNDING
+
     def least_sampled(self, share: Column, population: Column) -> Column:
         """The fewest values in the sketch of a population that come from a part with that share of it."""
         return share * F.least(population, F.lit(self.sketch_size)) - self.margin(share, population)
@@ -64,7 +74,7 @@ class Resemblance:
     def margin(self, share: Column, population: Column) -> Column:
         """How far below its mean that count can be. A sketch that holds the whole population is exact."""
         unsampled = F.greatest(1 - self.sketch_size / population, F.lit(0.0))
-        return STANDARD_ERRORS * F.sqrt(self.sketch_size * share * F.abs(1 - share) * unsampled) + 1e-6
+        return STANDARD_ERRORS * F.sqrt(self.sketch_size * share * F.abs(1 - share) * unsampled) + _ROUNDING
 
 
 def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -77,16 +87,16 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     texts = texts.where("doc_id is not null")
-    sketches = stored(texts.mapInArrow(partial(_sketch, resemblance.width, resemblance.sketch_size), SKETCHES))
+    sketches = stored(_with_sketches(texts, resemblance, keep_text=False))
     members = stored(_with_representatives(sketches))
-    leaders = members.where("doc_id = representative and n_shingles > 0").select("doc_id", "text_hash")
-    distinct = sketches.join(leaders, leaders.columns, "left_semi").dropDuplicates(leaders.columns)
+    leaders = members.where("doc_id = representative and n_shingles > 0").select(*_VERSION)
+    distinct = sketches.join(leaders, _VERSION, "left_semi").dropDuplicates(_VERSION)
     postings = stored(_postings(distinct, resemblance))
-    listed = partial(keep_matching, wanted=postings, key="doc_id", spread_by=["text_hash"])
-    evidence = listed(sketches).join(leaders, leaders.columns, "left_semi").join(listed(texts), leaders.columns)
-    confirm = partial(_confirm, stored(evidence), resemblance)
-    groups = connected_components(confirm(_pairs_with_centres(postings, resemblance)))
-    bridges = stored(confirm(_pairs_across(postings, groups, resemblance)))
+    listed = leaders.join(postings, "doc_id", "left_semi").withColumn("listed", F.lit(True))
+    listed_texts = look_up(texts, listed, _VERSION, spread_by=_VERSION).where("listed").dropDuplicates(_VERSION)
+    evidence = stored(_with_sketches(listed_texts, resemblance, keep_text=True))
+    groups = connected_components(_confirm(_pairs_with_centres(postings, resemblance), evidence, resemblance))
+    bridges = stored(_confirm(_pairs_across(postings, groups, evidence, resemblance), evidence, resemblance))
     if not bridges.isEmpty():
         groups = connected_components(groups.union(bridges))
     component = F.coalesce("root", "representative")
@@ -103,7 +113,12 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     return chosen.select("row.*")
 
 
-def _sketch(width: int, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_sketches(texts: DataFrame, resemblance: Resemblance, keep_text: bool) -> DataFrame:
+    sketch = partial(_sketch, resemblance.width, resemblance.sketch_size, keep_text)
+    return texts.select(*_VERSION, "text").mapInArrow(sketch, f"{SKETCHES}, text string" if keep_text else SKETCHES)
+
+
+def _sketch(width: int, size: int, keep_text: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = split_words(concatenate(as_bytes(batch["text"])), lower=True)
         hashes = word_hashes(words)
@@ -122,7 +137,7 @@ def _sketch(width: int, size: int, batches: Iterable[pa.RecordBatch]) -> Iterato
             "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
             "sketch": pa.array([shingles[:size] for shingles in sets], pa.list_(pa.int64())),
         }
-        yield pa.record_batch(columns)
+        yield pa.record_batch(columns | {"text": batch["text"]} if keep_text else columns)
 
 
 def _with_representatives(sketches: DataFrame) -> DataFrame:
@@ -131,7 +146,7 @@ def _with_representatives(sketches: DataFrame) -> DataFrame:
     documents = sketches.groupBy("doc_id").agg(version).select("doc_id", "version.*")
     firsts = documents.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     representative = F.coalesce("first", "doc_id").alias("representative")
-    return documents.join(firsts, "digest", "left").select("doc_id", "text_hash", "n_shingles", representative)
+    return join_summary(documents, firsts, "digest", "left").select(*_VERSION, "n_shingles", representative)
 
 
 def _postings(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -141,7 +156,7 @@ def _postings(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
     its overlap with a document that shares none before. `own` counts the values that no other has.
     """
     values = sketches.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
-    shared = values.join(values.groupBy("value").count().where("count > 1"), "value")
+    shared = join_summary(values, values.groupBy("value").count().where("count > 1"), "value")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
     ordered = shared.groupBy("doc_id", "n_shingles").agg(by_rarity.alias("values"), F.count("*").alias("shared"))
     entries = ordered.select("doc_id", "n_shingles", "shared", F.posexplode("values").alias("place", "value"))
@@ -157,28 +172,45 @@ def _pairs_with_centres(postings: DataFrame, resemblance: Resemblance) -> DataFr
     return _pairs(postings, centres, "doc_id", resemblance)
 
 
-def _pairs_across(postings: DataFrame, groups: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Pairs of a list from different components. One of the two is outside the list's largest component."""
-    labelled = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = stored(labelled.withColumn("root", F.coalesce("root", "doc_id")))
-    parts = labelled.groupBy("value", "root").count().groupBy("value")
-    lists = parts.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("parts"))
-    strays = stored(labelled.join(lists.where("parts > 1"), "value").where("root != largest"))
-    return _pairs(labelled, strays, "root", resemblance)
+def _pairs_across(postings: DataFrame, groups: DataFrame, evidence: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The pairs that may still join two components of a list.
+
+    A sketch cannot tell a copy that just misses the threshold from one that reaches it, and would pair it
+    with its whole group. So these lists' documents are listed again with every value retained. That makes
+    the bound on overlaps exact, and only documents outside a list's largest component look for partners.
+    """
+
+    def with_roots(rows: DataFrame) -> DataFrame:
+        rooted = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        return rooted.withColumn("root", F.coalesce("root", "doc_id"))
+
+    # The only pair of a list of two has been tried.
+    is_open = (F.min("root") < F.max("root")) & (F.count("*") > 2)
+    open_lists = with_roots(postings).groupBy("value").agg(is_open.alias("is_open")).where("is_open")
+    unsettled = join_summary(postings, open_lists, "value").select("doc_id")
+    whole = replace(resemblance, sketch_size=_EVERY_VALUE)
+    sets = _with_sketches(evidence.join(unsettled, "doc_id", "left_semi"), whole, keep_text=False)
+    entries = stored(with_roots(_postings(stored(sets), whole)))
+    parts = entries.groupBy("value", "root").agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
+    largest = F.max(F.struct("count", "root"))["root"].alias("largest")
+    lists = parts.groupBy("value").agg(largest, F.min("smallest").alias("smallest"))
+    has_a_chance = F.col("rest") >= resemblance.least_overlap(F.col("n_shingles"), F.col("smallest"))
+    strays = join_summary(entries, lists, "value").where((F.col("root") != F.col("largest")) & has_a_chance)
+    return _pairs(entries, strays, "root", whole)
 
 
 def _pairs(left: DataFrame, right: DataFrame, differing: str, resemblance: Resemblance) -> DataFrame:
     """The documents that share a list and whose sizes and places in it leave room for a link."""
-    sizes, threshold = (F.col("a.n_shingles"), F.col("b.n_shingles")), resemblance.threshold
-    larger, overlap = F.greatest(*sizes), (sizes[0] + sizes[1]) * threshold / (1 + threshold)
-    met = left.alias("a").join(right.alias("b"), "value").where(F.col(f"a.{differing}") != F.col(f"b.{differing}"))
-    met = met.where(F.least(*sizes) >= overlap - 1e-6)
+    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
+    larger, overlap = F.greatest(*sizes), resemblance.least_overlap(*sizes)
+    met = join_summary(left.alias("a"), right.alias("b"), "value")
+    met = met.where((F.col(f"a.{differing}") != F.col(f"b.{differing}")) & (F.least(*sizes) >= overlap))
     met = met.where(F.least("a.rest", "b.rest") >= resemblance.least_sampled(overlap / larger, larger))
     ids = ("a.doc_id", "b.doc_id")
     return met.select(F.greatest(*ids).alias("later"), F.least(*ids).alias("earlier")).distinct()
 
 
-def _confirm(evidence: DataFrame, resemblance: Resemblance, pairs: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, evidence: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The pairs that pass the estimate from their union's sketch, and then the test on their full sets."""
     for end in ("later", "earlier"):
         side = evidence.select(F.col("doc_id").alias(end), F.struct("n_shingles", "sketch", "text").alias(f"{end}_doc"))
