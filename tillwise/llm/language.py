@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.literals import nested_literal
 from tillwise.llm.texts import as_bytes, run_starts, small_batches
-from tillwise.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 
@@ -28,7 +27,11 @@ FEATURES = 2**FEATURE_BITS
 # This bounds the model that is broadcast: a centroid takes 64 KB.
 MAX_CENTROIDS = 2048
 
+# So many texts beyond its sample are expected under a language's bound, which keeps it from drawing none.
+SPARE_DRAWS = 32
+
 CLUSTERING_PASSES = 10
+_CLUSTERS = "lang string, centroid binary, spread double"
 
 # Capitals become small, and all other ASCII characters but letters become spaces.
 FOLDED = bytes(byte if byte > 127 or chr(byte) in string.ascii_letters else 32 for byte in range(256)).lower()
@@ -54,10 +57,12 @@ def train_language_model(docs: DataFrame, centroids: int = 4, sample_size: int =
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    chosen = top_per_group(drawn.select("lang", "draw").distinct(), "place", ["draw"], ["lang"], sample_size)
-    last_draws = dict(chosen.groupBy("lang").agg(F.max("draw")).take(MAX_CENTROIDS + 1))
-    if len(last_draws) * centroids > MAX_CENTROIDS:
+    sizes = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_CENTROIDS + 1))
+    if len(sizes) * centroids > MAX_CENTROIDS:
         raise ValueError(f"too many languages for {centroids} centroids each")
+    # Draws are uniform, so a language's sample is cut out by a bound on them, without ranking its texts.
+    expected = sample_size + SPARE_DRAWS
+    last_draws = {lang: min(2**64 * expected // size, 2**64 - 1) - 2**63 for lang, size in sizes.items()}
     # One extra feature, which every text has, counts the texts.
     frequencies = np.zeros(FEATURES + 1)
     counted = labelled.select("text").mapInArrow(_document_frequencies, "feature long, docs long")
@@ -65,9 +70,11 @@ def train_language_model(docs: DataFrame, centroids: int = 4, sample_size: int =
         frequencies[feature] = count
     idf = (np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1).astype(np.float32)
     sample = drawn.where(F.col("draw") <= nested_literal(last_draws, "map<string, long>")[F.col("lang")]).distinct()
-    schema = "lang string, centroid binary, spread double"
-    clustered = sample.groupBy("lang").applyInArrow(lambda rows: _cluster(idf, centroids, rows), schema)
-    clusters = sorted(clustered.collect())
+
+    def cluster(rows: pa.Table) -> pa.Table:
+        return _cluster(idf, centroids, rows.sort_by("draw")[:sample_size])
+
+    clusters = sorted(sample.groupBy("lang").applyInArrow(cluster, _CLUSTERS).collect())
     vectors = np.frombuffer(b"".join(row.centroid for row in clusters), np.float32).reshape(-1, FEATURES)
     spreads = np.array([row.spread for row in clusters])
     return LanguageModel(idf, [row.lang for row in clusters], np.ascontiguousarray(vectors.T), spreads)
@@ -119,9 +126,9 @@ def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _cluster(idf: np.ndarray, count: int, sample: pa.Table) -> pa.Table:
-    """Spherical k-means over one language's sample, starting from the texts that hash first."""
+    """Spherical k-means over one language's sample, starting from its first texts."""
     vectors = np.zeros((len(sample), FEATURES), np.float32)
-    for vector, text in zip(vectors, as_bytes(sample.sort_by("draw")["text"]), strict=True):
+    for vector, text in zip(vectors, as_bytes(sample["text"]), strict=True):
         features, weights = _unit_vector(idf, text)
         vector[features] = weights
     centroids = vectors[:count]
