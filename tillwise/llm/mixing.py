@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.frames import stored
 from tillwise.operators.joins import look_up
-from tillwise.operators.ordering import sort_into_slices, top_per_group, with_rank, with_running_totals
+from tillwise.operators.ordering import sort_into_slices, with_rank, with_running_totals
 
 # Newton steps end when every source is this close to its target. Rounding makes up the rest.
 TOLERANCE = 1e-3
@@ -172,14 +172,16 @@ def _round(sizes: DataFrame, cells: DataFrame, tilted: DataFrame) -> DataFrame:
     sources = cells.join(tilted, "key").groupBy(*tilted.columns).agg((F.col("target") - whole_copies).alias("room"))
     open_rows = look_up(sizes, sources, ["key"], ["doc_id"]).where(_may_round_up())
     units = open_rows.groupBy("key", "room", _turn().alias("turn")).agg(F.sum("size").alias("words"))
-    queue = with_running_totals(sort_into_slices(units, ["key", "turn"]), {"so_far": F.col("words")}, ["key"])
-    fits = F.col("so_far") <= F.col("room")
-    last_turns = queue.where(fits).groupBy("key").agg(F.max("turn").alias("last_turn"))
-    waiting = top_per_group(queue.where(~fits), "place", ["so_far"], ["key"], TOP_UP_CANDIDATES)
+    amounts = {"so_far": F.col("words"), "place": F.lit(1)}
+    queue = stored(with_running_totals(sort_into_slices(units, ["key", "turn"]), amounts, ["key"]))
+    fitting = queue.where(F.col("so_far") <= F.col("room")).groupBy("key")
+    last_turns = fitting.agg(F.max("turn").alias("last_turn"), F.max("place").alias("last_place"))
+    behind = F.col("place") - F.zeroifnull("last_place")
+    waiting = look_up(queue, last_turns, ["key"], ["place"]).where(behind.between(1, TOP_UP_CANDIDATES))
     candidates = F.sort_array(F.collect_list(F.struct("place", "words", "turn.draw")))
     missing = F.max(F.col("room") - F.col("so_far") + F.col("words"))
     top_ups = waiting.groupBy("key").agg(_top_up(candidates, missing).alias("top_ups"))
-    return stored(tilted.join(last_turns, "key", "left").join(top_ups, "key", "left"))
+    return stored(tilted.join(last_turns.drop("last_place"), "key", "left").join(top_ups, "key", "left"))
 
 
 def _top_up(candidates: Column, missing: Column) -> Column:
