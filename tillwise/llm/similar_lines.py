@@ -40,6 +40,9 @@ ONE_BITMAP_WORDS = 48
 
 LONG_LIST = 128
 
+# Groups of near copies are sought by so many words at the end of each prefix.
+TAIL_WORDS = 2
+
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, long_list: int = LONG_LIST) -> DataFrame:
     """Drop each line whose set of words has a Jaccard similarity of `threshold` with any earlier line's.
@@ -156,7 +159,13 @@ def _is_enough(overlap: Column, share: Fraction) -> Column:
 
 
 def _pairs_with_earliest(lines: DataFrame, share: Fraction, long_list: int) -> DataFrame:
-    postings = _postings(lines, "place")
+    """Pair the lines of each long list with its earliest. Whatever this misses is left to the full join.
+
+    In a large group of near copies the shared words are frequent, so a copy's own words come first in
+    its prefix, or not at all. The prefixes therefore end alike, and only their ends need listing.
+    """
+    tail = F.slice("prefix", F.greatest(F.size("prefix") - TAIL_WORDS, F.lit(0)) + 1, TAIL_WORDS)
+    postings = _postings(lines.withColumn("prefix", tail), "place")
     crowded = stored(postings.groupBy("word").count().where(F.col("count") > long_list))
     members = stored(keep_matching(postings, crowded, "word", ["line_id"]))
     entry = F.struct("place", "line_id", "size", *BITMAPS, "position")
