@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, numbered, rows_of, tangled_texts
@@ -19,6 +20,18 @@ def test_odd_tangled_and_very_long_lines_equal_brute_force(spark, percent, long_
     assert rows_of(found) == in_any_order(expected[doc_id] for doc_id, _ in docs)
 
 
+def test_near_copies_and_words_with_equal_hashes_equal_brute_force(spark):
+    words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    by_hash = words.groupBy(F.hash("word")).agg(F.min("word").alias("one"), F.max("word").alias("other"))
+    _, one, other = by_hash.where("one != other").first()
+    colliding = [f"{one} {other} a b c", f"{one} {other} a b", f"{one} d", f"{other} d", one, other]
+    shared = [f"w{number}" for number in range(12)]
+    copies = [" ".join([*shared[: copy % 12], f"own{copy}", *shared[copy % 12 + copy % 3 :]]) for copy in range(300)]
+    docs = numbered(colliding + copies)
+    found = remove_similar_lines(documents(spark, docs))
+    assert rows_of(found) == in_any_order(brute_force.without_similar_lines(docs))
+
+
 def test_no_documents_give_no_rows_and_no_step_runs_python(spark):
     with recorded_plans([]) as plans:
         assert remove_similar_lines(documents(spark, [])).collect() == []

@@ -91,6 +91,10 @@ def _fields(line: Column) -> Column:
     return F.split(F.when(has_other_spaces, F.regexp_replace(line, f"[{OTHER_SPACES}]", " ")).otherwise(line), " ")
 
 
+def _bucket(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 32 - RARITY_BITS)
+
+
 def _rarities(texts: DataFrame) -> bytes:
     """A byte for each hash bucket, whose CRC-32 ascends with the number of words in the bucket.
 
@@ -98,7 +102,7 @@ def _rarities(texts: DataFrame) -> bytes:
     """
     flowing = texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("text"))
     words = flowing.select(F.explode(_fields(F.col("text"))).alias("word"))
-    counts = words.groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - RARITY_BITS).alias("id")).count()
+    counts = words.groupBy(_bucket(F.hash("word")).alias("id")).count()
     level = F.char(F.least(F.ceil(F.log2(F.coalesce("count", F.lit(1))) * RARITY_STEPS_PER_DOUBLING), F.lit(127)))
     # Positions in a binary value count from 1, and 0 means the same.
     buckets = texts.sparkSession.range(1, 2**RARITY_BITS).join(counts, "id", "left")
@@ -115,25 +119,28 @@ def _prefix_length(overlap_share: Fraction) -> Column:
 
 
 def _with_prefixes(lines: DataFrame, rarities: bytes, share: Fraction) -> DataFrame:
-    """In place of the text: a `line_id`, the `size` of its set, the hashes of its `prefix`, and `BITMAPS`."""
+    """In place of the text: a `line_id`, the `size` of its set, the hashes of its `prefix`, and `BITMAPS`.
+
+    Words are made distinct before they are hashed, so the size is exact even where hashes collide.
+    """
 
     def by_rarity(hashed: Column) -> Column:
-        bucket = F.shiftrightunsigned(hashed, 64 - RARITY_BITS).cast("int")
-        rarity = F.crc32(F.substring(F.lit(rarities), bucket, 1))
-        return F.shiftleft(rarity, WORD_BITS).bitwiseOR(hashed.bitwiseAND(2**WORD_BITS - 1))
+        rarity = F.crc32(F.substring(F.lit(rarities), _bucket(hashed), 1))
+        return F.shiftleft(rarity, WORD_BITS) + hashed
 
     def bitmap(hashes: Column) -> Column:
         """Each word flips one bit, so two bitmaps differ in no more bits than their sets do in words."""
 
         def flip(bits: Column, hashed: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", one, hashed.bitwiseAND(63).cast("int")))
+            # A shift reads only the last six bits of its distance.
+            return bits.bitwiseXOR(F.call_function("shiftleft", one, hashed))
 
         zero, one = (F.lit(number).cast("long") for number in (0, 1))
         return F.aggregate(hashes, zero, flip)
 
     hashes = F.col("hashes")
-    distinct = F.array_distinct(F.transform(_fields(F.col("line")), lambda word: F.xxhash64(word)))
-    hashed_lines = lines.withColumn("hashes", F.array_remove(distinct, F.xxhash64(F.lit(""))))
+    words = F.array_except(_fields(F.col("line")), F.array(F.lit("")))
+    hashed_lines = lines.withColumn("hashes", F.transform(words, lambda word: F.hash(word)))
     added = {
         "line_id": F.monotonically_increasing_id(),
         "prefix": F.slice(F.sort_array(F.transform(hashes, by_rarity)), 1, _prefix_length(share)),
