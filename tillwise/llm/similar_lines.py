@@ -82,7 +82,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, long_list: int
 
 
 def _has_words(line: Column) -> Column:
-    return F.btrim(line, F.lit(f" {OTHER_SPACES}")) != ""
+    """Trims on the left only: to trim on the right, Spark first indexes every character."""
+    return F.ltrim(line, F.lit(f" {OTHER_SPACES}")) != ""
 
 
 def _fields(line: Column) -> Column:
