@@ -170,11 +170,13 @@ def _pairs_with_earliest(lines: DataFrame, share: Fraction, long_list: int) -> D
     """Pair the lines of each long list with its earliest. Whatever this misses is left to the full join.
 
     In a large group of near copies the shared words are frequent, so a copy's own words come first in
-    its prefix, or not at all. The prefixes therefore end alike, and only their ends need listing.
+    its prefix, or not at all. The prefixes therefore end in shared words, and only their ends need counting.
     """
     tail = F.slice("prefix", F.greatest(F.size("prefix") - TAIL_WORDS, F.lit(0)) + 1, TAIL_WORDS)
-    postings = _postings(lines.withColumn("prefix", tail), "place")
-    crowded = stored(postings.groupBy("word").count().where(F.col("count") > long_list))
+    tails = _postings(lines.withColumn("prefix", tail))
+    crowded = stored(tails.groupBy("word").count().where(F.col("count") > long_list))
+    # Such a word is not the first that two lines share, so its position is no bound on their overlap.
+    postings = _postings(lines, "place").withColumn("position", F.lit(0))
     members = stored(keep_matching(postings, crowded, "word", ["line_id"]))
     entry = F.struct("place", "line_id", "size", *BITMAPS, "position")
     earliest = members.groupBy("word").agg(F.min(entry).alias("entry")).select("word", "entry.*")
