@@ -14,7 +14,7 @@ from tillwise.functions.barriers import evaluated_once
 from tillwise.functions.dates import instant, month_label
 from tillwise.functions.numeric import REVENUE_PLACES, holds, round_half_even
 from tillwise.functions.text import parse_number, parse_timestamp, parse_whole_number, respell_number, strip
-from tillwise.operators.joins import look_up
+from tillwise.operators.joins import aggregate_near_unique, look_up
 from tillwise.operators.ordering import with_rank
 from tillwise.settings import CleaningRules
 from tillwise.sources.tables import require_columns
@@ -32,9 +32,12 @@ COLUMN_ALIASES = {
 }
 LINE_COLUMNS = tuple(COLUMN_ALIASES)
 
+# The lines of one sale share these columns.
+RECEIPT_KEY = ("transaction_date", "customer_id", "invoice_id")
+
 # Lines that agree in these columns are copies of one another. Removing copies leaves each task's
 # lines in this order, so stored files can be skipped into by date and keep an order's lines together.
-LINE_KEY = ("transaction_date", "customer_id", "invoice_id", "stock_code", "quantity", "unit_price")
+LINE_KEY = (*RECEIPT_KEY, "stock_code", "quantity", "unit_price")
 
 LINE_SCHEMA = (
     "invoice_id string, stock_code string, description string, quantity bigint, "
@@ -146,6 +149,15 @@ def with_revenue(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"revenue": line_revenue(), "invoice_month": month_label("transaction_date")})
 
 
+def group_copies(lines: DataFrame, *aggregates: Column, drawn_from: DataFrame | None = None) -> DataFrame:
+    """One row per `LINE_KEY`, with the aggregates over its copies.
+
+    Receipts travel whole, so they compress well and roll up within their task. The shuffle is sized at once,
+    by a look at the lines, or at those that they were `drawn_from` if these are cheaper to read.
+    """
+    return aggregate_near_unique(lines, LINE_KEY, RECEIPT_KEY, aggregates, lines if drawn_from is None else drawn_from)
+
+
 def first_copies(lines: DataFrame, arrival: Column) -> DataFrame:
     """Of each group of copies, the line that arrived first."""
     return counted_first_copies(lines, arrival).drop("copies")
@@ -168,12 +180,8 @@ def clean_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> Dat
 
 
 def annotate_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Every typed line with seven quality flags, none of them ever null."""
-    groups = typed.groupBy(*LINE_KEY).agg(F.min("line_id").alias("_first_id"), F.count("*").alias("copies"))
-    # Only the few keys that have copies are joined back. As structs they are equal where both have nulls.
-    key = F.struct(*LINE_KEY).alias("_line_key")
-    repeated = groups.where("copies > 1").select(key, "_first_id")
-    marked = look_up(typed.select("*", key), repeated, ["_line_key"], spread_by=["line_id"])
+    """Every typed line with seven quality flags, none of them ever null. Different lines need different ids."""
+    marked = look_up(_with_id_bit(typed), _later_copies(typed), ["_block"], spread_by=["line_id"])
     flags = {
         "is_cancelled": is_cancelled(),
         "is_return": is_cancelled() | (F.col("quantity") < 0),
@@ -181,7 +189,7 @@ def annotate_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) ->
         "has_positive_price": F.col("unit_price") > 0,
         "has_positive_quantity": F.col("quantity") > 0,
         "is_valid_date": has_valid_date(rules),
-        "is_duplicate": F.col("line_id") > F.col("_first_id"),
+        "is_duplicate": F.col("_copies").bitwiseAND(F.col("_bit")) != 0,
     }
     return marked.select(*typed.columns, *(holds(flag).alias(name) for name, flag in flags.items()))
 
@@ -199,5 +207,20 @@ def pseudonymise(clean: DataFrame) -> DataFrame:
     return named.withColumn("customer_id", F.col("pseudonym")).select(*clean.columns)
 
 
+def _later_copies(typed: DataFrame) -> DataFrame:
+    """For each `_block` of ids that has any, the bits of the lines that repeat an earlier one, as `_copies`."""
+    firsts = group_copies(typed, F.min("line_id").alias("line_id"))
+    first_bits = _with_id_bit(firsts).select("_block", F.col("_bit").alias("_first"))
+    bits = _with_id_bit(typed).select("_block", "_bit").unionByName(first_bits, allowMissingColumns=True)
+    copies = F.bit_or("_bit").bitwiseXOR(F.coalesce(F.bit_or("_first"), F.lit(0)))
+    return bits.groupBy("_block").agg(copies.alias("_copies")).where(F.col("_copies") != 0)
+
+
+def _with_id_bit(lines: DataFrame) -> DataFrame:
+    """Split `line_id` into a `_block` of 64 ids and a `_bit` in it, so that a set of lines takes little room."""
+    bit = F.expr("shiftleft(1L, cast(line_id & 63 as int))")
+    return lines.withColumns({"_block": F.shiftright("line_id", 6), "_bit": bit})
+
+
 def _trimmed(name: str) -> Column:
     return strip(F.col(name).cast("string"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import batched
@@ -24,6 +25,13 @@ SHARES_PER_PARTITION = 4
 # Up to so many wanted keys become a filter that reaches the scan.
 MOST_LISTED_KEYS = 1_000
 
+# So many invoice lines can be sorted or grouped in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+# A key is crowded from this share of a task's rows, and is found by about so many of its rows in a sample.
+CROWDED_SHARE = 0.25
+SIGHTINGS = 50
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
@@ -63,6 +71,30 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, key: str, spread_by: Seque
     return look_up(rows, marks, [key], spread_by).where("_wanted").drop("_wanted")
 
 
+def aggregate_near_unique(
+    rows: DataFrame, keys: Sequence[str], together: Sequence[str], aggregates: Sequence[Column], sized_by: DataFrame
+) -> DataFrame:
+    """`groupBy(keys).agg(aggregates)` for keys of which nearly all are distinct.
+
+    Combining before the shuffle would hold a whole input split in memory to save next to nothing. So the rows
+    are shuffled first, by the keys in `together`, into as many tasks as `ROWS_PER_TASK` asks for. Only values
+    of those that would crowd a task are combined first and spread by all keys. `sized_by` is counted and
+    sampled to choose the way, which never changes the result: it holds the rows, and may hold others too.
+    """
+
+    def grouped(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*aggregates)
+
+    count, cores = sized_by.count(), rows.sparkSession.sparkContext.defaultParallelism
+    if count <= ROWS_PER_TASK:
+        return grouped(rows.repartition(*together))
+    tasks, bundle = cores * math.ceil(count / (ROWS_PER_TASK * cores)), F.xxhash64(*together)
+    if not (crowded := _crowded_values(sized_by, bundle)):
+        return grouped(rows.repartition(tasks, *together))
+    ordinary = rows.where(~bundle.isin(crowded)).repartition(tasks, *together)
+    return grouped(ordinary).unionByName(grouped(rows.where(bundle.isin(crowded))))
+
+
 def clustered(rows: DataFrame, key: str) -> DataFrame:
     """The rows in order of a key, so that files written from them can be skipped. A hot key spans tasks."""
     return rows.repartitionByRange(key, F.xxhash64(*rows.columns)).sortWithinPartitions(key)
@@ -111,3 +143,10 @@ def _salts_of_hot_keys(rows: DataFrame, key: Column) -> DataFrame:
     hottest = rows.groupBy(key.alias("_key")).count().orderBy(F.desc("count")).limit(shares)
     weight = F.col("count") / F.sum("count").over(Window.partitionBy())
     return hottest.select("_key", F.ceil(weight * shares).alias("_salts"))
+
+
+def _crowded_values(rows: DataFrame, key: Column) -> list:
+    """The values of a key that would crowd a task, judged by a sample. There are at most a few per task."""
+    crowd = CROWDED_SHARE * ROWS_PER_TASK
+    sampled = rows.select(key.alias("value")).sample(min(SIGHTINGS / crowd, 1.0), seed=0)
+    return [row.value for row in sampled.groupBy("value").count().where(F.col("count") >= SIGHTINGS).collect()]
