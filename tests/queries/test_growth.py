@@ -39,3 +39,11 @@ def test_a_huge_receipt_is_spread_and_a_huge_group_of_copies_is_combined(spark,
     assert max(column(groups.groupBy(F.spark_partition_id()).count(), "count", "count")) < 50
     assert column(groups, "copies", "copies") == [1] * 199 + [2, 101]
     assert column(audit.rejected_lines(typed), "line_id", "line_id") == [*range(201, 301), 302]
+
+
+def test_copies_are_flagged_by_id_alone_however_the_ids_are_spread(spark, either_join):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**40, 2**63 - 1]
+    lines = ({"line_id": line_id, "stockcode": code} for line_id, code in zip(ids, "ABABCCDEE", strict=True))
+    flagged = cleaning.annotate_lines(cleaning.type_lines(raw_lines(spark, *lines)))
+    assert re.search(r"Join \[_block", plan_of(flagged))
+    assert column(flagged.where("is_duplicate"), "line_id", "line_id") == [-64, -1, 63, 2**63 - 1]
