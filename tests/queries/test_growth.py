@@ -1,11 +1,23 @@
 """What tasks hold, shuffle and write must not outgrow the lines."""
 
 import re
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tests.support import column, raw_lines
-from tillwise.operators import audit, cleaning, joins
+from tests.support import assert_same_rows, column, purchases, raw_lines
+from tillwise.operators import audit, cleaning, features, joins
+
+CUTOFFS = [datetime(2010, 1, 5, 12), *(datetime(2010, month, 1) for month in (2, 3, 4))]
+
+# The first purchase day and the first order both straddle cutoffs, and nothing is bought in February.
+STRADDLING = [
+    {},
+    {"invoice": "101", "invoicedate": datetime(2010, 1, 5, 15), "price": 0.15},
+    {"invoice": "102", "invoicedate": datetime(2010, 1, 20), "stockcode": "JUG"},
+    {"invoicedate": datetime(2010, 3, 2), "stockcode": "CUP", "price": 2.5},
+    {"invoice": "103", "invoicedate": datetime(2010, 4, 1), "customer_id": "2"},
+]
 
 
 def typed_twice(spark, receipts):
@@ -47,3 +59,14 @@ def test_copies_are_flagged_by_id_alone_however_the_ids_are_spread(spark, either
     flagged = cleaning.annotate_lines(cleaning.type_lines(raw_lines(spark, *lines)))
     assert re.search(r"Join \[_block", plan_of(flagged))
     assert column(flagged.where("is_duplicate"), "line_id", "line_id") == [-64, -1, 63, 2**63 - 1]
+
+
+def assert_repeats_only_finished_totals(snapshots, clean):
+    assert not re.search("Aggregate|Join|Sort", plan_of(snapshots).partition("Generate explode")[0])
+    fresh = {at: features.customer_features(clean, at).select(snapshots.columns[1:]) for at in CUTOFFS}
+    assert_same_rows(snapshots.collect(), [(at, *row) for at, rows in fresh.items() for row in rows.collect()])
+
+
+def test_feature_snapshots_hold_no_row_once_per_cutoff(spark):
+    clean = purchases(spark, *STRADDLING)
+    assert_repeats_only_finished_totals(features.feature_snapshots(clean, CUTOFFS), clean)

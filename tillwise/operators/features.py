@@ -119,25 +119,9 @@ def behaviour_snapshots(clean: DataFrame, cutoffs: Sequence[datetime]) -> DataFr
     """`BEHAVIOUR_COLUMNS` and `total_orders` of every customer at each cutoff (column `as_of`).
 
     Lines are read and shuffled once, however many cutoffs there are: each is tagged with the
-    first cutoff that sees it, and only purchase days are repeated for the later ones.
+    first cutoff that sees it, and later cutoffs get running totals.
     """
-    parts = _orders(_with_first_cutoff(clean, cutoffs), by=["seen_from"])
-    # An order that straddles a cutoff has a part on each side; it counts once, at its earliest time.
-    placed_at = F.min("order_date").over(Window.partitionBy(*ORDER_KEY))
-    gains = parts.select(
-        "customer_id",
-        "seen_from",
-        placed_at.cast("date").alias("day"),
-        placed_at.alias("first_order"),
-        placed_at.alias("last_order"),
-        (F.col("order_date") == placed_at).cast("int").alias("orders"),
-        F.col("order_revenue").alias("revenue"),
-    )
-    # One shuffle of at most days x cutoffs rows per customer serves both aggregations after it.
-    daily_gains = _merge_days(gains, "seen_from").repartition("customer_id")
-    days = _merge_days(_at_later_cutoffs(daily_gains, cutoffs), "as_of")
-    snapshots = _with_age(_summarise_days(days, by=["as_of"]), F.col("as_of"))
-    return snapshots.select("as_of", "customer_id", *BEHAVIOUR_COLUMNS, "total_orders")
+    return _snapshots(_daily_gains(clean, cutoffs), cutoffs)
 
 
 def feature_snapshots(clean: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
@@ -147,14 +131,10 @@ def feature_snapshots(clean: DataFrame, cutoffs: Sequence[datetime]) -> DataFram
         .groupBy("customer_id", "stock_code")
         .agg(F.min("seen_from").alias("seen_from"))
         .groupBy("customer_id", "seen_from")
-        .count()
-    )
-    products = (
-        _at_later_cutoffs(new_products, cutoffs)
-        .groupBy("as_of", "customer_id")
-        .agg(F.sum("count").alias("unique_products"))
+        .agg(F.count("*").alias("unique_products"))
     )
-    return behaviour_snapshots(clean, cutoffs).join(products, ["as_of", "customer_id"])
+    gains = _daily_gains(clean, cutoffs).unionByName(new_products, allowMissingColumns=True)
+    return _snapshots(gains, cutoffs, "unique_products")
 
 
 def snapshot_at(snapshots: DataFrame, cutoff: datetime) -> DataFrame:
@@ -173,10 +153,50 @@ def _with_first_cutoff(clean: DataFrame, cutoffs: Sequence[datetime]) -> DataFra
     return _history(clean, max(cutoffs)).withColumn("seen_from", first_match(seen))
 
 
-def _at_later_cutoffs(rows: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
-    """Repeat each row, as `as_of`, for the cutoff with index `seen_from` and all after it."""
-    every_cutoff = F.array(*map(instant, sorted(set(cutoffs))))
-    return rows.withColumn("as_of", F.explode(F.slice(every_cutoff, F.col("seen_from") + 1, len(cutoffs))))
+def _daily_gains(clean: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
+    """What each purchase day of a customer gains at the cutoff with index `seen_from`."""
+    parts = _orders(_with_first_cutoff(clean, cutoffs), by=["seen_from"])
+    # An order that straddles a cutoff has a part on each side; it counts once, at its earliest time.
+    placed = parts.withColumn("placed_at", F.min("order_date").over(Window.partitionBy(*ORDER_KEY)))
+    return placed.groupBy("customer_id", "seen_from", F.col("placed_at").cast("date").alias("day")).agg(
+        F.min("placed_at").alias("first_order"),
+        F.max("placed_at").alias("last_order"),
+        F.count_if(F.col("order_date") == F.col("placed_at")).alias("orders"),
+        exact_sum("order_revenue").alias("revenue"),
+    )
+
+
+def _snapshots(gains: DataFrame, cutoffs: Sequence[datetime], *counts: str) -> DataFrame:
+    """Add up `_daily_gains` to each cutoff, along with `counts` from rows that have no day.
+
+    A customer's window holds at most days x cutoffs rows, and only finished totals are repeated.
+    """
+    instants, day = [instant(at) for at in sorted(set(cutoffs))], F.col("day")
+    by_day = Window.partitionBy("customer_id").orderBy("day", "seen_from")
+    by_cutoff = Window.partitionBy("customer_id").orderBy("seen_from")
+    so_far = by_cutoff.rowsBetween(Window.unboundedPreceding, 0)
+    marked = gains.withColumns(
+        {"is_new_day": ~day.eqNullSafe(F.lag(day).over(by_day)), "is_first_day": day == F.min(day).over(by_day)}
+    )
+    orders, revenue = F.sum("orders").over(so_far), exact_sum("revenue", over=so_far)
+    first_orders, first_revenue = (F.when(F.col("is_first_day"), F.col(name)) for name in ("orders", "revenue"))
+    totals = marked.select(
+        "customer_id",
+        "seen_from",
+        F.lead("seen_from", default=len(instants)).over(by_cutoff).alias("seen_until"),
+        F.min("first_order").over(so_far).alias("first_purchase_date"),
+        F.max("last_order").over(so_far).alias("last_purchase_date"),
+        (F.sum(F.col("is_new_day").cast("int")).over(so_far) - 1).alias("frequency"),
+        orders.alias("total_orders"),
+        revenue.alias("revenue"),
+        (orders - F.sum(first_orders).over(so_far)).alias("repeat_orders"),
+        (revenue - exact_sum(first_revenue, over=so_far)).alias("repeat_revenue"),
+        *(F.sum(name).over(so_far).alias(name) for name in counts),
+    )
+    # Totals hold until the next gain. Of the rows of one cutoff, that leaves only the last, which has them all.
+    holding = F.slice(F.array(*instants), F.col("seen_from") + 1, F.col("seen_until") - F.col("seen_from"))
+    snapshots = _with_age(_with_measures(totals).withColumn("as_of", F.explode(holding)), F.col("as_of"))
+    return snapshots.select("as_of", "customer_id", *BEHAVIOUR_COLUMNS, "total_orders", *counts)
 
 
 def _orders(clean: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -195,29 +215,25 @@ def _purchase_days(orders: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def _merge_days(days: DataFrame, by: str) -> DataFrame:
-    return days.groupBy("customer_id", by, "day").agg(
-        F.min("first_order").alias("first_order"),
-        F.max("last_order").alias("last_order"),
-        F.sum("orders").alias("orders"),
-        exact_sum("revenue").alias("revenue"),
-    )
-
-
-def _summarise_days(days: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
-    totals = days.groupBy("customer_id", *by).agg(
+def _summarise_days(days: DataFrame, *extra: Column) -> DataFrame:
+    totals = days.groupBy("customer_id").agg(
         F.min("first_order").alias("first_purchase_date"),
         F.max("last_order").alias("last_purchase_date"),
         (F.count("*") - 1).alias("frequency"),
         F.sum("orders").alias("total_orders"),
         exact_sum("revenue").alias("revenue"),
         (F.sum("orders") - F.min_by("orders", "day")).alias("repeat_orders"),
-        round_half_even(exact_sum("revenue") - F.min_by("revenue", "day"), REVENUE_PLACES).alias("repeat_revenue"),
+        (exact_sum("revenue") - F.min_by("revenue", "day")).alias("repeat_revenue"),
         *extra,
     )
+    return _with_measures(totals)
+
+
+def _with_measures(totals: DataFrame) -> DataFrame:
+    repeat_revenue = round_half_even("repeat_revenue", REVENUE_PLACES)
     measures = {
         "recency_days": days_between("first_purchase_date", "last_purchase_date"),
-        "monetary_value": F.col("repeat_revenue") / F.greatest("repeat_orders", F.lit(1)),
+        "monetary_value": repeat_revenue / F.greatest("repeat_orders", F.lit(1)),
         "total_revenue": F.col("revenue"),
         "average_order_value": F.col("revenue") / F.col("total_orders"),
     }
