@@ -70,3 +70,8 @@ def assert_repeats_only_finished_totals(snapshots, clean):
 def test_feature_snapshots_hold_no_row_once_per_cutoff(spark):
     clean = purchases(spark, *STRADDLING)
     assert_repeats_only_finished_totals(features.feature_snapshots(clean, CUTOFFS), clean)
+
+
+def test_behaviour_snapshots_hold_no_row_once_per_cutoff(spark):
+    clean = purchases(spark, *STRADDLING)
+    assert_repeats_only_finished_totals(features.behaviour_snapshots(clean, [CUTOFFS[2], *CUTOFFS]), clean)
