@@ -75,3 +75,14 @@ def test_feature_snapshots_hold_no_row_once_per_cutoff(spark):
 def test_behaviour_snapshots_hold_no_row_once_per_cutoff(spark):
     clean = purchases(spark, *STRADDLING)
     assert_repeats_only_finished_totals(features.behaviour_snapshots(clean, [CUTOFFS[2], *CUTOFFS]), clean)
+
+
+def holds_lines_while_scanning(plan):
+    return bool(re.search("Aggregate|Sort", plan.rpartition("Exchange hashpartitioning")[2]))
+
+
+def test_cleaning_keeps_receipts_whole_and_sorts_no_input_split(spark, many_partitions):
+    clean = cleaning.clean_lines(typed_twice(spark, 25))
+    assert not holds_lines_while_scanning(plan_of(clean))
+    placed = clean.selectExpr("invoice_id", "spark_partition_id()").collect()
+    assert (len(placed), len(set(placed))) == (100, 25)

@@ -158,25 +158,26 @@ def group_copies(lines: DataFrame, *aggregates: Column, drawn_from: DataFrame |
     return aggregate_near_unique(lines, LINE_KEY, RECEIPT_KEY, aggregates, lines if drawn_from is None else drawn_from)
 
 
-def first_copies(lines: DataFrame, arrival: Column) -> DataFrame:
-    """Of each group of copies, the line that arrived first."""
-    return counted_first_copies(lines, arrival).drop("copies")
+def first_copies(lines: DataFrame, arrival: Column, drawn_from: DataFrame | None = None) -> DataFrame:
+    """Of each group of copies, the line that arrived first. `drawn_from` is as in `group_copies`."""
+    return counted_first_copies(lines, arrival, drawn_from).drop("copies")
 
 
-def counted_first_copies(lines: DataFrame, arrival: Column) -> DataFrame:
+def counted_first_copies(lines: DataFrame, arrival: Column, drawn_from: DataFrame | None = None) -> DataFrame:
     """`first_copies`, each with the number of `copies` in its group.
 
-    As an aggregation rather than a window, it collapses copies before the shuffle, and Spark
-    never reads the columns that a later step does not use.
+    As it is an aggregation rather than a window, Spark never reads the columns that a later step does not use.
     """
     carried = [F.min_by(name, arrival).alias(name) for name in lines.columns if name not in LINE_KEY]
-    return lines.groupBy(*LINE_KEY).agg(*carried, F.count("*").alias("copies")).select(*lines.columns, "copies")
+    groups = group_copies(lines, *carried, F.count("*").alias("copies"), drawn_from=drawn_from)
+    return groups.select(*lines.columns, "copies")
 
 
 def clean_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The typed lines that pass every gate, once each, as `CLEAN_SCHEMA`."""
     kept = passing_lines(typed.select("line_id", *LINE_COLUMNS), rules)
-    return with_revenue(first_copies(kept, F.col("line_id")) if rules.deduplicate else kept)
+    # Before the gates, stored lines are counted without reading a column.
+    return with_revenue(first_copies(kept, F.col("line_id"), drawn_from=typed) if rules.deduplicate else kept)
 
 
 def annotate_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
