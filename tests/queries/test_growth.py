@@ -1,5 +1,6 @@
 """What tasks hold, shuffle and write must not outgrow the lines."""
 
+import gzip
 import re
 from datetime import datetime
 
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, purchases, raw_lines
 from tillwise.operators import audit, cleaning, features, joins
+from tillwise.plans.validation import validate
+from tillwise.sources.outputs import read_csv
+from tillwise.sources.tables import conform
 
 CUTOFFS = [datetime(2010, 1, 5, 12), *(datetime(2010, month, 1) for month in (2, 3, 4))]
 
@@ -86,3 +90,9 @@ def test_cleaning_keeps_receipts_whole_and_sorts_no_input_split(spark, many_part
     assert not holds_lines_while_scanning(plan_of(clean))
     placed = clean.selectExpr("invoice_id", "spark_partition_id()").collect()
     assert (len(placed), len(set(placed))) == (100, 25)
+
+
+def test_the_csv_copy_of_the_lines_is_compressed_and_whole(spark, tmp_path):
+    clean, copy = validate(raw_lines(spark, *STRADDLING), str(tmp_path)), tmp_path / "clean_transactions.csv"
+    assert {gzip.decompress(file.read_bytes())[:8] for file in copy.glob("part-*")} == {b"line_id,"}
+    assert_same_rows(conform(read_csv(spark, str(copy)), cleaning.CLEAN_SCHEMA, "copy").collect(), clean.collect())

@@ -47,7 +47,7 @@ def has_finished(spark: SparkSession, folder: str, report_name: str, settings: S
 
 
 def validate(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Publish the clean table as Parquet and CSV, then the audit trail; return the table as read back."""
+    """Publish the clean table as Parquet and gzipped CSV, then the audit trail; return the table as read back."""
     spark, typed = raw.sparkSession, type_lines(raw)
     if exists(spark, f"{folder}/{LEDGER_FOLDER}"):
         raise FileExistsError(f"deliveries have been merged into the clean table of {folder}; use a new folder")
@@ -64,7 +64,7 @@ def validate(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()
     metrics, _ = concurrently(
         spark,
         lambda: materialise(audit_metrics(stored, tally.first().initial_rows)),
-        lambda: write_csv(stored, folder, CLEAN_TABLE),
+        lambda: write_csv(stored, folder, CLEAN_TABLE, compressed=True),
     )
     trail = {
         "run": run_record(spark, rules),

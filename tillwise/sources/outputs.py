@@ -23,6 +23,7 @@ COMPLETE_MARKER = "_SUCCESS"
 # RFC 4180 quoting, with white space and microseconds kept.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _JSON_DIALECT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -52,9 +53,10 @@ def write_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> None:
-    """Publish `<folder>/<name>.csv`, with one file per task."""
-    replacing(rows).option("timestampNTZFormat", _CSV_TIMESTAMP).csv(f"{folder}/{name}.csv", **_CSV_DIALECT)
+def write_csv(rows: DataFrame, folder: str, name: str, compressed: bool = False) -> None:
+    """Publish `<folder>/<name>.csv`, with one file per task. `compressed` files end in `.csv.gz`."""
+    writer = replacing(rows).options(timestampNTZFormat=_CSV_TIMESTAMP, **(_QUICK_GZIP if compressed else {}))
+    writer.csv(f"{folder}/{name}.csv", **_CSV_DIALECT)
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
