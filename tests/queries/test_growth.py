@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, column, purchases, raw_lines
 from tillwise.operators import audit, cleaning, features, joins
 from tillwise.plans.validation import validate
+from tillwise.sources.ledger import Ledger, arrival_order
 from tillwise.sources.outputs import read_csv
 from tillwise.sources.tables import conform
 
@@ -96,3 +97,21 @@ def test_the_csv_copy_of_the_lines_is_compressed_and_whole(spark, tmp_path):
     clean, copy = validate(raw_lines(spark, *STRADDLING), str(tmp_path)), tmp_path / "clean_transactions.csv"
     assert {gzip.decompress(file.read_bytes())[:8] for file in copy.glob("part-*")} == {b"line_id,"}
     assert_same_rows(conform(read_csv(spark, str(copy)), cleaning.CLEAN_SCHEMA, "copy").collect(), clean.collect())
+
+
+def test_features_of_merged_lines_sort_no_lines_and_follow_their_arrival(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.start_with(purchases(spark, {"line_id": 9, "country": "Marrowin"}))
+    ledger.insert_new(purchases(spark, {"quantity": 2}).selectExpr("*", "1L as file_id", "line_id as line_no"))
+    customers = features.customer_features(ledger.lines().withColumn("line_id", arrival_order()))
+    branches = plan_of(customers).split("FileScan")[:-1]
+    assert [re.findall("(Sort|Hash)Aggregate", branch)[-1] for branch in branches] == ["Hash", "Hash"]
+    assert customers.select("country", "total_revenue").collect() == [("Marrowin", 30.0)]
+
+
+def test_a_ledger_starts_without_shuffling_the_clean_table(spark, tmp_path):
+    clean, ledger = validate(raw_lines(spark, *STRADDLING), str(tmp_path)), Ledger(spark, f"{tmp_path}/ledger")
+    with recorded_plans([]) as plans:
+        ledger.start_with(clean)
+    assert ["Exchange" in plan for plan in plans] == [False]
+    assert column(ledger.lines(), "invoice_month", "line_no") == ["2010-01"] * 3 + ["2010-03", "2010-04"]

@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.functions.dates import days_between, instant, month_label, month_number
 from tillwise.functions.literals import first_match
@@ -83,14 +84,7 @@ def traced_features(clean: DataFrame, cutoff: datetime) -> DataFrame:
     The lines are read twice, so pass a stored table.
     """
     lines, latest_line = _history(clean, cutoff), F.max("latest_line_at").alias("latest_line_at")
-    # As a key rather than a value, the country leaves this a hash aggregate. Only orders are ever sorted.
-    parts = lines.groupBy(*ORDER_KEY, "country").agg(
-        F.min("transaction_date").alias("transaction_date"),
-        F.max("transaction_date").alias("latest_line_at"),
-        F.min("line_id").alias("line_id"),
-        exact_sum("revenue").alias("revenue"),
-    )
-    orders = _orders(parts, F.min_by("country", "line_id").alias("country"), latest_line)
+    orders = _orders(_order_parts(lines), F.min_by("country", "line_id").alias("country"), latest_line)
     latest_order = F.max(F.struct("order_date", "invoice_id", "country")).alias("latest_order")
     days = _purchase_days(orders, latest_order, latest_line)
     summary = _summarise_days(days, F.max("latest_order")["country"].alias("country"), latest_line)
@@ -199,6 +193,23 @@ def _snapshots(gains: DataFrame, cutoffs: Sequence[datetime], *counts: str) -> D
     return snapshots.select("as_of", "customer_id", *BEHAVIOUR_COLUMNS, "total_orders", *counts)
 
 
+def _order_parts(lines: DataFrame) -> DataFrame:
+    """A few rows per order, which keep its times, its revenue and the first `line_id` of each country.
+
+    As keys rather than values, the country and the leading fields of a composite id leave this a hash
+    aggregate. Only orders are ever sorted.
+    """
+    kind, line_id = lines.schema["line_id"].dataType, F.col("line_id")
+    *leading, last = [line_id[name] for name in kind.names] if isinstance(kind, StructType) else [line_id]
+    origin = {f"_origin_{place}": field for place, field in enumerate(leading)}
+    return lines.withColumns(origin).groupBy(*ORDER_KEY, "country", *origin).agg(
+        F.min("transaction_date").alias("transaction_date"),
+        F.max("transaction_date").alias("latest_line_at"),
+        (F.struct(*origin, F.min(last)) if origin else F.min(last)).alias("line_id"),
+        exact_sum("revenue").alias("revenue"),
+    )
+
+
 def _orders(clean: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
     return clean.groupBy(*ORDER_KEY, *by).agg(
         F.min("transaction_date").alias("order_date"), exact_sum("revenue").alias("order_revenue"), *extra

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these options, so the library also works in a session built elsewhere.
 SESSION_OPTIONS = {
@@ -30,6 +31,20 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_option(rows: DataFrame, option: str, value: str | int) -> DataFrame:
+    """The rows in a copy of their session with one option changed, which no other query then sees."""
+    shared, own = rows.sparkSession, rows.sparkSession.newSession()
+    for inherited in shared.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(*inherited)
+    own.conf.set(option, value)
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        own.catalog.dropGlobalTempView(view)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once and return their results in order.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.literals import local_table
 from tillwise.operators.joins import clustered, fetch_matching, stack
-from tillwise.sources.outputs import is_complete, replacing
+from tillwise.sources.outputs import PARQUET_CODEC, fanning_out, is_complete, replacing
 from tillwise.sources.storage import find, materialise
 
 
@@ -46,10 +46,13 @@ class BatchLog:
         newest_first = sorted(self._listed(), key=lambda part: -part.last)
         return next((part.last for part in newest_first if self._is_complete(part)), -1)
 
-    def write(self, batch_no: int, rows: DataFrame) -> None:
-        """Store a batch, over whatever an interrupted attempt left of it. A complete batch stays as it is."""
+    def write(self, batch_no: int, rows: DataFrame, gather: bool = True) -> None:
+        """Store a batch, over whatever an interrupted attempt left of it. A complete batch stays as it is.
+
+        Without `gather` the rows are not shuffled by partition: each task writes a file to every one that it meets.
+        """
         if batch_no > self.last_batch():
-            self._store(_Part(batch_no, batch_no), rows)
+            self._store(_Part(batch_no, batch_no), rows, gather)
 
     def append(self, batch_no: int, rows: DataFrame) -> None:
         """`write` for a table whose old batches stay in use, which therefore has to be compacted.
@@ -93,12 +96,12 @@ class BatchLog:
                 after = part.last
         return parts
 
-    def _store(self, part: _Part, rows: DataFrame) -> None:
+    def _store(self, part: _Part, rows: DataFrame, gather: bool = True) -> None:
         if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by) if gather else fanning_out(rows)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, self.cluster_by)
-        replacing(rows).partitionBy(*self.partition_by).parquet(self._path(part))
+        replacing(rows).partitionBy(*self.partition_by).parquet(self._path(part), compression=PARQUET_CODEC)
 
     def _is_complete(self, part: _Part) -> bool:
         return is_complete(self.spark, self._path(part))

@@ -36,9 +36,9 @@ class Ledger:
         return self.log.read(after).drop("batch_no")
 
     def start_with(self, clean: DataFrame) -> None:
-        """Store the clean table as the first batch, unless the ledger has been started."""
+        """Store the clean table as the first batch, without a shuffle, unless the ledger has been started."""
         tagged = clean.withColumns({"file_id": F.lit(None).cast("bigint"), "line_no": F.col("line_id")})
-        self.log.write(0, tagged.select(*self.lines().columns))
+        self.log.write(0, tagged.select(*self.lines().columns), gather=False)
 
     def insert_new(self, distinct_lines: DataFrame) -> int:
         """Add the lines that are not stored yet as a new batch, and return its number.

@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tillwise.session import concurrently
+from tillwise.session import concurrently, with_option
 from tillwise.sources.storage import exists
 from tillwise.sources.tables import conform
 
 COMPLETE_MARKER = "_SUCCESS"
+PARQUET_CODEC = "zstd"
+
+# A task writes to so many folders at once. Only if it meets more does Spark sort its remaining rows.
+_OPEN_FOLDERS = 64
 
 # RFC 4180 quoting, with white space and microseconds kept.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -41,6 +45,11 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
     return marking_complete(rows).mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def fanning_out(rows: DataFrame) -> DataFrame:
+    """The rows, such that a write partitioned into a few folders does not sort each task's rows first."""
+    return with_option(rows, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FOLDERS)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether an output was written to its end."""
     return exists(spark, f"{path}/{COMPLETE_MARKER}")
@@ -49,7 +58,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def write_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish `<folder>/<name>.parquet` and return it as read back."""
     path = f"{folder}/{name}.parquet"
-    replacing(rows).parquet(path)
+    replacing(rows).parquet(path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwise.session import with_option
+
 _PARTITIONS_OPTION = "spark.sql.shuffle.partitions"
 
 
@@ -28,7 +29,9 @@ class StreamingJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Resume from the checkpoint and keep running, for example with `processingTime="1 hour"`."""
-        stream = self.stream if self.state_partitions is None else _with_partitions(self.stream, self.state_partitions)
+        stream = self.stream
+        if self.state_partitions is not None:
+            stream = with_option(stream, _PARTITIONS_OPTION, self.state_partitions)
         writer = stream.writeStream.outputMode("update").foreachBatch(self.apply)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
@@ -45,17 +48,3 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def watch_folder(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
     return file_stream(spark, files_per_batch).schema(schema).parquet(inbox)
-
-
-def _with_partitions(stream: DataFrame, partitions: int) -> DataFrame:
-    """The stream in a copy of its session with other shuffle partitions, which no other query then sees."""
-    shared, own = stream.sparkSession, stream.sparkSession.newSession()
-    for option, value in shared.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(option, value)
-    own.conf.set(_PARTITIONS_OPTION, partitions)
-    view = f"stream_{uuid.uuid4().hex}"
-    stream.createGlobalTempView(view)
-    try:
-        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        own.catalog.dropGlobalTempView(view)
