@@ -115,3 +115,9 @@ def test_a_ledger_starts_without_shuffling_the_clean_table(spark, tmp_path):
         ledger.start_with(clean)
     assert ["Exchange" in plan for plan in plans] == [False]
     assert column(ledger.lines(), "invoice_month", "line_no") == ["2010-01"] * 3 + ["2010-03", "2010-04"]
+
+
+def test_the_audit_groups_no_input_split(spark):
+    steps = audit.audit_steps(audit.tally_anomalies(typed_twice(spark, 5)))
+    assert not holds_lines_while_scanning(plan_of(steps))
+    assert column(steps, "remaining_rows", "step_no") == [40] * 6 + [20]

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.literals import first_match
 from tillwise.functions.numeric import exact_sum, holds, round_half_even, sum_or_zero
 from tillwise.operators.cleaning import (
-    LINE_KEY,
     annotate_lines,
     gates,
+    group_copies,
     has_valid_date,
     is_cancelled,
     line_revenue,
@@ -45,7 +45,7 @@ SETTINGS_PER_PASS = 12
 
 def count_copies(typed: DataFrame) -> DataFrame:
     """Each distinct line key with its number of `copies`."""
-    return typed.groupBy(*LINE_KEY).agg(F.count("*").alias("copies"))
+    return group_copies(typed, F.count("*").alias("copies"))
 
 
 def tally_anomalies(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
