@@ -121,3 +121,10 @@ def test_the_audit_groups_no_input_split(spark):
     steps = audit.audit_steps(audit.tally_anomalies(typed_twice(spark, 5)))
     assert not holds_lines_while_scanning(plan_of(steps))
     assert column(steps, "remaining_rows", "step_no") == [40] * 6 + [20]
+
+
+def test_more_lines_are_checked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    typed = typed_twice(spark, 25)
+    assert audit.count_copies(typed).rdd.getNumPartitions() >= 20
+    assert dict(audit.validation_checks(audit.tally_anomalies(typed)).collect())["Exact duplicates"] == 100
