@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, purchases, raw_lines
+from tests.support import assert_same_rows, column, purchases, raw_lines, recorded_plans
 from tillwise.operators import audit, cleaning, features, joins
 from tillwise.plans.validation import validate
 from tillwise.sources.ledger import Ledger, arrival_order
@@ -128,3 +128,9 @@ def test_more_lines_are_checked_in_more_tasks(spark, monkeypatch):
     typed = typed_twice(spark, 25)
     assert audit.count_copies(typed).rdd.getNumPartitions() >= 20
     assert dict(audit.validation_checks(audit.tally_anomalies(typed)).collect())["Exact duplicates"] == 100
+
+
+def test_validation_sorts_no_input_split(spark, tmp_path):
+    with recorded_plans([]) as plans:
+        assert validate(typed_twice(spark, 5), str(tmp_path)).count() == 20
+    assert [holds_lines_while_scanning(plan) for plan in plans if "CollectMetrics" in plan] == [False]
