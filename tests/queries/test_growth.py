@@ -11,6 +11,7 @@ from tillwise.operators import audit, cleaning, features, joins
 from tillwise.plans.validation import validate
 from tillwise.sources.ledger import Ledger, arrival_order
 from tillwise.sources.outputs import read_csv
+from tillwise.sources.sheets import export_sheets
 from tillwise.sources.tables import conform
 
 CUTOFFS = [datetime(2010, 1, 5, 12), *(datetime(2010, month, 1) for month in (2, 3, 4))]
@@ -134,3 +135,13 @@ def test_validation_sorts_no_input_split(spark, tmp_path):
     with recorded_plans([]) as plans:
         assert validate(typed_twice(spark, 5), str(tmp_path)).count() == 20
     assert [holds_lines_while_scanning(plan) for plan in plans if "CollectMetrics" in plan] == [False]
+
+
+def test_sheets_are_laid_out_without_sorting(spark, tmp_path):
+    lines, folder = raw_lines(spark, {}, {"sheet_source": "a/b"}, {}), f"{tmp_path}/sheets"
+    export_sheets(lines, folder)
+    # The sort that a partitioned write adds shows only in the plan that was run.
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert_same_rows(spark.read.parquet(folder).select(lines.columns).collect(), lines.collect())

@@ -18,7 +18,7 @@ from tillwise.operators.joins import look_up, stack
 from tillwise.session import concurrently
 from tillwise.settings import SheetSettings
 from tillwise.sources.deliveries import scan_files, with_origin, with_positions
-from tillwise.sources.outputs import MissingTableError, is_complete, read_csv, write_parquet
+from tillwise.sources.outputs import MissingTableError, fanning_out, is_complete, read_csv, write_parquet
 from tillwise.sources.storage import exists, is_file, materialise
 from tillwise.sources.tables import SCHEMAS, MissingColumnsError, conform
 
@@ -57,7 +57,7 @@ class _Sheet(NamedTuple):
 
 def export_sheets(lines: DataFrame, sheets_dir: str) -> None:
     """Lay tagged raw lines out in the new folder `sheets_dir`: one folder per sheet, without the tag."""
-    lines.write.partitionBy("sheet_source").parquet(sheets_dir)
+    fanning_out(lines).write.partitionBy("sheet_source").parquet(sheets_dir)
 
 
 def read_sheets(spark: SparkSession, sheets_dir: str, settings: SheetSettings = SheetSettings()) -> Sheets:
