@@ -145,3 +145,10 @@ def test_sheets_are_laid_out_without_sorting(spark, tmp_path):
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
     assert_same_rows(spark.read.parquet(folder).select(lines.columns).collect(), lines.collect())
+
+
+def test_more_lines_are_cleaned_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    clean = cleaning.clean_lines(typed_twice(spark, 25))
+    assert clean.rdd.getNumPartitions() >= 20
+    assert column(clean, "line_id", "line_id") == list(range(1, 101))
