@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, purchases, raw_lines, recorded_plans
 from tillwise.operators import audit, cleaning, features, joins
+from tillwise.plans.features import feature_store, refresh_feature_store
 from tillwise.plans.validation import validate
 from tillwise.sources.ledger import Ledger, arrival_order
 from tillwise.sources.outputs import read_csv
@@ -152,3 +153,13 @@ def test_more_lines_are_cleaned_in_more_tasks(spark, monkeypatch):
     clean = cleaning.clean_lines(typed_twice(spark, 25))
     assert clean.rdd.getNumPartitions() >= 20
     assert column(clean, "line_id", "line_id") == list(range(1, 101))
+
+
+def test_the_feature_store_is_filled_without_sorting_the_ledger(spark, tmp_path):
+    ledger = Ledger(spark, f"{tmp_path}/ledger")
+    ledger.start_with(purchases(spark, *STRADDLING))
+    with recorded_plans([]) as plans:
+        stored = refresh_feature_store(feature_store(spark, f"{tmp_path}/features"), ledger)
+    branches = [branch for plan in plans for branch in plan.split("FileScan")[:-1]]
+    assert {re.findall("(Sort|Hash)Aggregate", branch)[-1] for branch in branches} == {"Hash"}
+    assert column(stored, "total_orders", "customer_id") == [3, 1]
