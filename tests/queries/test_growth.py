@@ -10,9 +10,10 @@ from tests.support import assert_same_rows, column, purchases, raw_lines, record
 from tillwise.operators import audit, cleaning, features, joins
 from tillwise.plans.features import feature_store, refresh_feature_store
 from tillwise.plans.validation import validate
+from tillwise.settings import SheetSettings
 from tillwise.sources.ledger import Ledger, arrival_order
 from tillwise.sources.outputs import read_csv
-from tillwise.sources.sheets import export_sheets
+from tillwise.sources.sheets import export_sheets, read_sheets
 from tillwise.sources.tables import conform
 
 CUTOFFS = [datetime(2010, 1, 5, 12), *(datetime(2010, month, 1) for month in (2, 3, 4))]
@@ -163,3 +164,14 @@ def test_the_feature_store_is_filled_without_sorting_the_ledger(spark, tmp_path)
     branches = [branch for plan in plans for branch in plan.split("FileScan")[:-1]]
     assert {re.findall("(Sort|Hash)Aggregate", branch)[-1] for branch in branches} == {"Hash"}
     assert column(stored, "total_orders", "customer_id") == [3, 1]
+
+
+def test_csv_sheets_are_staged_compactly_and_only_their_headers_are_sorted(spark, tmp_path):
+    header = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
+    (tmp_path / "sales.csv").write_text(header + "1,MUG,,1,2010-01-05,1,1,X\n" * 3)
+    with recorded_plans([]) as plans:
+        lines = read_sheets(spark, str(tmp_path), SheetSettings(names=("sales",))).lines
+    (header_check,) = (plan for plan in plans if "partial_min_by" in plan)
+    assert re.search(r"shift#\d+L\) = 1\)", header_check.rpartition("Sort ")[2])
+    assert {file.split(".")[-2] for file in lines.inputFiles()} == {"zstd"}
+    assert column(lines, "line_id", "line_id") == [1, 2, 3]

@@ -79,7 +79,7 @@ def _place(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     A block's rows are consecutive in the task that reads them, so only each block's count is needed
     to know where the next one starts. No file is sorted or gathered.
     """
-    placed = materialise_as_table(scanned.withColumn("place", F.monotonically_increasing_id()))
+    placed = materialise_as_table(scanned.withColumn("place", F.monotonically_increasing_id()), compression="zstd")
     blocks = placed.groupBy("file_name", "block").agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
     last_position = F.sum("rows").over(Window.partitionBy("file_name").orderBy("block"))
     return placed, blocks.select("file_name", "block", (last_position - F.col("last_place")).alias("shift"))

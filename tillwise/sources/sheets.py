@@ -122,11 +122,13 @@ def _read_by_line(spark: SparkSession, path: str) -> _Sheet:
     """Any number of tasks share a file, because every line feed ends a record."""
     names = {"file_id": "file_name", "line_no": "position"}
     lines = with_positions(scan_files(spark.read, path)).withColumnsRenamed({new: old for old, new in names.items()})
-    headers = materialise(check_headers(lines))
+    # To find each file's first line itself, the check would sort all lines by file.
+    headers = materialise(check_headers(lines.where(F.col("line_no") == 1)))
     if refused := headers.where(~F.col("accepted")).first():
         raise MissingColumnsError(f"{refused.file_id} of {path} lacks required columns: {refused.missing_columns}")
     sheet = _Sheet(*(part.withColumnsRenamed(names) for part in split_records(lines, headers)))
-    return _in_load_order(sheet, headers.selectExpr("file_id as file_name", "data_lines as count"), header_lines=1)
+    files = lines.groupBy(F.col("file_id").alias("file_name")).agg((F.count("*") - 1).alias("count"))
+    return _in_load_order(sheet, materialise(files), header_lines=1)
 
 
 def _in_load_order(sheet: _Sheet, files: DataFrame, header_lines: int) -> _Sheet:
