@@ -175,3 +175,14 @@ def test_csv_sheets_are_staged_compactly_and_only_their_headers_are_sorted(spark
     assert re.search(r"shift#\d+L\) = 1\)", header_check.rpartition("Sort ")[2])
     assert {file.split(".")[-2] for file in lines.inputFiles()} == {"zstd"}
     assert column(lines, "line_id", "line_id") == [1, 2, 3]
+
+
+def test_a_large_batch_is_compared_only_in_the_receipts_that_are_stored(spark, tmp_path):
+    session = broadcasting_up_to(spark, 32)
+    ledger = Ledger(session, str(tmp_path))
+    ledger.start_with(purchases(session, {}, {"invoice": "99"}))
+    batch = purchases(session, {}, {"quantity": 2}, {"invoice": "101"}, {"invoice": "102"})
+    with recorded_plans([]) as plans:
+        ledger.insert_new(batch.selectExpr("*", "1L as file_id", "line_id as line_no"))
+    assert re.search(r"BroadcastHashJoin \[xxhash64.*LeftAnti", plans[-1])
+    assert column(ledger.lines(after=0), "line_no", "line_no") == [2, 3, 4]

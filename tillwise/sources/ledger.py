@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.cleaning import LINE_KEY, PURCHASE_SCHEMA
+from tillwise.operators.cleaning import LINE_KEY, PURCHASE_SCHEMA, RECEIPT_KEY
 from tillwise.operators.joins import may_broadcast
 from tillwise.sources.batch_log import BatchLog
 from tillwise.sources.storage import materialise
@@ -44,7 +44,8 @@ class Ledger:
         """Add the lines that are not stored yet as a new batch, and return its number.
 
         Only the key columns of the months that the lines fall in are read. For a delivery of
-        ordinary size those are sifted as they are scanned, so history is never shuffled.
+        ordinary size those are sifted as they are scanned, so history is never shuffled. Of a larger
+        one, only the receipts that occur on both sides are compared line by line.
         """
         stored, batch_no = self.lines(), self.log.last_batch() + 1
         incoming = distinct_lines.select(*stored.columns)
@@ -58,4 +59,19 @@ def _not_yet_in(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     if may_broadcast(stored.sparkSession, _HASH_BYTES * sum(per_month.values())):
         hashes = incoming.select(F.xxhash64(*LINE_KEY).alias("key_hash"))
         known = known.join(F.broadcast(hashes), F.xxhash64(*LINE_KEY) == F.col("key_hash"), "left_semi")
+        return _without(incoming, known)
+    receipt = F.xxhash64(*RECEIPT_KEY)
+    arrived, held = (side.select(receipt.alias("key_hash")).distinct() for side in (incoming, known))
+    shared = materialise(arrived.join(held, "key_hash", "left_semi"))
+    if not may_broadcast(stored.sparkSession, _HASH_BYTES * shared.count()):
+        return _without(incoming, known)
+
+    def sifted(lines: DataFrame, how: str) -> DataFrame:
+        return lines.join(F.broadcast(shared), receipt == F.col("key_hash"), how)
+
+    compared = _without(sifted(incoming, "left_semi"), sifted(known, "left_semi"))
+    return sifted(incoming, "left_anti").unionByName(compared)
+
+
+def _without(incoming: DataFrame, known: DataFrame) -> DataFrame:
     return incoming.join(known, [incoming[name].eqNullSafe(known[name]) for name in LINE_KEY], "left_anti")

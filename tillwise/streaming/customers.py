@@ -14,7 +14,7 @@ from tillwise.operators.features import RECEIPT_SCHEMA, purchase_summary, roll_u
 from tillwise.operators.joins import fetch_matching
 from tillwise.settings import CleaningRules
 from tillwise.sources.batch_log import BatchLog, UpsertLog
-from tillwise.streaming.purchases import arriving_purchases, streamed_ledger
+from tillwise.streaming.purchases import arriving_purchases, distinct_purchases, streamed_ledger
 from tillwise.streaming.running import StreamingJob
 
 _SUMMARY_SCHEMA = (
@@ -33,7 +33,7 @@ def summarise_customers(raw: DataFrame, folder: str, rules: CleaningRules = Clea
         spark = batch.sparkSession
         ledger, summaries = streamed_ledger(spark, folder), _summaries(spark, folder)
         receipts = receipt_log(spark, folder)
-        batch_no = ledger.insert_new(batch.distinct())
+        batch_no = ledger.insert_new(distinct_purchases(batch))
         receipts.append(batch_no, roll_up_receipts(ledger.lines(after=receipts.last_batch())))
         touched = receipts.read(after=summaries.log.last_batch())
         history = fetch_matching(receipts.read(), touched, "customer_id", spread_by=["invoice_id", "transaction_date"])

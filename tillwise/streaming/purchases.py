@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import exact_sum
-from tillwise.operators.cleaning import LINE_KEY, passing_lines, type_lines, with_revenue
+from tillwise.operators.cleaning import LINE_KEY, group_copies, passing_lines, type_lines, with_revenue
 from tillwise.plans.ingestion import merge_delivery
 from tillwise.settings import CleaningRules
 from tillwise.sources.deliveries import number_lines, scan_files
@@ -35,11 +35,16 @@ def arriving_purchases(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return with_revenue(passing_lines(type_lines(raw).select(*LINE_KEY), rules))
 
 
+def distinct_purchases(batch: DataFrame) -> DataFrame:
+    """A batch of `arriving_purchases` without copies. Only the line key is shuffled, since the rest follows from it."""
+    return with_revenue(group_copies(batch, F.count("*"))).select(*batch.columns)
+
+
 def clean_stream(raw: DataFrame, folder: str, rules: CleaningRules = CleaningRules()) -> StreamingJob:
     """Append the new purchases among arriving raw lines to `streamed_ledger`."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        streamed_ledger(batch.sparkSession, folder).insert_new(batch.distinct())
+        streamed_ledger(batch.sparkSession, folder).insert_new(distinct_purchases(batch))
 
     return StreamingJob(arriving_purchases(raw, rules), folder, merge)
 
