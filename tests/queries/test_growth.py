@@ -186,3 +186,13 @@ def test_a_large_batch_is_compared_only_in_the_receipts_that_are_stored(spark, t
         ledger.insert_new(batch.selectExpr("*", "1L as file_id", "line_id as line_no"))
     assert re.search(r"BroadcastHashJoin \[xxhash64.*LeftAnti", plans[-1])
     assert column(ledger.lines(after=0), "line_no", "line_no") == [2, 3, 4]
+
+
+def test_lines_too_many_for_a_broadcast_are_shuffled_without_the_values_behind_their_flags(spark):
+    raw = raw_lines(broadcasting_up_to(spark, 0), {}, {}, {"quantity": -1, "price": None})
+    flagged = cleaning.annotate_lines(cleaning.type_lines(raw)).drop(*cleaning.LINE_COLUMNS)
+    joined = plan_of(flagged).partition("SortMergeJoin")
+    assert joined[1] and not re.search(r"\b(quantity|unit_price|transaction_date|_bit)#", joined[0])
+    assert column(flagged, "is_duplicate", "line_id") == [False, True, False]
+    assert column(flagged, "is_return", "line_id") == [False, False, True]
+    assert column(flagged, "has_positive_price", "line_id") == [True, True, False]

@@ -182,7 +182,6 @@ def clean_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> Dat
 
 def annotate_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Every typed line with seven quality flags, none of them ever null. Different lines need different ids."""
-    marked = look_up(_with_id_bit(typed), _later_copies(typed), ["_block"], spread_by=["line_id"])
     flags = {
         "is_cancelled": is_cancelled(),
         "is_return": is_cancelled() | (F.col("quantity") < 0),
@@ -190,9 +189,16 @@ def annotate_lines(typed: DataFrame, rules: CleaningRules = CleaningRules()) ->
         "has_positive_price": F.col("unit_price") > 0,
         "has_positive_quantity": F.col("quantity") > 0,
         "is_valid_date": has_valid_date(rules),
-        "is_duplicate": F.col("_copies").bitwiseAND(F.col("_bit")) != 0,
     }
-    return marked.select(*typed.columns, *(holds(flag).alias(name) for name, flag in flags.items()))
+    # The look-up shuffles the lines of a large table. One number then travels in place of the values judged.
+    packed = sum(F.when(flag, 1 << place).otherwise(0) for place, flag in enumerate(flags.values()))
+    judged = evaluated_once(typed, "invoice_id").withColumns({"_flags": packed, "_block": _id_block()})
+    marked = look_up(judged, _later_copies(typed), ["_block"], spread_by=["line_id"])
+    return marked.select(
+        *typed.columns,
+        *((F.col("_flags").bitwiseAND(1 << place) != 0).alias(name) for place, name in enumerate(flags)),
+        holds(F.col("_copies").bitwiseAND(_id_bit()) != 0).alias("is_duplicate"),
+    )
 
 
 def pseudonymise(clean: DataFrame) -> DataFrame:
@@ -219,8 +225,15 @@ def _later_copies(typed: DataFrame) -> DataFrame:
 
 def _with_id_bit(lines: DataFrame) -> DataFrame:
     """Split `line_id` into a `_block` of 64 ids and a `_bit` in it, so that a set of lines takes little room."""
-    bit = F.expr("shiftleft(1L, cast(line_id & 63 as int))")
-    return lines.withColumns({"_block": F.shiftright("line_id", 6), "_bit": bit})
+    return lines.withColumns({"_block": _id_block(), "_bit": _id_bit()})
+
+
+def _id_block() -> Column:
+    return F.shiftright("line_id", 6)
+
+
+def _id_bit() -> Column:
+    return F.expr("shiftleft(1L, cast(line_id & 63 as int))")
 
 
 def _trimmed(name: str) -> Column:
