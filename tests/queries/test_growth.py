@@ -4,6 +4,7 @@ import gzip
 import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, purchases, raw_lines, recorded_plans
@@ -11,10 +12,11 @@ from tillwise.operators import audit, cleaning, features, joins
 from tillwise.plans.features import feature_store, refresh_feature_store
 from tillwise.plans.validation import validate
 from tillwise.settings import SheetSettings
+from tillwise.sources import storage
 from tillwise.sources.ledger import Ledger, arrival_order
 from tillwise.sources.outputs import read_csv
 from tillwise.sources.sheets import export_sheets, read_sheets
-from tillwise.sources.tables import conform
+from tillwise.sources.tables import conform, read_table
 
 CUTOFFS = [datetime(2010, 1, 5, 12), *(datetime(2010, month, 1) for month in (2, 3, 4))]
 
@@ -196,3 +198,44 @@ def test_lines_too_many_for_a_broadcast_are_shuffled_without_the_values_behind_t
     assert column(flagged, "is_duplicate", "line_id") == [False, True, False]
     assert column(flagged, "is_return", "line_id") == [False, False, True]
     assert column(flagged, "has_positive_price", "line_id") == [True, True, False]
+
+
+@pytest.fixture
+def large_dir(spark, tmp_path, monkeypatch):
+    """One line for each of 2,000 customers, in small row groups, with tasks so small that this is a large table."""
+    monkeypatch.setattr(storage, "BYTES_PER_TASK", 4096)
+    numbered = raw_lines(spark, {}).withColumn("line_id", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    lines = numbered.withColumn("customer_id", F.concat(F.lit("c"), F.md5(F.col("line_id").cast("string"))))
+    lines.coalesce(1).write.option("parquet.block.size", 1024).parquet(f"{tmp_path}/invoice_lines.parquet")
+    return str(tmp_path)
+
+
+@pytest.fixture
+def one_task(spark):
+    """A session that by itself gives each stage a single task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    return session
+
+
+def assert_spread(rows, total):
+    per_task = rows.rdd.glom().map(len).collect()
+    assert sum(per_task) == total
+    assert max(per_task) <= total / 4
+
+
+def test_the_snapshots_of_a_large_table_are_added_up_in_many_tasks(one_task, large_dir):
+    options = one_task.conf.getAll
+    clean = cleaning.clean_lines(cleaning.type_lines(read_table(one_task, large_dir, "invoice_lines")))
+    assert_spread(features.behaviour_snapshots(clean, CUTOFFS), 2000 * len(CUTOFFS))
+    assert one_task.conf.getAll == options
+
+
+def test_a_large_table_keeps_the_sizes_that_the_caller_chose(one_task, large_dir):
+    chosen = {"spark.sql.shuffle.partitions": "900", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}
+    for option in chosen.items():
+        one_task.conf.set(*option)
+    own = read_table(one_task, large_dir, "invoice_lines").sparkSession
+    assert {option: own.conf.get(option) for option in chosen} == chosen

@@ -31,12 +31,17 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def copy_session(shared: SparkSession, options: Mapping[str, str | int]) -> SparkSession:
+    """A copy of the session with some options changed, which no other query then sees."""
+    own = shared.newSession()
+    for option in (*(shared.conf.getAll.items() - own.conf.getAll.items()), *options.items()):
+        own.conf.set(*option)
+    return own
+
+
 def with_option(rows: DataFrame, option: str, value: str | int) -> DataFrame:
     """The rows in a copy of their session with one option changed, which no other query then sees."""
-    shared, own = rows.sparkSession, rows.sparkSession.newSession()
-    for inherited in shared.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(*inherited)
-    own.conf.set(option, value)
+    own = copy_session(rows.sparkSession, {option: value})
     view = f"rows_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:

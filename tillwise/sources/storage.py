@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import tempfile
 import threading
 import uuid
@@ -13,8 +14,13 @@ from typing import Any
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.session import copy_session
+
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
+# So many bytes of compressed lines, or of their shuffled roll-ups, take a few hundred megabytes in a task.
+BYTES_PER_TASK = 8 * 2**20
+
 _choosing_folder = threading.RLock()
 
 # For each shared folder, the one under it that this process has made for its intermediate tables.
@@ -58,6 +64,23 @@ def materialise_as_table(rows: DataFrame, compression: str | None = None) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def session_for(spark: SparkSession, path: str) -> SparkSession:
+    """The session to read a table with, so that work on it takes more tasks as it grows, not larger ones.
+
+    For a small table that is the session itself. Otherwise it is a copy, which whatever is derived from
+    the table inherits. Sizes that the caller has set are kept, and so is a higher number of partitions.
+    """
+    file_system, location = _locate(spark, path)
+    matches = file_system.globStatus(location) or ()
+    size = sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+    if size <= 2 * BYTES_PER_TASK:
+        return spark
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": BYTES_PER_TASK}
+    unset = {option: sizes[option] for option in sizes.keys() - spark.conf.getAll.keys()}
+    partitions = max(math.ceil(size / BYTES_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return copy_session(spark, unset | {"spark.sql.shuffle.partitions": partitions})
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.sources.storage import session_for
+
 SCHEMAS = {
     "invoice_lines": (
         "line_id bigint, sheet_source string, invoice string, stockcode string, description string, "
@@ -63,5 +65,9 @@ def conform(rows: DataFrame, schema: str, what: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name], name)
+    """The input table `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema.
+
+    It belongs to the session that `session_for` chooses for its size.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    return conform(session_for(spark, path).read.parquet(path), SCHEMAS[name], name)
