@@ -239,3 +239,9 @@ def test_a_large_table_keeps_the_sizes_that_the_caller_chose(one_task, large_dir
         one_task.conf.set(*option)
     own = read_table(one_task, large_dir, "invoice_lines").sparkSession
     assert {option: own.conf.get(option) for option in chosen} == chosen
+
+
+def test_a_large_table_is_checked_in_small_splits(one_task, large_dir):
+    typed = cleaning.type_lines(read_table(one_task, large_dir, "invoice_lines"))
+    assert_spread(typed, 2000)
+    assert dict(audit.validation_checks(audit.tally_anomalies(typed)).collect()) == dict.fromkeys(audit.CHECKS, 0)

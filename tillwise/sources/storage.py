@@ -75,7 +75,13 @@ def session_for(spark: SparkSession, path: str) -> SparkSession:
     size = sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
     if size <= 2 * BYTES_PER_TASK:
         return spark
-    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": BYTES_PER_TASK}
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": BYTES_PER_TASK,
+        # A task that shuffles to more than 200 partitions holds its whole split, uncompressed, or spills it.
+        "spark.sql.files.maxPartitionBytes": 2 * BYTES_PER_TASK,
+        # A split still takes up to 32 small files, as it does by default.
+        "spark.sql.files.openCostInBytes": BYTES_PER_TASK // 16,
+    }
     unset = {option: sizes[option] for option in sizes.keys() - spark.conf.getAll.keys()}
     partitions = max(math.ceil(size / BYTES_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
     return copy_session(spark, unset | {"spark.sql.shuffle.partitions": partitions})
