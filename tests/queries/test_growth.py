@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, column, purchases, raw_lines, recorded_plans
 from tillwise.operators import audit, cleaning, features, joins
 from tillwise.plans.features import feature_store, refresh_feature_store
-from tillwise.plans.validation import validate
+from tillwise.plans.validation import AUDIT_TRAIL, validate
 from tillwise.settings import SheetSettings
 from tillwise.sources import storage
 from tillwise.sources.ledger import Ledger, arrival_order
-from tillwise.sources.outputs import read_csv
+from tillwise.sources.outputs import read_csv, read_report
 from tillwise.sources.sheets import export_sheets, read_sheets
 from tillwise.sources.tables import conform, read_table
 
@@ -245,3 +245,19 @@ def test_a_large_table_is_checked_in_small_splits(one_task, large_dir):
     typed = cleaning.type_lines(read_table(one_task, large_dir, "invoice_lines"))
     assert_spread(typed, 2000)
     assert dict(audit.validation_checks(audit.tally_anomalies(typed)).collect()) == dict.fromkeys(audit.CHECKS, 0)
+
+
+def test_validation_shuffles_only_the_keys_of_lines_that_it_drops(spark, tmp_path, monkeypatch):
+    shuffled, group_copies = [], cleaning.group_copies
+
+    def noting(lines, *aggregates, **options):
+        shuffled.append(lines)
+        return group_copies(lines, *aggregates, **options)
+
+    monkeypatch.setattr(cleaning, "group_copies", noting)
+    guest = {"customer_id": None, "description": "JUG"}
+    clean = validate(raw_lines(spark, guest, guest, {"description": "MUG"}), str(tmp_path))
+    assert [column(lines, "description", "customer_id") for lines in shuffled] == [[None, None, "MUG"]]
+    assert clean.select("line_id", "description").collect() == [(3, "MUG")]
+    checks = dict(read_report(spark, str(tmp_path), AUDIT_TRAIL).first().validation_checks)
+    assert (checks["Missing customer IDs"], checks["Exact duplicates"]) == (2, 1)

@@ -139,6 +139,12 @@ def passing_lines(typed: DataFrame, rules: CleaningRules) -> DataFrame:
     return evaluated_once(typed, "customer_id", "invoice_id").where(passes_gates(rules))
 
 
+def keys_only_if_failing(typed: DataFrame, rules: CleaningRules) -> DataFrame:
+    """All typed lines, of which those that fail a gate keep only their `LINE_KEY`: enough to be counted."""
+    rest = {name: F.when(passes_gates(rules), F.col(name)) for name in typed.columns if name not in LINE_KEY}
+    return evaluated_once(typed, "customer_id", "invoice_id").withColumns(rest)
+
+
 def line_revenue() -> Column:
     """Quantity times unit price."""
     return round_half_even(F.col("quantity") * F.col("unit_price"), REVENUE_PLACES)

@@ -16,6 +16,7 @@ from tillwise.operators.cleaning import (
     LINE_COLUMNS,
     clean_lines,
     counted_first_copies,
+    keys_only_if_failing,
     passes_gates,
     pseudonymise,
     type_lines,
@@ -94,7 +95,8 @@ def _clean_and_tally(
         return store(clean_lines(typed, rules)), materialise(tally_anomalies(typed, rules))
     # The tallies are taken by the tasks that write, each of which counts once even if it is repeated.
     tallies = Observation()
-    distinct = counted_first_copies(typed.select("line_id", *LINE_COLUMNS), F.col("line_id"))
+    lines = keys_only_if_failing(typed.select("line_id", *LINE_COLUMNS), rules)
+    distinct = counted_first_copies(lines, F.col("line_id"), drawn_from=typed)
     observed = distinct.observe(tallies, *anomaly_tallies(rules))
     stored = store(with_revenue(observed.where(passes_gates(rules)).drop("copies")))
     counts = tallies.get
