@@ -14,7 +14,7 @@ from tillwise.plans.validation import AUDIT_TRAIL, validate
 from tillwise.settings import SheetSettings
 from tillwise.sources import storage
 from tillwise.sources.ledger import Ledger, arrival_order
-from tillwise.sources.outputs import read_csv, read_report
+from tillwise.sources.outputs import read_csv, read_published, read_report, write_parquet
 from tillwise.sources.sheets import export_sheets, read_sheets
 from tillwise.sources.tables import conform, read_table
 
@@ -261,3 +261,13 @@ def test_validation_shuffles_only_the_keys_of_lines_that_it_drops(spark, tmp_pat
     assert clean.select("line_id", "description").collect() == [(3, "MUG")]
     checks = dict(read_report(spark, str(tmp_path), AUDIT_TRAIL).first().validation_checks)
     assert (checks["Missing customer IDs"], checks["Exact duplicates"]) == (2, 1)
+
+
+def clean_in_one_task(session, folder):
+    return cleaning.clean_lines(cleaning.type_lines(session.read.parquet(f"{folder}/invoice_lines.parquet")))
+
+
+def test_the_customers_of_a_large_published_table_are_rolled_up_in_many_tasks(one_task, large_dir):
+    written = write_parquet(clean_in_one_task(one_task, large_dir), large_dir, "clean")
+    for clean in (written, read_published(one_task, large_dir, "clean", cleaning.CLEAN_SCHEMA)):
+        assert_spread(features.customer_behaviour(clean, CUTOFFS[-1]), 2000)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tillwise.session import concurrently, with_option
-from tillwise.sources.storage import exists
+from tillwise.sources.storage import exists, session_for
 from tillwise.sources.tables import conform
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -59,7 +59,7 @@ def write_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish `<folder>/<name>.parquet` and return it as read back."""
     path = f"{folder}/{name}.parquet"
     replacing(rows).parquet(path, compression=PARQUET_CODEC)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return session_for(rows.sparkSession, path).read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, compressed: bool = False) -> None:
@@ -93,9 +93,9 @@ def read_published(spark: SparkSession, folder: str, name: str, schema: str) ->
     """The declared columns of a published table: from Parquet if it is there, else from CSV."""
     parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
     if is_complete(spark, parquet):
-        return conform(spark.read.parquet(parquet), schema, name)
+        return conform(session_for(spark, parquet).read.parquet(parquet), schema, name)
     if is_complete(spark, csv):
-        return conform(read_csv(spark, csv), schema, name)
+        return conform(read_csv(session_for(spark, csv), csv), schema, name)
     raise MissingTableError(f"table {name} is published neither as Parquet nor as CSV in {folder}")
 
 
