@@ -271,3 +271,25 @@ def test_the_customers_of_a_large_published_table_are_rolled_up_in_many_tasks(on
     written = write_parquet(clean_in_one_task(one_task, large_dir), large_dir, "clean")
     for clean in (written, read_published(one_task, large_dir, "clean", cleaning.CLEAN_SCHEMA)):
         assert_spread(features.customer_behaviour(clean, CUTOFFS[-1]), 2000)
+
+
+def test_the_features_of_a_large_ledger_are_computed_in_many_tasks(one_task, large_dir):
+    ledger = Ledger(one_task, f"{large_dir}/ledger")
+    ledger.start_with(clean_in_one_task(one_task, large_dir))
+    stored = refresh_feature_store(feature_store(one_task, f"{large_dir}/features"), ledger)
+    assert len(stored.inputFiles()) >= 4
+    assert stored.groupBy("row_status", "total_orders").count().collect() == [("insert", 1, 2000)]
+
+
+def test_more_changed_customers_than_fit_a_broadcast_are_upserted_without_shuffling_the_ledger(spark, tmp_path):
+    session = broadcasting_up_to(spark, 0)
+    ledger, store = Ledger(session, f"{tmp_path}/ledger"), feature_store(session, f"{tmp_path}/features")
+    ledger.start_with(purchases(session, *({"customer_id": str(number)} for number in range(100, 200))))
+    refresh_feature_store(store, ledger)
+    late = purchases(session, *({"customer_id": str(number), "invoice": "7"} for number in range(180, 210)))
+    ledger.insert_new(late.selectExpr("*", "1L as file_id", "line_id as line_no"))
+    with recorded_plans([]) as plans:
+        stored = refresh_feature_store(store, ledger)
+    assert not any("_salt" in plan for plan in plans)
+    assert column(stored, "row_status", "customer_id") == ["none"] * 80 + ["update"] * 20 + ["insert"] * 10
+    assert column(stored, "total_orders", "customer_id") == [1] * 80 + [2] * 20 + [1] * 10

@@ -32,6 +32,9 @@ ROWS_PER_TASK = 500_000
 CROWDED_SHARE = 0.25
 SIGHTINGS = 50
 
+# The size of a row that holds a numbered word of 64 bits.
+_WORD_BYTES = 24
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
@@ -40,7 +43,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 def may_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether that many bytes are within the session's limit."""
-    return size <= int(spark.conf.get(BROADCAST_OPTION, str(DEFAULT_BROADCAST_BYTES)))
+    return size <= _broadcast_limit(spark)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -71,6 +74,18 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, key: str, spread_by: Seque
     return look_up(rows, marks, [key], spread_by).where("_wanted").drop("_wanted")
 
 
+def keep_candidates(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows of the keys in `wanted` and of some other keys, without a shuffle of the rows.
+
+    Each wanted key sets one bit in a sieve that always fits a broadcast. The fuller it is, the more others pass.
+    """
+    words, hashed = max(_broadcast_limit(rows.sparkSession) // _WORD_BYTES, 1), F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def aggregate_near_unique(
     rows: DataFrame, keys: Sequence[str], together: Sequence[str], aggregates: Sequence[Column], sized_by: DataFrame
 ) -> DataFrame:
@@ -134,6 +149,10 @@ def for_each_batch(
     return stack([nothing, *(compute(batch) for batch in batched(rows, batch_size))])
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_OPTION, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _salts_of_hot_keys(rows: DataFrame, key: Column) -> DataFrame:
     """A fixed number of the most frequent keys, which share as many salts in proportion to their rows.
 

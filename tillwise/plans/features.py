@@ -14,7 +14,7 @@ from tillwise.operators.features import (
     latest_purchase,
     traced_features,
 )
-from tillwise.operators.joins import keep_matching
+from tillwise.operators.joins import keep_candidates
 from tillwise.operators.rfm import STANDARD_BANDS, with_rfm_scores
 from tillwise.operators.split import after, check_features_precede, check_no_leak, up_to
 from tillwise.session import concurrently
@@ -73,10 +73,11 @@ def refresh_feature_store(store: BatchLog, ledger: Ledger) -> DataFrame:
 
 
 def _upserted(stored: DataFrame, lines: DataFrame, new_lines: DataFrame, cutoff: datetime) -> DataFrame:
-    touched = new_lines.select("customer_id").distinct()
-    their_history = keep_matching(lines, touched, "customer_id", spread_by=["line_no"])
+    touched = materialise(new_lines.select("customer_id").distinct())
+    # The exact match waits until a customer is one row, so that no number of them makes it shuffle the ledger.
     recomputed = (
-        customer_features(their_history, cutoff)
+        customer_features(keep_candidates(lines, touched, "customer_id"), cutoff)
+        .join(touched, "customer_id")
         .join(stored.select("customer_id", F.lit("update").alias("row_status")), "customer_id", "left")
         .fillna({"row_status": "insert"})
     )

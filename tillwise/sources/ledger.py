@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import LINE_KEY, PURCHASE_SCHEMA, RECEIPT_KEY
 from tillwise.operators.joins import may_broadcast
 from tillwise.sources.batch_log import BatchLog
-from tillwise.sources.storage import materialise
+from tillwise.sources.storage import materialise, session_for
 
 # A delivered line keeps its file and line number. A line from the sheets has no file, and its line id.
 LEDGER_SCHEMA = f"{PURCHASE_SCHEMA}, file_id bigint, line_no bigint"
@@ -32,8 +34,9 @@ class Ledger:
         self.log = BatchLog(spark, folder, schema, partition_by=("invoice_month",))
 
     def lines(self, after: int = -1) -> DataFrame:
-        """The stored lines, or only those that came after a batch."""
-        return self.log.read(after).drop("batch_no")
+        """The stored lines, or only those that came after a batch, in the `session_for` the ledger's size."""
+        sized = replace(self.log, spark=session_for(self.log.spark, self.log.folder))
+        return sized.read(after).drop("batch_no")
 
     def start_with(self, clean: DataFrame) -> None:
         """Store the clean table as the first batch, without a shuffle, unless the ledger has been started."""
