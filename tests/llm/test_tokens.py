@@ -1,13 +1,18 @@
+import tracemalloc
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, tangled_texts
+from tillwise.llm import tokens
 from tillwise.llm.addressable_codes import TokenFile, encode_token_file
+from tillwise.llm.texts import BATCH_BYTES
 from tillwise.llm.tokens import TextEncoder, open_token_file, read_tokens, write_tokens
 
 FRAGMENTS = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\xa0", "́", "'s", "Σ", "İ", "ab", "12", "<|endoftext|>"])
@@ -28,6 +33,41 @@ def test_the_encoder_gives_the_ids_of_whole_texts(both_ways, texts):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize(("n_words", "length"), [(600_000, 12), (1_000, 64_000)])
+def test_neither_many_nor_long_words_swell_the_encoder(n_words, length):
+    tokenizer = Tokenizer(models.WordLevel({"unknown": 0}, unk_token="unknown"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    encoder = TextEncoder(tokenizer.to_str())
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for numbers in np.split(np.arange(n_words), 20):
+            ids, _ = encoder.encode([b" ".join(b"%0*d" % (length, number) for number in numbers)])
+            assert len(ids) == len(numbers)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 36 * 2**20
+
+
+def test_words_get_the_same_ids_whether_or_not_there_was_room_to_remember_them(monkeypatch, tokenizer_dir):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 3_000)
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    encoder = TextEncoder(tokenizer.to_str())
+    for text in 2 * tangled_texts(3, vocabulary=500):
+        ids, _ = encoder.encode([text.encode()])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_one_encoder_after_another_does_not_load_the_tokenizer_again(monkeypatch, both_ways):
+    definition = both_ways[0].to_str()
+    first, _ = TextEncoder(definition).encode([b"Some words"])
+    monkeypatch.setattr(tokens, "Tokenizer", Mock(wraps=Tokenizer))
+    second, _ = TextEncoder(definition).encode([b"Some words"])
+    tokens.Tokenizer.from_str.assert_not_called()
+    assert second.tolist() == first.tolist()
+
+
 @pytest.mark.parametrize("count", [1, 511, 512, 513, 300_000])
 def test_any_token_and_any_run_is_read_back(count):
     draw = np.random.default_rng(count)
@@ -62,6 +102,23 @@ def test_odd_and_very_long_documents_come_back_in_id_order(spark, tmp_path, toke
         write_tokens(documents(spark, docs), folder, path, end_id=1)
 
 
+def test_long_texts_reach_the_writer_in_small_batches(spark, monkeypatch, tmp_path, tokenizer_dir):
+    write_files, option = tokens._write_files, "spark.sql.execution.arrow.maxBytesPerBatch"
+    oversized, before = spark.sparkContext.accumulator(0), spark.conf.get(option)
+
+    def write_and_measure(*arguments):
+        batches = list(arguments[-1])
+        oversized.add(sum(batch.nbytes > 1.1 * BATCH_BYTES for batch in batches))
+        return write_files(*arguments[:-1], batches)
+
+    monkeypatch.setattr(tokens, "_write_files", write_and_measure)
+    docs = spark.range(100).selectExpr("7 as doc_id", "repeat('word ', 20000) as text")
+    manifest = write_tokens(docs, f"{tmp_path}/tokens", f"{tokenizer_dir}/word_bpe_49k.json", end_id=1)
+    assert sum(entry.n_tokens for entry in manifest.collect()) == 100 * 20_001
+    assert oversized.value == 0
+    assert spark.conf.get(option) == before
+
+
 def test_no_documents_give_no_files(spark, tmp_path, tokenizer_dir):
     assert write_tokens(documents(spark, []), f"{tmp_path}/tokens", f"{tokenizer_dir}/word_bpe_49k.json", 1).isEmpty()
     assert read_tokens(spark, f"{tmp_path}/tokens").collect() == []

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,13 +26,19 @@ def stored(rows: DataFrame) -> DataFrame:
     steps then needs the disk of its largest step, not that of all steps together. Another thread's
     query that meets the option meanwhile gives the same result.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(RELEASE_SHUFFLES_OPTION)
-    conf.set(RELEASE_SHUFFLES_OPTION, True)
-    try:
+    with overriding(rows.sparkSession, RELEASE_SHUFFLES_OPTION, True):
         return materialise_as_table(rows, compression="zstd")
+
+
+@contextmanager
+def overriding(spark: SparkSession, option: str, value: bool | int) -> Iterator[None]:
+    """Change an option for the length of a block. Other threads see it too, so no result may depend on it."""
+    before = spark.conf.get(option)
+    spark.conf.set(option, value)
+    try:
+        yield
     finally:
-        conf.set(RELEASE_SHUFFLES_OPTION, before)
+        spark.conf.set(option, before)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

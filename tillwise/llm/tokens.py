@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from tokenizers import Tokenizer
 
 from tillwise.llm.addressable_codes import TokenFile, encode_token_file
 from tillwise.llm.files import map_file, publish
-from tillwise.llm.frames import stored
-from tillwise.llm.texts import as_bytes, concatenate, offsets_of, run_starts, small_batches, split_words
+from tillwise.llm.frames import overriding, stored
+from tillwise.llm.texts import BATCH_BYTES, as_bytes, concatenate, offsets_of, run_starts, small_batches, split_words
 from tillwise.operators.ordering import sort_into_slices, with_running_totals
 from tillwise.sources.storage import exists
 
@@ -30,8 +31,13 @@ TOKENS_PER_FILE = 2**21
 # A task's text. The larger, the more of its words it has met before.
 TASK_BYTES = 160 * 2**20
 
-# The most words whose ids a task remembers, at about 140 bytes each.
-REMEMBERED_WORDS = 600_000
+# By default Spark hands Python up to 64 MB at a time, and holds several copies of that outside its heap.
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# The room in which a task remembers words and their ids. A word of prose takes about 40 bytes.
+REMEMBERED_BYTES = 32 * 2**20
+
+WORD_IDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 
 # A tokenizer is used word by word only if that changes nothing in this text.
 PROBE = b" the  Quick,\tbrown\nfox's 12 jumps\r\n\x0b\x0cover abcdefghijklmnopqrstuvwxyz lazy dogs. "
@@ -44,11 +50,9 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = _load_tokenizer(definition)
         self._model = self._tokenizer.model
-        self._known: dict[bytes, bytes] = {}
+        self._known = WORD_IDS.empty_table()
         self._by_word = self._encode_by_word([PROBE])[0].tobytes() == self._encode_text(PROBE)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,21 +64,27 @@ class TextEncoder:
 
     def _encode_by_word(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(concatenate(texts))
-        known = self._known.get
-        distinct = [known(word) or self._learn(word) for word in words.vocabulary.to_numpy(zero_copy_only=False)]
-        _, offsets, data = pa.array(distinct, pa.large_binary()).take(words.ids).buffers()
+        _, offsets, data = self._encode_vocabulary(words.vocabulary).take(words.ids).buffers()
         text_offsets = np.frombuffer(offsets, np.int64)[words.offsets] // 4
         return np.frombuffer(data, np.uint32, text_offsets[-1]), text_offsets
 
-    def _learn(self, word: bytes) -> bytes:
+    def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each distinct word. New words are remembered if there is room for them."""
+        places = pc.index_in(self._known["word"], vocabulary)
+        met = places.drop_null().to_numpy()
+        unmet = np.delete(np.arange(len(vocabulary)), met)
+        new = vocabulary.take(unmet)
+        learnt = pa.table([new, list(map(self._encode_word, new.to_numpy(zero_copy_only=False)))], schema=WORD_IDS)
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *learnt["ids"].chunks])
+        if len(new) and self._known.nbytes + learnt.nbytes <= REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, learnt])
+        return ids.take(np.argsort(np.append(met, unmet)))
+
+    def _encode_word(self, word: bytes) -> bytes:
         if word.isalpha() and word.islower():
             # Normalising and splitting cost twice as much as the model, and leave such a word as it is.
-            ids = array("I", [token.id for token in self._model.tokenize(word.decode())]).tobytes()
-        else:
-            ids = self._encode_text(word)
-        if len(self._known) < REMEMBERED_WORDS:
-            self._known[word] = ids
-        return ids
+            return array("I", [token.id for token in self._model.tokenize(word.decode())]).tobytes()
+        return self._encode_text(word)
 
     def _encode_text(self, text: bytes) -> bytes:
         return array("I", self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
@@ -101,7 +111,8 @@ def write_tokens(
     ordered = texts.repartitionByRange(cores * waves, "doc_id").sortWithinPartitions("doc_id", "text")
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     write = partial(_write_files, folder, definition, end_id, tokens_per_file)
-    files = stored(ordered.mapInArrow(write, "name string, n_docs long, n_tokens long"))
+    with overriding(spark, BATCH_BYTES_OPTION, BATCH_BYTES):
+        files = stored(ordered.mapInArrow(write, "name string, n_docs long, n_tokens long"))
     running = with_running_totals(sort_into_slices(files, ["name"]), {"end": F.col("n_tokens")})
     manifest = running.select(*files.columns, (F.col("end") - F.col("n_tokens")).alias("start"))
     manifest.write.parquet(f"{folder}/{MANIFEST}")
@@ -120,12 +131,23 @@ def open_token_file(folder: str, name: str) -> TokenFile:
     return TokenFile(map_file(f"{folder}/{name}"))
 
 
+@lru_cache(maxsize=1)
+def _load_tokenizer(definition: str) -> Tokenizer:
+    """Once per process: workers run task after task, and every discarded tokenizer leaves megabytes behind."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _write_files(
     folder: str, definition: Broadcast, end_id: int, tokens_per_file: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     contents = _file_contents(TextEncoder(definition.value), end_id, tokens_per_file, batches)
     for number, (doc_ids, lengths, ids) in enumerate(contents):
         name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.dac"
+        # Arrow keeps the memory that it has freed, where NumPy cannot use it to encode the file.
+        pa.default_memory_pool().release_unused()
         publish(f"{folder}/{name}", encode_token_file(doc_ids, lengths, ids))
         yield pa.record_batch({"name": [name], "n_docs": [len(doc_ids)], "n_tokens": [len(ids)]})
 
